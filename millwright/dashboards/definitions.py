@@ -226,3 +226,29 @@ CARE_QUALITY = Dashboard(
     },
     required=("compliance_pct",),
 )
+
+BY_NAME = {
+    "health": HEALTH,
+    "remaining_life": REMAINING_LIFE,
+    "shipments": SHIPMENTS,
+    "demand": DEMAND,
+    "ports": PORTS,
+    "compliance": COMPLIANCE,
+    "payments": PAYMENTS,
+    "inventory": INVENTORY,
+    "customers": CUSTOMERS,
+    "merchandising": MERCHANDISING,
+    "channels": CHANNELS,
+    "claims": CLAIMS,
+    "trade_surveillance": TRADE_SURVEILLANCE,
+    "trial_sites": TRIAL_SITES,
+    "radiology": RADIOLOGY,
+    "genomics": GENOMICS,
+    "care_quality": CARE_QUALITY,
+}
+
+
+def named(name: str) -> Dashboard:
+    if name not in BY_NAME:
+        raise LookupError(f"No dashboard {name!r}; there are {', '.join(BY_NAME)}")
+    return BY_NAME[name]

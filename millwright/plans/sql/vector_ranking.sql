@@ -1,16 +1,16 @@
 -- uses: current_documents, filtered_documents
-WITH pairs AS (
+WITH elements AS (
     SELECT request_id, doc_id,
-           search_requests.embedding::DOUBLE[] AS a, current_documents.embedding::DOUBLE[] AS b
+           unnest(search_requests.embedding)::DOUBLE AS a,
+           unnest(current_documents.embedding)::DOUBLE AS b
     FROM filtered_documents
     JOIN search_requests USING (request_id)
     JOIN current_documents USING (doc_id)
 ), compared AS (
-    SELECT request_id, doc_id,
-           CASE WHEN len(a) = 64 AND list_count(a) = 64 AND len(b) = 64 AND list_count(b) = 64
-                THEN list_dot_product(a, b) / sqrt(list_dot_product(a, a) * list_dot_product(b, b))
-           END AS similarity
-    FROM pairs
+    SELECT request_id, doc_id, sum(a * b) / sqrt(sum(a * a) * sum(b * b)) AS similarity
+    FROM elements
+    GROUP BY request_id, doc_id
+    HAVING count(*) = 64 AND count(a * b) = 64
 )
 SELECT request_id,
        row_number() OVER (PARTITION BY request_id

@@ -35,6 +35,10 @@ class TableFolder:
     def subfolder(self, name: str) -> TableFolder:
         return TableFolder(self.spark, f"{self.folder}/{name}")
 
+    def names(self) -> list[str]:
+        entries = self.files.names_in(self.folder)
+        return sorted(each.removesuffix(".parquet") for each in entries if each.endswith(".parquet"))
+
     def exists(self, name: str) -> bool:
         return self.files.exists(self.path(name))
 
