@@ -44,7 +44,10 @@ SHIPMENTS = Dashboard(
         "delayed": _shipments.where("status", "DELAYED"),
         "total_value": total("value_usd"),
     },
-    charts={"bar": Bars("carrier_name", _shipments, "status"), "share": Shares("status", _shipments)},
+    charts={
+        "bar": Bars("carrier_name", _shipments, "status"),
+        "share": Shares("status", _shipments),
+    },
 )
 
 _products = distinct("product_id")

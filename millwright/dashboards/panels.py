@@ -27,7 +27,8 @@ def figures(table: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
     """One row per named measure, even for an empty table, all from a single aggregate."""
     values = table.selectExpr(*(f"{m.sql} AS _{n}" for n, m in enumerate(measures.values())))
     rows = ", ".join(
-        f"struct({text_literal(name)} AS category, {_NO_SERIES}, _{n} AS measure_value, {_NO_SHARE})"
+        f"""struct({text_literal(name)} AS category, {_NO_SERIES},
+                   _{n} AS measure_value, {_NO_SHARE})"""
         for n, name in enumerate(measures)
     )
     return values.selectExpr(f"inline(array({rows}))")
@@ -53,8 +54,10 @@ def bars(table: DataFrame, chart: Bars) -> DataFrame:
     shown = _highest(_per_category(table, chart), chart)
     if chart.series is None:
         return shown.selectExpr("category", _NO_SERIES, "measure_value", _NO_SHARE)
-    split = _per_category(table, chart, f"string({chart.series}) AS series")
-    return split.join(F.broadcast(shown.drop("measure_value")), "category").selectExpr("*", _NO_SHARE)
+    names = F.broadcast(shown.selectExpr("category AS _shown"))
+    own_rows = table.join(names, F.expr(f"string({chart.category}) = _shown"), "left_semi")
+    split = _per_category(own_rows, chart, f"string({chart.series}) AS series")
+    return split.selectExpr("*", _NO_SHARE)
 
 
 def shares(table: DataFrame, chart: Shares) -> DataFrame:
@@ -79,7 +82,9 @@ def render(table: DataFrame, dashboard: Dashboard) -> DataFrame:
     panels = {"kpi": figures(rows, dashboard.figures)} if dashboard.figures else {}
     for name, chart in dashboard.charts.items():
         panels[name] = bars(rows, chart) if isinstance(chart, Bars) else shares(rows, chart)
-    return stack(df.selectExpr(f"{text_literal(name)} AS panel", "*") for name, df in panels.items())
+    return stack(
+        panel.selectExpr(f"{text_literal(name)} AS panel", "*") for name, panel in panels.items()
+    )
 
 
 def render_derived(query: DataFrame, dashboard: Dashboard) -> DataFrame:

@@ -21,14 +21,19 @@ INTERVAL_WIDTH = 2.576
 SMALLEST_SIGMA = 0.001
 
 
-def split_at(readings: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    """The readings of the hours that start before ``cutoff``, and those of the later hours."""
-    cutoff = without_zone(cutoff)
-    first_later_hour = timestamp_literal(cutoff + (datetime.min - cutoff) % timedelta(hours=1))
-    return (
-        readings.where(f"reading_ts < {first_later_hour}"),
-        readings.where(f"reading_ts >= {first_later_hour}"),
-    )
+def readings_before(readings: DataFrame, cutoff: datetime) -> DataFrame:
+    """The readings of the hours that start before ``cutoff``, by a filter that reaches the scan."""
+    return readings.where(f"reading_ts < {_first_hour_from(cutoff)}")
+
+
+def readings_from(readings: DataFrame, cutoff: datetime) -> DataFrame:
+    """The readings of the hours that start at or after ``cutoff``."""
+    return readings.where(f"reading_ts >= {_first_hour_from(cutoff)}")
+
+
+def _first_hour_from(moment: datetime) -> str:
+    moment = without_zone(moment)
+    return timestamp_literal(moment + (datetime.min - moment) % timedelta(hours=1))
 
 
 def hourly_totals(readings: DataFrame) -> DataFrame:
@@ -43,7 +48,8 @@ def hourly_totals(readings: DataFrame) -> DataFrame:
 
 def hourly_series(readings: DataFrame) -> DataFrame:
     """Mean vibration ``y`` per asset (``series``) and hour (``ds``). Silent hours have no row."""
-    return hourly_totals(readings).selectExpr("series", "ds", "try_divide(double(total), samples) y")
+    totals = hourly_totals(readings)
+    return totals.selectExpr("series", "ds", "try_divide(double(total), samples) AS y")
 
 
 def points_before(series: DataFrame, cutoff: datetime) -> DataFrame:
@@ -84,16 +90,17 @@ def fit_trend_models(series: DataFrame, cutoff: datetime) -> DataFrame:
         f"{snap_to_zero('gradient')} AS slope",
         f"{snap_to_zero('(mean_y - gradient * mean_x)')} AS intercept",
         f"IF(n >= 3, greatest({spread}, {SMALLEST_SIGMA}D), NULL) AS sigma",
+        f"{timestamp_literal(cutoff)} AS cutoff",
     )
 
 
 def detect_anomalies(
-    series: DataFrame, models: DataFrame, cutoff: datetime, width: float = INTERVAL_WIDTH
+    series: DataFrame, models: DataFrame, start: datetime, width: float = INTERVAL_WIDTH
 ) -> DataFrame:
-    """Add a forecast, its bounds and a flag to the hours from the models' ``cutoff`` on."""
-    hours = hours_between(timestamp_literal(cutoff), "ds")
-    scored = points_from(series, cutoff).join(models, "series", "left")
-    return with_verdict(scored, series.columns, f"intercept + slope * {hours}", f"{width}D * sigma")
+    """Add a forecast, its bounds and a flag to the hours from ``start`` on."""
+    forecast = f"intercept + slope * {hours_between('cutoff', 'ds')}"
+    scored = points_from(series, start).join(models, "series", "left")
+    return with_verdict(scored, series.columns, forecast, f"{width}D * sigma")
 
 
 def with_verdict(points: DataFrame, keep: list[str], forecast: str, margin: str) -> DataFrame:

@@ -73,7 +73,8 @@ def fit_boosted_trees(
     tasks = max(min(math.ceil(rows / _ROWS_PER_TASK), slots), rows // (100 * _ROWS_PER_TASK))
     # Rows are placed by their content, so the model does not depend on the order they came in.
     columns = [*features, label]
-    arranged = train.selectExpr(*columns).repartition(tasks, *columns).sortWithinPartitions(*columns)
+    spread = train.selectExpr(*columns).repartition(tasks, *columns)
+    arranged = spread.sortWithinPartitions(*columns)
     learner = GBTRegressor(
         predictionCol=PREDICTION,
         lossType="squared",

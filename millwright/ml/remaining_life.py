@@ -57,7 +57,9 @@ def held_out_metrics(predicted: DataFrame, label: str = LABEL) -> dict[str, floa
     return metrics.first().asDict()
 
 
-def boosting_curve(model: BoostedModel | None, examples: DataFrame, label: str = LABEL) -> DataFrame:
+def boosting_curve(
+    model: BoostedModel | None, examples: DataFrame, label: str = LABEL
+) -> DataFrame:
     """Training and held-out error after each tree, to show when more trees stop helping."""
     points = []
     if model is not None:

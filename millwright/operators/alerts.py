@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from millwright.functions.condition import DEFAULT_POLICY, HealthPolicy
-from millwright.operators.readings import fit_trends
 
 
-def _near_or_past_limit(equipment: DataFrame, sensors: DataFrame, policy: HealthPolicy) -> DataFrame:
+def _near_or_past_limit(
+    equipment: DataFrame, sensors: DataFrame, policy: HealthPolicy
+) -> DataFrame:
     highs = " ".join(f"WHEN '{s.sensor_type}' THEN {s.threshold_high}" for s in policy.limits)
     lows = " ".join(f"WHEN '{s.sensor_type}' THEN {s.threshold_low}" for s in policy.limits)
     sensor = ("current_value", "threshold_low", "threshold_high")
@@ -25,9 +26,9 @@ def _near_or_past_limit(equipment: DataFrame, sensors: DataFrame, policy: Health
 
 
 def sensor_alerts(
-    equipment: DataFrame, recent: DataFrame, policy: HealthPolicy = DEFAULT_POLICY
+    equipment: DataFrame, trends: DataFrame, policy: HealthPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """One row per alerting sensor, with the trend of its ``recent_values``.
+    """The rows of ``sensor_trends`` that are near or past a limit, with the hours to reach it.
 
     The hours run to the low limit for a value below it and to the high limit otherwise. They are
     negative once the limit is crossed, and null unless the trend points out through that limit,
@@ -37,7 +38,7 @@ def sensor_alerts(
     def hours_to(limit: str) -> str:
         return f"double(({limit} - current_value) * 1000) * run / (1000 * rise) + 0D"
 
-    return _near_or_past_limit(equipment, fit_trends(recent), policy).selectExpr(
+    return _near_or_past_limit(equipment, trends, policy).selectExpr(
         "equipment_id",
         "equipment_name",
         "equipment_type",
@@ -58,7 +59,7 @@ def sensor_alerts(
 def alerting_sensors(
     equipment: DataFrame, summary: DataFrame, policy: HealthPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """The sensors of ``sensor_alerts`` without their trends, from the cheaper ``sensor_summary``."""
+    """The sensors of ``sensor_alerts`` without trends, from the cheaper ``sensor_summary``."""
     pairs = ", ".join(
         f"struct('{name}' AS sensor_type, latest_{name}.value AS current_value)"
         for name in policy.sensor_types

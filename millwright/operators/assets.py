@@ -115,7 +115,10 @@ def unpack_properties(model: DataFrame) -> DataFrame:
     """An ``asset_model`` with its properties as typed columns, null where absent."""
     return model.selectExpr(
         "* EXCEPT (properties, created_at)",
-        *(f"variant_get(properties, '$.{n}', '{kind}') AS {n}" for n, kind in PROPERTY_TYPES.items()),
+        *(
+            f"variant_get(properties, '$.{name}', '{kind}') AS {name}"
+            for name, kind in PROPERTY_TYPES.items()
+        ),
         "created_at",
     )
 
@@ -148,7 +151,7 @@ def registry_outcomes(hierarchy: DataFrame, registry: DataFrame) -> DataFrame:
                 WHEN entries > 0 THEN 'SKIPPED'
                 ELSE 'CREATED' END AS outcome""",
         """IF(outcome = 'CREATED',
-              concat(equipment_type, ' ', equipment_id, ' on ', production_line, ' at ', plant_name),
+              concat_ws(' ', equipment_type, equipment_id, 'on', production_line, 'at', plant_name),
               NULL) AS description""",
     )
 

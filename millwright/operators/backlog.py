@@ -40,25 +40,26 @@ def maintenance_schedule(work_orders: DataFrame, equipment: DataFrame, as_of: da
     )
 
 
-def backlog_per_asset(schedule: DataFrame) -> DataFrame:
-    """Each asset's orders in one row, so that later joins are one to one however busy it is."""
+def orders_per_asset(work_orders: DataFrame, as_of: date) -> DataFrame:
+    """Each asset's active orders in one row, so that joins are one to one however busy it is."""
+    overdue = days_since("scheduled_date", as_of)
     return summarize(
-        schedule,
+        active_orders(work_orders),
         ["equipment_id"],
         "count(*) AS orders",
-        "count_if(days_overdue > 0) AS late_orders",
+        f"count_if({overdue} > 0) AS late_orders",
         "sum(cost_usd) AS cost",
-        "any(wo_status = 'IN_PROGRESS') AS is_under_way",
-        "min(-days_overdue) FILTER (WHERE days_overdue <= 0) AS days_to_next_order",
+        "any(status = 'IN_PROGRESS') AS is_under_way",
+        f"min(-{overdue}) FILTER (WHERE {overdue} <= 0) AS days_to_next_order",
     )
 
 
-def at_risk_without_orders(predictions: DataFrame, schedule: DataFrame, as_of: date) -> DataFrame:
-    """Assets due to fail within a month that have no work under way or planned in time."""
+def at_risk_without_orders(predictions: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
+    """Assets due to fail soon whose ``orders_per_asset`` show no work under way or in time."""
     is_covered = "is_under_way OR days_to_next_order <= predicted_days_to_failure"
     return (
         predictions.where(is_one_of("failure_risk", AT_RISK))
-        .join(backlog_per_asset(schedule), "equipment_id", "left")
+        .join(orders, "equipment_id", "left")
         .where(f"({is_covered}) IS NOT TRUE")
         .selectExpr(
             "equipment_id",
@@ -72,13 +73,13 @@ def at_risk_without_orders(predictions: DataFrame, schedule: DataFrame, as_of: d
 
 
 def exposure_by_location(
-    predictions: DataFrame, equipment: DataFrame, schedule: DataFrame
+    predictions: DataFrame, equipment: DataFrame, orders: DataFrame
 ) -> DataFrame:
-    """Per location: its assets' health, their backlog, and the part of it on assets at risk."""
+    """Per location: its assets' health, their ``orders_per_asset``, and the cost at risk."""
     is_at_risk = is_one_of("failure_risk", AT_RISK)
     located = predictions.join(equipment.selectExpr("equipment_id", "location"), "equipment_id")
     return summarize(
-        located.join(backlog_per_asset(schedule), "equipment_id", "left"),
+        located.join(orders, "equipment_id", "left"),
         ["coalesce(location, 'UNKNOWN') AS location"],
         "count(*) AS assets",
         f"{exact_mean('health_score')} AS avg_health",

@@ -14,7 +14,7 @@ _EQUIPMENT = (
     ("equipment_type", "equipment_type", "Kind of machine, as written in the asset register"),
     ("criticality", "criticality", "How much production depends on the asset, LOW to CRITICAL"),
     ("health_status", "health_status", "Rating of the latest reading against the asset's limits"),
-    ("health_score", "health_score_pct", "Percent of headroom to the nearest limit; can be negative"),
+    ("health_score", "health_score_pct", "Headroom to the nearest limit, %; negative past it"),
     ("vibration", "current_vibration", "Vibration in the latest reading, mm/s"),
     ("vibration_limit", "vibration_threshold", "The asset's own upper limit for vibration, mm/s"),
     ("temperature", "current_temperature", "Temperature in the latest reading, °C"),

@@ -97,6 +97,7 @@ def failure_intervals(failures: DataFrame, equipment: DataFrame) -> DataFrame:
         "datediff(failure_day, install_date) AS age_days",
         f"row_number() {so_far} - 1L AS earlier_failures",
         f"datediff(failure_day, lag(failure_day) {so_far}) AS last_gap_days",
-        f"""try_divide(datediff(failure_day, first(failure_day) {so_far}), row_number() {so_far} - 1)
+        f"""try_divide(datediff(failure_day, first(failure_day) {so_far}),
+                       row_number() {so_far} - 1)
             AS mean_gap_days""",
     ).where("days_to_next IS NOT NULL")

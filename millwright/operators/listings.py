@@ -108,5 +108,6 @@ def hierarchy_listing(placed_health: DataFrame) -> DataFrame:
         "critical_sensors",
         "warning_sensors",
     )
-    listed = number_within(listed, line, ascending("equipment_name", "equipment_id"), "rank_by_name")
+    by_name = ascending("equipment_name", "equipment_id")
+    listed = number_within(listed, line, by_name, "rank_by_name")
     return number_within(listed, line, ascending(*_WORST_FIRST), "rank_by_score")

@@ -17,7 +17,8 @@ def sensor_percentiles(
     Counts and extremes are exact. A percentile is a real value whose rank is off by at most one
     part in ``accuracy``.
     """
-    types = equipment.where("equipment_type IS NOT NULL").selectExpr("equipment_id", "equipment_type")
+    classified = equipment.where("equipment_type IS NOT NULL")
+    types = classified.selectExpr("equipment_id", "equipment_type")
     typed = unpivot_sensors(
         wide.join(types, "equipment_id"),
         values.where("sensor_type IS NOT NULL").join(types, "equipment_id"),

@@ -70,11 +70,13 @@ def number_rows(
 
 
 def number_within(df: DataFrame, group: Sequence[str], order: Ordering, name: str) -> DataFrame:
-    """Number rows from 1 within groups too large for one task. Group keys must not be null."""
+    """Number rows from 1 within groups that may be too large for one task."""
     numbered = number_rows(df, [*ascending(*group), *order], "_overall")
     if not group:
         return numbered.withColumnRenamed("_overall", name)
-    firsts = summarize(numbered, group, "min(_overall) AS _first")
-    return numbered.join(firsts, list(group)).selectExpr(
-        "* EXCEPT (_overall, _first)", f"_overall - _first + 1 AS {name}"
+    # Within a struct, nulls are equal, so groups with a null key find their first row too.
+    numbered = numbered.selectExpr("*", f"struct({', '.join(group)}) AS _group")
+    firsts = summarize(numbered, ["_group"], "min(_overall) AS _first")
+    return numbered.join(firsts, "_group").selectExpr(
+        "* EXCEPT (_group, _overall, _first)", f"_overall - _first + 1 AS {name}"
     )

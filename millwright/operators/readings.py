@@ -134,12 +134,12 @@ def _recent_candidates(wide: DataFrame, points: int) -> DataFrame:
     )
 
 
-def fit_trends(recent: DataFrame) -> DataFrame:
-    """Fit a least-squares line through each sensor's ``recent_values``.
+def sensor_trends(recent: DataFrame) -> DataFrame:
+    """Each sensor's current value, and the least-squares trend of its ``recent_values``.
 
-    Beside the columns of ``sensor_trends`` it gives the slope as a fraction: the value changes
-    by ``rise`` in ``run`` hours. The sums are taken over thousandths and seconds from the newest
-    point. Those are whole numbers, so a flat sensor gets exactly zero in any row order.
+    The slope is also given as a fraction: the value changes by ``rise`` in ``run`` hours. The sums
+    are taken over thousandths and seconds from the newest point. Those are whole numbers, so a
+    flat sensor gets exactly zero in any row order.
     """
     newest = """OVER (PARTITION BY equipment_id, sensor_type
                       ORDER BY reading_ts DESC, reading_id DESC, sensor_value DESC
@@ -165,6 +165,12 @@ def fit_trends(recent: DataFrame) -> DataFrame:
     )
 
 
-def sensor_trends(recent: DataFrame) -> DataFrame:
-    """Each sensor's current value, and the slope and direction of its ``recent_values``."""
-    return fit_trends(recent).drop("rise", "run")
+def current_summary(trends: DataFrame) -> DataFrame:
+    """A ``sensor_summary`` of just the current values in ``sensor_trends``, enough for health."""
+    current = trends.selectExpr(
+        *SENSOR,
+        "current_value AS sensor_value",
+        "last_reading_ts AS reading_ts",
+        "'' AS reading_id",
+    )
+    return sensor_summary(None, current)

@@ -169,18 +169,20 @@ def standard_questions(health: DataFrame, predictions: DataFrame, schedule: Data
 
     def about_fleet(rows: DataFrame, **answers: str) -> DataFrame:
         totals = rows.selectExpr(*(f"double({value}) AS {name}" for name, value in answers.items()))
-        return totals.unpivot([F.lit("fleet").alias("subject")], list(answers), "question", "answer")
+        subject = F.lit("fleet").alias("subject")
+        return totals.unpivot([subject], list(answers), "question", "answer")
 
     down = health.where(is_one_of("status", DOWN_STATUSES))
     critical = health.where("status = 'CRITICAL'")
     imminent = predictions.where("failure_risk = 'IMMINENT'")
+    types = _mean_health_by_type(health)
     return stack(
         [
             about(_lowest_health(health), "lowest_health", "equipment_id", "health_score"),
             about(_lowest_health(down), "most_critical", "equipment_id", "health_score"),
             about(critical, "critical_equipment", "equipment_id", "health_score"),
             about(imminent, "imminent_equipment", "equipment_id", "predicted_days_to_failure"),
-            about(_mean_health_by_type(health), "avg_health_by_type", "equipment_type", "avg_health"),
+            about(types, "avg_health_by_type", "equipment_type", "avg_health"),
             about_fleet(
                 health,
                 # Every critical or warning sensor is exactly one alert.

@@ -13,10 +13,20 @@ from millwright.sources.tables import TableFolder, register_view
 
 SCORED_DAYS = 3
 
+_MODELS = "vibration_models"
 
-def _series_around(fleet: Fleet, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    earlier, later = anomalies.split_at(fleet.readings, cutoff)
-    return anomalies.hourly_series(earlier), anomalies.hourly_series(later)
+
+def _series_before(fleet: Fleet, cutoff: datetime) -> DataFrame:
+    return anomalies.hourly_series(anomalies.readings_before(fleet.readings, cutoff))
+
+
+def _series_from(fleet: Fleet, cutoff: datetime) -> DataFrame:
+    return anomalies.hourly_series(anomalies.readings_from(fleet.readings, cutoff))
+
+
+def _fit_and_store(fleet: Fleet, target: TableFolder, cutoff: datetime) -> DataFrame:
+    models = anomalies.fit_trend_models(_series_before(fleet, cutoff), cutoff)
+    return target.replace(_MODELS, models)
 
 
 def training_cutoff(as_of: datetime, scored_days: int) -> datetime:
@@ -38,10 +48,8 @@ def vibration_anomaly_fit(
     scored_days: int = SCORED_DAYS,
 ) -> DataFrame:
     """Fit and store a trend line of normal vibration per asset, leaving out the last days."""
-    cutoff = training_cutoff(as_of, scored_days)
-    earlier, _ = anomalies.split_at(Fleet(spark, source).readings, cutoff)
-    models = anomalies.fit_trend_models(anomalies.hourly_series(earlier), cutoff)
-    return TableFolder(spark, destination).replace("vibration_models", models)
+    fleet, target = Fleet(spark, source), TableFolder(spark, destination)
+    return _fit_and_store(fleet, target, training_cutoff(as_of, scored_days)).drop("cutoff")
 
 
 def vibration_anomaly_detect(
@@ -51,12 +59,15 @@ def vibration_anomaly_detect(
     as_of: datetime = REPORTING_TIME,
     scored_days: int = SCORED_DAYS,
 ) -> DataFrame:
-    """Refit the stored trend lines and flag the last days' hours that fall outside their range."""
+    """Flag the last days' hours that fall outside the range of their asset's stored trend line.
+
+    If ``destination`` holds no models yet, they are fitted and stored first.
+    """
+    fleet, target = Fleet(spark, source), TableFolder(spark, destination)
     cutoff = training_cutoff(as_of, scored_days)
-    earlier, later = _series_around(Fleet(spark, source), cutoff)
-    models = anomalies.fit_trend_models(earlier, cutoff)
-    stored = TableFolder(spark, destination).replace("vibration_models", models)
-    return anomalies.detect_anomalies(later, stored, cutoff)
+    is_fitted = target.is_complete(_MODELS)
+    models = target.read(_MODELS) if is_fitted else _fit_and_store(fleet, target, cutoff)
+    return anomalies.detect_anomalies(_series_from(fleet, cutoff), models, cutoff)
 
 
 def forecast_error_metrics(
@@ -67,8 +78,8 @@ def forecast_error_metrics(
 ) -> DataFrame:
     """Measure, per equipment type, how well the trend lines predict the hours they did not see."""
     fleet, cutoff = Fleet(spark, source), training_cutoff(as_of, scored_days)
-    earlier, later = _series_around(fleet, cutoff)
-    detected = anomalies.detect_anomalies(later, anomalies.fit_trend_models(earlier, cutoff), cutoff)
+    models = anomalies.fit_trend_models(_series_before(fleet, cutoff), cutoff)
+    detected = anomalies.detect_anomalies(_series_from(fleet, cutoff), models, cutoff)
     return anomalies.forecast_errors(detected, fleet.equipment)
 
 
@@ -80,8 +91,7 @@ def seasonal_anomaly_model(
     scored_days: int = SCORED_DAYS,
 ) -> DataFrame:
     """Learn and store each asset's trend and daily cycle, and flag the last days' odd hours."""
-    cutoff = training_cutoff(as_of, scored_days)
-    earlier, later = _series_around(Fleet(spark, source), cutoff)
-    models = seasonal.fit_seasonal_models(earlier, cutoff)
+    fleet, cutoff = Fleet(spark, source), training_cutoff(as_of, scored_days)
+    models = seasonal.fit_seasonal_models(_series_before(fleet, cutoff), cutoff)
     stored = TableFolder(spark, destination).replace("seasonal_vibration_models", models)
-    return seasonal.detect_seasonal_anomalies(later, stored, cutoff)
+    return seasonal.detect_seasonal_anomalies(_series_from(fleet, cutoff), stored, cutoff)

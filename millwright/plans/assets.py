@@ -16,7 +16,8 @@ log = logging.getLogger(__name__)
 
 def plant_hierarchy(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Deal all assets evenly onto the production lines, and store where each one went."""
-    return TableFolder(spark, destination).replace("plant_hierarchy", Fleet(spark, source).hierarchy)
+    hierarchy = Fleet(spark, source).hierarchy
+    return TableFolder(spark, destination).replace("plant_hierarchy", hierarchy)
 
 
 def asset_health(spark: SparkSession, source: str) -> DataFrame:

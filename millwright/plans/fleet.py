@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwright.functions.condition import DEFAULT_POLICY, HealthPolicy
 from millwright.operators import alerts, assets, backlog, health, readings, remaining_life
+from millwright.session import materialize, run_together
 from millwright.sources.tables import TableFolder
 
 # The "now" of a job that is not told otherwise. It is fixed so that reruns agree; the command
@@ -55,8 +56,9 @@ class Fleet:
         return readings.sensor_summary(self.readings, self.values)
 
     @cached_property
-    def recent(self) -> DataFrame:
-        return readings.recent_values(self.readings, self.values, self.policy.trend_points)
+    def trends(self) -> DataFrame:
+        recent = readings.recent_values(self.readings, self.values, self.policy.trend_points)
+        return readings.sensor_trends(recent)
 
     @cached_property
     def threshold_health(self) -> DataFrame:
@@ -68,13 +70,20 @@ class Fleet:
 
     @cached_property
     def alerts(self) -> DataFrame:
-        return alerts.sensor_alerts(self.equipment, self.recent, self.policy)
+        return alerts.sensor_alerts(self.equipment, self.trends, self.policy)
 
     @cached_property
-    def health_beside_alerts(self) -> DataFrame:
-        """The rows of ``health``, for a query that also uses ``alerts``: both share one scan."""
-        summary = readings.sensor_summary(None, self.recent)
-        return health.fleet_health(self.equipment, summary, self.policy)
+    def health_and_alerts(self) -> tuple[DataFrame, DataFrame]:
+        """The rows of ``health`` and ``alerts``, from one pass over the readings for both."""
+        trends = materialize(self.trends)
+        return (
+            health.fleet_health(self.equipment, readings.current_summary(trends), self.policy),
+            alerts.sensor_alerts(self.equipment, trends, self.policy),
+        )
+
+    @cached_property
+    def orders_per_asset(self) -> DataFrame:
+        return backlog.orders_per_asset(self.work_orders, self.as_of)
 
     @cached_property
     def schedule(self) -> DataFrame:
@@ -90,8 +99,10 @@ class Fleet:
 
     @cached_property
     def rollup(self) -> DataFrame:
-        placed = assets.asset_health(self.hierarchy, self.health_beside_alerts)
-        return assets.sensor_rollup(placed, self.alerts)
+        (rated, raised), hierarchy = run_together(
+            self.tables.spark, [lambda: self.health_and_alerts, lambda: self.hierarchy]
+        )
+        return assets.sensor_rollup(assets.asset_health(hierarchy, rated), raised)
 
     @cached_property
     def profiles(self) -> DataFrame:

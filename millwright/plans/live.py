@@ -73,7 +73,8 @@ def realtime_ingest_stream(
 ) -> DataFrame:
     """Append live sensor files to the realtime table as they land, each file exactly once."""
     target = TableFolder(spark, destination)
-    _run(partial(ingest_live_files, _landing_files(TableFolder(spark, source)), target), follow=follow)
+    files = _landing_files(TableFolder(spark, source))
+    _run(partial(ingest_live_files, files, target), follow=follow)
     return target.read(_LIVE_READINGS)
 
 
@@ -109,7 +110,8 @@ def threshold_health_stream(
 ) -> DataFrame:
     """Keep each asset's threshold rating current as live readings arrive, every minute."""
     fleet, target = Fleet(spark, source), TableFolder(spark, destination)
-    live = LiveCondition(fleet.tables.stream(_LIVE_READINGS), fleet.history, None, fleet.tables, target)
+    stream = fleet.tables.stream(_LIVE_READINGS)
+    live = LiveCondition(stream, fleet.history, values=None, source=fleet.tables, target=target)
     _run(live.keep_threshold_health, follow=follow)
     return target.read("threshold_health")
 

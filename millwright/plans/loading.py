@@ -40,12 +40,15 @@ def load_work_order_files(
 ) -> DataFrame:
     """Load the work-order exports and return the stored orders, each with its file."""
     target = TableFolder(spark, destination)
-    FileLoader.for_exports(target, [csv_files.WORK_ORDER_EXPORTS]).load(_staged_files(spark, source))
+    loader = FileLoader.for_exports(target, [csv_files.WORK_ORDER_EXPORTS])
+    loader.load(_staged_files(spark, source))
     stored = target.read("work_orders", schemas.layout(schemas.WORK_ORDERS, file_path=schemas.TEXT))
     return stored.selectExpr("file_path", *schemas.WORK_ORDERS.names)
 
 
-def doc_table_upgrade(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def doc_table_upgrade(
+    spark: SparkSession, source: str, destination: str | None = None
+) -> DataFrame:
     """Load the six-column document exports, widen their table, and append the newer documents.
 
     Stored rows are not rewritten; they read as null in the five added columns. The append is a

@@ -45,7 +45,7 @@ def at_risk_without_orders(
 ) -> DataFrame:
     """Find the assets due to fail soon that have no work under way or planned in time."""
     fleet = Fleet(spark, source, as_of)
-    return backlog.at_risk_without_orders(fleet.predictions, fleet.schedule, as_of)
+    return backlog.at_risk_without_orders(fleet.predictions, fleet.orders_per_asset, as_of)
 
 
 def exposure_by_location(
@@ -53,7 +53,7 @@ def exposure_by_location(
 ) -> DataFrame:
     """Show each location's health, and how much of its backlog sits on assets about to fail."""
     fleet = Fleet(spark, source, as_of)
-    return backlog.exposure_by_location(fleet.predictions, fleet.equipment, fleet.schedule)
+    return backlog.exposure_by_location(fleet.predictions, fleet.equipment, fleet.orders_per_asset)
 
 
 def failure_statistics(

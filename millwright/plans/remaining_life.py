@@ -26,7 +26,11 @@ def _examples(fleet: Fleet, seed: int) -> DataFrame:
 
 
 def _train_and_register(
-    examples: DataFrame, registry: ModelRegistry, name: str, version: str, settings: BoostingSettings
+    examples: DataFrame,
+    registry: ModelRegistry,
+    name: str,
+    version: str,
+    settings: BoostingSettings,
 ) -> DataFrame:
     """Return the held-out predictions, each with the metrics that the model is registered with."""
     model = learning.train(examples, settings=settings)
@@ -67,7 +71,8 @@ def rul_train_test_split(
     spark: SparkSession, source: str, as_of: datetime = REPORTING_TIME, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Hold out a fifth of the labelled assets for testing, the same ones on every run."""
-    return _examples(Fleet(spark, source, as_of), seed).selectExpr("equipment_id", LABEL, "data_split")
+    examples = _examples(Fleet(spark, source, as_of), seed)
+    return examples.selectExpr("equipment_id", LABEL, "data_split")
 
 
 def rul_model_training(

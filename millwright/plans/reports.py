@@ -22,13 +22,13 @@ from millwright.sources.tables import register_views
 def fleet_headline(spark: SparkSession, source: str) -> DataFrame:
     """State the most urgent problem: the worst asset, its most pressing sensor and the totals."""
     fleet = Fleet(spark, source)
-    return summaries.fleet_headline(fleet.health_beside_alerts, fleet.alerts, fleet.schedule)
+    return summaries.fleet_headline(*fleet.health_and_alerts, fleet.schedule)
 
 
 def fleet_kpis(spark: SparkSession, source: str) -> DataFrame:
     """Give the overview: assets by status, mean health, breaches and the cost of the backlog."""
     fleet = Fleet(spark, source)
-    return summaries.fleet_kpis(fleet.health_beside_alerts, fleet.alerts, fleet.schedule)
+    return summaries.fleet_kpis(*fleet.health_and_alerts, fleet.schedule)
 
 
 def alert_kpis(spark: SparkSession, source: str) -> DataFrame:
@@ -62,7 +62,8 @@ def status_and_risk_distribution(
 ) -> DataFrame:
     """Show how the fleet divides by health status and by failure risk."""
     # Every asset with a health status has a prediction, so the one table serves both.
-    return distribution(Fleet(spark, source, as_of).predictions, ["status", "failure_risk"], "assets")
+    predictions = Fleet(spark, source, as_of).predictions
+    return distribution(predictions, ["status", "failure_risk"], "assets")
 
 
 def worst_assets(spark: SparkSession, source: str, limit: int = 20) -> DataFrame:
@@ -130,4 +131,5 @@ def health_dashboard(spark: SparkSession, source: str) -> DataFrame:
 
 def rul_dashboard(spark: SparkSession, source: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """Compute the remaining-life dashboard: four figures, the risk shares and days by type."""
-    return panels.render_derived(Fleet(spark, source, as_of).predictions, definitions.REMAINING_LIFE)
+    predictions = Fleet(spark, source, as_of).predictions
+    return panels.render_derived(predictions, definitions.REMAINING_LIFE)

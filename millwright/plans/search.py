@@ -68,7 +68,8 @@ def vector_index_build(
     spark: SparkSession, source: str, destination: str | None = None
 ) -> DataFrame:
     """Store the index for approximate search, and return the number of documents in each cell."""
-    built = VectorIndex.build(_documents(TableFolder(spark, source)), TableFolder(spark, destination))
+    documents = _documents(TableFolder(spark, source))
+    built = VectorIndex.build(documents, TableFolder(spark, destination))
     return built.census.where("scope = 'all'").drop("scope")
 
 

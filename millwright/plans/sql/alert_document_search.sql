@@ -1,7 +1,8 @@
 -- uses: sensor_alerts, term_scores
 WITH asked AS (
     SELECT DISTINCT equipment_id, sensor_type, unnest(regexp_extract_all(
-        lower(concat(split_part(sensor_type, '_', 1), ' ', equipment_type)), '[\p{L}\p{N}]+')) AS term
+        lower(concat(split_part(sensor_type, '_', 1), ' ', equipment_type)),
+        '[\p{L}\p{N}]+')) AS term
     FROM sensor_alerts
 )
 SELECT equipment_id, sensor_type,

@@ -4,6 +4,6 @@ SELECT equipment_id, asset_name,
             WHEN asset_name IN (SELECT asset_name FROM registered_assets) THEN 'SKIPPED'
             ELSE 'CREATED' END AS outcome,
        CASE WHEN asset_name NOT IN (SELECT asset_name FROM registered_assets) THEN
-           equipment_type || ' ' || equipment_id || ' on ' || production_line || ' at ' || plant_name
+           format('{} {} on {} at {}', equipment_type, equipment_id, production_line, plant_name)
        END AS description
 FROM plant_hierarchy

@@ -27,7 +27,8 @@ WITH arrivals AS (
 ), scores AS (
     SELECT check_ts, equipment_id, greatest(100 - sum(cost), 0) AS score FROM seen GROUP BY ALL
 )
-SELECT check_ts, count(*) AS critical_assets, count(*) FILTER (status = 'OFFLINE') AS offline_assets,
+SELECT check_ts, count(*) AS critical_assets,
+       count(*) FILTER (status = 'OFFLINE') AS offline_assets,
        min(score)::DECIMAL(4, 1) AS lowest_score,
        first(equipment_id ORDER BY score, equipment_id) AS worst_equipment_id
 FROM scores JOIN equipment USING (equipment_id)

@@ -11,6 +11,7 @@ SELECT plant_name, failure_month, count(*) AS failure_count,
        coalesce(sum(repair_cost), 0)::DECIMAL(22, 2) AS repair_cost,
        coalesce(sum(production_loss), 0)::DECIMAL(22, 2) AS production_loss,
        coalesce(sum(total_impact), 0)::DECIMAL(22, 2) AS total_impact,
-       first(root_cause ORDER BY cause_impact DESC, root_cause) FILTER (root_cause != '') AS top_cause
+       first(root_cause ORDER BY cause_impact DESC, root_cause)
+           FILTER (root_cause != '') AS top_cause
 FROM placed
 GROUP BY plant_name, failure_month

@@ -2,8 +2,10 @@
 WITH assets AS (
     SELECT coalesce(location, 'UNKNOWN') AS location, health_score,
            failure_risk IN ('IMMINENT', 'SOON') AS is_at_risk,
-           (SELECT count(*) FROM maintenance_schedule WHERE equipment_id = p.equipment_id) AS orders,
-           (SELECT sum(cost_usd) FROM maintenance_schedule WHERE equipment_id = p.equipment_id) AS cost
+           (SELECT count(*) FROM maintenance_schedule
+            WHERE equipment_id = p.equipment_id) AS orders,
+           (SELECT sum(cost_usd) FROM maintenance_schedule
+            WHERE equipment_id = p.equipment_id) AS cost
     FROM rul_predictions AS p JOIN equipment USING (equipment_id)
 )
 SELECT location, count(*) AS assets, avg(health_score) AS avg_health,

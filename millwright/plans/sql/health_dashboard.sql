@@ -1,7 +1,8 @@
 -- uses: fleet_health
 SELECT 'kpi' AS panel, unnest(['assets', 'critical', 'warning', 'avg_health']) AS category,
        'all' AS series,
-       unnest([count(*), count(*) FILTER (status = 'CRITICAL'), count(*) FILTER (status = 'WARNING'),
+       unnest([count(*), count(*) FILTER (status = 'CRITICAL'),
+               count(*) FILTER (status = 'WARNING'),
                avg(health_score)]) AS measure_value,
        NULL::DOUBLE AS share_pct
 FROM fleet_health

@@ -1,6 +1,7 @@
 -- uses: term_scores, filtered_documents
 WITH asked AS (
-    SELECT DISTINCT request_id, unnest(regexp_extract_all(lower(query_text), '[\p{L}\p{N}]+')) AS term
+    SELECT DISTINCT request_id,
+           unnest(regexp_extract_all(lower(query_text), '[\p{L}\p{N}]+')) AS term
     FROM search_requests
 )
 SELECT request_id,

@@ -1,5 +1,6 @@
 -- uses: wide_readings
-SELECT reading_id, equipment_id, sensor_type, sensor_value::DECIMAL(22, 3) AS sensor_value, reading_ts
+SELECT reading_id, equipment_id, sensor_type, sensor_value::DECIMAL(22, 3) AS sensor_value,
+       reading_ts
 FROM (
     SELECT reading_id, equipment_id, sensor_type, sensor_value, reading_ts FROM sensor_values
     UNION ALL

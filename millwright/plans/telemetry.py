@@ -18,7 +18,7 @@ def readings_long(spark: SparkSession, source: str, destination: str | None = No
 
 def sensor_trends(spark: SparkSession, source: str) -> DataFrame:
     """Give every sensor's current value and recent trend, whether or not it is alerting."""
-    return readings.sensor_trends(Fleet(spark, source).recent)
+    return Fleet(spark, source).trends.drop("rise", "run")
 
 
 def recent_readings(

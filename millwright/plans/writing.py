@@ -29,12 +29,17 @@ def work_order_context(spark: SparkSession, source: str) -> DataFrame:
 
 
 def work_order_drafts(
-    spark: SparkSession, source: str, asset_ids: Sequence[str] | None = None
+    spark: SparkSession,
+    source: str,
+    asset_ids: Sequence[str] | None = None,
+    model: TextModel | None = None,
 ) -> DataFrame:
     """Draft a work order from the playbooks for the chosen assets, or all that need attention.
 
-    ``work_order_generation`` has a text model write the orders instead.
+    With a ``model``, it writes the orders instead, as in ``work_order_generation``.
     """
+    if model is not None:
+        return work_order_generation(spark, source, asset_ids=asset_ids, model=model)
     return work_orders.draft_work_orders(Fleet(spark, source).rollup, asset_ids)
 
 
@@ -88,7 +93,8 @@ def doc_catalog_generation(
     """
     target = TableFolder(spark, destination)
     requests = _catalog_requests(Fleet(spark, source), sample_size, seed)
-    answers = target.replace("doc_catalog_answers", complete(requests, model, "prompt", concurrency))
+    answered = complete(requests, model, concurrency=concurrency)
+    answers = target.replace("doc_catalog_answers", answered)
     return target.replace("doc_catalog", catalog.catalog_documents(answers, as_of, author))
 
 

@@ -22,7 +22,8 @@ from millwright.search.vectors import document_vectors, nearest, request_vectors
 from millwright.session import materialize, run_together
 from millwright.sources.tables import TableFolder
 
-MOST_CELLS = 16_384
+# Bounds what is sent to every task: the centres, and the distances between them while training.
+MOST_CELLS = 4_096
 
 _TRAINING_VECTORS_PER_CELL = 100
 _TRAINING_VECTORS_PER_TASK = 10_000

@@ -1,8 +1,4 @@
-"""What all searches share: the current version of a document, filters and result ranks.
-
-A filter is expressed as a *scope*, a text such as ``category=Field_Note``. A request has one
-scope and a document lies in up to six, so filtering is a matter of equal keys.
-"""
+"""What all searches share: the current version of a document, filters and result ranks."""
 
 from __future__ import annotations
 
@@ -13,7 +9,13 @@ from millwright.operators.ranking import ascending, descending, first_per_group,
 
 FILTER_ATTRIBUTES = ("category", "equipment_type", "equipment_id", "author", "severity")
 
-# A request with an unknown attribute or no value has a null scope, which no document lies in.
+# Whether a document passes a request's filter. None passes an unknown attribute or a null value.
+PASSES_FILTER = "filter_attribute IS NULL OR filter_value = CASE filter_attribute {} END".format(
+    " ".join(f"WHEN '{name}' THEN {name}" for name in FILTER_ATTRIBUTES)
+)
+
+# The same test as a key, for grouping: a request has one *scope*, such as 'category=Field_Note',
+# and a document lies in up to six.
 REQUEST_SCOPE = f"""
     CASE WHEN filter_attribute IS NULL THEN 'all'
          WHEN {is_one_of('filter_attribute', FILTER_ATTRIBUTES)}

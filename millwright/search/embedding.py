@@ -64,15 +64,13 @@ class _TermMatrix:
 
     def project(self, directions: np.ndarray) -> np.ndarray:
         """Each text's coordinate along each of the ``directions``, one row per direction."""
-        return np.array(
-            [np.bincount(self.rows, self.weights * d[self.columns], self.height) for d in directions]
-        )
+        products = (self.weights * direction[self.columns] for direction in directions)
+        return np.array([np.bincount(self.rows, each, self.height) for each in products])
 
     def spread(self, coordinates: np.ndarray) -> np.ndarray:
         """The transpose of ``project``: from coordinates of texts back to term slots."""
-        return np.array(
-            [np.bincount(self.columns, self.weights * c[self.rows], TERM_SLOTS) for c in coordinates]
-        )
+        products = (self.weights * coordinate[self.rows] for coordinate in coordinates)
+        return np.array([np.bincount(self.columns, each, TERM_SLOTS) for each in products])
 
 
 @dataclass(frozen=True)

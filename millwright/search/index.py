@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -42,34 +44,30 @@ class SearchIndex:
                 f"{term_counts('terms')} AS counts",
             )
         )
-        postings = analysed.selectExpr("inline(counts)", "doc_length", *_VERSION, *FILTER_ATTRIBUTES)
+        carried = ("doc_length", *_VERSION, *FILTER_ATTRIBUTES)
+        postings = analysed.selectExpr("inline(counts)", *carried)
         return cls(analysed.drop("counts"), postings)
 
     @classmethod
-    def load(cls, tables: TableFolder, before_batch: int | None = None) -> SearchIndex:
-        """Open a stored index, optionally as it was before one of its refreshes."""
+    def load(cls, tables: TableFolder, before_batch: float = math.inf) -> SearchIndex:
+        """Open a stored index as of its last finished refresh, or the last before a batch."""
+        last = _last_finished_batch(tables, before_batch)
+        if last is None:
+            raise LookupError(f"No search index under {tables.folder}")
 
         def stored(name: str) -> DataFrame:
-            rows = tables.read(name)
-            visible = rows if before_batch is None else rows.where(f"batch < {before_batch}")
-            return visible.drop("batch")
+            return tables.read(name).where(f"batch <= {last}").drop("batch")
 
-        documents, postings = stored(_DOCUMENTS), stored(_POSTINGS)
-        if tables.has_batches(_RETIRED, before_batch):
+        parts = [stored(_DOCUMENTS), stored(_POSTINGS)]
+        if last != _FULL_BUILD:
             retired = stored(_RETIRED)
-            documents = documents.join(retired, _VERSION, "left_anti")
-            postings = postings.join(retired, _VERSION, "left_anti")
-        return cls(documents, postings)
+            parts = [part.join(retired, _VERSION, "left_anti") for part in parts]
+        return cls(*parts)
 
     def save(self, tables: TableFolder) -> SearchIndex:
         """Store the index in place of the earlier one and all its refreshes, and open it."""
-        contents = {_DOCUMENTS: self.documents, _POSTINGS: self._postings_by_term()}
-        if tables.exists(_RETIRED):
-            contents[_RETIRED] = self.documents.selectExpr(*_VERSION).limit(0)
-        run_together(
-            tables.spark,
-            [partial(tables.replace_batches, n, _FULL_BUILD, rows) for n, rows in contents.items()],
-        )
+        nothing_retired = self.documents.selectExpr(*_VERSION).limit(0)
+        self._write(tables, tables.replace_batches, _FULL_BUILD, nothing_retired)
         return SearchIndex.load(tables)
 
     @classmethod
@@ -79,24 +77,18 @@ class SearchIndex:
         Nothing stored is rewritten: the new versions are added, and those that they replace are
         listed as retired. Repeating a batch gives the same index again.
         """
-        if tables.has_batches(_DOCUMENTS, batch_id):
-            indexed = cls.load(tables, before_batch=batch_id).documents
-        else:
+        if _last_finished_batch(tables, batch_id) is None:
             indexed = arrived.limit(0)
-        indexed = indexed.selectExpr("doc_id", "last_updated AS replaces")
-        newer = arrived.join(indexed, "doc_id", "left").where("(last_updated <= replaces) IS NOT TRUE")
-        added = cls.build(newer)
-        contents = {
-            _DOCUMENTS: added.documents.drop("replaces"),
-            _POSTINGS: added._postings_by_term(),
-            _RETIRED: added.documents.where("replaces IS NOT NULL").selectExpr(
-                "doc_id", "replaces AS last_updated"
-            ),
-        }
-        run_together(
-            tables.spark,
-            [partial(tables.put_batch, name, batch_id, rows) for name, rows in contents.items()],
-        )
+        elif arrived.isEmpty():
+            return
+        else:
+            indexed = cls.load(tables, before_batch=batch_id).documents
+        known = indexed.selectExpr("doc_id", "last_updated AS replaces")
+        is_newer = "replaces IS NULL OR last_updated > replaces"
+        added = cls.build(current_documents(arrived).join(known, "doc_id", "left").where(is_newer))
+        retired = added.documents.selectExpr("doc_id", "replaces AS last_updated").dropna()
+        added = cls(added.documents.drop("replaces"), added.postings)
+        added._write(tables, tables.put_batch, batch_id, retired)
 
     def with_frequencies(self) -> DataFrame:
         """The postings, each with the number of documents that hold its term."""
@@ -105,5 +97,17 @@ class SearchIndex:
             "term", "doc_id", "term_count", "doc_length", "doc_frequency"
         )
 
-    def _postings_by_term(self) -> DataFrame:
-        return self.postings.sortWithinPartitions("term")
+    def _write(
+        self, tables: TableFolder, store: Callable, batch_id: int, retired: DataFrame
+    ) -> None:
+        """Write one batch. Its list of retired versions goes last, and marks it as finished."""
+        by_term = self.postings.sortWithinPartitions("term")
+        contents = {_DOCUMENTS: self.documents, _POSTINGS: by_term}
+        writes = [partial(store, name, batch_id, rows) for name, rows in contents.items()]
+        run_together(tables.spark, writes)
+        store(_RETIRED, batch_id, retired)
+
+
+def _last_finished_batch(tables: TableFolder, before: float) -> int | None:
+    earlier = [batch_id for batch_id in tables.batch_ids(_RETIRED) if batch_id < before]
+    return next((each for each in reversed(earlier) if tables.is_complete(_RETIRED, each)), None)

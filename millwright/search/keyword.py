@@ -5,48 +5,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.text import terms
+from millwright.functions.text import is_one_of, terms
 from millwright.operators.grouping import summarize
-from millwright.operators.joining import broadcast_when_small
-from millwright.search.documents import DOCUMENT_SCOPES, REQUEST_SCOPE, best_results
+from millwright.operators.joining import BROADCAST_ROWS
+from millwright.search.documents import PASSES_FILTER, best_results
 from millwright.search.index import SearchIndex
 
+# Up to this many different terms are named in the scan, which then skips the pages of all others.
+_TERMS_PUSHED_DOWN = 2_000
+
 
 def keyword_search(
-    index: SearchIndex, requests: DataFrame, limit: int = 10, k1: float = 1.2, b: float = 0.75
+    index: SearchIndex,
+    requests: DataFrame,
+    limit: int = 10,
+    k1: float = 1.2,
+    b: float = 0.75,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Each request's best documents among those that pass its filter and share a term with it.
 
     Term frequencies and the mean length cover the whole corpus, so a filter changes no score.
+    Requests with up to ``broadcast_rows`` terms in all are sent to the postings; more are joined
+    to them by a shuffle, in which Spark splits the common terms.
     """
     asked = requests.selectExpr(
         "request_id",
-        f"{REQUEST_SCOPE} AS scope",
+        "filter_attribute",
+        "filter_value",
         f"explode(array_distinct({terms('query_text')})) AS term",
-    ).where("scope IS NOT NULL")
-    small = broadcast_when_small(asked)
-    hits = index.postings.join(small(asked), "term", "left_semi")
+    )
+    first_terms = asked.selectExpr("term").limit(broadcast_rows + 1).toArrow()["term"]
+    is_small, wanted = len(first_terms) <= broadcast_rows, first_terms.unique()
+    if is_small and len(wanted) <= _TERMS_PUSHED_DOWN:
+        hits = index.postings.where(is_one_of("term", wanted.to_pylist()))
+    else:
+        hits = index.postings.join(F.broadcast(asked) if is_small else asked, "term", "left_semi")
+
     corpus = index.documents.selectExpr("struct(count(*) AS size, avg(doc_length) AS mean_length)")
     weighted = (
         summarize(hits, ["term"], "count(*) AS holders")
-        .join(small(asked), "term")
+        .join(asked, "term")
         .withColumn("corpus", corpus.scalar())
         .selectExpr(
-            "request_id",
-            "scope",
-            "term",
+            *asked.columns,
             "ln(1 + (corpus.size - holders + 0.5D) / (holders + 0.5D)) AS rarity",
             "corpus.mean_length",
         )
     )
-    matches = (
-        index.postings.withColumn("scopes", F.expr(DOCUMENT_SCOPES))
-        .join(small(weighted), "term")
-        .where("scope = 'all' OR array_contains(scopes, scope)")
-    )
+    matches = hits.join(F.broadcast(weighted) if is_small else weighted, "term")
     damping = f"{k1}D * (1 - {b}D + {b}D * doc_length / mean_length)"
     scored = summarize(
-        matches,
+        matches.where(PASSES_FILTER),
         ["request_id", "doc_id"],
         f"sum(rarity * ({k1}D + 1) * term_count / (term_count + {damping})) AS score",
     )

@@ -36,7 +36,7 @@ def dispatch_documents(health: DataFrame, documents: DataFrame) -> DataFrame:
     )
     assets = health.where(is_one_of("status", TROUBLED_STATUSES)).selectExpr(
         "equipment_id",
-        "explode(array(concat('asset ', equipment_id), concat('type ', equipment_type))) AS subject",
+        "explode(array('asset ' || equipment_id, 'type ' || equipment_type)) AS subject",
     )
     return assets.join(shelves, "subject").selectExpr(
         "equipment_id",

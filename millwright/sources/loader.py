@@ -14,7 +14,7 @@ from millwright.session import run_together
 from millwright.sources import csv_files
 from millwright.sources.csv_files import FileFormat
 from millwright.sources.schemas import TEXT, WHOLE, layout
-from millwright.sources.tables import TableFolder
+from millwright.sources.tables import TableFolder, write_parquet
 
 LEDGER = layout(
     file_path=TEXT,
@@ -88,7 +88,7 @@ class FileLoader:
 
     def _write(self, records: DataFrame, pending: str, run_id: str) -> None:
         def write(table: str, rows: DataFrame) -> None:
-            rows.withColumn("run_id", F.lit(run_id)).write.parquet(f"{pending}/{table}")
+            write_parquet(rows.withColumn("run_id", F.lit(run_id)), f"{pending}/{table}", "error")
 
         accepted = records.where("is_loaded AND record_no IS NOT NULL")
         writes = [partial(write, f.table, csv_files.typed_rows(accepted, f)) for f in self.formats]
@@ -98,7 +98,7 @@ class FileLoader:
     def _ledger_rows(self, records: DataFrame) -> DataFrame:
         tables, nulls = [], []
         for each in self.formats:
-            flags = (f"int({each.field(position)} IS NULL)" for position in range(len(each.columns)))
+            flags = (f"int({each.field(n)} IS NULL)" for n in range(len(each.columns)))
             tables.append(f"WHEN '{each.folder}' THEN '{each.table}'")
             nulls.append(f"WHEN '{each.folder}' THEN {' + '.join(flags)}")
         return summarize(

@@ -37,14 +37,16 @@ class TableFolder:
 
     def names(self) -> list[str]:
         entries = self.files.names_in(self.folder)
-        return sorted(each.removesuffix(".parquet") for each in entries if each.endswith(".parquet"))
+        tables = [entry for entry in entries if entry.endswith(".parquet")]
+        return sorted(table.removesuffix(".parquet") for table in tables)
 
     def exists(self, name: str) -> bool:
         return self.files.exists(self.path(name))
 
-    def is_complete(self, name: str) -> bool:
-        """Whether the last write of the table ran to its end."""
-        return self.files.exists(f"{self.path(name)}/_SUCCESS")
+    def is_complete(self, name: str, batch_id: int | None = None) -> bool:
+        """Whether the last write of the table, or ``put_batch`` of one batch, ran to its end."""
+        batch = "" if batch_id is None else f"/batch={batch_id}"
+        return self.files.exists(f"{self.path(name)}{batch}/_SUCCESS")
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Scan a table. A raw table is read by its declared layout, which needs no footer scan."""
@@ -56,26 +58,28 @@ class TableFolder:
         """Scan a table with every column that any of its files holds."""
         return self.spark.read.parquet(self.path(name), mergeSchema=True)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Read a raw table as a stream: first the files it has, then those added later."""
+    def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
+        """Read a raw table as a stream: first the files it has, then those added later.
+
+        A long backlog is taken in several batches, so that a failure costs only the last.
+        """
         reader = self.spark.readStream.schema(RAW_TABLES[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a single file only in the form of a pattern.
         folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.folder)
         return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` in place of the table's earlier contents and return the stored rows."""
-        self._overwrite(name, rows, partition_by, "static")
+        write_parquet(rows, self.path(name), "overwrite", partition_by)
         return self.read(name, rows.schema)
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace only those partitions for which ``rows`` has a row."""
-        self._overwrite(name, rows, partition_by, "dynamic")
+        write_parquet(rows, self.path(name), "overwrite", partition_by, dynamic=True)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        rows.write.parquet(self.path(name), mode="append", partitionBy=list(partition_by) or None)
+        write_parquet(rows, self.path(name), "append", partition_by)
 
     def append_by_name(self, name: str, rows: DataFrame) -> DataFrame:
         """Append to some of a table's columns, the rest being null, and return the whole table."""
@@ -95,25 +99,30 @@ class TableFolder:
     def put_batch(self, name: str, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store one micro-batch as the partition ``batch=<id>``, so a replay adds nothing."""
         path = f"{self.path(name)}/batch={batch_id}"
-        rows.write.parquet(path, mode="overwrite")
+        write_parquet(rows, path, "overwrite")
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def replace_batches(self, name: str, batch_id: int, rows: DataFrame) -> None:
         """Store ``rows`` as one batch in place of all earlier ones."""
-        self._overwrite(name, rows.withColumn("batch", F.lit(batch_id)), ["batch"], "static")
-        if not self.has_batches(name):
+        labelled = rows.withColumn("batch", F.lit(batch_id))
+        write_parquet(labelled, self.path(name), "overwrite", ["batch"])
+        if not self.batch_ids(name):
             # A partitioned write of no rows leaves no file, and so no record of the columns.
             self.put_batch(name, batch_id, rows.limit(0))
 
-    def has_batches(self, name: str, before: int | None = None) -> bool:
-        """Whether the table holds any batch, or any with an id below ``before``."""
-        entries = self.files.names_in(self.path(name))
-        ids = [int(entry.removeprefix("batch=")) for entry in entries if entry.startswith("batch=")]
-        return any(before is None or batch_id < before for batch_id in ids)
+    def batch_ids(self, name: str) -> list[int]:
+        """The batches that a table holds, in ascending order."""
+        parts = (entry.partition("=") for entry in self.files.names_in(self.path(name)))
+        return sorted(int(value) for key, _, value in parts if key == "batch")
+
 
-    def _overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str], how: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", how)
-        writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by) or None)
+def write_parquet(
+    rows: DataFrame, path: str, mode: str, partition_by: Sequence[str] = (), dynamic: bool = False
+) -> None:
+    """Write with the two settings that recovery relies on, whatever the session's are."""
+    writer = rows.write.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
 
 
 def with_missing_columns(df: DataFrame, schema: StructType) -> DataFrame:

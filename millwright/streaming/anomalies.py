@@ -7,14 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from millwright.functions.calendar import date_literal, without_zone
+from millwright.functions.calendar import date_literal, timestamp_literal
 from millwright.ml import anomalies
 from millwright.operators.grouping import summarize
 from millwright.session import run_together
 from millwright.sources.tables import TableFolder
 from millwright.streaming.batches import EVERY_MINUTE, for_each_batch
 
-_HOURS, _MODELS, _HISTORY = "live_vibration_hours", "models", "history_hours"
+_HOURS = "live_vibration_hours"
+_MODELS, _HISTORY, _CUTOFF, _STAGED = "models", "history_hours", "cutoff", "staged_days"
 _LAYOUT = """
     series STRING, ds TIMESTAMP_NTZ, y DOUBLE, forecast DOUBLE, lower_bound DOUBLE,
     upper_bound DOUBLE, is_anomaly BOOLEAN, total DECIMAL(18, 3), samples BIGINT, day DATE"""
@@ -35,12 +36,10 @@ def keep_vibration_anomalies(
     days it touches, however late its readings are.
     """
     state = target.subfolder(f"_state/{_HOURS}")
-    settled = state.files.names_in(f"{state.folder}/cutoff")
-    if settled:
-        cutoff = datetime.fromisoformat(settled[0])
+    if state.is_complete(_CUTOFF):
+        cutoff = state.read(_CUTOFF).first().cutoff
     else:
         _learn_history(history, state, cutoff)
-        state.files.make_folder(f"{state.folder}/cutoff/{without_zone(cutoff):%Y%m%dT%H%M%S.%f}")
     models, earlier = state.read(_MODELS), state.read(_HISTORY)
     target.files.make_folder(target.path(_HOURS))
 
@@ -55,7 +54,8 @@ def keep_vibration_anomalies(
             "CAST(sum(total) AS DECIMAL(18, 3)) AS total",
             "sum(samples) AS samples",
         )
-        means = totals.join(earlier.where(touched).drop("day"), ["series", "ds"], "left").selectExpr(
+        old_totals = earlier.where(touched).drop("day")
+        means = totals.join(old_totals, ["series", "ds"], "left").selectExpr(
             *totals.columns,
             "double(total + coalesce(old_total, 0)) / (samples + coalesce(old_samples, 0)) AS y",
         )
@@ -64,10 +64,9 @@ def keep_vibration_anomalies(
     def refresh(batch: DataFrame, batch_id: int) -> None:
         # The new days are staged in full before any is replaced. A repeated batch finds them
         # staged and only copies them again, so its readings are never added twice.
-        is_staged = state.is_complete("staged") and not state.has_batches("staged", before=batch_id)
-        if not is_staged:
-            state.replace_batches("staged", batch_id, rescored_days(batch))
-        target.replace_partitions(_HOURS, state.read("staged", _LAYOUT).drop("batch"), ["day"])
+        if not (state.is_complete(_STAGED) and state.batch_ids(_STAGED) == [batch_id]):
+            state.replace_batches(_STAGED, batch_id, rescored_days(batch))
+        target.replace_partitions(_HOURS, state.read(_STAGED, _LAYOUT).drop("batch"), ["day"])
 
     return for_each_batch(stream, refresh, target, _HOURS, every)
 
@@ -77,13 +76,13 @@ def kept_anomalies(target: TableFolder) -> DataFrame:
 
 
 def _totals_from(readings: DataFrame, cutoff: datetime) -> DataFrame:
-    _, later = anomalies.split_at(readings, cutoff)
+    later = anomalies.readings_from(readings, cutoff)
     usable = later.where("equipment_id IS NOT NULL AND vibration_mm_s IS NOT NULL")
     return anomalies.hourly_totals(usable).selectExpr("*", "CAST(ds AS DATE) AS day")
 
 
 def _learn_history(history: DataFrame, state: TableFolder, cutoff: datetime) -> None:
-    training, _ = anomalies.split_at(history, cutoff)
+    training = anomalies.readings_before(history, cutoff)
     models = anomalies.fit_trend_models(anomalies.hourly_series(training), cutoff)
     later = _totals_from(history, cutoff).withColumnsRenamed(
         {"total": "old_total", "samples": "old_samples"}
@@ -95,3 +94,4 @@ def _learn_history(history: DataFrame, state: TableFolder, cutoff: datetime) ->
             lambda: state.replace(_HISTORY, later.sortWithinPartitions("day")),
         ],
     )
+    state.replace(_CUTOFF, state.spark.sql(f"SELECT {timestamp_literal(cutoff)} AS cutoff"))

@@ -43,7 +43,8 @@ def keep_maintenance_schedule(
             target.put_batch(SCHEDULE, batch_id, maintenance_schedule(arrived, equipment, today))
         else:
             logged = log.read("active_orders", WORK_ORDERS)
-            target.replace_batches(SCHEDULE, batch_id, maintenance_schedule(logged, equipment, today))
+            recounted = maintenance_schedule(logged, equipment, today)
+            target.replace_batches(SCHEDULE, batch_id, recounted)
             counted_to = today
 
     return for_each_batch(with_heartbeat(orders), refresh, target, SCHEDULE, every)

@@ -71,7 +71,8 @@ class LiveCondition:
 
     def keep_sensor_alerts(self, every: str | None = EVERY_MINUTE) -> StreamingQuery:
         def publish(recent: DataFrame) -> None:
-            raised = alerts.sensor_alerts(self.source.read("equipment"), recent, self.policy)
+            trends = readings.sensor_trends(recent)
+            raised = alerts.sensor_alerts(self.source.read("equipment"), trends, self.policy)
             self.target.replace("sensor_alerts", raised)
 
         summarize = partial(readings.recent_values, points=self.policy.trend_points)

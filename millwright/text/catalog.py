@@ -64,7 +64,7 @@ def document_requests(equipment: DataFrame, templates: DataFrame, sample: DataFr
         ascending("equipment_type"),
         "subject_no",
     ).selectExpr("*", "equipment_type AS subject_name")
-    assets = sample.withColumnsRenamed({"sample_no": "subject_no", "equipment_name": "subject_name"})
+    assets = sample.selectExpr("*", "sample_no AS subject_no", "equipment_name AS subject_name")
     planned = stack(
         [
             _with_topics(types, templates, list(TYPE_KINDS), "topic, template_id"),

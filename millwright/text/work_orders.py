@@ -94,7 +94,8 @@ def most_urgent_rows(rollup: DataFrame) -> DataFrame:
         "'Health score: ', string(health_score)",
         "'Critical sensors: ', string(critical_sensors)",
         "'Warning sensors: ', string(warning_sensors)",
-        "'Anomaly: ', coalesce(anomaly_type, 'NONE'), ' (severity ', coalesce(severity, 'NONE'), ')'",
+        """'Anomaly: ', coalesce(anomaly_type, 'NONE'),
+           ' (severity ', coalesce(severity, 'NONE'), ')'""",
         """'Sensor value: ', coalesce(string(sensor_value), 'n/a'),
            ' / threshold ', coalesce(string(threshold), 'n/a')""",
     )
@@ -142,11 +143,13 @@ def write_work_orders(drafts: DataFrame, model: TextModel, concurrency: int = 1)
     Otherwise the playbook draft stands, with the reason in ``error_message``, so that a failing
     model never leaves an asset without an order.
     """
-    answered = complete(drafts.withColumnRenamed("outcome", "drafted"), model, "prompt", concurrency)
+    drafts = drafts.withColumnRenamed("outcome", "drafted")
+    answered = complete(drafts, model, concurrency=concurrency)
     in_order = "(?is)\\A" + "".join(f"(?>.*?{section})" for section in SECTIONS)
     return answered.selectExpr(
         "*",
-        rf"""CASE WHEN completion NOT RLIKE r'{in_order}' THEN 'a section is missing or out of order'
+        rf"""CASE WHEN completion NOT RLIKE r'{in_order}'
+                  THEN 'a section is missing or out of order'
                   WHEN regexp_count(completion, r'[\p{{L}}\p{{N}}]\S*') >= {WORD_LIMIT}
                   THEN 'the answer is too long'
                   ELSE error_message END AS objection""",

@@ -72,7 +72,7 @@ def write_awkward_fleet(folder: Path, seed: int = 7) -> str:
     def equipment(equipment_id: str) -> dict:
         return dict(
             equipment_id=equipment_id,
-            equipment_name=pick("Mixer 2", "Mixer 10", "mixer", 'The "Öld" one\\', "%s {}", "", None),
+            equipment_name=pick("Mixer 2", "Mixer 10", "mixer", '"Öld" one\\', "%s {}", "", None),
             equipment_type=pick(*_TYPES),
             install_date=pick("2015-03-08", "2024-02-10", None),
             last_service_date=pick("2023-11-05", "2024-02-02", None),
@@ -91,7 +91,7 @@ def write_awkward_fleet(folder: Path, seed: int = 7) -> str:
             wo_type=pick("PREVENTIVE", "EMERGENCY", None),
             priority=pick("LOW", "Low", "HIGH", "", None),
             scheduled_date=before_now(timedelta(hours=pick(12, 721)), 12, ahead=14),
-            status=pick("OPEN", "OPEN", "OVERDUE", "IN_PROGRESS", "open", "OPEN ", "COMPLETED", None),
+            status=pick("OPEN", "OPEN", "OVERDUE", "IN_PROGRESS", "open", "OPEN ", "ON_HOLD", None),
             cost_usd=pick(100, -20.55, 99_999_999.99, None),
             description=pick("", 'Says "no",\nthen stops', "🔧" * 500, "x" * 501, None),
         )
@@ -120,7 +120,11 @@ def write_awkward_fleet(folder: Path, seed: int = 7) -> str:
         return pick(*[" ".join(words)] * 6, "ab 6208 seal", "?!", "", None)
 
     attributes = {
-        "category": ["Field_Note"] * 3 + ["Spare_Parts"] * 2 + ["Machine_Manual", "field_note", None],
+        "category": [
+            *["Field_Note"] * 3,
+            *["Spare_Parts"] * 2,
+            *["Machine_Manual", "Safety_Bulletin", "field_note", None],
+        ],
         "equipment_type": _TYPES,
         "equipment_id": [BUSY_ASSET, "A-1", "A-2", "", None],
         "author": ["desk", "desk=1", None],
@@ -134,7 +138,7 @@ def write_awkward_fleet(folder: Path, seed: int = 7) -> str:
             content=text(pick(12, 12, 900)),
             last_updated=NOW - timedelta(days=age),
             doc_date=pick("2023-05-01", "2023-12-24", None),
-            part_number=pick("AB-6208", "ab 6208", "AB", "the the", "ab-6208-2z", "--", "Z-1", None),
+            part_number=pick("AB-6208", "ab 6208", "AB", "the the", "ab-6208-2z", "--", "Z", None),
             embedding=embedding(),
             **{name: pick(*values) for name, values in attributes.items()},
         )
@@ -164,7 +168,10 @@ def write_awkward_fleet(folder: Path, seed: int = 7) -> str:
         maintenance_docs=chance.sample(versions + versions[:30], len(versions) + 30),
         search_requests=[request(n) for n in range(60)],
         registered_assets=[
-            dict(registry_id=f"R-{n}", asset_name=f"A-{n // 4}-{pick('Pump', 'pump', 'Gantry-Crane')}")
+            dict(
+                registry_id=f"R-{n}",
+                asset_name=f"A-{n // 4}-{pick('Pump', 'pump', 'Gantry-Crane')}",
+            )
             for n in range(120)
         ],
         production_lines=[

@@ -39,10 +39,11 @@ def render_by_hand(rows: list[dict], dashboard: Dashboard) -> list[tuple]:
         sizes = {key: _value(own, chart.measure) for key, own in groups.items() if key is not None}
         if isinstance(chart, Shares):
             sizes = {key: size for key, size in sizes.items() if size}
-        ranked = sorted(sizes, key=lambda key: (sizes[key] is None, -round(sizes[key] or 0, 6), key))
+        ranked = sorted(sizes, key=lambda k: (sizes[k] is None, -round(sizes[k] or 0, 6), k))
         for key in ranked[: chart.limit]:
             if isinstance(chart, Shares):
-                result.append((panel, key, "all", sizes[key], 100 * sizes[key] / sum(sizes.values())))
+                share = 100 * sizes[key] / sum(sizes.values())
+                result.append((panel, key, "all", sizes[key], share))
             elif chart.series is None:
                 result.append((panel, key, "all", sizes[key], None))
             else:

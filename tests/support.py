@@ -98,7 +98,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
     floats = [pa.types.is_floating(field.type) for field in actual.schema]
     for got, wanted in zip(sorted(found, key=order), sorted(expected, key=order)):
-        assert all(_agree(*pair) for pair in zip(got, wanted, strict=True)), f"{got} is not {wanted}"
+        pairs = zip(got, wanted, strict=True)
+        assert all(_agree(*pair) for pair in pairs), f"{got} is not {wanted}"
 
 
 def _agree(got, wanted) -> bool:

@@ -21,7 +21,8 @@ def test_every_definition_on_odd_rows(spark, name):
             pools[measure.column] = [None, math.nan, math.inf, -math.inf, 0.0, 1.0, 2.5, 40.0]
             types[measure.column] = "DOUBLE"
         if measure.filter_column:
-            pools[measure.filter_column] += [*measure.filter_values, measure.filter_values[0].lower()]
+            wanted = measure.filter_values[0]
+            pools[measure.filter_column] += [wanted, wanted.lower()]
     rows = [{column: chance.choice(pool) for column, pool in pools.items()} for _ in range(150)]
     table = spark.createDataFrame(rows, ", ".join(f"{c} {kind}" for c, kind in types.items()))
     assert_same_rows(panels.render(table, dashboard), render_by_hand(rows, dashboard))

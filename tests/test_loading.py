@@ -19,11 +19,14 @@ GOOD_READING = "r1,P-1,2024-01-30 20:00:00,2.5,45,8,25,100"
 
 # Deliberately corrupted fields, made up for the test.
 ODD_FIELDS = [
-    *("", '""', "NULL", '"NULL"', "null", " ", 'a"b', '"a""b"', '"a,b"', '"a\r\nb"', '"\n\n"', "a\rb"),
-    *('"a"b', '"a" ', '"open', '"', '"""', 'x""', "Ünï🔧", "\\", "1e3", "+1", " 1", "1.", ".5", "-"),
+    *("", '""', "NULL", '"NULL"', "null", " "),
+    *('a"b', '"a""b"', '"a,b"', '"a\r\nb"', '"\n\n"', "a\rb"),
+    *('"a"b', '"a" ', '"open', '"', '"""', 'x""', "Ünï🔧", "\\"),
+    *("1e3", "+1", " 1", "1.", ".5", "-"),
     *("NaN", "٣", "-0", "007", '"1\n"', "0.0005", "-0.005", "999.9994", "999.9995", "1" * 60),
     *("0." + "9" * 60, "9223372036854775807.4", "9223372036854775807.5", "-9223372036854775808"),
-    *("2024-02-29", "2023-02-29", "2024-1-5", "0000-01-01", "0001-01-01", "1582-10-10", "2024-13-01"),
+    *("2024-02-29", "2023-02-29", "2024-1-5"),
+    *("0000-01-01", "0001-01-01", "1582-10-10", "2024-13-01"),
     *("2024-01-30 24:00:00", "2024-01-30 23:59:60", "2024-01-30T10:00:00", "2024-03-10 02:30:00"),
     *("2024-01-30 10:00:00.5", "2024-01-30 10:00", "9999-12-31 23:59:59", "1500-02-28 00:00:00"),
 ]
@@ -120,7 +123,8 @@ def test_lenient_reading_loses_values_but_no_rows(spark, source):
         for number, record in enumerate(file.records, start=1):
             if record.texts:
                 texts = record.texts[3:]
-                values = [float(t) if t and csv_by_hand.NUMBER.fullmatch(t) else None for t in texts]
+                is_number = csv_by_hand.NUMBER.fullmatch
+                values = [float(text) if text and is_number(text) else None for text in texts]
                 lost = values.count(None) - texts.count(None)
                 expected.append((file.path, number, *record.texts[:3], *values, lost))
     assert_same_rows(loading.lenient_numeric_readings(spark, source), expected)
@@ -139,7 +143,8 @@ def test_a_load_that_dies_while_publishing_is_finished_once(
     table, target, monkeypatch, moves_before_failure
 ):
     staged = table("staged_files", [notice("realtime/a.csv", GOOD_READING, GOOD_READING)])
-    loader, move, allowed = FileLoader.for_live_feed(target), FileSystem.move, [moves_before_failure]
+    loader = FileLoader.for_live_feed(target)
+    move, allowed = FileSystem.move, [moves_before_failure]
 
     def failing_move(self, source, destination):
         if allowed[0] == 0:

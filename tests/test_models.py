@@ -119,7 +119,8 @@ def test_a_registered_model_is_accurate_and_scores_as_it_did_before_saving(spark
     for asset, raw in zip(tested.equipment_id, tested.predicted_days):
         assert days[asset] == math.floor(np.clip(raw, 5, 365) + 0.5)
     labelled = records(jobs.rul_training_set(spark, medium))
-    misses = [days.pop(row["equipment_id"]) - np.clip(row["label_base"], 5, 365) for row in labelled]
+    bases = {row["equipment_id"]: np.clip(row["label_base"], 5, 365) for row in labelled}
+    misses = [days.pop(asset) - base for asset, base in bases.items()]
     assert not days and np.abs(misses).mean() <= 30
 
 
@@ -155,7 +156,7 @@ def test_interval_examples_use_only_the_past(spark, awkward):
     tables, expected = given_tables(awkward), []
     failures = records(tables["failure_history"])
     for asset in records(tables["equipment"]):
-        own = [row["failure_date"] for row in failures if row["equipment_id"] == asset["equipment_id"]]
+        own = [f["failure_date"] for f in failures if f["equipment_id"] == asset["equipment_id"]]
         days = sorted({moment.date() for moment in own if moment})
         for n, (day, following) in enumerate(pairwise(days)):
             age = asset["install_date"] and (day - asset["install_date"]).days

@@ -46,8 +46,8 @@ def test_hours_to_breach(table):
         *series("draining", "pressure_bar", 9, 9, 3, 2.5, 2, 1.5, 1),
         *series("easing", "current_a", 70, 60),
     ]
-    recent = readings.recent_values(table("sensor_readings", wide))
-    raised = alerts.sensor_alerts(table("equipment", equipment), recent)
+    trends = readings.sensor_trends(readings.recent_values(table("sensor_readings", wide)))
+    raised = alerts.sensor_alerts(table("equipment", equipment), trends)
     assert_same_rows(
         raised.select("equipment_id", "trend_direction", "hours_to_breach_estimate", "is_breached"),
         [
@@ -77,14 +77,16 @@ def test_the_summary_keeps_both_the_peak_and_the_latest_value(table):
 def test_recent_values_do_not_depend_on_partitioning(spark, awkward):
     fleet = Fleet(spark, awkward)
     unpivoted = readings.keep_recent(readings.readings_long(fleet.readings, fleet.values))
-    assert_same_rows(readings.recent_values(fleet.readings.repartition(70), fleet.values), unpivoted)
+    scattered = fleet.readings.repartition(70)
+    assert_same_rows(readings.recent_values(scattered, fleet.values), unpivoted)
 
 
 def test_a_policy_can_rate_other_sensors_by_other_weights(spark, table):
     policy = HealthPolicy(limits=(SensorLimit("rpm", "1/min", 0, 3000),), critical_sensor_cost=75)
     speeding = series("A", "sensor_value", 3100)[0] | {"sensor_type": "rpm"}
     summary = readings.sensor_summary(None, table("sensor_values", [speeding]))
-    rated = health.fleet_health(table("equipment", [dict(equipment_id="A")]), summary, policy).first()
+    equipment = table("equipment", [dict(equipment_id="A")])
+    rated = health.fleet_health(equipment, summary, policy).first()
     assert (rated.health_score, rated.status) == (25, "CRITICAL")
     assert_same_rows(health.sensor_limits(spark, policy), [("rpm", "1/min", 0, 3000)])
 
@@ -113,13 +115,14 @@ def test_an_asset_outside_the_hierarchy_can_be_kept(spark, small):
     assert assets.asset_health(nowhere, fleet.health).isEmpty()
     kept = assets.asset_health(nowhere, fleet.health, keep_unplaced=True)
     place = ("plant_name", "production_line")
-    assert_same_rows(assets.sensor_rollup(kept, fleet.alerts).drop(*place), fleet.rollup.drop(*place))
+    rollup = assets.sensor_rollup(kept, fleet.alerts)
+    assert_same_rows(rollup.drop(*place), fleet.rollup.drop(*place))
 
 
 def test_numbering_spans_many_ranges_and_a_hot_group(spark, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     chance = random.Random(1)
-    rows = [(chance.choice("aaab" + "cd"), chance.randrange(40), n) for n in range(3000)]
+    rows = [(chance.choice([*"aaabc", None]), chance.randrange(40), n) for n in range(3000)]
     df = spark.createDataFrame(rows, "line STRING, score INT, id INT")
     order = ranking.descending("score") + ranking.ascending("id")
     in_order = sorted(rows, key=lambda row: (-row[1], row[2]))
@@ -179,7 +182,8 @@ def test_the_headline_falls_back_to_the_id_and_to_six_hours(spark, tmp_path):
         tmp_path, equipment=[dict(equipment_id="P-7")], sensor_readings=[failing_reading("P-7")]
     )
     row = reports.fleet_headline(spark, source).first()
-    assert (row.sensor_label, row.breach_state, row.hours_to_breach) == ("Current", "APPROACHING", 6)
+    assert row.sensor_label == "Current"
+    assert (row.breach_state, row.hours_to_breach) == ("APPROACHING", 6)
     assert all(part in row.headline for part in ("P-7", "Current", "10%"))
 
 
@@ -237,7 +241,8 @@ def test_percentiles_are_real_values_of_nearly_the_right_rank(spark, request, da
     for group, row in profile.items():
         values = groups[group]["sensor_values"]
         size = len(values)
-        assert (row["value_count"], row["min_value"], row["max_value"]) == (size, values[0], values[-1])
+        assert row["value_count"] == size
+        assert (row["min_value"], row["max_value"]) == (values[0], values[-1])
         for name, quantile in (("p50", 0.5), ("p95", 0.95), ("p99", 0.99)):
             first, last = bisect_left(values, row[name]) + 1, bisect_right(values, row[name])
             assert first <= last
@@ -256,7 +261,8 @@ def test_large_fleets_are_estimated_closely_whatever_the_repeats(spark):
         "string(id) AS equipment_id", "TIMESTAMP_NTZ '2024-01-30 10:15:00' AS reading_ts"
     )
     once = keyed(profiling.reporting_assets(reports_sent), "period_kind")
-    twice = keyed(profiling.reporting_assets(reports_sent, reports_sent.repartition(3)), "period_kind")
+    sent_again = reports_sent.repartition(3)
+    twice = keyed(profiling.reporting_assets(reports_sent, sent_again), "period_kind")
     for period in ("hour", "day"):
         assert once[period]["reporting_assets"] == pytest.approx(300_000, rel=0.03)
         assert once[period]["reporting_assets"] == twice[period]["reporting_assets"]

@@ -38,7 +38,8 @@ def test_threshold_rating(
     spark, vibration, vibration_limit, temperature, temperature_limit, status, score
 ):
     inputs = (number(vibration, 3), *map(number, (temperature, vibration_limit, temperature_limit)))
-    rating = evaluate(spark, condition.threshold_status(*inputs), condition.threshold_score(*inputs))
+    rules = (condition.threshold_status, condition.threshold_score)
+    rating = evaluate(spark, *(rule(*inputs) for rule in rules))
     assert rating == (status, score and Decimal(score))
 
 

@@ -28,7 +28,8 @@ def test_a_part_code_is_found_however_it_is_spelt_and_however_late_it_comes(tabl
         version("other", 1, "fit CD-62080"),
     ]
     index = SearchIndex.build(table("maintenance_docs", documents))
-    found = keyword_search(index, table("search_requests", [dict(request_id=1, query_text="AB-6208")]))
+    requests = table("search_requests", [dict(request_id=1, query_text="AB-6208")])
+    found = keyword_search(index, requests)
     assert [row.doc_id for row in found.collect()] == ["late"]
 
 
@@ -65,6 +66,13 @@ def test_hybrid_search_takes_a_limit_and_columns_and_needs_no_embeddings(spark,
     assert_same_rows(found.select(by_words.columns), by_words)
 
 
+def test_too_many_terms_to_broadcast_are_joined_by_a_shuffle(spark, awkward):
+    tables = TableFolder(spark, awkward)
+    index = SearchIndex.build(tables.read("maintenance_docs"))
+    found = keyword_search(index, tables.read("search_requests"), broadcast_rows=3)
+    assert_same_rows(found, run_sql(plain_sql("keyword_search"), awkward))
+
+
 def test_too_many_requests_to_broadcast_are_compared_in_tiles(spark, awkward):
     tables = TableFolder(spark, awkward)
     requests = vectors.request_vectors(tables.read("search_requests"))
@@ -78,7 +86,8 @@ def test_approximate_search_finds_nearly_all_of_the_best(spark, request, target,
     source = data_set("sf0.1") if data == "large" else request.getfixturevalue(data)
     allowed = keyed(run_sql(plain_sql("vector_ranking"), source), "request_id", "doc_id")
     best = sorted(
-        (row for row in allowed.values() if row["result_rank"] <= 10), key=lambda r: r["result_rank"]
+        (row for row in allowed.values() if row["result_rank"] <= 10),
+        key=lambda row: row["result_rank"],
     )
     bar = {row["request_id"]: row["similarity"] for row in best}
 

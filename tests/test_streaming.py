@@ -97,7 +97,8 @@ def test_landing_files_end_in_one_notification_per_check(spark, medium, tmp_path
 
 def test_a_running_backlog_takes_in_orders_and_notices_midnight(spark, tmp_path, target):
     order = dict(wo_id="W", equipment_id="A", status="OPEN", scheduled_date=REPORTING_TIME)
-    folder = make_source(tmp_path / "source", equipment=[dict(equipment_id="A")], work_orders=[order])
+    equipment = [dict(equipment_id="A")]
+    folder = make_source(tmp_path / "source", equipment=equipment, work_orders=[order])
     source, now = TableFolder(spark, folder), [REPORTING_TIME]
     query = keep_maintenance_schedule(
         source.stream("work_orders"), source, target, "200 milliseconds", lambda: now[0]

@@ -18,7 +18,8 @@ def test_drafts_cover_every_troubled_asset(spark, awkward):
     rated = keyed(run_sql(plain_sql("fleet_health"), awkward), "equipment_id")
     contexts = keyed(run_sql(plain_sql("work_order_context"), awkward), "asset_id")
     drafts = keyed(jobs.work_order_drafts(spark, awkward), "asset_id")
-    assert drafts.keys() == {asset for asset, row in rated.items() if row["status"] != "OPERATIONAL"}
+    troubled = {asset for asset, row in rated.items() if row["status"] != "OPERATIONAL"}
+    assert drafts.keys() == troubled
     assert {row["outcome"] for row in drafts.values()} == {"DRAFTED", "SKIPPED"}
     for asset, row in drafts.items():
         context, order = contexts[asset]["context_text"], row["work_order"]
@@ -35,7 +36,8 @@ def test_drafts_cover_every_troubled_asset(spark, awkward):
 
 def test_any_chosen_asset_gets_a_draft(spark, small):
     rated = records(run_sql(plain_sql("fleet_health"), small))
-    sound = [row for row in rated if row["health_score"] == 100 and row["name"] and row["criticality"]]
+    described = [row for row in rated if row["name"] and row["criticality"]]
+    sound = [row for row in described if row["health_score"] == 100]
     (draft,) = records(jobs.work_order_drafts(spark, small, [sound[0]["equipment_id"], "no' such"]))
     assert "None of its sensors is alerting" in draft["work_order"]
 
@@ -75,13 +77,15 @@ def test_the_catalogue_numbers_every_subject_and_topic(spark, awkward, small, tm
     for category, prefix in prefixes.items():
         subjects, order = [(kind, None, kind) for kind in types], "topic"
         if category == "Field_Note":
-            subjects = [(a["equipment_type"], a["equipment_id"], a["equipment_name"]) for a in sample]
+            facts = ("equipment_type", "equipment_id", "equipment_name")
+            subjects = [tuple(asset[fact] for fact in facts) for asset in sample]
             order = "template_id"
         topics = [row for row in records(templates.sort_by(order)) if row["category"] == category]
         pairs = [(subject, topic) for subject in subjects for topic in topics]
         for number, ((kind, asset, name), topic) in enumerate(pairs, start=1):
             title = None if name is None else f"{name} — {topic['topic']}"
-            expected.append((f"{prefix}-{number:04}", *list(topic.values())[1:], kind, asset, title))
+            _, *from_template = topic.values()
+            expected.append((f"{prefix}-{number:04}", *from_template, kind, asset, title))
 
     requests = jobs.doc_catalog_requests(spark, source)
     assert_same_rows(requests.drop("prompt"), expected)
@@ -101,7 +105,8 @@ def test_the_written_catalogue_has_the_document_layout_and_keeps_its_failures(sp
 
     written = jobs.doc_catalog_generation(spark, small, target.folder, model=model)
     assert written.schema == schemas.layout(schemas.DOCUMENT_BASICS, schemas.DOCUMENT_DETAILS)
-    assert all(row["content"] == requests[row["doc_id"]]["prompt"].upper() for row in records(written))
+    for row in records(written):
+        assert row["content"] == requests[row["doc_id"]]["prompt"].upper()
     failed = keyed(target.read("doc_catalog_answers").where("outcome = 'FAILED'"), "doc_id")
     assert failed.keys() == {doc_id for doc_id in requests if doc_id.startswith("SAF-")}
 
