@@ -19,11 +19,21 @@ def active_orders(work_orders: DataFrame) -> DataFrame:
     return work_orders.where(is_one_of("status", ACTIVE_STATUSES))
 
 
+def dated_orders(work_orders: DataFrame, as_of: date) -> DataFrame:
+    """The active orders with ``days_overdue``, which is negative for upcoming work."""
+    return active_orders(work_orders).selectExpr(
+        "*", "status AS wo_status", f"{days_since('scheduled_date', as_of)} AS days_overdue"
+    )
+
+
 def maintenance_schedule(work_orders: DataFrame, equipment: DataFrame, as_of: date) -> DataFrame:
-    """The active orders of known assets. ``days_overdue`` is negative for upcoming work."""
+    """The ``dated_orders`` of known assets, with the asset's name.
+
+    Every order stays a row, so a busy asset's orders are split over tasks by adaptive execution.
+    """
     names = equipment.selectExpr("equipment_id", "equipment_name")
     return (
-        active_orders(work_orders)
+        dated_orders(work_orders, as_of)
         .join(names, "equipment_id")
         .selectExpr(
             "wo_id",
@@ -32,34 +42,37 @@ def maintenance_schedule(work_orders: DataFrame, equipment: DataFrame, as_of: da
             "wo_type",
             "priority",
             "scheduled_date",
-            "status AS wo_status",
-            f"{days_since('scheduled_date', as_of)} AS days_overdue",
+            "wo_status",
+            "days_overdue",
             "cost_usd",
             "description",
         )
     )
 
 
-def orders_per_asset(work_orders: DataFrame, as_of: date) -> DataFrame:
-    """Each asset's active orders in one row, so that joins are one to one however busy it is."""
-    overdue = days_since("scheduled_date", as_of)
+def backlog_per_asset(orders: DataFrame) -> DataFrame:
+    """Sum up each asset's ``dated_orders``, or its rows of a ``maintenance_schedule``.
+
+    Joins with this *backlog* are one to one, however busy an asset is.
+    """
     return summarize(
-        active_orders(work_orders),
+        orders,
         ["equipment_id"],
         "count(*) AS orders",
-        f"count_if({overdue} > 0) AS late_orders",
+        "count_if(days_overdue > 0) AS late_orders",
+        "sum(days_overdue) FILTER (WHERE days_overdue > 0) AS late_days",
         "sum(cost_usd) AS cost",
-        "any(status = 'IN_PROGRESS') AS is_under_way",
-        f"min(-{overdue}) FILTER (WHERE {overdue} <= 0) AS days_to_next_order",
+        "any(wo_status = 'IN_PROGRESS') AS is_under_way",
+        "min(-days_overdue) FILTER (WHERE days_overdue <= 0) AS days_to_next_order",
     )
 
 
-def at_risk_without_orders(predictions: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
-    """Assets due to fail soon whose ``orders_per_asset`` show no work under way or in time."""
+def at_risk_without_orders(predictions: DataFrame, backlog: DataFrame, as_of: date) -> DataFrame:
+    """Assets due to fail soon whose backlog has no work under way or planned in time."""
     is_covered = "is_under_way OR days_to_next_order <= predicted_days_to_failure"
     return (
         predictions.where(is_one_of("failure_risk", AT_RISK))
-        .join(orders, "equipment_id", "left")
+        .join(backlog, "equipment_id", "left")
         .where(f"({is_covered}) IS NOT TRUE")
         .selectExpr(
             "equipment_id",
@@ -73,13 +86,13 @@ def at_risk_without_orders(predictions: DataFrame, orders: DataFrame, as_of: dat
 
 
 def exposure_by_location(
-    predictions: DataFrame, equipment: DataFrame, orders: DataFrame
+    predictions: DataFrame, equipment: DataFrame, backlog: DataFrame
 ) -> DataFrame:
-    """Per location: its assets' health, their ``orders_per_asset``, and the cost at risk."""
+    """Per location: its assets' health, their backlog, and the part of it on assets at risk."""
     is_at_risk = is_one_of("failure_risk", AT_RISK)
     located = predictions.join(equipment.selectExpr("equipment_id", "location"), "equipment_id")
     return summarize(
-        located.join(orders, "equipment_id", "left"),
+        located.join(backlog, "equipment_id", "left"),
         ["coalesce(location, 'UNKNOWN') AS location"],
         "count(*) AS assets",
         f"{exact_mean('health_score')} AS avg_health",

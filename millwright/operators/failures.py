@@ -59,12 +59,19 @@ def time_between_failures(failures: DataFrame, equipment: DataFrame, as_of: date
 
 def downtime_cost_by_plant(failures: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """Failures, downtime and costs per plant and month, with the cause that cost the most."""
-    plants = hierarchy.selectExpr("equipment_id", "plant_name")
-    per_cause = summarize(
-        failures.where("failure_date IS NOT NULL").join(plants, "equipment_id"),
-        ["plant_name", "trunc(CAST(failure_date AS DATE), 'month') AS failure_month", "root_cause"],
+    amounts = ("downtime_hours", *COSTS)
+    month = "trunc(CAST(failure_date AS DATE), 'month')"
+    # Summing up first leaves a busy asset with one row per month and cause to join.
+    per_asset = summarize(
+        failures.where("failure_date IS NOT NULL"),
+        ["equipment_id", f"{month} AS failure_month", "root_cause"],
         "count(*) AS failure_count",
-        *(f"coalesce(sum({name}), 0) AS {name}" for name in ("downtime_hours", *COSTS)),
+        *(f"coalesce(sum({name}), 0) AS {name}" for name in amounts),
+    )
+    per_cause = summarize(
+        per_asset.join(hierarchy, "equipment_id"),
+        ["plant_name", "failure_month", "root_cause"],
+        *(f"sum({name}) AS {name}" for name in ("failure_count", *amounts)),
     )
     return summarize(
         per_cause,

@@ -25,14 +25,21 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
     return summarize(stacked, [], *(f"max({name}) AS {name}" for name in stacked.columns))
 
 
-def distribution(df: DataFrame, columns: Sequence[str], count_name: str = "row_count") -> DataFrame:
-    """Count and share of each non-null value of each of the text ``columns``, in one pass."""
+def distribution(
+    df: DataFrame, columns: Sequence[str], count_name: str = "row_count", weight: str = "1"
+) -> DataFrame:
+    """Count and share of each non-null value of each of the text ``columns``, in one pass.
+
+    ``weight`` is the number of things that a row stands for.
+    """
     pairs = ", ".join(f"'{column}', {column}" for column in columns)
-    values = df.selectExpr(f"stack({len(columns)}, {pairs}) AS (breakdown, category)")
+    values = df.selectExpr(
+        f"stack({len(columns)}, {pairs}) AS (breakdown, category)", f"{weight} AS weight"
+    )
     counts = summarize(
         values.where("breakdown IS NOT NULL AND category IS NOT NULL"),
         ["breakdown", "category"],
-        f"count(*) AS {count_name}",
+        f"sum(weight) AS {count_name}",
     )
     totals = summarize(counts, ["breakdown"], f"sum({count_name}) AS total")
     # There is one total per named column.

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 500_000
+# This many rows of a few short columns take about 100 MB.
+BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_when_small(
-    df: DataFrame, most_rows: int = BROADCAST_ROWS
-) -> Callable[[DataFrame], DataFrame]:
-    """Count ``df`` and return the join hint for it, and for narrow frames with no more rows.
+def broadcast_if_small(df: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Hint a narrow frame for broadcast if its count, or a known bound ``at_most``, allows.
 
     Adaptive execution finds a small side only after it has shuffled the large one. Asking first
-    spares that shuffle. Beyond ``most_rows`` the hint does nothing, and the join is shuffled with
-    its hot keys split at run time.
+    spares that shuffle. A larger frame is left alone, and its join is shuffled with the hot keys
+    split at run time.
     """
-    return F.broadcast if df.count() <= most_rows else lambda side: side
+    rows = df.count() if at_most is None else at_most
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df

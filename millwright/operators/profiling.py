@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from millwright.functions.calendar import day_start
 from millwright.operators.grouping import stack, summarize
+from millwright.operators.joining import broadcast_if_small
 from millwright.operators.readings import unpivot_sensors
 
 
@@ -19,6 +20,7 @@ def sensor_percentiles(
     """
     classified = equipment.where("equipment_type IS NOT NULL")
     types = classified.selectExpr("equipment_id", "equipment_type")
+    types = broadcast_if_small(types)
     typed = unpivot_sensors(
         wide.join(types, "equipment_id"),
         values.where("sensor_type IS NOT NULL").join(types, "equipment_id"),

@@ -1,4 +1,7 @@
-"""The headline figures of the fleet, its alerts, its backlog and its plants."""
+"""The headline figures of the fleet, its alerts, its backlog and its plants.
+
+A ``backlog`` is the output of ``backlog_per_asset``.
+"""
 
 from __future__ import annotations
 
@@ -23,15 +26,15 @@ def _breach_totals(alerts: DataFrame) -> DataFrame:
     )
 
 
-def _backlog_cost(schedule: DataFrame) -> DataFrame:
-    return schedule.selectExpr(f"{money_total('cost_usd')} AS backlog_cost")
+def _backlog_cost(backlog: DataFrame) -> DataFrame:
+    return backlog.selectExpr(f"{money_total('cost')} AS backlog_cost")
 
 
 def _lowest_health(health: DataFrame) -> DataFrame:
     return health.orderBy("health_score", "equipment_id").limit(1)
 
 
-def fleet_kpis(health: DataFrame, alerts: DataFrame, schedule: DataFrame) -> DataFrame:
+def fleet_kpis(health: DataFrame, alerts: DataFrame, backlog: DataFrame) -> DataFrame:
     """One row: assets by status, mean health, breaches and the cost of the backlog."""
     statuses = health.selectExpr(
         "count(*) AS assets",
@@ -40,7 +43,7 @@ def fleet_kpis(health: DataFrame, alerts: DataFrame, schedule: DataFrame) -> Dat
         "count_if(status = 'OFFLINE') AS offline_assets",
         f"{exact_mean('health_score')} AS avg_health",
     )
-    return side_by_side(statuses, _breach_totals(alerts), _backlog_cost(schedule))
+    return side_by_side(statuses, _breach_totals(alerts), _backlog_cost(backlog))
 
 
 def alert_kpis(alerts: DataFrame) -> DataFrame:
@@ -63,13 +66,13 @@ def rul_kpis(predictions: DataFrame) -> DataFrame:
     )
 
 
-def backlog_kpis(schedule: DataFrame, far_behind_days: float = 150) -> DataFrame:
+def backlog_kpis(backlog: DataFrame, far_behind_days: float = 150) -> DataFrame:
     """One row: the size of the backlog, how overdue it is and what all of it will cost."""
-    totals = schedule.selectExpr(
-        "count(*) AS active_orders",
-        "count_if(days_overdue > 0) AS overdue_orders",
-        "coalesce(avg(days_overdue) FILTER (WHERE days_overdue > 0), 0) AS avg_days_overdue",
-        f"{money_total('cost_usd')} AS cost_exposure",
+    totals = backlog.selectExpr(
+        "coalesce(sum(orders), 0) AS active_orders",
+        "coalesce(sum(late_orders), 0) AS overdue_orders",
+        "coalesce(try_divide(sum(late_days), sum(late_orders)), 0) AS avg_days_overdue",
+        f"{money_total('cost')} AS cost_exposure",
     )
     return totals.selectExpr(
         "active_orders",
@@ -120,7 +123,7 @@ def health_by_type(health: DataFrame) -> DataFrame:
     return ranked.selectExpr("equipment_type", "assets", "avg_health", "list_rank")
 
 
-def fleet_headline(health: DataFrame, alerts: DataFrame, schedule: DataFrame) -> DataFrame:
+def fleet_headline(health: DataFrame, alerts: DataFrame, backlog: DataFrame) -> DataFrame:
     """The worst CRITICAL or OFFLINE asset, its most pressing sensor and the fleet's totals.
 
     There is no row if no asset is down, or if the worst one has no alert.
@@ -153,13 +156,13 @@ def fleet_headline(health: DataFrame, alerts: DataFrame, schedule: DataFrame) ->
                              upcoming_breaches)),
             format_number(backlog_cost, 0))"""
     return (
-        side_by_side(problem, _breach_totals(alerts), _backlog_cost(schedule))
+        side_by_side(problem, _breach_totals(alerts), _backlog_cost(backlog))
         .where("equipment_id IS NOT NULL")
         .selectExpr("*", f"{sentence} AS headline")
     )
 
 
-def standard_questions(health: DataFrame, predictions: DataFrame, schedule: DataFrame) -> DataFrame:
+def standard_questions(health: DataFrame, predictions: DataFrame, backlog: DataFrame) -> DataFrame:
     """The answers to the questions that managers ask most, as ``(question, subject, answer)``."""
 
     def about(rows: DataFrame, question: str, subject: str, answer: str) -> DataFrame:
@@ -189,7 +192,7 @@ def standard_questions(health: DataFrame, predictions: DataFrame, schedule: Data
                 active_alerts="coalesce(sum(critical_sensors + warning_sensors), 0)",
                 warning_assets="count_if(status = 'WARNING')",
             ),
-            about_fleet(schedule, overdue_orders="count_if(days_overdue > 0)"),
+            about_fleet(backlog, overdue_orders="coalesce(sum(late_orders), 0)"),
             about_fleet(
                 predictions,
                 imminent_assets="count_if(failure_risk = 'IMMINENT')",

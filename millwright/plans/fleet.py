@@ -47,6 +47,9 @@ class Fleet:
         self.as_of = as_of
         self.policy = policy
 
+    def of_known_assets(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.equipment, "equipment_id", "left_semi")
+
     @cached_property
     def readings(self) -> DataFrame:
         return readings.all_readings(self.history, self.realtime)
@@ -82,8 +85,13 @@ class Fleet:
         )
 
     @cached_property
-    def orders_per_asset(self) -> DataFrame:
-        return backlog.orders_per_asset(self.work_orders, self.as_of)
+    def orders(self) -> DataFrame:
+        return backlog.dated_orders(self.work_orders, self.as_of)
+
+    @cached_property
+    def backlog(self) -> DataFrame:
+        """The ``schedule`` summed up per asset, before the join and not after it."""
+        return self.of_known_assets(backlog.backlog_per_asset(self.orders))
 
     @cached_property
     def schedule(self) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.operators import backlog, failures, listings, summaries
-from millwright.operators.grouping import distribution
+from millwright.operators.grouping import distribution, summarize
 from millwright.plans.fleet import REPORTING_TIME, Fleet
 from millwright.sources.tables import TableFolder
 
@@ -25,12 +25,14 @@ def maintenance_schedule(
 
 def backlog_kpis(spark: SparkSession, source: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """Measure the backlog: its size, how overdue it is and what it will cost."""
-    return summaries.backlog_kpis(Fleet(spark, source, as_of).schedule)
+    return summaries.backlog_kpis(Fleet(spark, source, as_of).backlog)
 
 
 def backlog_distribution(spark: SparkSession, source: str) -> DataFrame:
     """Show how the active work orders divide by status and by priority."""
-    return distribution(Fleet(spark, source).schedule, ["wo_status", "priority"], "order_count")
+    fleet, breakdowns = Fleet(spark, source), ["wo_status", "priority"]
+    counted = summarize(fleet.orders, ["equipment_id", *breakdowns], "count(*) AS orders")
+    return distribution(fleet.of_known_assets(counted), breakdowns, "order_count", weight="orders")
 
 
 def most_overdue_orders(
@@ -45,7 +47,7 @@ def at_risk_without_orders(
 ) -> DataFrame:
     """Find the assets due to fail soon that have no work under way or planned in time."""
     fleet = Fleet(spark, source, as_of)
-    return backlog.at_risk_without_orders(fleet.predictions, fleet.orders_per_asset, as_of)
+    return backlog.at_risk_without_orders(fleet.predictions, fleet.backlog, as_of)
 
 
 def exposure_by_location(
@@ -53,7 +55,7 @@ def exposure_by_location(
 ) -> DataFrame:
     """Show each location's health, and how much of its backlog sits on assets about to fail."""
     fleet = Fleet(spark, source, as_of)
-    return backlog.exposure_by_location(fleet.predictions, fleet.equipment, fleet.orders_per_asset)
+    return backlog.exposure_by_location(fleet.predictions, fleet.equipment, fleet.backlog)
 
 
 def failure_statistics(

@@ -22,13 +22,13 @@ from millwright.sources.tables import register_views
 def fleet_headline(spark: SparkSession, source: str) -> DataFrame:
     """State the most urgent problem: the worst asset, its most pressing sensor and the totals."""
     fleet = Fleet(spark, source)
-    return summaries.fleet_headline(*fleet.health_and_alerts, fleet.schedule)
+    return summaries.fleet_headline(*fleet.health_and_alerts, fleet.backlog)
 
 
 def fleet_kpis(spark: SparkSession, source: str) -> DataFrame:
     """Give the overview: assets by status, mean health, breaches and the cost of the backlog."""
     fleet = Fleet(spark, source)
-    return summaries.fleet_kpis(*fleet.health_and_alerts, fleet.schedule)
+    return summaries.fleet_kpis(*fleet.health_and_alerts, fleet.backlog)
 
 
 def alert_kpis(spark: SparkSession, source: str) -> DataFrame:
@@ -110,7 +110,7 @@ def standard_questions(
     fleet = Fleet(spark, source, as_of)
     profiles = materialize(fleet.profiles)
     predictions = rul_predictions(profiles, as_of)
-    return summaries.standard_questions(health_of(profiles), predictions, fleet.schedule)
+    return summaries.standard_questions(health_of(profiles), predictions, fleet.backlog)
 
 
 def semantic_views(spark: SparkSession, source: str, as_of: datetime = REPORTING_TIME) -> DataFrame:

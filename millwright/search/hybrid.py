@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.operators.grouping import stack, summarize
-from millwright.operators.joining import BROADCAST_ROWS, broadcast_when_small
+from millwright.operators.joining import broadcast_if_small
 from millwright.search.documents import best_results
 from millwright.search.index import SearchIndex
 from millwright.search.keyword import keyword_search
@@ -58,7 +58,7 @@ def hybrid_search(
             "snippet": F.expr(f"left(content, {SNIPPET_LENGTH})"),
         }
     )
-    small = broadcast_when_small(requests, BROADCAST_ROWS // max(limit, 1))
-    return shown.join(small(fuse_rankings(rankings, limit)), "doc_id").select(
+    best = broadcast_if_small(fuse_rankings(rankings, limit), at_most=requests.count() * limit)
+    return shown.join(best, "doc_id").select(
         "request_id", "result_rank", "doc_id", "fused_score", *columns
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from millwright.functions.condition import TROUBLED_STATUSES
 from millwright.functions.text import is_one_of, terms
 from millwright.operators.grouping import summarize
-from millwright.operators.joining import broadcast_when_small
+from millwright.operators.joining import broadcast_if_small
 from millwright.search.index import SearchIndex
 from millwright.search.keyword import keyword_search
 from millwright.session import materialize
@@ -94,7 +94,7 @@ def part_number_mentions(documents: DataFrame) -> DataFrame:
         .selectExpr("equipment_id", "doc_date", f"explode({phrases_of_note}) AS phrase")
     )
     mentions = summarize(
-        phrases.join(broadcast_when_small(parts)(parts), "phrase", "left_semi"),
+        phrases.join(broadcast_if_small(parts), "phrase", "left_semi"),
         ["phrase"],
         "count(*) AS notes",
         "count(DISTINCT equipment_id) AS assets",

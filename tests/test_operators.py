@@ -13,7 +13,7 @@ import pytest
 
 from millwright.functions.condition import HealthPolicy, SensorLimit
 from millwright.operators import alerts, assets, health, profiling, ranking, readings, summaries
-from millwright.operators.backlog import maintenance_schedule
+from millwright.operators.backlog import backlog_per_asset, maintenance_schedule
 from millwright.plans import assets as asset_jobs
 from millwright.plans import build, condition, reports, telemetry
 from millwright.plans.fleet import REPORTING_TIME, Fleet
@@ -99,7 +99,8 @@ def test_backlog_figures(table):
     ]
     equipment = table("equipment", [dict(equipment_id="A")])
     schedule = maintenance_schedule(table("work_orders", orders), equipment, REPORTING_TIME)
-    assert tuple(summaries.backlog_kpis(schedule).first()) == (4, 2, 50, 155, True, 400)
+    figures = summaries.backlog_kpis(backlog_per_asset(schedule))
+    assert tuple(figures.first()) == (4, 2, 50, 155, True, 400)
 
 
 def test_assets_are_dealt_evenly_onto_lines(table):

@@ -7,11 +7,13 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from millwright.ml.anomalies import hourly_series
 from millwright.operators import readings
 from millwright.plans import anomalies, maintenance, remaining_life, reports, search
 from millwright.plans.fleet import Fleet
+from millwright.session import materialize
 
 
 def plan_of(df) -> str:
@@ -49,6 +51,19 @@ def test_a_busy_asset_is_reduced_before_the_shuffle(spark, reduction):
     assert 0 < rows_shuffled(reduction(busy)) < 100
 
 
+def test_a_busy_assets_orders_are_split_over_tasks(spark, small, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    fleet = Fleet(spark, small)
+    busy = fleet.equipment.first().equipment_id
+    fleet.work_orders = materialize(
+        fleet.work_orders.withColumn("equipment_id", F.lit(busy)).repartition(8)
+    )
+    fleet.schedule.collect()
+    assert "skew=true" in plan_of(fleet.schedule)
+
+
 def test_scans_read_only_what_is_needed(spark, small):
     backlog = plan_of(maintenance.backlog_kpis(spark, small))
     assert "In(status, [IN_PROGRESS,OPEN,OVERDUE])" in backlog
