@@ -1,7 +1,8 @@
 """Ready-made dashboards.
 
-``HEALTH`` and ``REMAINING_LIFE`` run on this package's own tables. The others are for tables of
-neighbouring businesses; ``Dashboard.columns`` tells which columns each one needs.
+``HEALTH`` and ``REMAINING_LIFE`` run on this package's own tables. The others are for other lines
+of business: their column names and filter values are those of the tables that they chart, and
+``Dashboard.columns`` lists the columns that each one needs.
 """
 
 from __future__ import annotations

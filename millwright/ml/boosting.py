@@ -18,8 +18,8 @@ PREDICTION = "predicted_days"
 
 # Stands for a null feature. It lies below every real value, so one split can set nulls apart.
 _MISSING = -1e19
-# Every level of every tree is a Spark job, so tasks must be large enough to repay their start.
-_ROWS_PER_TASK = 50_000
+# Rows per task. Every level of every tree is a Spark job, so a task must repay its start.
+_SMALL_TASK, _LARGE_TASK = 50_000, 5_000_000
 
 
 @dataclass(frozen=True)
@@ -69,12 +69,11 @@ def fit_boosted_trees(
     rows = train.count()
     if rows == 0:
         return None
-    slots = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(rows / _ROWS_PER_TASK), slots), rows // (100 * _ROWS_PER_TASK))
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, math.ceil(rows / _SMALL_TASK)), math.ceil(rows / _LARGE_TASK))
     # Rows are placed by their content, so the model does not depend on the order they came in.
-    columns = [*features, label]
-    spread = train.selectExpr(*columns).repartition(tasks, *columns)
-    arranged = spread.sortWithinPartitions(*columns)
+    place = F.xxhash64(*train.columns)
+    arranged = train.repartition(tasks, place).sortWithinPartitions(place, *features)
     learner = GBTRegressor(
         predictionCol=PREDICTION,
         lossType="squared",

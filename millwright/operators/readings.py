@@ -95,6 +95,16 @@ def merge_summaries(summaries: DataFrame) -> DataFrame:
     return summarize(summaries, ["equipment_id"], *(f"max({name}) AS {name}" for name in measures))
 
 
+def sensor_peaks(summary: DataFrame) -> DataFrame:
+    """From a ``sensor_summary``: each known sensor's peak, and when any of them last reported."""
+    times = ", ".join(f"latest_{name}.reading_ts" for name in KNOWN_SENSORS)
+    return summary.selectExpr(
+        "equipment_id",
+        *(f"CAST(peak_{name} AS {VALUE_TYPE}) AS {name}" for name in KNOWN_SENSORS),
+        f"greatest({times}) AS last_reading_ts",
+    )
+
+
 def recent_values(wide: DataFrame, values: DataFrame | None = None, points: int = 5) -> DataFrame:
     """The latest ``points`` dated values of every sensor, in the long shape."""
     return keep_recent(readings_long(_recent_candidates(wide, points), values), points)

@@ -21,6 +21,11 @@ def sensor_trends(spark: SparkSession, source: str) -> DataFrame:
     return Fleet(spark, source).trends.drop("rise", "run")
 
 
+def sensor_peaks(spark: SparkSession, source: str) -> DataFrame:
+    """Give each asset's all-time sensor peaks, and its last report, to spot those gone silent."""
+    return readings.sensor_peaks(Fleet(spark, source).summary)
+
+
 def recent_readings(
     spark: SparkSession, source: str, limit: int = listings.RECENT_READINGS_SHOWN
 ) -> DataFrame:

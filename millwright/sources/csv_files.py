@@ -20,6 +20,7 @@ from millwright.functions.calendar import timestamp_literal, utc_now
 from millwright.functions.parsing import convert, parse
 from millwright.functions.text import text_literal
 from millwright.sources import schemas
+from millwright.sources.filesystem import FILE_STREAM_OPTIONS, as_pattern
 
 
 @dataclass(frozen=True)
@@ -163,9 +164,9 @@ def salvage_readings(staged: DataFrame) -> DataFrame:
 
 def landed_files(spark: SparkSession, landing: str, streaming: bool = False) -> DataFrame:
     """Present the files ``<landing>/<folder>/*.csv`` as staged files, at rest or as they land."""
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream.options(**FILE_STREAM_OPTIONS) if streaming else spark.read
     layout = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-    files = reader.format("binaryFile").schema(layout).load(f"{landing}/*/*.csv")
+    files = reader.format("binaryFile").schema(layout).load(f"{as_pattern(landing)}/*/*.csv")
     return files.selectExpr(
         "substring_index(path, '/', -2) AS file_path",
         """timestampadd(MICROSECOND, unix_micros(modificationTime),

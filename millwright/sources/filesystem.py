@@ -2,8 +2,22 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
+FILE_STREAM_OPTIONS = {
+    # A long backlog is taken in several batches, so that a failure costs only the last.
+    "maxFilesPerTrigger": "10000",
+    # By default Spark ignores a new file whose timestamp is a week behind the others'.
+    "maxFileAge": "36500d",
+}
+
+
+def as_pattern(path: str) -> str:
+    """Escape a path for Spark's readers, which take brackets and wildcards in it as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
 
 class FileSystem:
     """The file system that holds ``folder``."""

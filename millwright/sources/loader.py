@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.operators.grouping import summarize
+from millwright.operators.joining import broadcast_if_small
 from millwright.session import run_together
 from millwright.sources import csv_files
 from millwright.sources.csv_files import FileFormat
@@ -66,7 +67,10 @@ class FileLoader:
         files = csv_files.distinct_files(staged, self.formats)
         is_first_load = not self.tables.exists(self.ledger)
         if not is_first_load:
-            files = files.join(self.report(), "file_path", "left_anti")
+            # The ledger only grows, so it is narrowed to these files where it lies.
+            offered = broadcast_if_small(staged.selectExpr("file_path"))
+            known = self.report().join(offered, "file_path", "left_semi")
+            files = files.join(known, "file_path", "left_anti")
         checked = csv_files.check_records(csv_files.split_records(files), self.formats)
         # Records lie with their file already, so judging whole files needs no further shuffle.
         records = checked.selectExpr(
@@ -114,6 +118,7 @@ class FileLoader:
         )
 
     def _publish(self, pending: str) -> None:
+        """Move a finished load's files into their tables, those of the ledger last."""
         files = self.tables.files
         for table in sorted(files.names_in(pending), key=lambda name: name == self.ledger):
             target = self.tables.path(table)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millwright.session import new_folder
-from millwright.sources.filesystem import FileSystem
+from millwright.sources.filesystem import FILE_STREAM_OPTIONS, FileSystem, as_pattern
 from millwright.sources.schemas import RAW_TABLES
 
 
@@ -52,26 +51,21 @@ class TableFolder:
         """Scan a table. A raw table is read by its declared layout, which needs no footer scan."""
         schema = schema or RAW_TABLES.get(name)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.path(name))
+        return reader.parquet(as_pattern(self.path(name)))
 
     def read_all_columns(self, name: str) -> DataFrame:
         """Scan a table with every column that any of its files holds."""
-        return self.spark.read.parquet(self.path(name), mergeSchema=True)
+        return self.spark.read.parquet(as_pattern(self.path(name)), mergeSchema=True)
 
-    def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
-        """Read a raw table as a stream: first the files it has, then those added later.
-
-        A long backlog is taken in several batches, so that a failure costs only the last.
-        """
-        reader = self.spark.readStream.schema(RAW_TABLES[name])
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def stream(self, name: str) -> DataFrame:
+        """Read a raw table as a stream: first the files it has, then those added later."""
+        reader = self.spark.readStream.schema(RAW_TABLES[name]).options(**FILE_STREAM_OPTIONS)
         # The file source takes a single file only in the form of a pattern.
-        folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.folder)
-        return reader.parquet(f"{folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{as_pattern(self.folder)}/{{{name}.parquet}}")
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of the table's earlier contents and return the stored rows."""
-        write_parquet(rows, self.path(name), "overwrite", partition_by)
+        write_parquet(rows, self.path(name), "overwrite")
         return self.read(name, rows.schema)
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
@@ -100,7 +94,7 @@ class TableFolder:
         """Store one micro-batch as the partition ``batch=<id>``, so a replay adds nothing."""
         path = f"{self.path(name)}/batch={batch_id}"
         write_parquet(rows, path, "overwrite")
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(as_pattern(path))
 
     def replace_batches(self, name: str, batch_id: int, rows: DataFrame) -> None:
         """Store ``rows`` as one batch in place of all earlier ones."""

@@ -46,14 +46,14 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist([{k: typed(k, v) for k, v in row.items()} for row in rows], schema)
 
 
-def add_file(folder: str | Path, name: str, rows: pa.Table | Iterable[Mapping]) -> None:
+def add_file(folder: str | Path, name: str, rows: pa.Table | Iterable[Mapping]) -> Path:
     """Add one more Parquet file to a raw table, as a feed would."""
     directory = Path(folder) / f"{name}.parquet"
     directory.mkdir(parents=True, exist_ok=True)
     number = len(list(directory.glob("*.parquet")))
     table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
     pq.write_table(table, directory / f"_{number}")
-    (directory / f"_{number}").rename(directory / f"part-{number}.parquet")
+    return (directory / f"_{number}").rename(directory / f"part-{number}.parquet")
 
 
 def make_source(folder: str | Path, **tables: pa.Table | Iterable[Mapping]) -> str:

@@ -25,7 +25,7 @@ def test_options_follow_the_jobs_parameters():
 
 
 def test_a_stored_table_can_be_queried_and_charted(spark, small, tmp_path, capsys):
-    derived, output = str(tmp_path / "derived"), str(tmp_path / "panels")
+    derived, output = str(tmp_path / "derived [new]"), str(tmp_path / "panels")
     cli.main(["fleet_health", small, "--destination", derived])
     cli.main(["sql", derived, "--query", "SELECT count(*) AS assets FROM fleet_health"])
     assert "assets" in capsys.readouterr().out

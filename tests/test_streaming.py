@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import time
 from datetime import timedelta
@@ -62,12 +63,18 @@ def test_shuffled_waves_with_restarts_and_a_repeated_batch(
         patch.setattr(writer, "foreachBatch", dying)
         job(spark, source, target.folder)
 
-    add_file(source, followed, waves[2])
+    # The last file arrives with a timestamp from long before the others.
+    os.utime(add_file(source, followed, waves[2]), (0, 0))
     expected = run_sql(plain_sql(sql_name), awkward)
     assert_same_rows(job(spark, source, target.folder), expected)
     assert_same_rows(job(spark, source, target.folder), expected)
 
 
+def test_a_folder_name_may_look_like_a_pattern(spark, small, tmp_path):
+    kept = live.sensor_files_to_notification(spark, small, str(tmp_path / "live [new]"))
+    assert_same_rows(kept, live.sensor_files_to_notification(spark, small))
+
+
 def test_files_announced_again_after_a_restart_load_once(spark, medium, tmp_path, target):
     source, waves = held_back(medium, "staged_files", tmp_path / "source", 2)
     for wave in (waves[0], pa.concat_tables(waves), waves[1]):
