@@ -88,7 +88,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, output, shown = options.pop("job"), options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("millwright").setLevel(logging.INFO)
-    result = job(get_session(), **options)
+    try:
+        result = job(get_session(), **options)
+    except KeyboardInterrupt:
+        raise SystemExit("Stopped.") from None
     if output:
         result.write.parquet(output)
     else:

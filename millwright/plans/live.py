@@ -7,6 +7,7 @@ by the real clock, until it is stopped.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from contextlib import ExitStack
 from datetime import datetime, timedelta
@@ -42,8 +43,11 @@ def _run(*starts: Callable[..., StreamingQuery], follow: bool) -> None:
             running.callback(queries[-1].stop)
             if not follow:
                 queries[-1].awaitTermination()
-        while not any(query.awaitTermination(timeout=1) for query in queries):
-            continue
+        while all(query.isActive for query in queries):
+            time.sleep(1)
+    for query in queries:
+        # All have ended by now; this raises the error of one that failed.
+        query.awaitTermination()
 
 
 def _clock(as_of: datetime, follow: bool) -> Clock:

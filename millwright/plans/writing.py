@@ -15,7 +15,7 @@ from millwright.functions.chance import DEFAULT_SEED
 from millwright.plans.fleet import REPORTING_TIME, Fleet
 from millwright.sources.tables import TableFolder
 from millwright.text import catalog, dry_run, work_orders
-from millwright.text.completion import TextModel, complete
+from millwright.text.completion import TextModel, complete, name_of
 
 
 def _catalog_requests(fleet: Fleet, sample_size: int, seed: int) -> DataFrame:
@@ -48,7 +48,7 @@ def work_order_generation(
     source: str,
     destination: str | None = None,
     asset_ids: Sequence[str] | None = None,
-    model: TextModel = dry_run.outline_model,
+    model: TextModel = dry_run.echo_draft_model,
     concurrency: int = 1,
 ) -> DataFrame:
     """Have a text model write and store the work orders, keeping the draft where it falls short."""
@@ -81,8 +81,7 @@ def doc_catalog_generation(
     source: str,
     destination: str | None = None,
     as_of: datetime = REPORTING_TIME,
-    model: TextModel = dry_run.outline_model,
-    author: str = "Text model",
+    model: TextModel = dry_run.echo_draft_model,
     concurrency: int = 1,
     sample_size: int = 20,
     seed: int = DEFAULT_SEED,
@@ -95,7 +94,7 @@ def doc_catalog_generation(
     requests = _catalog_requests(Fleet(spark, source), sample_size, seed)
     answered = complete(requests, model, concurrency=concurrency)
     answers = target.replace("doc_catalog_answers", answered)
-    return target.replace("doc_catalog", catalog.catalog_documents(answers, as_of, author))
+    return target.replace("doc_catalog", catalog.catalog_documents(answers, as_of, name_of(model)))
 
 
 def batch_text_completion(

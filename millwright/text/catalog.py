@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from millwright.functions.calendar import date_literal, timestamp_literal
 from millwright.functions.chance import DEFAULT_SEED, lot
+from millwright.functions.condition import SENSOR_LIMITS
 from millwright.functions.text import serial_number, text_literal
 from millwright.operators.grouping import stack
 from millwright.operators.ranking import ascending, number_rows, top
@@ -17,35 +18,42 @@ from millwright.text.prompts import prompt
 
 
 class Kind(NamedTuple):
-    """One category of document: the prefix of its ids and what its writer is asked for."""
+    """One category of document: the prefix of its ids, its writer's task and its standard text."""
 
     prefix: str
     task: str
-    sections: tuple[str, ...]
+    standard_text: str
 
 
+_LIMITS = "; ".join(f"{s.sensor_type} from {s.low} to {s.high} {s.unit}" for s in SENSOR_LIMITS)
+
 ASSET_KINDS = {
     "Field_Note": Kind(
         "FN",
         "Write a technician's short field note on this topic for this asset.",
-        ("Situation", "Measurements", "Work Done", "Follow-up"),
+        "Note the state in which the machine was found and its sensor values before and after "
+        "the work. List the parts fitted, by code, and anything left for the next shift.",
     ),
 }
 TYPE_KINDS = {
     "Machine_Manual": Kind(
         "MAN",
-        "Write the manual chapter on this topic for this type of machine.",
-        ("Scope", "Tools", "Procedure", "Limits and Tolerances"),
+        "Write the manual chapter on this topic for this type of machine, with tools and steps.",
+        "Isolate the machine before work, and make a supervised test run afterwards. Unless an "
+        f"asset has thresholds of its own, its sensors must stay in these ranges: {_LIMITS}.",
     ),
     "Safety_Bulletin": Kind(
         "SAF",
         "Write a safety bulletin on this topic for crews who work on this type of machine.",
-        ("Hazard", "Protective Equipment", "Safe Method", "In an Emergency"),
+        "Assess the hazard and obtain any permit before starting. Lock out and tag every source "
+        "of energy and wear the protective equipment that the permit names. If conditions "
+        "change, stop work and call the supervisor.",
     ),
     "Spare_Parts": Kind(
         "SPR",
         "Write the stores catalogue entry on this group of parts for this type of machine.",
-        ("Parts", "Where They Fit", "Stock Levels", "Alternatives"),
+        "Order by the maker's code and check it against the nameplate before fitting. Book each "
+        "withdrawal against its work order so that the stock is refilled.",
     ),
 }
 
@@ -71,14 +79,12 @@ def document_requests(equipment: DataFrame, templates: DataFrame, sample: DataFr
             _with_topics(assets, templates, list(ASSET_KINDS), "template_id"),
         ]
     )
-    kinds = {**TYPE_KINDS, **ASSET_KINDS}.items()
     facts = r"""concat_ws('\n',
         'Topic: ' || topic, 'Equipment type: ' || equipment_type, 'Asset: ' || equipment_id,
         'Severity: ' || severity, 'Maker code: ' || part_prefix)"""
-    prefixes = " ".join(f"WHEN '{name}' THEN '{kind.prefix}'" for name, kind in kinds)
-    prompts = " ".join(f"WHEN '{n}' THEN {prompt(k.task, k.sections, facts)}" for n, k in kinds)
+    draft = rf"concat({facts}, '\n\n', {_by_category('standard_text')})"
     return planned.selectExpr(
-        f"{serial_number(f'CASE category {prefixes} END', 'number')} AS doc_id",
+        f"{serial_number(_by_category('prefix'), 'number')} AS doc_id",
         "category",
         "topic",
         "severity",
@@ -86,8 +92,17 @@ def document_requests(equipment: DataFrame, templates: DataFrame, sample: DataFr
         "equipment_type",
         "equipment_id",
         "concat(subject_name, ' — ', topic) AS title",
-        f"CASE category {prompts} END AS prompt",
+        f"{prompt(_by_category('task'), draft, facts)} AS prompt",
+    )
+
+
+def _by_category(field: str) -> str:
+    """A SQL expression for one field of the row's ``Kind``."""
+    cases = (
+        f"WHEN '{category}' THEN {text_literal(getattr(kind, field))}"
+        for category, kind in (TYPE_KINDS | ASSET_KINDS).items()
     )
+    return f"CASE category {' '.join(cases)} END"
 
 
 def _with_topics(

@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 TextModel = Callable[[str], str]
 
 
+def name_of(model: TextModel) -> str:
+    """The name under which a model signs what it writes."""
+    return getattr(model, "__name__", type(model).__name__)
+
+
 def complete(
     df: DataFrame, model: TextModel, prompt: str = "prompt", concurrency: int = 1, attempts: int = 1
 ) -> DataFrame:

@@ -1,13 +1,14 @@
 """Stand-ins for a language model, to rehearse a job before paying for the real one.
 
 No language model ships with this package. These are the defaults of the jobs that take one; they
-exercise the prompts, the failure handling and the stored tables, but write no real prose.
+exercise the prompts, the failure handling and the stored tables, but add no words of their own.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
+
+from millwright.text.prompts import DRAFT_CLOSES, DRAFT_OPENS
 
 LONGEST_PROMPT = 500
 
@@ -19,9 +20,6 @@ def fingerprint_model(prompt: str) -> str:
     return hashlib.sha256(prompt.encode()).hexdigest()
 
 
-def outline_model(prompt: str) -> str:
-    """Answer with the sections that the prompt asks for, the first holding the prompt's facts."""
-    sections = re.search(r"^Sections, in order: (.+)$", prompt, re.MULTILINE)[1].split(", ")
-    facts = re.search(r"<context>\n(.*)\n</context>\Z", prompt, re.DOTALL)[1]
-    bodies = [facts] + ["(To be written.)"] * (len(sections) - 1)
-    return "\n\n".join(f"## {section}\n{body}" for section, body in zip(sections, bodies))
+def echo_draft_model(prompt: str) -> str:
+    """Answer with the template draft that the prompt asks to have improved, unchanged."""
+    return prompt.partition(DRAFT_OPENS)[2].rpartition(DRAFT_CLOSES)[0]

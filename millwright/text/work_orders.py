@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from millwright.functions.condition import TROUBLED_STATUSES
 from millwright.functions.text import is_one_of, text_literal
 from millwright.operators.ranking import ascending, first_per_group
-from millwright.text.completion import TextModel, complete
+from millwright.text.completion import TextModel, complete, name_of
 from millwright.text.prompts import prompt
 
 # What every work order holds, and its length limit in words.
@@ -126,13 +126,19 @@ def draft_work_orders(rollup: DataFrame, asset_ids: Sequence[str] | None = None)
                         lower(severity), '; the upper limit is ', string(threshold), '.'),
                  'None of its sensors is alerting.'),
         CASE anomaly_type {plays} ELSE {text_literal(GENERAL_PLAYBOOK.markdown())} END)"""
-    task = f"Write a maintenance work order in Markdown, under {WORD_LIMIT} words."
-    return most_urgent_rows(chosen).selectExpr(
+    task = text_literal(
+        f"Write a maintenance work order in Markdown, under {WORD_LIMIT} words, "
+        f"with these sections in order: {', '.join(SECTIONS)}."
+    )
+    drafted = most_urgent_rows(chosen).selectExpr(
+        "*", f"IF(context_text IS NULL, NULL, {work_order}) AS work_order"
+    )
+    return drafted.selectExpr(
         "asset_id",
         "status",
         "IF(context_text IS NULL, 'SKIPPED', 'DRAFTED') AS outcome",
-        f"{prompt(task, SECTIONS, 'context_text')} AS prompt",
-        f"IF(context_text IS NULL, NULL, {work_order}) AS work_order",
+        f"{prompt(task, 'work_order', 'context_text')} AS prompt",
+        "work_order",
     )
 
 
@@ -160,5 +166,6 @@ def write_work_orders(drafts: DataFrame, model: TextModel, concurrency: int = 1)
         "IF(is_accepted, 'WRITTEN', drafted) AS outcome",
         "prompt",
         "IF(is_accepted, completion, work_order) AS work_order",
+        f"IF(is_accepted, {text_literal(name_of(model))}, NULL) AS written_by",
         "objection AS error_message",
     )

@@ -6,6 +6,7 @@ import pytest
 
 from millwright.cli import jobs
 from millwright.plans.sql import plain_sql
+from millwright.session import run_together
 from tests.support import assert_same_rows, run_sql
 
 # Jobs whose SQL file has their own name.
@@ -38,6 +39,13 @@ CASES = {name: (name,) for name in NAMESAKES} | {
     "batch_text_completion": ("prompt_fingerprints", "error_message"),
 }
 
+# These make Spark choose the plans of a large cluster: shuffled joins, and several tasks per stage.
+LARGE_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 
 def check(spark, job: str, source: str) -> None:
     sql_name, *open_columns = CASES[job]
@@ -46,18 +54,17 @@ def check(spark, job: str, source: str) -> None:
 
 
 @pytest.mark.parametrize("job", CASES)
-def test_on_the_sample_fleet(spark, small, job):
-    check(spark, job, small)
+def test_on_sample_awkward_and_empty_tables(spark, small, awkward, empty, job):
+    def on_the_sample_fleet():
+        check(spark, job, small)
 
+    def on_awkward_rows():
+        large = spark.newSession()
+        for key, value in LARGE_CLUSTER.items():
+            large.conf.set(key, value)
+        check(large, job, awkward)
 
-@pytest.mark.parametrize("job", CASES)
-def test_on_awkward_rows_with_the_plans_of_a_large_cluster(spark, awkward, settings, job):
-    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
-    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    settings("spark.sql.shuffle.partitions", "3")
-    check(spark, job, awkward)
+    def on_empty_tables():
+        check(spark, job, empty)
 
-
-@pytest.mark.parametrize("job", CASES)
-def test_on_empty_tables(spark, empty, job):
-    check(spark, job, empty)
+    run_together(spark, [on_the_sample_fleet, on_awkward_rows, on_empty_tables])

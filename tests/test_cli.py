@@ -18,8 +18,8 @@ def test_options_follow_the_jobs_parameters():
     training = parse("rul_model_training", "raw", "--settings", '{"trees": 50}')
     assert training.settings.trees == 50
     assert utc_now() - training.as_of < timedelta(minutes=1)
-    model = "millwright.text.dry_run:outline_model"
-    assert parse("batch_text_completion", "raw", "--model", model).model is dry_run.outline_model
+    model = "millwright.text.dry_run:echo_draft_model"
+    assert parse("batch_text_completion", "raw", "--model", model).model is dry_run.echo_draft_model
     with pytest.raises(SystemExit):
         parse("batch_text_completion", "raw", "--model", "no.such:model")
 
