@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from millwright.functions.numbers import clamp
+from millwright.functions.text import case_of
 
 # Days of life that each health status costs.
 STATUS_PENALTIES = {"CRITICAL": 150, "OFFLINE": 170, "WARNING": 80}
@@ -19,8 +20,7 @@ LABEL_NOISE_DAYS = 30
 
 
 def status_penalty(status: str) -> str:
-    cases = " ".join(f"WHEN '{name}' THEN {days}" for name, days in STATUS_PENALTIES.items())
-    return f"CASE {status} {cases} ELSE 0 END"
+    return case_of(status, STATUS_PENALTIES, otherwise=0)
 
 
 def whole_days(days: str) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 
 def text_literal(text: str) -> str:
@@ -16,6 +16,12 @@ def is_one_of(value: str, choices: Iterable[str]) -> str:
     return f"({value} IN ({listed}))" if listed else "false"
 
 
+def case_of(value: str, results: Mapping[str, object], otherwise: object = "NULL") -> str:
+    """Choose among SQL expressions or numbers by the text in ``value``."""
+    cases = " ".join(f"WHEN {text_literal(key)} THEN {result}" for key, result in results.items())
+    return f"CASE {value} {cases} ELSE {otherwise} END"
+
+
 def terms(text: str) -> str:
     """The lower-cased runs of letters and numbers, so 'AB-6208' and 'ab 6208' read the same."""
     return rf"regexp_extract_all(lower(coalesce({text}, '')), r'[\p{{L}}\p{{N}}]+', 0)"

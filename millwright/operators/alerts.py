@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from millwright.functions.condition import DEFAULT_POLICY, HealthPolicy
+from millwright.functions.text import case_of
 
 
 def _near_or_past_limit(
     equipment: DataFrame, sensors: DataFrame, policy: HealthPolicy
 ) -> DataFrame:
-    highs = " ".join(f"WHEN '{s.sensor_type}' THEN {s.threshold_high}" for s in policy.limits)
-    lows = " ".join(f"WHEN '{s.sensor_type}' THEN {s.threshold_low}" for s in policy.limits)
+    highs = {limit.sensor_type: limit.threshold_high for limit in policy.limits}
+    lows = {limit.sensor_type: limit.threshold_low for limit in policy.limits}
     sensor = ("current_value", "threshold_low", "threshold_high")
     return (
         sensors.join(equipment, "equipment_id")
         .selectExpr(
             "*",
-            f"CASE sensor_type {highs} END AS threshold_high",
-            f"CASE sensor_type {lows} END AS threshold_low",
+            f"{case_of('sensor_type', highs)} AS threshold_high",
+            f"{case_of('sensor_type', lows)} AS threshold_low",
             f"{policy.is_breached(*sensor)} AS is_breached",
         )
         .where(f"is_breached OR {policy.is_near_limit(*sensor)}")

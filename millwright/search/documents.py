@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from millwright.functions.text import is_one_of
+from millwright.functions.text import case_of, is_one_of
 from millwright.operators.ranking import ascending, descending, first_per_group, top_per_group
 
 FILTER_ATTRIBUTES = ("category", "equipment_type", "equipment_id", "author", "severity")
+_FILTERED_VALUE = case_of("filter_attribute", {name: name for name in FILTER_ATTRIBUTES})
 
 # Whether a document passes a request's filter. None passes an unknown attribute or a null value.
-PASSES_FILTER = "filter_attribute IS NULL OR filter_value = CASE filter_attribute {} END".format(
-    " ".join(f"WHEN '{name}' THEN {name}" for name in FILTER_ATTRIBUTES)
-)
+PASSES_FILTER = f"filter_attribute IS NULL OR filter_value = {_FILTERED_VALUE}"
 
 # The same test as a key, for grouping: a request has one *scope*, such as 'category=Field_Note',
 # and a document lies in up to six.

@@ -8,7 +8,7 @@ broken quoting from text, so the splitting is done with regular expressions, ins
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 
 from millwright.functions.calendar import timestamp_literal, utc_now
 from millwright.functions.parsing import convert, parse
-from millwright.functions.text import text_literal
+from millwright.functions.text import case_of, text_literal
 from millwright.sources import schemas
 from millwright.sources.filesystem import FILE_STREAM_OPTIONS, as_pattern
 
@@ -100,13 +100,16 @@ def split_records(files: DataFrame) -> DataFrame:
     )
 
 
+def by_folder(formats: Sequence[FileFormat], expression: Callable[[FileFormat], str]) -> str:
+    """A SQL expression that is ``expression`` of the format of each record's folder."""
+    return case_of("folder", {each.folder: expression(each) for each in formats})
+
+
 def check_records(records: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:
     """Add ``reason`` (MALFORMED, BAD_VALUE or null) and the leftmost unreadable ``column_name``."""
-    widths = " ".join(f"WHEN '{each.folder}' THEN {len(each.columns)}" for each in formats)
-    culprits = " ".join(f"WHEN '{each.folder}' THEN {_unreadable_column(each)}" for each in formats)
-    is_whole = f"array_size(fields) <=> CASE folder {widths} END"
+    is_whole = f"array_size(fields) <=> {by_folder(formats, lambda each: str(len(each.columns)))}"
     return records.selectExpr(
-        "*", f"IF({is_whole}, CASE folder {culprits} END, NULL) AS column_name"
+        "*", f"IF({is_whole}, {by_folder(formats, _unreadable_column)}, NULL) AS column_name"
     ).selectExpr(
         "*",
         f"""CASE WHEN record_no IS NOT NULL AND NOT {is_whole} THEN 'MALFORMED'

@@ -9,13 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millwright.functions.text import text_literal
 from millwright.operators.grouping import summarize
 from millwright.operators.joining import broadcast_if_small
 from millwright.session import run_together
 from millwright.sources import csv_files
 from millwright.sources.csv_files import FileFormat
 from millwright.sources.schemas import TEXT, WHOLE, layout
-from millwright.sources.tables import TableFolder, write_parquet
+from millwright.sources.tables import TableFolder
 
 LEDGER = layout(
     file_path=TEXT,
@@ -63,36 +64,33 @@ class FileLoader:
 
     def load(self, staged: DataFrame, run_id: str | None = None) -> None:
         """Load those of the ``staged`` files that the ledger does not know yet."""
-        self._finish_interrupted_loads()
-        files = csv_files.distinct_files(staged, self.formats)
+        pending = self.tables.subfolder(f"_pending/{self.ledger}")
+        for interrupted in pending.files.names_in(pending.folder):
+            self._publish(pending.subfolder(f"{interrupted}/new_rows"))
+
         is_first_load = not self.tables.exists(self.ledger)
+        files = csv_files.distinct_files(staged, self.formats)
         if not is_first_load:
             # The ledger only grows, so it is narrowed to these files where it lies.
             offered = broadcast_if_small(staged.selectExpr("file_path"))
             known = self.report().join(offered, "file_path", "left_semi")
             files = files.join(known, "file_path", "left_anti")
+
+        load_id = uuid.uuid4().hex
+        work = pending.subfolder(load_id)
         checked = csv_files.check_records(csv_files.split_records(files), self.formats)
         # Records lie with their file already, so judging whole files needs no further shuffle.
-        records = checked.selectExpr(
-            "*", "count(reason) OVER (PARTITION BY file_path) = 0 AS is_loaded"
-        ).persist()
-        try:
-            if is_first_load or not records.isEmpty():
-                load_id = uuid.uuid4().hex
-                pending = f"{self._pending_loads}/{load_id}"
-                self._write(records, pending, run_id or load_id)
-                self._publish(pending)
-                self.tables.files.remove(pending)
-        finally:
-            records.unpersist()
-
-    @property
-    def _pending_loads(self) -> str:
-        return f"{self.tables.folder}/_pending/{self.ledger}"
-
-    def _write(self, records: DataFrame, pending: str, run_id: str) -> None:
+        is_loaded = "count(reason) OVER (PARTITION BY file_path) = 0 AS is_loaded"
+        records = work.replace("records", checked.selectExpr("*", is_loaded))
+        if is_first_load or not records.isEmpty():
+            new_rows = work.subfolder("new_rows")
+            self._write(records, new_rows, run_id or load_id)
+            self._publish(new_rows)
+        work.files.remove(work.folder)
+
+    def _write(self, records: DataFrame, new_rows: TableFolder, run_id: str) -> None:
         def write(table: str, rows: DataFrame) -> None:
-            write_parquet(rows.withColumn("run_id", F.lit(run_id)), f"{pending}/{table}", "error")
+            new_rows.append(table, rows.withColumn("run_id", F.lit(run_id)))
 
         accepted = records.where("is_loaded AND record_no IS NOT NULL")
         writes = [partial(write, f.table, csv_files.typed_rows(accepted, f)) for f in self.formats]
@@ -100,36 +98,26 @@ class FileLoader:
         write(self.ledger, self._ledger_rows(records))
 
     def _ledger_rows(self, records: DataFrame) -> DataFrame:
-        tables, nulls = [], []
-        for each in self.formats:
-            flags = (f"int({each.field(n)} IS NULL)" for n in range(len(each.columns)))
-            tables.append(f"WHEN '{each.folder}' THEN '{each.table}'")
-            nulls.append(f"WHEN '{each.folder}' THEN {' + '.join(flags)}")
+        table = csv_files.by_folder(self.formats, lambda each: text_literal(each.table))
+        nulls = csv_files.by_folder(self.formats, _null_fields)
         return summarize(
             records,
-            ["file_path", f"CASE folder {' '.join(tables)} END AS table_name"],
+            ["file_path", f"{table} AS table_name"],
             "IF(every(is_loaded), 'LOADED', 'REJECTED') AS load_status",
             "count(record_no) AS record_count",
             "count(record_no) FILTER (WHERE is_loaded) AS rows_loaded",
-            f"""sum(IF(is_loaded AND record_no IS NOT NULL, CASE folder {' '.join(nulls)} END, 0))
-                AS null_values""",
+            f"sum(IF(is_loaded AND record_no IS NOT NULL, {nulls}, 0)) AS null_values",
             "count(reason) AS bad_records",
             "min(record_no) FILTER (WHERE reason IS NOT NULL) AS first_bad_record",
         )
 
-    def _publish(self, pending: str) -> None:
-        """Move a finished load's files into their tables, those of the ledger last."""
-        files = self.tables.files
-        for table in sorted(files.names_in(pending), key=lambda name: name == self.ledger):
-            target = self.tables.path(table)
-            files.make_folder(target)
-            for name in files.names_in(f"{pending}/{table}"):
-                if name.endswith(".parquet"):
-                    files.move(f"{pending}/{table}/{name}", f"{target}/{name}")
-
-    def _finish_interrupted_loads(self) -> None:
-        files = self.tables.files
-        for load_id in files.names_in(self._pending_loads):
-            pending = f"{self._pending_loads}/{load_id}"
-            if files.exists(f"{pending}/{self.ledger}/_SUCCESS"):
-                self._publish(pending)
+    def _publish(self, new_rows: TableFolder) -> None:
+        """Move a load's files into their tables, the ledger's last, if it wrote them all."""
+        if new_rows.is_complete(self.ledger):
+            for table in sorted(new_rows.names(), key=lambda name: name == self.ledger):
+                self.tables.take_files_from(new_rows, table)
+
+
+def _null_fields(file_format: FileFormat) -> str:
+    positions = range(len(file_format.columns))
+    return " + ".join(f"int({file_format.field(position)} IS NULL)" for position in positions)

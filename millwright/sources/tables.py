@@ -65,15 +65,22 @@ class TableFolder:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of the table's earlier contents and return the stored rows."""
-        write_parquet(rows, self.path(name), "overwrite")
+        _write(rows, self.path(name), "overwrite")
         return self.read(name, rows.schema)
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace only those partitions for which ``rows`` has a row."""
-        write_parquet(rows, self.path(name), "overwrite", partition_by, dynamic=True)
+        _write(rows, self.path(name), "overwrite", partition_by, dynamic=True)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        write_parquet(rows, self.path(name), "append", partition_by)
+        _write(rows, self.path(name), "append", partition_by)
+
+    def take_files_from(self, other: TableFolder, name: str) -> None:
+        """Append another folder's table by moving its files. If interrupted, call it again."""
+        self.files.make_folder(self.path(name))
+        for file in self.files.names_in(other.path(name)):
+            if file.endswith(".parquet"):
+                self.files.move(f"{other.path(name)}/{file}", f"{self.path(name)}/{file}")
 
     def append_by_name(self, name: str, rows: DataFrame) -> DataFrame:
         """Append to some of a table's columns, the rest being null, and return the whole table."""
@@ -93,13 +100,13 @@ class TableFolder:
     def put_batch(self, name: str, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store one micro-batch as the partition ``batch=<id>``, so a replay adds nothing."""
         path = f"{self.path(name)}/batch={batch_id}"
-        write_parquet(rows, path, "overwrite")
+        _write(rows, path, "overwrite")
         return self.spark.read.schema(rows.schema).parquet(as_pattern(path))
 
     def replace_batches(self, name: str, batch_id: int, rows: DataFrame) -> None:
         """Store ``rows`` as one batch in place of all earlier ones."""
         labelled = rows.withColumn("batch", F.lit(batch_id))
-        write_parquet(labelled, self.path(name), "overwrite", ["batch"])
+        _write(labelled, self.path(name), "overwrite", ["batch"])
         if not self.batch_ids(name):
             # A partitioned write of no rows leaves no file, and so no record of the columns.
             self.put_batch(name, batch_id, rows.limit(0))
@@ -110,7 +117,7 @@ class TableFolder:
         return sorted(int(value) for key, _, value in parts if key == "batch")
 
 
-def write_parquet(
+def _write(
     rows: DataFrame, path: str, mode: str, partition_by: Sequence[str] = (), dynamic: bool = False
 ) -> None:
     """Write with the two settings that recovery relies on, whatever the session's are."""

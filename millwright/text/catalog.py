@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from millwright.functions.calendar import date_literal, timestamp_literal
 from millwright.functions.chance import DEFAULT_SEED, lot
 from millwright.functions.condition import SENSOR_LIMITS
-from millwright.functions.text import serial_number, text_literal
+from millwright.functions.text import case_of, serial_number, text_literal
 from millwright.operators.grouping import stack
 from millwright.operators.ranking import ascending, number_rows, top
 from millwright.text.prompts import prompt
@@ -98,11 +98,8 @@ def document_requests(equipment: DataFrame, templates: DataFrame, sample: DataFr
 
 def _by_category(field: str) -> str:
     """A SQL expression for one field of the row's ``Kind``."""
-    cases = (
-        f"WHEN '{category}' THEN {text_literal(getattr(kind, field))}"
-        for category, kind in (TYPE_KINDS | ASSET_KINDS).items()
-    )
-    return f"CASE category {' '.join(cases)} END"
+    kinds = (TYPE_KINDS | ASSET_KINDS).items()
+    return case_of("category", {name: text_literal(getattr(kind, field)) for name, kind in kinds})
 
 
 def _with_topics(

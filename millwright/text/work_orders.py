@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from millwright.functions.condition import TROUBLED_STATUSES
-from millwright.functions.text import is_one_of, text_literal
+from millwright.functions.text import case_of, is_one_of, text_literal
 from millwright.operators.ranking import ascending, first_per_group
 from millwright.text.completion import TextModel, complete, name_of
 from millwright.text.prompts import prompt
@@ -119,13 +119,13 @@ def draft_work_orders(rollup: DataFrame, asset_ids: Sequence[str] | None = None)
         chosen = rollup.where(is_one_of("status", TROUBLED_STATUSES))
     else:
         chosen = rollup.where(is_one_of("asset_id", asset_ids))
-    plays = " ".join(f"WHEN '{s}' THEN {text_literal(p.markdown())}" for s, p in PLAYBOOKS.items())
+    plays = {sensor: text_literal(playbook.markdown()) for sensor, playbook in PLAYBOOKS.items()}
     work_order = f"""concat(
         '## {SECTIONS[0]}\n', asset_id, ' is ', status, ' with health ', string(health_score), '. ',
         coalesce(concat('Its ', anomaly_type, ' sensor reads ', string(sensor_value), ' and is ',
                         lower(severity), '; the upper limit is ', string(threshold), '.'),
                  'None of its sensors is alerting.'),
-        CASE anomaly_type {plays} ELSE {text_literal(GENERAL_PLAYBOOK.markdown())} END)"""
+        {case_of('anomaly_type', plays, text_literal(GENERAL_PLAYBOOK.markdown()))})"""
     task = text_literal(
         f"Write a maintenance work order in Markdown, under {WORD_LIMIT} words, "
         f"with these sections in order: {', '.join(SECTIONS)}."
