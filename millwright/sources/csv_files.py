@@ -42,6 +42,11 @@ class FileFormat:
         text = f"nullif(get(fields, {position}), '')"
         return f"nullif({text}, {text_literal(self.null_text)})" if self.null_text else text
 
+    def null_count(self) -> str:
+        """How many of a record's ``fields`` are null."""
+        filled = f"array_remove(array_remove(fields, ''), {text_literal(self.null_text or '')})"
+        return f"(size(fields) - size({filled}))"
+
 
 WORK_ORDER_EXPORTS = FileFormat("work_orders", "work_orders", schemas.WORK_ORDERS)
 DOCUMENT_EXPORTS = FileFormat("maintenance_docs", "maintenance_docs", schemas.DOCUMENT_BASICS)
@@ -118,13 +123,14 @@ def check_records(records: DataFrame, formats: Sequence[FileFormat]) -> DataFram
 
 
 def _unreadable_column(file_format: FileFormat) -> str:
-    tests = []
+    names = []
     for position, column in enumerate(file_format.columns):
         if not isinstance(column.dataType, StringType):
             text = file_format.field(position)
-            unreadable = f"{text} IS NOT NULL AND {parse(text, column.dataType)} IS NULL"
-            tests.append(f"WHEN {unreadable} THEN '{column.name}'")
-    return f"CASE {' '.join(tests)} END" if tests else "CAST(NULL AS STRING)"
+            unreadable = f"{parse(text, column.dataType)} IS NULL AND {text} IS NOT NULL"
+            names.append(f"IF({unreadable}, '{column.name}', NULL)")
+    # As one CASE these tests would be generated as a method too long for the JVM to compile.
+    return f"string(get(array_compact(array({', '.join(names)})), 0))"
 
 
 def bad_records(staged: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:

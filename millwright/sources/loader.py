@@ -99,7 +99,7 @@ class FileLoader:
 
     def _ledger_rows(self, records: DataFrame) -> DataFrame:
         table = csv_files.by_folder(self.formats, lambda each: text_literal(each.table))
-        nulls = csv_files.by_folder(self.formats, _null_fields)
+        nulls = csv_files.by_folder(self.formats, FileFormat.null_count)
         return summarize(
             records,
             ["file_path", f"{table} AS table_name"],
@@ -116,8 +116,3 @@ class FileLoader:
         if new_rows.is_complete(self.ledger):
             for table in sorted(new_rows.names(), key=lambda name: name == self.ledger):
                 self.tables.take_files_from(new_rows, table)
-
-
-def _null_fields(file_format: FileFormat) -> str:
-    positions = range(len(file_format.columns))
-    return " + ".join(f"int({file_format.field(position)} IS NULL)" for position in positions)
