@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from typing import Literal
 
 from millwright.functions.numbers import finite
-from millwright.functions.text import is_one_of
+from millwright.functions.text import is_one_of, quoted
 
 
 @dataclass(frozen=True)
@@ -36,13 +36,13 @@ class Measure:
 
     @property
     def sql(self) -> str:
-        only = ""
+        column, only = quoted(self.column), ""
         if self.filter_column:
-            only = f"FILTER (WHERE {is_one_of(self.filter_column, self.filter_values)})"
+            only = f"FILTER (WHERE {is_one_of(quoted(self.filter_column), self.filter_values)})"
         aggregate = {
-            "distinct": f"count(DISTINCT {self.column}) {only}",
-            "total": f"coalesce(sum({finite(self.column)}) {only}, 0)",
-            "mean": f"avg({finite(self.column)}) {only}",
+            "distinct": f"count(DISTINCT {column}) {only}",
+            "total": f"coalesce(sum({finite(column)}) {only}, 0)",
+            "mean": f"avg({finite(column)}) {only}",
         }[self.kind]
         return f"({aggregate} / {self.unit}D)"
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.dashboards.model import Bars, Dashboard, Measure, Shares
-from millwright.functions.text import text_literal
+from millwright.functions.text import quoted, text_literal
 from millwright.operators.grouping import stack, summarize
 from millwright.operators.ranking import ascending, descending
 from millwright.session import materialize
@@ -19,8 +19,8 @@ _NO_SHARE = "CAST(NULL AS DOUBLE) AS share_pct"
 
 def dataset(table: DataFrame, dashboard: Dashboard) -> DataFrame:
     """The rows and columns of ``table`` that the dashboard uses."""
-    present = " AND ".join(f"{column} IS NOT NULL" for column in dashboard.required)
-    return table.where(present or "true").selectExpr(*dashboard.columns)
+    present = " AND ".join(f"{quoted(column)} IS NOT NULL" for column in dashboard.required)
+    return table.where(present or "true").selectExpr(*map(quoted, dashboard.columns))
 
 
 def figures(table: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
@@ -36,8 +36,8 @@ def figures(table: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
 
 def _per_category(table: DataFrame, chart: Bars | Shares, *also_by: str) -> DataFrame:
     return summarize(
-        table.where(f"{chart.category} IS NOT NULL"),
-        [f"string({chart.category}) AS category", *also_by],
+        table.where(f"{quoted(chart.category)} IS NOT NULL"),
+        [f"string({quoted(chart.category)}) AS category", *also_by],
         f"{chart.measure.sql} AS measure_value",
     )
 
@@ -55,8 +55,8 @@ def bars(table: DataFrame, chart: Bars) -> DataFrame:
     if chart.series is None:
         return shown.selectExpr("category", _NO_SERIES, "measure_value", _NO_SHARE)
     names = F.broadcast(shown.selectExpr("category AS _shown"))
-    own_rows = table.join(names, F.expr(f"string({chart.category}) = _shown"), "left_semi")
-    split = _per_category(own_rows, chart, f"string({chart.series}) AS series")
+    own_rows = table.join(names, F.expr(f"string({quoted(chart.category)}) = _shown"), "left_semi")
+    split = _per_category(own_rows, chart, f"string({quoted(chart.series)}) AS series")
     return split.selectExpr("*", _NO_SHARE)
 
 

@@ -10,6 +10,11 @@ def text_literal(text: str) -> str:
     return f"'{escaped}'"
 
 
+def quoted(column: str) -> str:
+    """A column name as SQL, whatever characters it holds."""
+    return f"`{column.replace('`', '``')}`"
+
+
 def is_one_of(value: str, choices: Iterable[str]) -> str:
     """Exact membership in a list of texts; nothing is in an empty list."""
     listed = ", ".join(text_literal(choice) for choice in choices)

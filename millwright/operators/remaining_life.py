@@ -59,6 +59,7 @@ def asset_profiles(
             f"""coalesce(days_since_failure, {rules.NEVER_FAILED_FEATURE})
                 AS days_since_last_failure""",
         )
+        .drop(*(column for column in summary.columns if column != "equipment_id"))
     )
 
 

@@ -18,14 +18,18 @@ from millwright.search.embedding import CorpusEncoder, TextEncoder, embed_with
 from millwright.search.index import SearchIndex
 from millwright.sources.tables import TableFolder
 
+_ENCODER, _EMBEDDINGS = "text_encoder", "doc_embeddings"
+# Ranking by words needs neither of these large columns once the content has been split.
+_BULKY = ("content", "embedding")
+
 
 def _documents(tables: TableFolder) -> DataFrame:
     return current_documents(tables.read("maintenance_docs"))
 
 
-def _open_index(tables: TableFolder, index: str | None) -> SearchIndex:
+def _open_index(tables: TableFolder, index: str | None, omit: Sequence[str] = ()) -> SearchIndex:
     if index is None:
-        return SearchIndex.build(tables.read("maintenance_docs"))
+        return SearchIndex.build(tables.read("maintenance_docs"), omit)
     return SearchIndex.load(TableFolder(tables.spark, index))
 
 
@@ -42,7 +46,8 @@ def keyword_search(
 ) -> DataFrame:
     """Answer the saved searches by their words, part codes included."""
     tables = TableFolder(spark, source)
-    return keyword.keyword_search(_open_index(tables, index), tables.read("search_requests"), limit)
+    requests = tables.read("search_requests")
+    return keyword.keyword_search(_open_index(tables, index, _BULKY), requests, limit)
 
 
 def vector_search(spark: SparkSession, source: str, limit: int = 10) -> DataFrame:
@@ -103,11 +108,29 @@ def doc_embedding(
     )
     if encoder is None:
         learnt = CorpusEncoder.fit(texts, "text")
-        target.replace("text_encoder", learnt.to_table(spark))
+        target.replace(_ENCODER, learnt.to_table(spark))
         embedded = learnt.embed(texts, "text")
     else:
         embedded = embed_with(texts, "text", encoder)
-    return target.replace("doc_embeddings", embedded.drop("text"))
+    return target.replace(_EMBEDDINGS, embedded.drop("text"))
+
+
+def learnt_vector_search(
+    spark: SparkSession, source: str, index: str | None = None, limit: int = 10
+) -> DataFrame:
+    """Answer the saved searches by meaning from their text alone, with no outside model.
+
+    It uses the encoder and embeddings that ``doc_embedding`` stored in ``index``, or learns them
+    first. A document revised since then takes no part until it is embedded again.
+    """
+    tables, home = TableFolder(spark, source), TableFolder(spark, index)
+    if not (home.is_complete(_ENCODER) and home.is_complete(_EMBEDDINGS)):
+        doc_embedding(spark, source, home.folder)
+    encoder = CorpusEncoder.from_table(home.read(_ENCODER))
+    requests = encoder.embed(tables.read("search_requests"), "query_text")
+    documents = _documents(tables).drop("embedding")
+    embedded = documents.join(home.read(_EMBEDDINGS), ["doc_id", "last_updated"])
+    return vectors.vector_search(embedded, requests, limit)
 
 
 def dispatch_documents(spark: SparkSession, source: str) -> DataFrame:
@@ -122,7 +145,7 @@ def alert_document_search(
     """Attach the most relevant documents to every sensor alert."""
     fleet = Fleet(spark, source)
     alerts = alerting_sensors(fleet.equipment, fleet.summary)
-    return lookups.documents_for_alerts(alerts, _open_index(fleet.tables, index), limit)
+    return lookups.documents_for_alerts(alerts, _open_index(fleet.tables, index, _BULKY), limit)
 
 
 def part_number_mentions(spark: SparkSession, source: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -32,8 +32,11 @@ class SearchIndex:
     postings: DataFrame
 
     @classmethod
-    def build(cls, versions: DataFrame) -> SearchIndex:
-        """Index the whole content of each document's current version, splitting each text once."""
+    def build(cls, versions: DataFrame, omit: Sequence[str] = ()) -> SearchIndex:
+        """Index the whole content of each document's current version, splitting each text once.
+
+        ``documents`` keeps all columns of ``versions`` but those in ``omit``.
+        """
         split = current_documents(versions).selectExpr(
             "*", f"sort_array({terms('content')}) AS terms"
         )
@@ -42,7 +45,7 @@ class SearchIndex:
                 "* EXCEPT (terms)",
                 "bigint(size(terms)) AS doc_length",
                 f"{term_counts('terms')} AS counts",
-            )
+            ).drop(*omit)
         )
         carried = ("doc_length", *_VERSION, *FILTER_ATTRIBUTES)
         postings = analysed.selectExpr("inline(counts)", *carried)

@@ -28,10 +28,10 @@ def test_every_definition_on_odd_rows(spark, name):
     assert_same_rows(panels.render(table, dashboard), render_by_hand(rows, dashboard))
 
 
-def test_a_custom_definition_can_scale_and_cut(spark):
-    sales = spark.sql("VALUES ('a', 1e6), ('b', 3e6), ('b', 2e6) AS sales(shop, revenue)")
-    millions = total("revenue").in_units_of(1e6)
-    dashboard = Dashboard({"revenue_m": millions}, {"best": Bars("shop", millions, limit=1)})
+def test_a_custom_definition_can_scale_cut_and_use_any_column_name(spark):
+    sales = spark.sql("VALUES ('a', 1e6), ('b', 3e6), ('b', 2e6) AS sales(`shop no.`, `US $`)")
+    millions = total("US $").in_units_of(1e6)
+    dashboard = Dashboard({"revenue_m": millions}, {"best": Bars("shop no.", millions, limit=1)})
     assert_same_rows(
         panels.render(sales, dashboard),
         [("kpi", "revenue_m", "all", 6, None), ("best", "b", "all", 5, None)],

@@ -136,6 +136,19 @@ def test_every_current_document_with_words_gets_a_unit_vector(spark, request, da
             assert row["embedding"] is None
 
 
+@pytest.mark.parametrize("data", ["awkward", "empty"])
+def test_a_search_by_learnt_vectors_is_exact_in_their_space(spark, request, target, data):
+    tables = TableFolder(spark, request.getfixturevalue(data))
+    found = jobs.learnt_vector_search(spark, tables.folder, target.folder)
+
+    encoder = CorpusEncoder.from_table(target.read("text_encoder"))
+    embedded = target.subfolder("embedded")
+    text = "concat_ws(' ', title, content)"
+    embedded.replace("maintenance_docs", encoder.embed(tables.read("maintenance_docs"), text))
+    embedded.replace("search_requests", encoder.embed(tables.read("search_requests"), "query_text"))
+    assert_same_rows(found, run_sql(plain_sql("vector_search"), embedded.folder))
+
+
 def test_a_callers_encoder_gets_whole_texts_and_no_nulls(spark, tmp_path):
     documents = [version("A", 1, "old"), version("A", 2, "x" * 70_000), version("B", 1, None)]
     source = make_source(tmp_path, maintenance_docs=documents)
