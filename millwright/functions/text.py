@@ -34,10 +34,12 @@ def terms(text: str) -> str:
 
 def term_counts(sorted_terms: str) -> str:
     """An array of ``(term, term_count)`` from a column of sorted terms, without a shuffle."""
+    # Each run of equal terms ends at some position; its length is the distance to the end before.
     ends = f"""filter(transform({sorted_terms}, (term, i) -> i + 1),
                       n -> NOT {sorted_terms}[n - 1] <=> get({sorted_terms}, n))"""
     counts = f"""transform(ends, (n, i) -> struct(
         {sorted_terms}[n - 1] AS term, bigint(n - coalesce(get(ends, i - 1), 0)) AS term_count))"""
+    # The one-element array gives the ends a name, so that they are worked out only once.
     return f"transform(array({ends}), ends -> {counts})[0]"
 
 
