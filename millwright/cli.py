@@ -60,6 +60,7 @@ def jobs() -> dict[str, Job]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job."""
     parser = argparse.ArgumentParser(
         prog="millwright", description="Predictive-maintenance jobs on Apache Spark."
     )
@@ -84,6 +85,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job, and print the start of its result or write all of it."""
     options = vars(build_parser().parse_args(arguments))
     job, output, shown = options.pop("job"), options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

@@ -36,6 +36,7 @@ class Measure:
 
     @property
     def sql(self) -> str:
+        """The measure as an aggregate expression of type double."""
         column, only = quoted(self.column), ""
         if self.filter_column:
             only = f"FILTER (WHERE {is_one_of(quoted(self.filter_column), self.filter_values)})"

@@ -29,6 +29,7 @@ class SensorLimit:
 
     @property
     def threshold_high(self) -> str:
+        """The upper limit in force, as an expression over the asset's equipment row."""
         return f"CAST(coalesce({self.own_threshold or 'NULL'}, {self.high}) AS DECIMAL(8, 2))"
 
 
@@ -71,6 +72,7 @@ class HealthPolicy:
         return f"({near} AND NOT {self.is_breached(value, low, high)})"
 
     def score(self, critical_sensors: str, warning_sensors: str) -> str:
+        """100 less the cost of each alerting sensor, but at least 0."""
         cost = (
             f"{self.critical_sensor_cost} * {critical_sensors}"
             f" + {self.warning_sensor_cost} * {warning_sensors}"
@@ -86,6 +88,7 @@ class HealthPolicy:
                  ELSE 'OPERATIONAL' END"""
 
     def needs_notification(self, score: str, status: str) -> str:
+        """Whether an asset is bad enough for technicians to be told at once."""
         return f"({score} < {self.notify_below} AND {is_one_of(status, DOWN_STATUSES)})"
 
 
@@ -132,6 +135,7 @@ def _headroom(value: str, limit: str) -> str:
 
 
 def trend_direction(slope: str) -> str:
+    """The sign of a slope in words; an unknown slope is STABLE."""
     return f"""
         CASE WHEN {slope} > 0 THEN 'INCREASING'
              WHEN {slope} < 0 THEN 'DECREASING'

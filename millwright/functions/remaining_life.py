@@ -29,6 +29,7 @@ def whole_days(days: str) -> str:
 
 
 def estimated_days(days_since_failure: str, status: str, health_score: str) -> str:
+    """Days since the last failure, less the status penalty, plus or minus a health bonus."""
     health_bonus = f"({health_score} - {NEUTRAL_SCORE}) * {DAYS_PER_POINT}"
     return whole_days(f"({days_since_failure} - {status_penalty(status)} + {health_bonus})")
 
@@ -39,5 +40,6 @@ def label_base(days_since_failure: str, status: str) -> str:
 
 
 def risk_band(days: str) -> str:
+    """IMMINENT, SOON, MONITOR or HEALTHY for a whole number of days."""
     cases = " ".join(f"WHEN {days} <= {last} THEN '{band}'" for band, last in RISK_BANDS.items())
     return f"CASE {cases} ELSE 'HEALTHY' END"

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping
 
 
 def text_literal(text: str) -> str:
+    """Any text as a SQL literal. Dollar signs are escaped so that Spark substitutes no variable."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
     return f"'{escaped}'"
 

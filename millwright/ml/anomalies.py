@@ -53,10 +53,12 @@ def hourly_series(readings: DataFrame) -> DataFrame:
 
 
 def points_before(series: DataFrame, cutoff: datetime) -> DataFrame:
+    """The hours that a model may learn from: those before ``cutoff``, with no null."""
     return _complete_points(series).where(f"ds < {timestamp_literal(cutoff)}")
 
 
 def points_from(series: DataFrame, cutoff: datetime) -> DataFrame:
+    """The hours to be scored: those from ``cutoff`` on, with no null."""
     return _complete_points(series).where(f"ds >= {timestamp_literal(cutoff)}")
 
 

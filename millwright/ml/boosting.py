@@ -24,6 +24,8 @@ _SMALL_TASK, _LARGE_TASK = 50_000, 5_000_000
 
 @dataclass(frozen=True)
 class BoostingSettings:
+    """The size and pace of the ensemble. ``bins`` bounds the split points tried per feature."""
+
     trees: int = 200
     depth: int = 5
     learning_rate: float = 0.1
@@ -45,6 +47,8 @@ def _examples(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class BoostedModel:
+    """A fitted ensemble and the columns, in order, that it takes as features."""
+
     features: tuple[str, ...]
     ensemble: GBTRegressionModel
 

@@ -41,6 +41,7 @@ class ModelRegistry:
         return self._entry(name, version).read("card", _CARD)
 
     def load(self, name: str, version: str) -> BoostedModel:
+        """Read a registered model back, or raise ``LookupError``."""
         if not self.has(name, version):
             raise LookupError(f"No model {name} {version} under {self.tables.folder}")
         ensemble = GBTRegressionModel.load(f"{self._entry(name, version).folder}/ensemble")

@@ -16,6 +16,7 @@ ACTIVE_STATUSES = ("OPEN", "IN_PROGRESS", "OVERDUE")
 
 
 def active_orders(work_orders: DataFrame) -> DataFrame:
+    """The orders that are still to be done. Each row is judged alone, even under one id."""
     return work_orders.where(is_one_of("status", ACTIVE_STATUSES))
 
 

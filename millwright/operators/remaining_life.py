@@ -64,6 +64,7 @@ def asset_profiles(
 
 
 def rul_features(profiles: DataFrame) -> DataFrame:
+    """Each asset's eleven features: five sensor peaks, two ages and four on its failures."""
     return profiles.selectExpr("equipment_id", *FEATURES)
 
 

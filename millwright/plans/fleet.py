@@ -48,6 +48,7 @@ class Fleet:
         self.policy = policy
 
     def of_known_assets(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``equipment_id`` is in the asset register."""
         return rows.join(self.equipment, "equipment_id", "left_semi")
 
     @cached_property
@@ -99,6 +100,7 @@ class Fleet:
 
     @cached_property
     def hierarchy(self) -> DataFrame:
+        """Each asset with its plant and line. Using it runs the sort that numbers the assets."""
         return assets.plant_hierarchy(self.equipment, self.lines)
 
     @cached_property

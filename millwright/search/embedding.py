@@ -89,6 +89,7 @@ class CorpusEncoder:
         passes: int = 2,
         seed: int = DEFAULT_SEED,
     ) -> CorpusEncoder:
+        """Learn ``size`` directions from the whole ``text`` of every row, in a few ``passes``."""
         corpus = materialize(df.selectExpr(f"{_slots(text)} AS slots"))
         rarity = _rarity(corpus)
         basis = np.random.default_rng(seed).standard_normal((size + _SPARE_DIRECTIONS, TERM_SLOTS))
@@ -126,6 +127,7 @@ class CorpusEncoder:
 
     @classmethod
     def from_table(cls, stored: DataFrame, size: int = EMBEDDING_SIZE) -> CorpusEncoder:
+        """Restore a model from ``to_table``, which has at most ``TERM_SLOTS`` rows."""
         table = stored.toArrow()
         rarity = np.zeros(TERM_SLOTS)
         rarity[table["slot"].to_numpy()] = table["rarity"].to_numpy()

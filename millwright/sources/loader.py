@@ -52,10 +52,12 @@ class FileLoader:
     def for_exports(
         cls, tables: TableFolder, formats: Sequence[FileFormat] = csv_files.EXPORTS
     ) -> FileLoader:
+        """A loader for bulk exports, with the ledger ``export_ledger``."""
         return cls(tables, formats, "export_ledger")
 
     @classmethod
     def for_live_feed(cls, tables: TableFolder) -> FileLoader:
+        """A loader for live sensor files, with the ledger ``live_feed_ledger``."""
         return cls(tables, [csv_files.LIVE_FEED], "live_feed_ledger")
 
     def report(self) -> DataFrame:

@@ -27,6 +27,7 @@ class Outbox:
         self.page_size = page_size
 
     def read(self) -> DataFrame:
+        """Everything published so far."""
         if not self.tables.exists(OUTBOX_TABLE):
             return self.tables.spark.createDataFrame([], OUTBOX)
         return self.tables.read(OUTBOX_TABLE, OUTBOX)

@@ -72,6 +72,7 @@ def keep_vibration_anomalies(
 
 
 def kept_anomalies(target: TableFolder) -> DataFrame:
+    """The scored hours that ``keep_vibration_anomalies`` holds in ``target``."""
     return target.read(_HOURS, _LAYOUT).drop("total", "samples", "day")
 
 

@@ -51,4 +51,5 @@ def keep_maintenance_schedule(
 
 
 def kept_schedule(target: TableFolder) -> DataFrame:
+    """The backlog that ``keep_maintenance_schedule`` holds in ``target``."""
     return target.read(SCHEDULE).drop("batch")

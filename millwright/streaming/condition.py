@@ -48,6 +48,7 @@ class LiveCondition:
     clock: Clock = utc_now
 
     def keep_threshold_health(self, every: str | None = EVERY_MINUTE) -> StreamingQuery:
+        """The summary is each asset's latest whole reading, which only a later one replaces."""
         def publish(latest: DataFrame) -> None:
             rated = health.threshold_health(self.source.read("equipment"), latest)
             self.target.replace("threshold_health", rated)
@@ -70,6 +71,7 @@ class LiveCondition:
         return self._keep("fleet_health", summarize, merge, publish, every)
 
     def keep_sensor_alerts(self, every: str | None = EVERY_MINUTE) -> StreamingQuery:
+        """The summary is each sensor's latest few values, so a late one can still bend a trend."""
         def publish(recent: DataFrame) -> None:
             trends = readings.sensor_trends(recent)
             raised = alerts.sensor_alerts(self.source.read("equipment"), trends, self.policy)
@@ -80,6 +82,7 @@ class LiveCondition:
         return self._keep("sensor_alerts", summarize, merge, publish, every)
 
     def keep_rul_predictions(self, every: str | None = EVERY_FIVE_MINUTES) -> StreamingQuery:
+        """The summary is each sensor's peak and latest value; days are counted to the clock."""
         def publish(summary: DataFrame) -> None:
             now = self.clock()
             equipment, failures = self.source.read("equipment"), self.source.read("failure_history")
