@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millwright.functions.calendar import seconds_between
 from millwright.functions.condition import trend_direction
@@ -23,8 +24,9 @@ KNOWN_SENSORS = (*SENSOR_COLUMNS, "rpm")
 SENSOR = ("equipment_id", "sensor_type")
 VALUE_TYPE = "DECIMAL(22, 3)"
 
-# Wide readings are thinned out within blocks of this many input partitions.
-_BLOCK_PARTITIONS = 32
+_SPARE_PLACES = 4
+# Crowded assets are named by a hash bucket, which bounds the list that is broadcast.
+_ASSET_BUCKETS = 2**20
 
 
 def all_readings(history: DataFrame, realtime: DataFrame) -> DataFrame:
@@ -123,25 +125,27 @@ def _recent_candidates(wide: DataFrame, points: int) -> DataFrame:
     """Drop wide readings that cannot be recent for any sensor, before they are unpivoted.
 
     A reading is out once ``points`` strictly newer ones of its asset report the same sensors.
-    Ties must all stay, so the comparison is confined to a block of input partitions: that bounds
-    the group even where one reading is repeated without end.
+    Readings of equal time and id must all stay, as each sensor breaks that tie by its own value.
+    A few spare places hold the usual ties. An asset with more is *crowded* and is read again in
+    full; where none is, adaptive execution drops that second scan.
     """
+    columns = (*READING_KEYS, *SENSOR_COLUMNS)
     reported = " + ".join(f"IF({s} IS NULL, 0, {2**bit})" for bit, s in enumerate(SENSOR_COLUMNS))
-    return (
-        wide.where("equipment_id IS NOT NULL AND reading_ts IS NOT NULL")
-        .selectExpr(
-            *READING_KEYS,
-            *SENSOR_COLUMNS,
-            f"{reported} AS _sensors",
-            f"spark_partition_id() DIV {_BLOCK_PARTITIONS} AS _block",
-        )
-        .selectExpr(
-            "*",
-            """rank() OVER (PARTITION BY equipment_id, _sensors, _block
-                            ORDER BY reading_ts DESC, reading_id DESC) AS _rank""",
-        )
-        .where(f"_rank <= {int(points)}")
+    dated = wide.where("equipment_id IS NOT NULL AND reading_ts IS NOT NULL").selectExpr(
+        *columns, f"{reported} AS sensors", f"pmod(hash(equipment_id), {_ASSET_BUCKETS}) AS bucket"
     )
+    places = points + _SPARE_PLACES
+    by_age = "PARTITION BY equipment_id, sensors ORDER BY reading_ts DESC, reading_id DESC"
+    place = f"row_number() OVER ({by_age}, {', '.join(SENSOR_COLUMNS)}) AS place"
+    newest = dated.selectExpr("*", place).where(f"place <= {places}")
+    needed = newest.selectExpr("*", f"rank() OVER ({by_age}) AS rank").where(f"rank <= {points}")
+    crowded = F.broadcast(needed.where(f"place >= {places}").selectExpr("bucket").distinct())
+
+    copies = summarize(dated.join(crowded, "bucket", "left_semi"), columns, "count(*) AS copies")
+    enough_copies = f"explode(sequence(1, least(copies, {points}))) AS place"
+    read_again = copies.selectExpr(*columns, enough_copies)
+    uncrowded = needed.join(crowded, "bucket", "left_anti")
+    return uncrowded.selectExpr(*columns, "place").union(read_again)
 
 
 def sensor_trends(recent: DataFrame) -> DataFrame:

@@ -74,11 +74,17 @@ def test_the_summary_keeps_both_the_peak_and_the_latest_value(table):
     assert (summary.peak_vibration_mm_s, summary.latest_vibration_mm_s.value) == (9, 2)
 
 
-def test_recent_values_do_not_depend_on_partitioning(spark, awkward):
-    fleet = Fleet(spark, awkward)
-    unpivoted = readings.keep_recent(readings.readings_long(fleet.readings, fleet.values))
-    scattered = fleet.readings.repartition(70)
-    assert_same_rows(readings.recent_values(scattered, fleet.values), unpivoted)
+@pytest.mark.parametrize("points", [1, 5])
+def test_recent_values_are_exact_however_many_readings_tie(table, points):
+    chance, rows = random.Random(4), []
+    for ties in range(1, 30):
+        for _ in range(ties):
+            values = {sensor: chance.choice([1, 2, 3]) for sensor in readings.SENSOR_COLUMNS}
+            rows += [series(f"A-{ties}", "current_a", 0)[0] | values] * chance.choice([1, 1, 1, 7])
+        rows += [row | values for row in series(f"A-{ties}", "current_a", *range(ties % 7))]
+    wide = table("sensor_readings", rows).repartition(5)
+    unpivoted_first = readings.keep_recent(readings.readings_long(wide), points)
+    assert_same_rows(readings.recent_values(wide, points=points), unpivoted_first)
 
 
 def test_a_policy_can_rate_other_sensors_by_other_weights(spark, table):

@@ -23,8 +23,10 @@ def plan_of(df) -> str:
 
 
 def rows_shuffled(df) -> float:
+    """Run the query and count the rows written by its shuffles, a reused one only once."""
     df.collect()
-    return sum(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([0-9.E+]+)", plan_of(df))))
+    counts = re.findall(r"ShuffleQueryStage.*rowCount=([0-9.E+]+).*\n\W*Exchange", plan_of(df))
+    return sum(map(float, counts))
 
 
 @pytest.mark.parametrize(
@@ -41,16 +43,24 @@ def test_derived_tables_stay_in_the_jvm_and_pair_no_rows(spark, small, table):
     [readings.latest_readings, readings.sensor_summary, readings.recent_values, hourly_series],
     ids=lambda reduction: reduction.__name__,
 )
-def test_a_busy_asset_is_reduced_before_the_shuffle(spark, reduction):
+@pytest.mark.parametrize("step", ["id", "id DIV 100000"], ids=["all different", "mass copies"])
+def test_a_busy_asset_is_reduced_before_the_shuffle(spark, reduction, step):
     busy = spark.range(200_000, numPartitions=4).selectExpr(
-        "string(id) AS reading_id",
+        f"string({step}) AS reading_id",
         "IF(id < 0, NULL, 'busy') AS equipment_id",
-        "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 1 SECOND AS reading_ts",
-        *(f"id % 7 AS {sensor}" for sensor in readings.SENSOR_COLUMNS),
+        f"TIMESTAMP_NTZ '2024-01-01' + ({step}) * INTERVAL 1 SECOND AS reading_ts",
+        *(f"({step}) % 7 AS {sensor}" for sensor in readings.SENSOR_COLUMNS),
     )
     assert 0 < rows_shuffled(reduction(busy)) < 100
 
 
+def test_readings_are_scanned_once_unless_some_asset_is_crowded(spark, small):
+    trends = Fleet(spark, small).trends
+    trends.collect()
+    final_plan = plan_of(trends).split("Initial Plan")[0]
+    assert final_plan.count("Scan parquet") == 3
+
+
 def test_a_busy_assets_orders_are_split_over_tasks(spark, small, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
