@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from millwright.cli import jobs
 from millwright.plans.sql import plain_sql
-from millwright.session import run_together
 from tests.support import assert_same_rows, run_sql
 
+JOBS = jobs()
+
 # Jobs whose SQL file has their own name.
 NAMESAKES = """
     readings_long sensor_trends recent_readings threshold_health threshold_health_by_severity
@@ -47,24 +50,29 @@ LARGE_CLUSTER = {
 }
 
 
-def check(spark, job: str, source: str) -> None:
+def check(spark, source: str, job: str) -> None:
     sql_name, *open_columns = CASES[job]
-    result = jobs()[job](spark, source).drop(*open_columns)
+    result = JOBS[job](spark, source).drop(*open_columns)
     assert_same_rows(result, run_sql(plain_sql(sql_name), source))
 
 
-@pytest.mark.parametrize("job", CASES)
-def test_on_sample_awkward_and_empty_tables(spark, small, awkward, empty, job):
-    def on_the_sample_fleet():
-        check(spark, job, small)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small, awkward, empty):
+    """The selected comparisons, several at a time, since one alone leaves most cores idle."""
+    large = spark.newSession()
+    for key, value in LARGE_CLUSTER.items():
+        large.conf.set(key, value)
+    inputs = {"sample": (spark, small), "awkward": (large, awkward), "empty": (spark, empty)}
+    tests = [item for item in request.session.items if item.parent is request.node]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (case["job"], case["data"]): pool.submit(check, *inputs[case["data"]], case["job"])
+        for case in (test.callspec.params for test in tests)
+    }
+    pool.shutdown(cancel_futures=True)
 
-    def on_awkward_rows():
-        large = spark.newSession()
-        for key, value in LARGE_CLUSTER.items():
-            large.conf.set(key, value)
-        check(large, job, awkward)
 
-    def on_empty_tables():
-        check(spark, job, empty)
-
-    run_together(spark, [on_the_sample_fleet, on_awkward_rows, on_empty_tables])
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("job", CASES)
+def test_the_job_gives_the_rows_of_its_sql(comparisons, job, data):
+    comparisons[job, data].result()

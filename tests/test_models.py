@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 from datetime import datetime, timedelta
 from itertools import pairwise
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -13,6 +14,8 @@ from millwright.ml.registry import ModelRegistry
 from millwright.operators.remaining_life import FEATURES
 from millwright.plans import anomalies as anomaly_jobs
 from millwright.plans import remaining_life as jobs
+from millwright.session import run_together
+from millwright.sources.tables import TableFolder
 from tests.support import assert_same_rows, data_set, given_tables, keyed, records
 
 CUTOFF = datetime(2024, 1, 28)
@@ -101,8 +104,22 @@ def test_labels_are_the_base_plus_bounded_noise_and_a_fifth_is_held_out(spark, m
     assert abs(held_out - 0.2 * len(split)) <= 1 + 1.6 * math.sqrt(len(split))
 
 
-def test_a_registered_model_is_accurate_and_scores_as_it_did_before_saving(spark, medium, target):
-    tested = jobs.rul_model_training(spark, medium, target.folder).toPandas()
+@pytest.fixture(scope="module")
+def full_size(spark, medium) -> SimpleNamespace:
+    """The two fits at the default settings, made side by side as each takes about a minute."""
+    target = TableFolder(spark)
+    tested, intervals = run_together(
+        spark,
+        [
+            lambda: jobs.rul_model_training(spark, medium, target.folder).toPandas(),
+            lambda: jobs.failure_interval_model(spark, data_set("sf0.1")).toPandas(),
+        ],
+    )
+    return SimpleNamespace(target=target, tested=tested, intervals=intervals)
+
+
+def test_a_registered_model_is_accurate_and_scores_as_before_saving(spark, medium, full_size):
+    target, tested = full_size.target, full_size.tested
     errors = tested.days_to_failure - tested.predicted_days
     metrics = {
         "mae_days": round(errors.abs().mean(), 1),
@@ -167,8 +184,8 @@ def test_interval_examples_use_only_the_past(spark, awkward):
     assert keyed(result.select("equipment_id", "data_split").distinct(), "equipment_id")
 
 
-def test_the_interval_model_beats_the_mean_on_held_out_assets(spark):
-    rows = jobs.failure_interval_model(spark, data_set("sf0.1")).toPandas()
+def test_the_interval_model_beats_the_mean_on_held_out_assets(full_size):
+    rows = full_size.intervals
     train, test = rows[rows.data_split == "train"], rows[rows.data_split == "test"]
     by_the_mean = (test.days_to_next - train.days_to_next.mean()).abs().mean()
     assert (test.days_to_next - test.predicted_days).abs().mean() < by_the_mean
