@@ -29,6 +29,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def address_of(self, path: str) -> str:
+        """The path with its scheme and host, for readers that do not know Spark's defaults."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def names_in(self, folder: str) -> list[str]:
         if not self.exists(folder):
             return []
