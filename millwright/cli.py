@@ -14,7 +14,6 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 from millwright import plans
-from millwright.functions.calendar import utc_now
 from millwright.ml.boosting import BoostingSettings
 from millwright.session import get_session
 
@@ -39,6 +38,7 @@ def _boosting_settings(text: str) -> BoostingSettings:
 _OPTION_TYPES = {
     "str": {},
     "int": {"type": int},
+    "float": {"type": float},
     "bool": {"action": "store_true"},
     "datetime": {"type": datetime.fromisoformat, "help": "UTC, in ISO form (default: now)"},
     "Sequence[str]": {"nargs": "+"},
@@ -76,7 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 required=is_required,
-                default=utc_now() if parameter.name == "as_of" else argparse.SUPPRESS,
+                default=argparse.SUPPRESS,
                 **_OPTION_TYPES[parameter.annotation.removesuffix(" | None")],
             )
         command.add_argument("--output", help="write the whole result to this new Parquet folder")

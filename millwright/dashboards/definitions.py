@@ -1,13 +1,13 @@
 """Ready-made dashboards.
 
-``HEALTH`` and ``REMAINING_LIFE`` run on this package's own tables. The others are for other lines
-of business: their column names and filter values are those of the tables that they chart, and
-``Dashboard.columns`` lists the columns that each one needs.
+``HEALTH``, ``REMAINING_LIFE`` and ``SPEND`` run on this package's own tables. The others are for
+other lines of business: their column names and filter values are those of the tables that they
+chart. ``Dashboard.columns`` lists what each needs, and ``Dashboard.reading`` maps it to your table.
 """
 
 from __future__ import annotations
 
-from millwright.dashboards.model import Bars, Dashboard, Shares, distinct, mean, total
+from millwright.dashboards.model import Bars, Dashboard, Field, Shares, distinct, mean, total
 
 _assets = distinct("equipment_id")
 HEALTH = Dashboard(
@@ -37,6 +37,27 @@ REMAINING_LIFE = Dashboard(
     },
 )
 
+_jobs, _spend = distinct("job"), total("spend")
+SPEND = Dashboard(
+    figures={
+        "jobs": _jobs,
+        "emergency_jobs": _jobs.where("work_type", "EMERGENCY"),
+        "total_spend": _spend,
+        "avg_spend": mean("spend"),
+    },
+    charts={
+        "share": Shares("work_type", _spend),
+        "bar": Bars("cause", _spend, "work_type", null_series=False),
+    },
+    required=("completed_date",),
+    fields={
+        "job": Field("wo_id"),
+        "work_type": Field("wo_type"),
+        "cause": Field("root_cause"),
+        "spend": Field("cost_usd", cast="DECIMAL(10, 0)"),
+    },
+)
+
 _shipments = distinct("shipment_id")
 SHIPMENTS = Dashboard(
     figures={
@@ -234,6 +255,7 @@ CARE_QUALITY = Dashboard(
 BY_NAME = {
     "health": HEALTH,
     "remaining_life": REMAINING_LIFE,
+    "spend": SPEND,
     "shipments": SHIPMENTS,
     "demand": DEMAND,
     "ports": PORTS,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Literal
 
 from millwright.functions.numbers import finite
@@ -65,6 +65,7 @@ class Bars:
     """A measure for the ``limit`` categories where it is highest, optionally split by ``series``.
 
     Categories whose measures agree to ``tie_decimals`` go by name; None compares them unrounded.
+    Rows with a null series get a bar of their own only with ``null_series``.
     """
 
     category: str
@@ -72,6 +73,7 @@ class Bars:
     series: str | None = None
     limit: int = 20
     tie_decimals: int | None = 6
+    null_series: bool = True
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -80,7 +82,10 @@ class Bars:
 
 @dataclass(frozen=True)
 class Shares:
-    """The ``limit`` largest slices of a measure, each as a percent of all slices."""
+    """The ``limit`` largest slices of a measure, each as a percent of all slices.
+
+    A sum that nets to zero is a slice; a count of nothing or a mean of nothing is not.
+    """
 
     category: str
     measure: Measure
@@ -92,17 +97,38 @@ class Shares:
         return (self.category, *self.measure.columns)
 
 
+@dataclass(frozen=True)
+class Field:
+    """A column of the table, optionally cast to a SQL type. A value that does not fit is null."""
+
+    column: str
+    cast: str | None = None
+
+    @property
+    def sql(self) -> str:
+        column = quoted(self.column)
+        return f"try_cast({column} AS {self.cast})" if self.cast else column
+
+
 @dataclass(frozen=True)
 class Dashboard:
-    """Named ``figures`` and ``charts`` over the rows where no ``required`` column is null."""
+    """Named ``figures`` and ``charts`` over the rows where no ``required`` column is null.
+
+    ``fields`` says where a name comes from if it is not simply the table's column of that name.
+    """
 
     figures: Mapping[str, Measure]
     charts: Mapping[str, Bars | Shares]
     required: tuple[str, ...] = ()
+    fields: Mapping[str, Field] = field(default_factory=dict)
 
     @property
     def columns(self) -> tuple[str, ...]:
-        """The columns that a table must have for this dashboard."""
+        """The names that the figures and charts use; a table needs those that are no ``fields``."""
         parts = (*self.figures.values(), *self.charts.values())
         named = [column for part in parts for column in part.columns]
         return tuple(dict.fromkeys([*named, *self.required]))
+
+    def reading(self, **fields: Field) -> Dashboard:
+        """The same dashboard for a table whose columns have other names or types."""
+        return replace(self, fields={**self.fields, **fields})

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.dashboards.model import Bars, Dashboard, Measure, Shares
+from millwright.dashboards.model import Bars, Dashboard, Field, Measure, Shares
 from millwright.functions.text import quoted, text_literal
 from millwright.operators.grouping import stack, summarize
 from millwright.operators.ranking import ascending, descending
@@ -18,9 +19,11 @@ _NO_SHARE = "CAST(NULL AS DOUBLE) AS share_pct"
 
 
 def dataset(table: DataFrame, dashboard: Dashboard) -> DataFrame:
-    """The rows and columns of ``table`` that the dashboard uses."""
+    """The rows and columns of ``table`` that the dashboard uses, under its names and types."""
+    fields = {name: dashboard.fields.get(name, Field(name)) for name in dashboard.columns}
+    named = table.selectExpr(*(f"{field.sql} AS {quoted(name)}" for name, field in fields.items()))
     present = " AND ".join(f"{quoted(column)} IS NOT NULL" for column in dashboard.required)
-    return table.where(present or "true").selectExpr(*map(quoted, dashboard.columns))
+    return named.where(present or "true")
 
 
 def figures(table: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
@@ -57,12 +60,13 @@ def bars(table: DataFrame, chart: Bars) -> DataFrame:
     names = F.broadcast(shown.selectExpr("category AS _shown"))
     own_rows = table.join(names, F.expr(f"string({quoted(chart.category)}) = _shown"), "left_semi")
     split = _per_category(own_rows, chart, f"string({quoted(chart.series)}) AS series")
-    return split.selectExpr("*", _NO_SHARE)
+    return split.where(f"{chart.null_series} OR series IS NOT NULL").selectExpr("*", _NO_SHARE)
 
 
 def shares(table: DataFrame, chart: Shares) -> DataFrame:
     """The chart's slices. Percents are taken before the cut, so they need not add up to 100."""
-    slices = _per_category(table, chart).where("measure_value != 0")
+    has_size = "> 0" if chart.measure.kind == "distinct" else "IS NOT NULL"
+    slices = _per_category(table, chart).where(f"measure_value {has_size}")
     whole = slices.selectExpr("sum(measure_value)").scalar()
     return (
         _highest(slices, chart)
@@ -89,4 +93,4 @@ def render(table: DataFrame, dashboard: Dashboard) -> DataFrame:
 
 def render_derived(query: DataFrame, dashboard: Dashboard) -> DataFrame:
     """``render`` over the result of a costly query, which is computed once for all panels."""
-    return render(materialize(dataset(query, dashboard)), dashboard)
+    return render(materialize(dataset(query, dashboard)), replace(dashboard, fields={}))

@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
+import os
 from datetime import UTC, date, datetime
 
+AS_OF_VARIABLE = "MILLWRIGHT_AS_OF"
+
 
 def utc_now() -> datetime:
     """The present time as the tables state it: UTC, without a zone."""
     return without_zone(datetime.now(UTC))
 
 
+def reporting_time(as_of: datetime | None = None) -> datetime:
+    """The time that a job reports for: ``as_of``, else that in ``MILLWRIGHT_AS_OF``, else now.
+
+    The variable, in ISO form, lets a scheduler pin all jobs of a run or a backfill to one time.
+    """
+    if as_of is not None:
+        return as_of
+    pinned = os.environ.get(AS_OF_VARIABLE)
+    return without_zone(datetime.fromisoformat(pinned)) if pinned else utc_now()
+
+
 def without_zone(moment: datetime) -> datetime:
     """Convert a zoned time to UTC and drop the zone. A time without one already means UTC."""
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment

@@ -1,4 +1,4 @@
-"""Checks on embedding vectors."""
+"""Checks and measures of embedding vectors."""
 
 from __future__ import annotations
 
@@ -13,3 +13,12 @@ def is_usable(vector: str, size: int = EMBEDDING_SIZE) -> str:
         AND NOT array_contains({vector}, float('NaN'))
         AND greatest(array_max({vector}), -array_min({vector})) NOT IN (0, float('Infinity')),
         false)"""
+
+
+def angle(a: str, b: str) -> str:
+    """The angle between two vectors that have a direction, in radians."""
+
+    def dot(x: str, y: str) -> str:
+        return f"aggregate(zip_with({x}, {y}, (p, q) -> double(p) * q), 0D, (sum, p) -> sum + p)"
+
+    return f"acos(greatest(-1, least(1, {dot(a, b)} / sqrt({dot(a, a)} * {dot(b, b)}))))"

@@ -36,20 +36,28 @@ def _first_hour_from(moment: datetime) -> str:
     return timestamp_literal(moment + (datetime.min - moment) % timedelta(hours=1))
 
 
-def hourly_totals(readings: DataFrame) -> DataFrame:
-    """The ``total`` and number of ``samples`` of vibration per asset (``series``) and hour."""
+def hourly_totals(readings: DataFrame, *measures: str) -> DataFrame:
+    """The ``total`` and number of ``samples`` of vibration per asset (``series``) and hour.
+
+    Further ``measures`` ride along in the same aggregate.
+    """
     return summarize(
         readings,
         ["equipment_id AS series", f"{hour_start('reading_ts')} AS ds"],
         "sum(vibration_mm_s) AS total",
         "count(vibration_mm_s) AS samples",
+        *measures,
     )
 
 
+def hourly_means(totals: DataFrame) -> DataFrame:
+    """The ``hourly_series`` that ``hourly_totals`` give."""
+    return totals.selectExpr("series", "ds", "try_divide(double(total), samples) AS y")
+
+
 def hourly_series(readings: DataFrame) -> DataFrame:
     """Mean vibration ``y`` per asset (``series``) and hour (``ds``). Silent hours have no row."""
-    totals = hourly_totals(readings)
-    return totals.selectExpr("series", "ds", "try_divide(double(total), samples) AS y")
+    return hourly_means(hourly_totals(readings))
 
 
 def points_before(series: DataFrame, cutoff: datetime) -> DataFrame:

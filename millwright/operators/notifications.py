@@ -35,24 +35,45 @@ def critical_assets(health: DataFrame, policy: HealthPolicy = DEFAULT_POLICY) ->
 def messages(critical: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One message, per combination of the ``per`` columns, that names all its assets, worst first.
 
-    Assets without a name are counted but not listed. A message is a single value, so its entries
-    meet in one task; use ``paged_messages`` where there can be very many.
+    Assets without a name are counted but not listed. The entries are sorted and joined range by
+    range, in parallel, and only the finished pieces meet. ``critical`` is read twice.
     """
-    listed = "sort_array(collect_list(struct(health_score, equipment_id, entry))).entry"
-    return summarize(
-        critical,
-        per,
-        f"'{SUBJECT}' AS subject",
-        f"array_join({listed}, ', ') AS message",
-        "count(*) AS critical_assets",
-    ).where("critical_assets > 0")
+    ranges = critical.repartitionByRange(*per, "health_score", "equipment_id")
+    pieces = _joined(_single_entries(ranges), [*per, "piece_no"])
+    return _addressed(_joined(pieces, per), per)
 
 
 def paged_messages(critical: DataFrame, page_size: int, per: Sequence[str] = ()) -> DataFrame:
     """The same entries in the same order, in numbered pages of at most ``page_size`` assets."""
     placed = number_within(critical, per, ascending("health_score", "equipment_id"), "place")
     paged = placed.selectExpr("*", f"(place - 1) DIV {int(page_size)} + 1 AS page_no")
-    return messages(paged, [*per, "page_no"])
+    return _addressed(_joined(_single_entries(paged), [*per, "page_no"]), [*per, "page_no"])
+
+
+def _single_entries(critical: DataFrame) -> DataFrame:
+    return critical.selectExpr(
+        "*",
+        "spark_partition_id() AS piece_no",
+        "struct(health_score, equipment_id) AS worst",
+        "1L AS critical_assets",
+    )
+
+
+def _joined(entries: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Join entries, or runs of entries, into one run per group."""
+    return summarize(
+        entries,
+        by,
+        "min(worst) AS worst",
+        "sort_array(collect_list(struct(worst, entry))).entry AS entries",
+        "sum(critical_assets) AS critical_assets",
+    ).selectExpr("* EXCEPT (entries)", "nullif(array_join(entries, ', '), '') AS entry")
+
+
+def _addressed(joined: DataFrame, per: Sequence[str]) -> DataFrame:
+    return joined.where("critical_assets > 0").selectExpr(
+        *per, f"'{SUBJECT}' AS subject", "coalesce(entry, '') AS message", "critical_assets"
+    )
 
 
 def critical_at_checks(

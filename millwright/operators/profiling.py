@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame
 from millwright.functions.calendar import day_start
 from millwright.operators.grouping import stack, summarize
 from millwright.operators.joining import broadcast_if_small
-from millwright.operators.readings import unpivot_sensors
+from millwright.operators.readings import VALUE_TYPE, unpivot_sensors
+from millwright.session import materialize
+
+_GROUP = ["equipment_type", "sensor_type"]
+_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+# The sketch holds doubles. They keep three decimals up to this size, and beyond it are off by less
+# than the blur, even for the largest 64-bit counter.
+_EXACT_BELOW, _BLUR = 10**12, 4096
 
 
 def sensor_percentiles(
@@ -26,16 +33,39 @@ def sensor_percentiles(
         values.where("sensor_type IS NOT NULL").join(types, "equipment_id"),
         ["equipment_type"],
     )
+    wanted = ", ".join(map(str, _QUANTILES.values()))
     profile = summarize(
         typed,
-        ["equipment_type", "sensor_type"],
+        _GROUP,
         "count(*) AS value_count",
         "min(sensor_value) AS min_value",
         "max(sensor_value) AS max_value",
-        f"percentile_approx(sensor_value, array(0.5, 0.95, 0.99), {int(accuracy)}) AS found",
+        f"percentile_approx(sensor_value, array({wanted}), {int(accuracy)}) AS found",
     )
-    return profile.selectExpr(
-        "* EXCEPT (found)", "found[0] AS p50", "found[1] AS p95", "found[2] AS p99"
+    estimates = (f"found[{place}] AS {name}" for place, name in enumerate(_QUANTILES))
+    profile = materialize(profile.selectExpr("* EXCEPT (found)", *estimates))
+    is_blurred = " OR ".join(f"abs({name}) >= {_EXACT_BELOW}" for name in _QUANTILES)
+    blurred = profile.where(is_blurred)
+    if blurred.isEmpty():
+        return profile
+    return profile.where(f"NOT ({is_blurred})").union(_sharpened(blurred, typed, accuracy))
+
+
+def _sharpened(blurred: DataFrame, typed: DataFrame, accuracy: int) -> DataFrame:
+    """Estimate again on the distances from the first estimates, which doubles hold exactly."""
+
+    def nearest_real_value(name: str, quantile: float) -> str:
+        distance = f"greatest({-_BLUR}, least({_BLUR}, sensor_value - {name}))"
+        nearby = f"FILTER (WHERE abs(sensor_value - {name}) < {_BLUR})"
+        estimate = f"{name} + percentile_approx({distance}, {quantile}, {int(accuracy)})"
+        return f"""CAST(greatest(min(sensor_value) {nearby},
+                                 least(max(sensor_value) {nearby}, {estimate})) AS {VALUE_TYPE})"""
+
+    found = ", ".join(nearest_real_value(*each) for each in _QUANTILES.items())
+    values = typed.join(broadcast_if_small(blurred), _GROUP)
+    return summarize(values, blurred.columns, f"sort_array(array({found})) AS found").selectExpr(
+        f"* EXCEPT (found, {', '.join(_QUANTILES)})",
+        *(f"found[{place}] AS {name}" for place, name in enumerate(_QUANTILES)),
     )
 
 

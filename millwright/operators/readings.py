@@ -11,22 +11,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from millwright.functions.calendar import seconds_between
 from millwright.functions.condition import trend_direction
 from millwright.functions.numbers import snap_to_zero
 from millwright.operators.grouping import stack, summarize
 from millwright.operators.ranking import descending, first_per_group, top_per_group
-from millwright.sources.schemas import READING_KEYS, SENSOR_COLUMNS
+from millwright.sources.schemas import READING_KEYS, SENSOR_COLUMNS, SENSOR_READINGS
 
 KNOWN_SENSORS = (*SENSOR_COLUMNS, "rpm")
 SENSOR = ("equipment_id", "sensor_type")
 VALUE_TYPE = "DECIMAL(22, 3)"
 
-_SPARE_PLACES = 4
-# Crowded assets are named by a hash bucket, which bounds the list that is broadcast.
-_ASSET_BUCKETS = 2**20
+_NEWEST_FIRST = ("reading_ts", "reading_id", "sensor_value")
 
 
 def all_readings(history: DataFrame, realtime: DataFrame) -> DataFrame:
@@ -97,55 +94,62 @@ def merge_summaries(summaries: DataFrame) -> DataFrame:
     return summarize(summaries, ["equipment_id"], *(f"max({name}) AS {name}" for name in measures))
 
 
-def sensor_peaks(summary: DataFrame) -> DataFrame:
-    """From a ``sensor_summary``: each known sensor's peak, and when any of them last reported."""
-    times = ", ".join(f"latest_{name}.reading_ts" for name in KNOWN_SENSORS)
-    return summary.selectExpr(
-        "equipment_id",
-        *(f"CAST(peak_{name} AS {VALUE_TYPE}) AS {name}" for name in KNOWN_SENSORS),
-        f"greatest({times}) AS last_reading_ts",
+def sensor_peaks(equipment: DataFrame, wide: DataFrame, values: DataFrame) -> DataFrame:
+    """For every asset: each known sensor's peak, and the time of its last report of any kind.
+
+    A report counts even if it holds no value, or one of an unknown sensor. An asset that never
+    reported has nulls throughout.
+    """
+    spread = (f"IF(sensor_type = '{s}', sensor_value, NULL) AS {s}" for s in KNOWN_SENSORS)
+    peaks = summarize(
+        stack([wide, values.selectExpr(*READING_KEYS, *spread)]),
+        ["equipment_id"],
+        *(f"CAST(max({name}) AS {VALUE_TYPE}) AS {name}" for name in KNOWN_SENSORS),
+        "max(reading_ts) AS last_reading_ts",
     )
+    return equipment.selectExpr("equipment_id").join(peaks, "equipment_id", "left")
 
 
 def recent_values(wide: DataFrame, values: DataFrame | None = None, points: int = 5) -> DataFrame:
     """The latest ``points`` dated values of every sensor, in the long shape."""
-    return keep_recent(readings_long(_recent_candidates(wide, points), values), points)
+    return keep_recent(readings_long(wide, values), points)
 
 
 def keep_recent(long: DataFrame, points: int = 5) -> DataFrame:
     """Cut long readings to each sensor's latest ``points``. Repeated rows each take a place."""
-    usable = long.where(
-        "equipment_id IS NOT NULL AND sensor_type IS NOT NULL AND reading_ts IS NOT NULL"
-    )
-    newest_first = descending("reading_ts", "reading_id", "sensor_value")
-    return top_per_group(usable, SENSOR, newest_first, points, "_rank").drop("_rank")
+    order = descending(*_NEWEST_FIRST)
+    return top_per_group(dated_values(long), SENSOR, order, points, "_rank").drop("_rank")
+
+
+def dated_values(long: DataFrame) -> DataFrame:
+    """The long readings that name their asset, their sensor and their time."""
+    return long.dropna(subset=[*SENSOR, "reading_ts"])
 
 
-def _recent_candidates(wide: DataFrame, points: int) -> DataFrame:
-    """Drop wide readings that cannot be recent for any sensor, before they are unpivoted.
+def newest_rows(wide: DataFrame, values: DataFrame, points: int = 5) -> DataFrame:
+    """What both ``recent_values`` and ``latest_readings`` need, from one scan.
 
-    A reading is out once ``points`` strictly newer ones of its asset report the same sensors.
-    Readings of equal time and id must all stay, as each sensor breaks that tie by its own value.
-    A few spare places hold the usual ties. An asset with more is *crowded* and is read again in
-    full; where none is, adaptive execution drops that second scan.
+    Whole readings compete as one more sensor, of null type. Take it apart with ``split_newest``.
     """
-    columns = (*READING_KEYS, *SENSOR_COLUMNS)
-    reported = " + ".join(f"IF({s} IS NULL, 0, {2**bit})" for bit, s in enumerate(SENSOR_COLUMNS))
-    dated = wide.where("equipment_id IS NOT NULL AND reading_ts IS NOT NULL").selectExpr(
-        *columns, f"{reported} AS sensors", f"pmod(hash(equipment_id), {_ASSET_BUCKETS}) AS bucket"
+    tie_breakers = ("temperature_c", "pressure_bar")
+    kinds = [f"'{name}', CAST({name} AS {VALUE_TYPE}), NULL, NULL" for name in SENSOR_COLUMNS]
+    kinds.append(f"NULL, CAST(vibration_mm_s AS {VALUE_TYPE}), {', '.join(tie_breakers)}")
+    columns = ", ".join(["sensor_type", "sensor_value", *tie_breakers])
+    rows = (
+        wide.where("equipment_id IS NOT NULL")
+        .selectExpr(*READING_KEYS, f"stack({len(kinds)}, {', '.join(kinds)}) AS ({columns})")
+        .where("sensor_type IS NULL OR sensor_value IS NOT NULL AND reading_ts IS NOT NULL")
     )
-    places = points + _SPARE_PLACES
-    by_age = "PARTITION BY equipment_id, sensors ORDER BY reading_ts DESC, reading_id DESC"
-    place = f"row_number() OVER ({by_age}, {', '.join(SENSOR_COLUMNS)}) AS place"
-    newest = dated.selectExpr("*", place).where(f"place <= {places}")
-    needed = newest.selectExpr("*", f"rank() OVER ({by_age}) AS rank").where(f"rank <= {points}")
-    crowded = F.broadcast(needed.where(f"place >= {places}").selectExpr("bucket").distinct())
+    rows = stack([rows, dated_values(values).where("sensor_value IS NOT NULL")])
+    return top_per_group(rows, SENSOR, descending(*_NEWEST_FIRST, *tie_breakers), points, "place")
+
 
-    copies = summarize(dated.join(crowded, "bucket", "left_semi"), columns, "count(*) AS copies")
-    enough_copies = f"explode(sequence(1, least(copies, {points}))) AS place"
-    read_again = copies.selectExpr(*columns, enough_copies)
-    uncrowded = needed.join(crowded, "bucket", "left_anti")
-    return uncrowded.selectExpr(*columns, "place").union(read_again)
+def split_newest(newest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``recent_values`` and the ``latest_readings`` within ``newest_rows``."""
+    latest = newest.where("sensor_type IS NULL AND place = 1")
+    recent = newest.where("sensor_type IS NOT NULL")
+    vibration = latest["sensor_value"].cast(SENSOR_READINGS["vibration_mm_s"].dataType)
+    return recent, latest.withColumn("vibration_mm_s", vibration)
 
 
 def sensor_trends(recent: DataFrame) -> DataFrame:
@@ -179,12 +183,18 @@ def sensor_trends(recent: DataFrame) -> DataFrame:
     )
 
 
-def current_summary(trends: DataFrame) -> DataFrame:
-    """A ``sensor_summary`` of just the current values in ``sensor_trends``, enough for health."""
+def current_summary(trends: DataFrame, peaks: DataFrame | None = None) -> DataFrame:
+    """A ``sensor_summary`` of the current values in ``sensor_trends``, which is enough for health.
+
+    It is the whole summary if long readings that include each sensor's highest are given as
+    ``peaks``. These need no times.
+    """
     current = trends.selectExpr(
         *SENSOR,
         "current_value AS sensor_value",
         "last_reading_ts AS reading_ts",
         "'' AS reading_id",
     )
+    if peaks is not None:
+        current = stack([current, peaks.selectExpr(*SENSOR, "sensor_value")])
     return sensor_summary(None, current)

@@ -6,9 +6,9 @@ from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.functions.calendar import without_zone
+from millwright.functions.calendar import reporting_time, without_zone
 from millwright.ml import anomalies, seasonal
-from millwright.plans.fleet import REPORTING_TIME, Fleet
+from millwright.plans.fleet import Fleet
 from millwright.sources.tables import TableFolder, register_view
 
 SCORED_DAYS = 3
@@ -29,9 +29,10 @@ def _fit_and_store(fleet: Fleet, target: TableFolder, cutoff: datetime) -> DataF
     return target.replace(_MODELS, models)
 
 
-def training_cutoff(as_of: datetime, scored_days: int) -> datetime:
+def training_cutoff(as_of: datetime | None, scored_days: int) -> datetime:
     """The midnight up to which models learn, and from which they are applied."""
-    return datetime.combine(without_zone(as_of), time.min) - timedelta(days=scored_days)
+    today = without_zone(reporting_time(as_of))
+    return datetime.combine(today, time.min) - timedelta(days=scored_days)
 
 
 def hourly_vibration_series(spark: SparkSession, source: str) -> DataFrame:
@@ -44,7 +45,7 @@ def vibration_anomaly_fit(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    as_of: datetime = REPORTING_TIME,
+    as_of: datetime | None = None,
     scored_days: int = SCORED_DAYS,
 ) -> DataFrame:
     """Fit and store a trend line of normal vibration per asset, leaving out the last days."""
@@ -56,7 +57,7 @@ def vibration_anomaly_detect(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    as_of: datetime = REPORTING_TIME,
+    as_of: datetime | None = None,
     scored_days: int = SCORED_DAYS,
 ) -> DataFrame:
     """Flag the last days' hours that fall outside the range of their asset's stored trend line.
@@ -73,7 +74,7 @@ def vibration_anomaly_detect(
 def forecast_error_metrics(
     spark: SparkSession,
     source: str,
-    as_of: datetime = REPORTING_TIME,
+    as_of: datetime | None = None,
     scored_days: int = SCORED_DAYS,
 ) -> DataFrame:
     """Measure, per equipment type, how well the trend lines predict the hours they did not see."""
@@ -87,7 +88,7 @@ def seasonal_anomaly_model(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    as_of: datetime = REPORTING_TIME,
+    as_of: datetime | None = None,
     scored_days: int = SCORED_DAYS,
 ) -> DataFrame:
     """Learn and store each asset's trend and daily cycle, and flag the last days' odd hours."""

@@ -7,8 +7,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millwright.functions.calendar import reporting_time
 from millwright.operators import assets
-from millwright.plans.fleet import REPORTING_TIME, Fleet
+from millwright.plans.fleet import Fleet
 from millwright.sources.tables import TableFolder, register_view
 
 log = logging.getLogger(__name__)
@@ -34,11 +35,11 @@ def asset_model_snapshot(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    as_of: datetime = REPORTING_TIME,
+    as_of: datetime | None = None,
     model_id: str = assets.DEFAULT_ASSET_MODEL,
 ) -> DataFrame:
     """Replace the stored asset model, and return it with its properties read back as columns."""
-    model = assets.asset_model(Fleet(spark, source).placed_health, as_of, model_id)
+    model = assets.asset_model(Fleet(spark, source).placed_health, reporting_time(as_of), model_id)
     stored = TableFolder(spark, destination).replace("asset_model_snapshot", model)
     return assets.unpack_properties(stored)
 
@@ -47,11 +48,12 @@ def asset_model_by_location(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    as_of: datetime = REPORTING_TIME,
+    as_of: datetime | None = None,
     model_id: str = assets.DEFAULT_ASSET_MODEL,
 ) -> DataFrame:
     """Store the asset model of a fleet without lines, with each asset under its location."""
-    model = assets.asset_model_by_location(Fleet(spark, source).health, as_of, model_id)
+    fleet = Fleet(spark, source, as_of)
+    model = assets.asset_model_by_location(fleet.health, fleet.as_of, model_id)
     return TableFolder(spark, destination).replace("asset_model_by_location", model)
 
 
@@ -59,7 +61,7 @@ def asset_registry_sync(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    as_of: datetime = REPORTING_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Add the assets that the outside registry lacks to a stored copy of it.
 
@@ -72,6 +74,7 @@ def asset_registry_sync(
         uncopied = registry.join(stored, "registry_id", "left_anti")
         registry = registry.unionByName(stored)
     outcomes = target.replace("registry_sync", assets.registry_outcomes(fleet.hierarchy, registry))
-    target.append(name, uncopied.unionByName(assets.registry_entries(outcomes, as_of)))
+    entries = assets.registry_entries(outcomes, reporting_time(as_of))
+    target.append(name, uncopied.unionByName(entries))
     log.info("Registry sync: %s", dict(outcomes.groupBy("outcome").count().collect()))
     return outcomes

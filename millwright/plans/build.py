@@ -1,4 +1,4 @@
-"""The job that rebuilds every derived table."""
+"""The jobs that rebuild every derived table."""
 
 from __future__ import annotations
 
@@ -8,12 +8,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.ml.anomalies import hourly_series
-from millwright.operators import assets, remaining_life
+from millwright.ml.anomalies import hourly_means, hourly_totals
+from millwright.operators import alerts, assets, health, readings, remaining_life
 from millwright.operators.grouping import stack, summarize
-from millwright.operators.health import health_of
-from millwright.plans.fleet import REPORTING_TIME, Fleet
+from millwright.plans import loading
+from millwright.plans.fleet import Fleet
 from millwright.session import materialize, run_together
+from millwright.sources.filesystem import as_pattern
+from millwright.sources.schemas import RAW_TABLES, SENSOR_COLUMNS
 from millwright.sources.tables import TableFolder
 
 _ASSET_COLUMNS = ("equipment_id", "asset_id", "series")
@@ -23,14 +25,51 @@ def build_derived_tables(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    as_of: datetime = REPORTING_TIME,
+    as_of: datetime | None = None,
+    lines: str | None = None,
 ) -> DataFrame:
     """Replace all eleven derived tables, and report the rows and assets that each now holds.
 
-    Tables that need only raw data are written side by side. The rest are then made from those
-    results, without another look at the readings.
+    ``lines`` names a Parquet table, or a CSV file with a header, of ``production_line`` and
+    ``plant_name``; the default is the source's ``production_lines``. Without any lines, the four
+    tables that place assets in plants are empty.
     """
-    fleet, target = Fleet(spark, source, as_of), TableFolder(spark, destination)
+    fleet = Fleet(spark, source, as_of)
+    fleet.lines = _production_lines(fleet.tables, lines)
+    return _inventory(spark, _build(fleet, TableFolder(spark, destination)))
+
+
+def staged_files_to_derived_tables(
+    spark: SparkSession,
+    source: str,
+    destination: str | None = None,
+    as_of: datetime | None = None,
+    lines: str | None = None,
+) -> DataFrame:
+    """Set up a site from its CSV exports: load them, build all derived tables, list each asset.
+
+    Raw and derived tables lie side by side in ``destination``, with ``export_ledger``, which names
+    the rejected files. ``lines`` is as in ``build_derived_tables``.
+    """
+    target = TableFolder(spark, destination)
+    loading.bulk_load_raw_tables(spark, source, target.folder)
+    fleet = Fleet(spark, target.folder, as_of)
+    fleet.lines = _production_lines(TableFolder(spark, source), lines)
+    return _asset_overview(fleet.equipment, _build(fleet, target))
+
+
+def _production_lines(tables: TableFolder, path: str | None) -> DataFrame:
+    if path is None:
+        return tables.read_if_any("production_lines")
+    reader = tables.spark.read.schema(RAW_TABLES["production_lines"])
+    if path.endswith(".csv"):
+        return reader.csv(as_pattern(path), header=True, escape='"', mode="FAILFAST")
+    return reader.parquet(as_pattern(path))
+
+
+def _build(fleet: Fleet, target: TableFolder) -> dict[str, DataFrame]:
+    """Scan the readings twice, for their newest rows and for totals, and derive all from those."""
+    spark, equipment, policy = target.spark, fleet.equipment, fleet.policy
     stored: dict[str, DataFrame] = {}
 
     def store(name: str, rows: DataFrame) -> None:
@@ -39,28 +78,68 @@ def build_derived_tables(
     def writes(**tables: DataFrame) -> list[Callable[[], None]]:
         return [partial(store, name, rows) for name, rows in tables.items()]
 
-    from_raw = writes(
-        threshold_health=fleet.threshold_health,
-        sensor_alerts=fleet.alerts,
-        maintenance_schedule=fleet.schedule,
-        plant_hierarchy=fleet.hierarchy,
-        hourly_vibration_series=hourly_series(fleet.readings),
+    newest = readings.newest_rows(fleet.readings, fleet.values, policy.trend_points)
+    hours = hourly_totals(fleet.readings, *(f"max({name}) AS {name}" for name in SENSOR_COLUMNS))
+    newest, hours, *_ = run_together(
+        spark,
+        [
+            partial(materialize, newest),
+            partial(materialize, hours),
+            lambda: store("plant_hierarchy", fleet.hierarchy),
+            lambda: store("maintenance_schedule", fleet.schedule),
+        ],
     )
-    profiles = run_together(spark, [partial(materialize, fleet.profiles), *from_raw])[0]
 
-    features = remaining_life.rul_features(profiles)
-    run_together(spark, writes(fleet_health=health_of(profiles), rul_features=features))
+    recent, latest = readings.split_newest(newest)
+    trends = readings.sensor_trends(recent)
+    hourly_peaks = hours.withColumnRenamed("series", "equipment_id")
+    peaks = readings.unpivot_sensors(hourly_peaks, fleet.values, ["equipment_id"])
+    profiles = remaining_life.asset_profiles(
+        equipment, readings.current_summary(trends, peaks), fleet.failures, fleet.as_of, policy
+    )
+    from_readings = writes(
+        threshold_health=health.threshold_health(equipment, latest),
+        sensor_alerts=alerts.sensor_alerts(equipment, trends, policy),
+        hourly_vibration_series=hourly_means(hours),
+    )
+    profiles = run_together(spark, [partial(materialize, profiles), *from_readings])[0]
+
+    from_profiles = writes(
+        fleet_health=health.health_of(profiles), rul_features=remaining_life.rul_features(profiles)
+    )
+    run_together(spark, from_profiles)
 
     placed = assets.asset_health(stored["plant_hierarchy"], stored["fleet_health"])
-    predictions = remaining_life.rul_predictions(profiles, as_of)
+    predictions = remaining_life.rul_predictions(profiles, fleet.as_of)
     run_together(spark, writes(asset_health=placed, rul_predictions=predictions))
 
     exports = writes(
-        asset_model_snapshot=assets.asset_model(stored["asset_health"], as_of),
+        asset_model_snapshot=assets.asset_model(stored["asset_health"], fleet.as_of),
         sensor_rollup=assets.sensor_rollup(stored["asset_health"], stored["sensor_alerts"]),
     )
     run_together(spark, exports)
-    return _inventory(spark, stored)
+    return stored
+
+
+def _asset_overview(equipment: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Each asset with its line, its ratings, and its number of rows in the longer tables."""
+    facts = {
+        "plant_hierarchy": ["production_line"],
+        "threshold_health": ["health_status"],
+        "fleet_health": ["status", "health_score"],
+        "rul_predictions": ["predicted_days_to_failure", "failure_risk"],
+    }
+    counts = {
+        "alert_count": tables["sensor_alerts"],
+        "active_orders": tables["maintenance_schedule"],
+        "vibration_hours": tables["hourly_vibration_series"].selectExpr("series AS equipment_id"),
+    }
+    parts = [tables[name].select("equipment_id", *columns) for name, columns in facts.items()]
+    parts += [summarize(rows, ["equipment_id"], f"count(*) AS {n}") for n, rows in counts.items()]
+    overview = equipment.select("equipment_id")
+    for part in parts:
+        overview = overview.join(part, "equipment_id", "left")
+    return overview.fillna(0, list(counts))
 
 
 def _inventory(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.operators import health, notifications, readings
-from millwright.plans.fleet import REPORTING_TIME, Fleet
+from millwright.plans.fleet import Fleet
 from millwright.session import materialize
 from millwright.sources.outbox import Outbox
 from millwright.sources.tables import TableFolder
@@ -40,15 +40,16 @@ def critical_notification(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    as_of: datetime = REPORTING_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Compose the one message that names all critical assets, and put it in the outbox.
 
     Nothing is returned or written while no asset is critical.
     """
-    critical = materialize(notifications.critical_assets(Fleet(spark, source).health))
-    Outbox(TableFolder(spark, destination)).publish(critical, as_of)
-    return notifications.messages(critical)
+    fleet = Fleet(spark, source, as_of)
+    critical = materialize(notifications.critical_assets(fleet.health))
+    sent = Outbox(TableFolder(spark, destination)).publish(critical, fleet.as_of)
+    return sent.drop("check_ts", "page_no")
 
 
 def critical_notification_pages(spark: SparkSession, source: str, page_size: int = 25) -> DataFrame:
@@ -61,7 +62,7 @@ def critical_alert_outbox(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    as_of: datetime = REPORTING_TIME,
+    as_of: datetime | None = None,
     hours: int = 24,
 ) -> DataFrame:
     """Run every five-minute check of the past ``hours`` on the readings known at the time.
@@ -69,8 +70,8 @@ def critical_alert_outbox(
     Each check that finds a critical asset is published unless the outbox has it already, and is
     returned with its counts and its worst asset.
     """
-    fleet = Fleet(spark, source)
-    end = notifications.latest_check(as_of)
+    fleet = Fleet(spark, source, as_of)
+    end = notifications.latest_check(fleet.as_of)
     start = end - timedelta(hours=hours)
     critical = materialize(
         notifications.critical_at_checks(

@@ -7,46 +7,60 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millwright.functions.calendar import reporting_time
 from millwright.functions.condition import DEFAULT_POLICY, HealthPolicy
 from millwright.operators import alerts, assets, backlog, health, readings, remaining_life
+from millwright.operators.ranking import descending, first_per_group
 from millwright.session import materialize, run_together
+from millwright.sources.loader import EXPORT_LEDGER
+from millwright.sources.schemas import EQUIPMENT, LINEAGE, layout
 from millwright.sources.tables import TableFolder
 
-# The "now" of a job that is not told otherwise. It is fixed so that reruns agree; the command
-# line passes the present time instead.
-REPORTING_TIME = datetime(2024, 1, 31)
-
 
 def _raw_table(name: str) -> cached_property:
     return cached_property(lambda fleet: fleet.tables.read(name))
 
 
+def _optional_table(name: str) -> cached_property:
+    return cached_property(lambda fleet: fleet.tables.read_if_any(name))
+
+
 class Fleet:
     """The raw tables in ``source`` and everything derived from them, as DataFrames.
 
     Each is defined on first use. A raw table's files are listed once, so all results of one
-    ``Fleet`` reflect the same input even while new files arrive.
+    ``Fleet`` reflect the same input even while new files arrive. The tables of live readings,
+    single values and production lines may be absent, and are then empty.
     """
 
-    equipment = _raw_table("equipment")
     history = _raw_table("sensor_readings")
-    realtime = _raw_table("sensor_readings_realtime")
-    values = _raw_table("sensor_values")
+    realtime = _optional_table("sensor_readings_realtime")
+    values = _optional_table("sensor_values")
     work_orders = _raw_table("work_orders")
     failures = _raw_table("failure_history")
-    lines = _raw_table("production_lines")
+    lines = _optional_table("production_lines")
 
     def __init__(
         self,
         spark: SparkSession,
         source: str,
-        as_of: datetime = REPORTING_TIME,
+        as_of: datetime | None = None,
         policy: HealthPolicy = DEFAULT_POLICY,
     ):
         self.tables = TableFolder(spark, source)
-        self.as_of = as_of
+        self.as_of = reporting_time(as_of)
         self.policy = policy
 
+    @cached_property
+    def equipment(self) -> DataFrame:
+        """The asset register. Of an asset's exported records, the last in the last file counts."""
+        if not self.tables.exists(EXPORT_LEDGER):
+            return self.tables.read("equipment")
+        loaded = self.tables.read("equipment", layout(EQUIPMENT, LINEAGE))
+        named = loaded.where("equipment_id IS NOT NULL")
+        last = first_per_group(named, ["equipment_id"], descending(*LINEAGE.names))
+        return last.drop(*LINEAGE.names)
+
     def of_known_assets(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``equipment_id`` is in the asset register."""
         return rows.join(self.equipment, "equipment_id", "left_semi")

@@ -10,24 +10,25 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 from contextlib import ExitStack
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from millwright.functions.calendar import utc_now
+from millwright.functions.calendar import reporting_time, utc_now
 from millwright.operators.notifications import critical_assets
 from millwright.plans.anomalies import SCORED_DAYS, training_cutoff
-from millwright.plans.fleet import REPORTING_TIME, Fleet
+from millwright.plans.fleet import Fleet
 from millwright.search.index import SearchIndex
-from millwright.sources.csv_files import landed_files
+from millwright.sources.landing import file_notices
 from millwright.sources.outbox import Outbox
 from millwright.sources.tables import TableFolder
 from millwright.streaming.anomalies import keep_vibration_anomalies, kept_anomalies
 from millwright.streaming.backlog import keep_maintenance_schedule, kept_schedule
 from millwright.streaming.batches import CATCH_UP, Clock
-from millwright.streaming.condition import LiveCondition
+from millwright.streaming.buckets import kept_table
+from millwright.streaming.condition import DEFAULT_BUCKETS, LiveCondition
 from millwright.streaming.ingest import ingest_live_files
 from millwright.streaming.search_index import keep_search_index
 
@@ -50,18 +51,14 @@ def _run(*starts: Callable[..., StreamingQuery], follow: bool) -> None:
         query.awaitTermination()
 
 
-def _clock(as_of: datetime, follow: bool) -> Clock:
-    return utc_now if follow else lambda: as_of
+def _clock(as_of: datetime | None, follow: bool) -> Clock:
+    moment = reporting_time(as_of)
+    return utc_now if follow else lambda: moment
 
 
-def _landing_files(tables: TableFolder) -> DataFrame:
-    """The table ``staged_files`` as a stream if there is one, else the folder's CSV files."""
-    if tables.exists("staged_files"):
-        return tables.stream("staged_files")
-    return landed_files(tables.spark, tables.folder, streaming=True)
-
-
-def _live_condition(fleet: Fleet, destination: str | None, follow: bool) -> LiveCondition:
+def _live_condition(
+    fleet: Fleet, destination: str | None, follow: bool, buckets: int
+) -> LiveCondition:
     return LiveCondition(
         stream=fleet.tables.stream(_LIVE_READINGS),
         history=fleet.history,
@@ -69,6 +66,7 @@ def _live_condition(fleet: Fleet, destination: str | None, follow: bool) -> Live
         source=fleet.tables,
         target=TableFolder(fleet.tables.spark, destination),
         clock=_clock(fleet.as_of, follow),
+        buckets=buckets,
     )
 
 
@@ -77,7 +75,7 @@ def realtime_ingest_stream(
 ) -> DataFrame:
     """Append live sensor files to the realtime table as they land, each file exactly once."""
     target = TableFolder(spark, destination)
-    files = _landing_files(TableFolder(spark, source))
+    files = file_notices(TableFolder(spark, source), streaming=True)
     _run(partial(ingest_live_files, files, target), follow=follow)
     return target.read(_LIVE_READINGS)
 
@@ -86,15 +84,16 @@ def sensor_files_to_notification(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    as_of: datetime = REPORTING_TIME,
+    as_of: datetime | None = None,
     follow: bool = False,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Run the live chain: files land, health refreshes and the outbox names the critical assets.
 
     Returns the assets that are critical after the last file.
     """
     fleet, target = Fleet(spark, source), TableFolder(spark, destination)
-    ingest = partial(ingest_live_files, _landing_files(fleet.tables), target)
+    ingest = partial(ingest_live_files, file_notices(fleet.tables, streaming=True), target)
     target.files.make_folder(target.path(_LIVE_READINGS))
     live = LiveCondition(
         stream=target.stream(_LIVE_READINGS),
@@ -103,70 +102,77 @@ def sensor_files_to_notification(
         source=fleet.tables,
         target=target,
         clock=_clock(as_of, follow),
+        buckets=buckets,
     )
     _run(ingest, partial(live.keep_fleet_health, outbox=Outbox(target)), follow=follow)
-    critical = critical_assets(target.read("fleet_health"))
+    critical = critical_assets(kept_table(target, "fleet_health"))
     return critical.selectExpr("equipment_id", "status", "health_score", "entry")
 
 
 def threshold_health_stream(
-    spark: SparkSession, source: str, destination: str | None = None, follow: bool = False
+    spark: SparkSession,
+    source: str,
+    destination: str | None = None,
+    follow: bool = False,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep each asset's threshold rating current as live readings arrive, every minute."""
-    fleet, target = Fleet(spark, source), TableFolder(spark, destination)
-    stream = fleet.tables.stream(_LIVE_READINGS)
-    live = LiveCondition(stream, fleet.history, values=None, source=fleet.tables, target=target)
+    live = _live_condition(Fleet(spark, source), destination, follow, buckets)
     _run(live.keep_threshold_health, follow=follow)
-    return target.read("threshold_health")
+    return kept_table(live.target, "threshold_health")
 
 
 def fleet_health_stream(
-    spark: SparkSession, source: str, destination: str | None = None, follow: bool = False
+    spark: SparkSession,
+    source: str,
+    destination: str | None = None,
+    follow: bool = False,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep health scores and statuses current as live readings arrive, every minute."""
-    live = _live_condition(Fleet(spark, source), destination, follow)
+    live = _live_condition(Fleet(spark, source), destination, follow, buckets)
     _run(live.keep_fleet_health, follow=follow)
-    return live.target.read("fleet_health")
+    return kept_table(live.target, "fleet_health")
 
 
 def sensor_alerts_stream(
-    spark: SparkSession, source: str, destination: str | None = None, follow: bool = False
+    spark: SparkSession,
+    source: str,
+    destination: str | None = None,
+    follow: bool = False,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Raise, update and clear sensor alerts as live readings arrive, every minute."""
-    live = _live_condition(Fleet(spark, source), destination, follow)
+    live = _live_condition(Fleet(spark, source), destination, follow, buckets)
     _run(live.keep_sensor_alerts, follow=follow)
-    return live.target.read("sensor_alerts")
+    return kept_table(live.target, "sensor_alerts")
 
 
 def rul_predictions_stream(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    as_of: datetime = REPORTING_TIME,
+    as_of: datetime | None = None,
     follow: bool = False,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep days to failure and risk bands current as live readings arrive, every five minutes."""
-    live = _live_condition(Fleet(spark, source, as_of), destination, follow)
+    live = _live_condition(Fleet(spark, source, as_of), destination, follow, buckets)
     _run(live.keep_rul_predictions, follow=follow)
-    return live.target.read("rul_predictions")
+    return kept_table(live.target, "rul_predictions")
 
 
 def maintenance_schedule_stream(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    as_of: datetime = REPORTING_TIME,
+    as_of: datetime | None = None,
     follow: bool = False,
 ) -> DataFrame:
-    """Keep the backlog current as work orders arrive, every minute, and as days pass.
-
-    Without ``follow`` this is the nightly close: the waiting orders are booked to the day before
-    ``as_of``, and the whole backlog is then carried over to the new date.
-    """
+    """Keep the backlog current as work orders arrive, every minute, and as days pass."""
     tables, target = TableFolder(spark, source), TableFolder(spark, destination)
     keep = partial(keep_maintenance_schedule, tables.stream("work_orders"), tables, target)
-    for moment in [as_of] if follow else [as_of - timedelta(days=1), as_of]:
-        _run(partial(keep, clock=_clock(moment, follow)), follow=follow)
+    _run(partial(keep, clock=_clock(as_of, follow)), follow=follow)
     return kept_schedule(target)
 
 
@@ -174,7 +180,7 @@ def vibration_anomaly_stream(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    as_of: datetime = REPORTING_TIME,
+    as_of: datetime | None = None,
     scored_days: int = SCORED_DAYS,
     follow: bool = False,
 ) -> DataFrame:

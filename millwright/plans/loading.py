@@ -5,22 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.sources import csv_files, schemas
+from millwright.sources.landing import WaitingFiles, file_notices
 from millwright.sources.loader import FileLoader
 from millwright.sources.tables import TableFolder
 
 
 def _staged_files(spark: SparkSession, source: str) -> DataFrame:
-    """The table ``staged_files`` if ``source`` has one, else the CSV files in its folders."""
-    tables = TableFolder(spark, source)
-    if tables.exists("staged_files"):
-        return tables.read("staged_files")
-    return csv_files.landed_files(spark, source)
+    return file_notices(TableFolder(spark, source))
+
+
+def _records(spark: SparkSession, source: str, *formats: csv_files.FileFormat) -> DataFrame:
+    return WaitingFiles(_staged_files(spark, source)).of_formats(formats).records()
 
 
 def staged_file_validation(spark: SparkSession, source: str) -> DataFrame:
     """List the records that would block a load, with the reason and the column at fault."""
     formats = (*csv_files.EXPORTS, csv_files.LIVE_FEED)
-    return csv_files.bad_records(_staged_files(spark, source), formats)
+    return csv_files.bad_records(_records(spark, source, *formats), formats)
 
 
 def bulk_load_raw_tables(
@@ -51,16 +52,19 @@ def doc_table_upgrade(
 ) -> DataFrame:
     """Load the six-column document exports, widen their table, and append the newer documents.
 
-    Stored rows are not rewritten; they read as null in the five added columns. The append is a
-    plain insert, so it belongs in a one-off migration and not in a schedule.
+    Stored rows are not rewritten; they read as null in the five added columns. The append is
+    entered in the ledger like a file, so a retry adds nothing.
     """
     name, target = "maintenance_docs", TableFolder(spark, destination)
-    FileLoader.for_exports(target, [csv_files.DOCUMENT_EXPORTS]).load(_staged_files(spark, source))
+    tables = TableFolder(spark, source)
+    loader = FileLoader.for_exports(target, [csv_files.DOCUMENT_EXPORTS])
+    loader.load(file_notices(tables))
     target.add_columns(name, schemas.DOCUMENT_DETAILS)
-    newer = TableFolder(spark, source).read(name).drop("embedding")
-    return target.append_by_name(name, newer).selectExpr(*newer.columns)
+    newer = tables.read(name).drop("embedding")
+    loader.append_once(name, newer, tables.files.address_of(tables.path(name)))
+    return target.read(name, newer.schema)
 
 
 def lenient_numeric_readings(spark: SparkSession, source: str) -> DataFrame:
     """Recover the readings of all live files, rejected ones too, with bad numbers as nulls."""
-    return csv_files.salvage_readings(_staged_files(spark, source))
+    return csv_files.salvage_readings(_records(spark, source, csv_files.LIVE_FEED))

@@ -6,9 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.operators import backlog, failures, listings, summaries
+from millwright.functions.calendar import reporting_time
+from millwright.operators import backlog, backtest, failures, listings, readings, summaries
 from millwright.operators.grouping import distribution, summarize
-from millwright.plans.fleet import REPORTING_TIME, Fleet
+from millwright.plans.fleet import Fleet
 from millwright.sources.tables import TableFolder
 
 
@@ -16,14 +17,14 @@ def maintenance_schedule(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    as_of: datetime = REPORTING_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Store the active work orders with their asset's name and the days they are overdue."""
     schedule = Fleet(spark, source, as_of).schedule
     return TableFolder(spark, destination).replace("maintenance_schedule", schedule)
 
 
-def backlog_kpis(spark: SparkSession, source: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+def backlog_kpis(spark: SparkSession, source: str, as_of: datetime | None = None) -> DataFrame:
     """Measure the backlog: its size, how overdue it is and what it will cost."""
     return summaries.backlog_kpis(Fleet(spark, source, as_of).backlog)
 
@@ -36,22 +37,22 @@ def backlog_distribution(spark: SparkSession, source: str) -> DataFrame:
 
 
 def most_overdue_orders(
-    spark: SparkSession, source: str, as_of: datetime = REPORTING_TIME, limit: int = 30
+    spark: SparkSession, source: str, as_of: datetime | None = None, limit: int = 30
 ) -> DataFrame:
     """List the active work orders that are furthest behind."""
     return listings.most_overdue_orders(Fleet(spark, source, as_of).schedule, limit)
 
 
 def at_risk_without_orders(
-    spark: SparkSession, source: str, as_of: datetime = REPORTING_TIME
+    spark: SparkSession, source: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Find the assets due to fail soon that have no work under way or planned in time."""
     fleet = Fleet(spark, source, as_of)
-    return backlog.at_risk_without_orders(fleet.predictions, fleet.backlog, as_of)
+    return backlog.at_risk_without_orders(fleet.predictions, fleet.backlog, fleet.as_of)
 
 
 def exposure_by_location(
-    spark: SparkSession, source: str, as_of: datetime = REPORTING_TIME
+    spark: SparkSession, source: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Show each location's health, and how much of its backlog sits on assets about to fail."""
     fleet = Fleet(spark, source, as_of)
@@ -59,21 +60,30 @@ def exposure_by_location(
 
 
 def failure_statistics(
-    spark: SparkSession, source: str, as_of: datetime = REPORTING_TIME
+    spark: SparkSession, source: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Give each asset's record: how often it failed, at what mean cost, and when it last did."""
-    return failures.failure_statistics(Fleet(spark, source).failures, as_of)
+    return failures.failure_statistics(Fleet(spark, source).failures, reporting_time(as_of))
 
 
 def time_between_failures(
-    spark: SparkSession, source: str, as_of: datetime = REPORTING_TIME
+    spark: SparkSession, source: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Give the mean time between failures and the mean downtime of each equipment type."""
     fleet = Fleet(spark, source)
-    return failures.time_between_failures(fleet.failures, fleet.equipment, as_of)
+    return failures.time_between_failures(fleet.failures, fleet.equipment, reporting_time(as_of))
 
 
 def downtime_cost_by_plant(spark: SparkSession, source: str) -> DataFrame:
     """Show what breakdowns cost each plant per month, and the cause that cost the most."""
     fleet = Fleet(spark, source)
     return failures.downtime_cost_by_plant(fleet.failures, fleet.hierarchy)
+
+
+def failure_warning_backtest(
+    spark: SparkSession, source: str, as_of: datetime | None = None
+) -> DataFrame:
+    """Show for every past breakdown whether the sensor alerts gave warning, and how many hours."""
+    fleet = Fleet(spark, source, as_of)
+    long = readings.readings_long(fleet.readings, fleet.values)
+    return backtest.warning_backtest(fleet.equipment, fleet.failures, long, fleet.as_of)

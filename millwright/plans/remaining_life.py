@@ -13,7 +13,7 @@ from millwright.ml.boosting import DEFAULT_BOOSTING, PREDICTION, BoostingSetting
 from millwright.ml.registry import ModelRegistry
 from millwright.operators import failures, remaining_life
 from millwright.operators.remaining_life import LABEL
-from millwright.plans.fleet import REPORTING_TIME, Fleet
+from millwright.plans.fleet import Fleet
 from millwright.session import materialize
 from millwright.sources.tables import TableFolder, register_view
 
@@ -43,7 +43,7 @@ def _train_and_register(
     )
 
 
-def rul_features(spark: SparkSession, source: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+def rul_features(spark: SparkSession, source: str, as_of: datetime | None = None) -> DataFrame:
     """Build each asset's eleven features from its sensor peaks, its age and its failures."""
     return remaining_life.rul_features(Fleet(spark, source, as_of).profiles)
 
@@ -52,7 +52,7 @@ def rul_predictions(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    as_of: datetime = REPORTING_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Estimate each asset's days to failure by the rule of thumb, and store them with a risk."""
     predictions = Fleet(spark, source, as_of).predictions
@@ -60,7 +60,7 @@ def rul_predictions(
 
 
 def rul_training_set(
-    spark: SparkSession, source: str, as_of: datetime = REPORTING_TIME, seed: int = DEFAULT_SEED
+    spark: SparkSession, source: str, as_of: datetime | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Label the features with days to failure, also as the SQL view ``rul_training_set``."""
     labelled = remaining_life.rul_training_set(Fleet(spark, source, as_of).profiles, seed)
@@ -68,7 +68,7 @@ def rul_training_set(
 
 
 def rul_train_test_split(
-    spark: SparkSession, source: str, as_of: datetime = REPORTING_TIME, seed: int = DEFAULT_SEED
+    spark: SparkSession, source: str, as_of: datetime | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Hold out a fifth of the labelled assets for testing, the same ones on every run."""
     examples = _examples(Fleet(spark, source, as_of), seed)
@@ -79,7 +79,7 @@ def rul_model_training(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    as_of: datetime = REPORTING_TIME,
+    as_of: datetime | None = None,
     name: str = MODEL_NAME,
     version: str = MODEL_VERSION,
     settings: BoostingSettings = DEFAULT_BOOSTING,
@@ -94,7 +94,7 @@ def rul_model_scoring(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    as_of: datetime = REPORTING_TIME,
+    as_of: datetime | None = None,
     name: str = MODEL_NAME,
     version: str = MODEL_VERSION,
     settings: BoostingSettings = DEFAULT_BOOSTING,
@@ -117,7 +117,7 @@ def rul_model_scoring(
 def rul_boosting_curve(
     spark: SparkSession,
     source: str,
-    as_of: datetime = REPORTING_TIME,
+    as_of: datetime | None = None,
     settings: BoostingSettings = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Train the model and give its training and held-out error after each added tree."""

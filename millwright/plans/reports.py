@@ -14,7 +14,7 @@ from millwright.operators.business_views import VIEW_PREFIX, business_views
 from millwright.operators.grouping import distribution, stack
 from millwright.operators.health import health_of
 from millwright.operators.remaining_life import rul_predictions
-from millwright.plans.fleet import REPORTING_TIME, Fleet
+from millwright.plans.fleet import Fleet
 from millwright.session import materialize
 from millwright.sources.tables import register_views
 
@@ -36,7 +36,7 @@ def alert_kpis(spark: SparkSession, source: str) -> DataFrame:
     return summaries.alert_kpis(Fleet(spark, source).alerts)
 
 
-def rul_kpis(spark: SparkSession, source: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+def rul_kpis(spark: SparkSession, source: str, as_of: datetime | None = None) -> DataFrame:
     """Count the assets due to fail within a week or a month, and give the mean remaining life."""
     return summaries.rul_kpis(Fleet(spark, source, as_of).predictions)
 
@@ -58,7 +58,7 @@ def health_by_type(spark: SparkSession, source: str) -> DataFrame:
 
 
 def status_and_risk_distribution(
-    spark: SparkSession, source: str, as_of: datetime = REPORTING_TIME
+    spark: SparkSession, source: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Show how the fleet divides by health status and by failure risk."""
     # Every asset with a health status has a prediction, so the one table serves both.
@@ -93,7 +93,7 @@ def work_order_candidates(
     return listings.work_order_candidates(Fleet(spark, source).health, statuses, limit)
 
 
-def rul_listing(spark: SparkSession, source: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+def rul_listing(spark: SparkSession, source: str, as_of: datetime | None = None) -> DataFrame:
     """List all assets by predicted days to failure, the most urgent first."""
     return listings.rul_listing(Fleet(spark, source, as_of).predictions)
 
@@ -104,16 +104,16 @@ def hierarchy_listing(spark: SparkSession, source: str) -> DataFrame:
 
 
 def standard_questions(
-    spark: SparkSession, source: str, as_of: datetime = REPORTING_TIME
+    spark: SparkSession, source: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Answer the managers' standard questions on health, alerts, backlog and risk in one table."""
     fleet = Fleet(spark, source, as_of)
     profiles = materialize(fleet.profiles)
-    predictions = rul_predictions(profiles, as_of)
+    predictions = rul_predictions(profiles, fleet.as_of)
     return summaries.standard_questions(health_of(profiles), predictions, fleet.backlog)
 
 
-def semantic_views(spark: SparkSession, source: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+def semantic_views(spark: SparkSession, source: str, as_of: datetime | None = None) -> DataFrame:
     """Publish three commented SQL views for analysts, and return their rows stacked.
 
     The views are ``analytics_equipment``, ``analytics_alerts`` and ``analytics_work_orders``.
@@ -129,7 +129,12 @@ def health_dashboard(spark: SparkSession, source: str) -> DataFrame:
     return panels.render_derived(Fleet(spark, source).health, definitions.HEALTH)
 
 
-def rul_dashboard(spark: SparkSession, source: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+def rul_dashboard(spark: SparkSession, source: str, as_of: datetime | None = None) -> DataFrame:
     """Compute the remaining-life dashboard: four figures, the risk shares and days by type."""
     predictions = Fleet(spark, source, as_of).predictions
     return panels.render_derived(predictions, definitions.REMAINING_LIFE)
+
+
+def maintenance_spend_dashboard(spark: SparkSession, source: str) -> DataFrame:
+    """Compute the spend dashboard: whole dollars on finished work, by work type and cause."""
+    return panels.render(Fleet(spark, source).work_orders, definitions.SPEND)

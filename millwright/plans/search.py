@@ -8,17 +8,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millwright.operators.alerts import alerting_sensors
 from millwright.plans.fleet import Fleet
 from millwright.search import hybrid, keyword, lookups, vectors
-from millwright.search.cells import VectorIndex
+from millwright.search.cells import DEFAULT_CELLS, VectorIndex
 from millwright.search.documents import current_documents
-from millwright.search.embedding import CorpusEncoder, TextEncoder, embed_with
+from millwright.search.embedding import TextEncoder
+from millwright.search.embedding_store import EmbeddingStore
 from millwright.search.index import SearchIndex
+from millwright.session import materialize
 from millwright.sources.tables import TableFolder
 
-_ENCODER, _EMBEDDINGS = "text_encoder", "doc_embeddings"
 # Ranking by words needs neither of these large columns once the content has been split.
 _BULKY = ("content", "embedding")
 
@@ -62,33 +64,82 @@ def hybrid_search(
     index: str | None = None,
     limit: int = 10,
     columns: Sequence[str] = hybrid.DISPLAY_COLUMNS,
+    text: str | None = None,
+    filter_attribute: str | None = None,
+    filter_value: str | None = None,
 ) -> DataFrame:
-    """Answer the saved searches with one list of word and meaning matches, ready for display."""
+    """Answer the saved searches with one list of word and meaning matches, ready for display.
+
+    With a ``text``, answer that one search instead, as ``typed_text_search`` does.
+    """
+    if text is not None:
+        return typed_text_search(
+            spark, source, text, filter_attribute, filter_value, index, limit, columns
+        )
     tables = TableFolder(spark, source)
     requests = tables.read("search_requests")
     return hybrid.hybrid_search(_open_index(tables, index), requests, limit, columns)
 
 
+def typed_text_search(
+    spark: SparkSession,
+    source: str,
+    text: str,
+    filter_attribute: str | None = None,
+    filter_value: str | None = None,
+    index: str | None = None,
+    limit: int = 10,
+    columns: Sequence[str] = hybrid.DISPLAY_COLUMNS,
+    encoder: TextEncoder | None = None,
+) -> DataFrame:
+    """Answer a typed search by words and meaning, from its text alone.
+
+    The word index and the embeddings in ``index`` are reused, and stored there first if missing.
+    Documents that were added or revised since then are indexed and embedded on the way.
+    """
+    tables, home = TableFolder(spark, source), TableFolder(spark, index)
+    versions = tables.read("maintenance_docs")
+    if SearchIndex.is_stored(home):
+        words = SearchIndex.load(home).matching(versions)
+    else:
+        words = SearchIndex.build(versions).save(home)
+    store = EmbeddingStore.open(words.documents, home, encoder)
+
+    typed = dict(query_text=text, filter_attribute=filter_attribute, filter_value=filter_value)
+    request = spark.range(1, numPartitions=1).toDF("request_id")
+    request = request.withColumns({name: F.lit(own).cast("string") for name, own in typed.items()})
+    request = materialize(store.encoder.embed(request, "query_text"))
+    size = len(request.first().embedding or ())
+    ranks = ["word_rank", "meaning_rank"]
+    embedded = SearchIndex(store.attach_to(words.documents), words.postings)
+    found = hybrid.hybrid_search(embedded, request, limit, [*ranks, *columns], size=size)
+    asked = request.selectExpr("request_id", "query_text", "embedding AS query_embedding")
+    return found.join(F.broadcast(asked), "request_id").select(
+        "query_text", "result_rank", "doc_id", *ranks, "fused_score", *columns, "query_embedding"
+    )
+
+
 def vector_index_build(
-    spark: SparkSession, source: str, destination: str | None = None
+    spark: SparkSession, source: str, destination: str | None = None, cells: int = DEFAULT_CELLS
 ) -> DataFrame:
     """Store the index for approximate search, and return the number of documents in each cell."""
     documents = _documents(TableFolder(spark, source))
-    built = VectorIndex.build(documents, TableFolder(spark, destination))
+    built = VectorIndex.build(documents, TableFolder(spark, destination), cells)
     return built.census.where("scope = 'all'").drop("scope")
 
 
 def approximate_vector_search(
-    spark: SparkSession, source: str, index: str | None = None, limit: int = 10
+    spark: SparkSession, source: str, index: str | None = None, limit: int = 10, reach: float = 1.0
 ) -> DataFrame:
-    """Answer the saved searches by meaning, comparing each with only a part of the corpus.
+    """Answer the saved searches by meaning, skipping the parts of the corpus that are too far.
 
-    The vector index is built and stored first unless ``index`` holds one.
+    The vector index is built and stored first unless ``index`` holds one. A ``reach`` below 1
+    skips more, at the risk of missing some of the best.
     """
     tables, home = TableFolder(spark, source), TableFolder(spark, index)
     if not VectorIndex.is_stored(home):
         VectorIndex.build(_documents(tables), home)
-    return VectorIndex.load(home).search(tables.read("search_requests"), limit)
+    return VectorIndex.load(home).search(tables.read("search_requests"), limit, reach)
 
 
 def doc_embedding(
@@ -102,35 +153,28 @@ def doc_embedding(
     Without an ``encoder``, one is learnt from the documents and stored as ``text_encoder``, so
     that searches can be embedded in the same space.
     """
-    target = TableFolder(spark, destination)
-    texts = _documents(TableFolder(spark, source)).selectExpr(
-        "doc_id", "last_updated", r"nullif(concat_ws('\n', title, content), '') AS text"
-    )
-    if encoder is None:
-        learnt = CorpusEncoder.fit(texts, "text")
-        target.replace(_ENCODER, learnt.to_table(spark))
-        embedded = learnt.embed(texts, "text")
-    else:
-        embedded = embed_with(texts, "text", encoder)
-    return target.replace(_EMBEDDINGS, embedded.drop("text"))
+    documents = _documents(TableFolder(spark, source))
+    return EmbeddingStore.build(documents, TableFolder(spark, destination), encoder).vectors
 
 
 def learnt_vector_search(
-    spark: SparkSession, source: str, index: str | None = None, limit: int = 10
+    spark: SparkSession,
+    source: str,
+    index: str | None = None,
+    limit: int = 10,
+    encoder: TextEncoder | None = None,
 ) -> DataFrame:
-    """Answer the saved searches by meaning from their text alone, with no outside model.
+    """Answer the saved searches by meaning from their text alone, with no stored request vectors.
 
-    It uses the encoder and embeddings that ``doc_embedding`` stored in ``index``, or learns them
-    first. A document revised since then takes no part until it is embedded again.
+    It uses the embeddings that ``doc_embedding`` stored in ``index``, or makes them first, and
+    embeds newer documents on the way. The ``encoder`` must be the one that made them.
     """
-    tables, home = TableFolder(spark, source), TableFolder(spark, index)
-    if not (home.is_complete(_ENCODER) and home.is_complete(_EMBEDDINGS)):
-        doc_embedding(spark, source, home.folder)
-    encoder = CorpusEncoder.from_table(home.read(_ENCODER))
-    requests = encoder.embed(tables.read("search_requests"), "query_text")
-    documents = _documents(tables).drop("embedding")
-    embedded = documents.join(home.read(_EMBEDDINGS), ["doc_id", "last_updated"])
-    return vectors.vector_search(embedded, requests, limit)
+    tables = TableFolder(spark, source)
+    documents = _documents(tables)
+    store = EmbeddingStore.open(documents, TableFolder(spark, index), encoder)
+    requests = materialize(store.encoder.embed(tables.read("search_requests"), "query_text"))
+    size = requests.selectExpr("max(array_size(embedding))").first()[0] or 0
+    return vectors.vector_search(store.attach_to(documents), requests, limit, size)
 
 
 def dispatch_documents(spark: SparkSession, source: str) -> DataFrame:

@@ -23,7 +23,8 @@ def sensor_trends(spark: SparkSession, source: str) -> DataFrame:
 
 def sensor_peaks(spark: SparkSession, source: str) -> DataFrame:
     """Give each asset's all-time sensor peaks, and its last report, to spot those gone silent."""
-    return readings.sensor_peaks(Fleet(spark, source).summary)
+    fleet = Fleet(spark, source)
+    return readings.sensor_peaks(fleet.equipment, fleet.readings, fleet.values)
 
 
 def recent_readings(

@@ -12,7 +12,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.functions.chance import DEFAULT_SEED
-from millwright.plans.fleet import REPORTING_TIME, Fleet
+from millwright.plans.fleet import Fleet
+from millwright.search.index import SearchIndex
 from millwright.sources.tables import TableFolder
 from millwright.text import catalog, dry_run, work_orders
 from millwright.text.completion import TextModel, complete, name_of
@@ -80,21 +81,24 @@ def doc_catalog_generation(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    as_of: datetime = REPORTING_TIME,
+    as_of: datetime | None = None,
     model: TextModel = dry_run.echo_draft_model,
     concurrency: int = 1,
     sample_size: int = 20,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Have a text model write every planned document, and store them as ``doc_catalog``.
+    """Have a text model write every planned document, and replace ``maintenance_docs`` with them.
 
-    All answers, with the reasons for any failures, are kept in ``doc_catalog_answers``.
+    The destination's search index is rebuilt to match. Returns every request with its ``outcome``;
+    one that failed gives no document. All answers and errors are kept in ``doc_catalog_answers``.
     """
-    target = TableFolder(spark, destination)
-    requests = _catalog_requests(Fleet(spark, source), sample_size, seed)
-    answered = complete(requests, model, concurrency=concurrency)
+    fleet, target = Fleet(spark, source, as_of), TableFolder(spark, destination)
+    answered = complete(_catalog_requests(fleet, sample_size, seed), model, concurrency=concurrency)
     answers = target.replace("doc_catalog_answers", answered)
-    return target.replace("doc_catalog", catalog.catalog_documents(answers, as_of, name_of(model)))
+    report = catalog.catalog_documents(answers, fleet.as_of, name_of(model))
+    written = report.where("outcome = 'DONE'").drop("outcome", "error_message")
+    SearchIndex.build(target.replace("maintenance_docs", written)).save(target)
+    return report
 
 
 def batch_text_completion(

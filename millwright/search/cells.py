@@ -1,7 +1,9 @@
-"""Approximate search by meaning, through an inverted file of k-means cells.
+"""Search by meaning through an inverted file of k-means cells.
 
-Documents are filed under their nearest centre, and a request is compared only with the documents
-of the cells nearest to it (Sivic and Zisserman, 2003; Jégou, Douze and Schmid, 2011).
+Documents are filed under their nearest centre, and a request is first compared with the documents
+of the cells nearest to it (Sivic and Zisserman, 2003; Jégou, Douze and Schmid, 2011). Each cell's
+radius then tells which other cells could still hold something better, and only those are opened.
+So the saving depends on how well the corpus clusters, but the quality of the results does not.
 """
 
 from __future__ import annotations
@@ -15,31 +17,29 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.chance import DEFAULT_SEED, with_chance
-from millwright.functions.vectors import EMBEDDING_SIZE
+from millwright.functions.chance import DEFAULT_SEED
+from millwright.functions.vectors import EMBEDDING_SIZE, angle
 from millwright.operators.grouping import summarize
+from millwright.search.documents import best_results
 from millwright.search.vectors import document_vectors, nearest, request_vectors
 from millwright.session import materialize, run_together
 from millwright.sources.tables import TableFolder
 
-# Bounds what is sent to every task: the centres, and the distances between them while training.
-MOST_CELLS = 4_096
+DEFAULT_CELLS = 256
 
-_TRAINING_VECTORS_PER_CELL = 100
-_TRAINING_VECTORS_PER_TASK = 10_000
 _LAYOUTS = {
     "vector_documents": "doc_id STRING, scopes ARRAY<STRING>, embedding ARRAY<FLOAT>, cell INT",
-    "vector_centres": "cell INT, centre ARRAY<DOUBLE>",
+    "vector_cells": "cell INT, centre ARRAY<DOUBLE>, radius DOUBLE",
     "vector_census": "scope STRING, cell INT, members BIGINT",
 }
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The ``documents`` with their cell, the cells' ``centres``, and a ``census`` per scope."""
+    """The ``documents`` with their cell, the ``cells`` themselves, and a ``census`` per scope."""
 
     documents: DataFrame
-    centres: DataFrame
+    cells: DataFrame
     census: DataFrame
 
     @classmethod
@@ -47,21 +47,29 @@ class VectorIndex:
         cls,
         documents: DataFrame,
         tables: TableFolder,
+        cells: int = DEFAULT_CELLS,
         size: int = EMBEDDING_SIZE,
         seed: int = DEFAULT_SEED,
     ) -> VectorIndex:
-        """File the n ``current_documents`` under about the root of n cells and store the index."""
-        filed, centres = _cluster(materialize(document_vectors(documents, size)), size, seed)
+        """Cluster all ``current_documents`` into at most so many ``cells`` and store the index.
+
+        About the root of the number of documents is a good choice. Every task gets all centres.
+        """
+        vectors = materialize(document_vectors(documents, size))
+        filed, centres = _cluster(vectors, cells, size, seed)
         # Ranges of (cell, doc_id) keep a cell together yet spread an overfull one over many files.
         stored = tables.replace("vector_documents", filed.orderBy("cell", "doc_id"))
         members = stored.selectExpr("explode(scopes) AS scope", "cell").where("scope IS NOT NULL")
         census = summarize(members, ["scope", "cell"], "count(*) AS members")
         numbered = pa.table({"cell": pa.array(range(len(centres)), pa.int32()), "centre": centres})
+        centres = F.broadcast(tables.spark.createDataFrame(numbered))
+        radius = f"max({angle('embedding', 'centre')}) AS radius"
+        measured = summarize(stored.join(centres, "cell"), ["cell"], radius).join(centres, "cell")
         run_together(
             tables.spark,
             [
                 lambda: tables.replace("vector_census", census),
-                lambda: tables.replace("vector_centres", tables.spark.createDataFrame(numbered)),
+                lambda: tables.replace("vector_cells", measured),
             ],
         )
         return cls.load(tables)
@@ -78,32 +86,42 @@ class VectorIndex:
         self,
         requests: DataFrame,
         limit: int = 10,
-        cells: int = 12,
+        reach: float = 1.0,
         candidates_per_result: int = 25,
         size: int = EMBEDDING_SIZE,
     ) -> DataFrame:
-        """Each request's most similar documents within the cells nearest to it.
+        """Each request's most similar documents, with their true cosines.
 
-        A request opens ``cells`` cells, and more until they hold ``candidates_per_result`` times
-        ``limit`` documents that pass its filter. It thus gets as many rows as an exact search
-        gives, each with its true cosine. Raising either number trades speed for recall.
+        A request opens its nearest cells until they hold ``candidates_per_result`` times ``limit``
+        documents that pass its filter, and then every cell that might beat its last result. Cells
+        are taken to extend over the share ``reach`` of their radius: at 1 nothing is missed, and
+        less trades recall for speed.
         """
-        closeness = "aggregate(zip_with(embedding, centre, (a, b) -> a * b), 0D, (s, x) -> s + x)"
-        nearest_first = "OVER (PARTITION BY request_id ORDER BY closeness DESC, cell)"
-        ranked = (
-            request_vectors(requests, size)
-            .join(self.census, "scope")
-            .join(F.broadcast(self.centres), "cell")
-            .selectExpr("* EXCEPT (centre)", f"{closeness} AS closeness")
+        nearest_first = "OVER (PARTITION BY request_id ORDER BY angle, cell)"
+        enough = max(1, candidates_per_result) * limit
+        asking = materialize(request_vectors(requests, size))
+        ranked = materialize(
+            asking.join(self.census, "scope")
+            .join(F.broadcast(self.cells), "cell")
+            .selectExpr("* EXCEPT (centre, embedding)", f"{angle('embedding', 'centre')} AS angle")
             .selectExpr(
-                "*",
-                f"row_number() {nearest_first} AS place",
-                f"sum(members) {nearest_first} - members AS seen",
+                "request_id",
+                "cell",
+                f"sum(members) {nearest_first} - members < {enough} AS is_near",
+                f"cos(greatest(angle - {float(reach)}D * radius, 0)) AS at_best",
             )
         )
-        enough = max(1, candidates_per_result) * limit
+        first = materialize(self._search_cells(asking, ranked.where("is_near"), limit))
+        bars = summarize(first, ["request_id"], "min(similarity) AS to_beat")
+        others = ranked.where("NOT is_near").join(bars, "request_id")
+        # The margin takes in the documents that would tie once similarities are rounded.
+        promising = others.where("at_best > to_beat - 2e-6")
+        found = first.union(self._search_cells(asking, promising, limit))
+        return best_results(found.drop("result_rank"), "similarity", limit)
+
+    def _search_cells(self, asking: DataFrame, chosen: DataFrame, limit: int) -> DataFrame:
         opened = materialize(
-            ranked.where(f"place <= {int(cells)} OR seen < {enough}").selectExpr(
+            chosen.join(asking, "request_id").selectExpr(
                 "request_id", "concat(cell, ':', scope) AS scope", "embedding", "cell"
             )
         )
@@ -115,23 +133,14 @@ class VectorIndex:
         return nearest(opened.drop("cell"), candidates, limit)
 
 
-def _cluster(vectors: DataFrame, size: int, seed: int) -> tuple[DataFrame, list[list[float]]]:
-    """Add every vector's ``cell`` and return the unit-length centres, at most ``MOST_CELLS``.
-
-    The centres are learnt from a draw of the vectors that depends on their ids alone.
-    """
-    total = vectors.count()
-    cells = min(MOST_CELLS, math.isqrt(total))
+def _cluster(
+    vectors: DataFrame, cells: int, size: int, seed: int
+) -> tuple[DataFrame, list[list[float]]]:
+    """Add every vector's ``cell``, and return the centres that were learnt from all of them."""
+    cells = min(cells, vectors.count())
     if cells < 2:
-        return vectors.selectExpr("*", "0 AS cell"), [[0.0] * size]
+        return vectors.selectExpr("*", "0 AS cell"), [[1.0] * size]
     points = vectors.withColumn("features", array_to_vector(F.col("embedding")))
-    wanted = min(total, cells * _TRAINING_VECTORS_PER_CELL)
-    training = (
-        points.where(with_chance(wanted / total, "doc_id", seed, "centres"))
-        .selectExpr("doc_id", "features")
-        .repartition(math.ceil(wanted / _TRAINING_VECTORS_PER_TASK), "doc_id")
-        .sortWithinPartitions("doc_id")
-    )
     model = KMeans(
         k=cells,
         predictionCol="cell",
@@ -139,7 +148,5 @@ def _cluster(vectors: DataFrame, size: int, seed: int) -> tuple[DataFrame, list[
         initMode="random",
         maxIter=6,
         seed=seed,
-    ).fit(materialize(training))
-    centres = [centre.tolist() for centre in model.clusterCenters()]
-    unit_centres = [[x / (math.hypot(*centre) or 1) for x in centre] for centre in centres]
-    return model.transform(points).drop("features"), unit_centres
+    ).fit(points)
+    return model.transform(points).drop("features"), [c.tolist() for c in model.clusterCenters()]

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from millwright.functions.text import case_of, is_one_of
+from millwright.functions.text import is_one_of
 from millwright.operators.ranking import ascending, descending, first_per_group, top_per_group
 
 FILTER_ATTRIBUTES = ("category", "equipment_type", "equipment_id", "author", "severity")
-_FILTERED_VALUE = case_of("filter_attribute", {name: name for name in FILTER_ATTRIBUTES})
-
-# Whether a document passes a request's filter. None passes an unknown attribute or a null value.
-PASSES_FILTER = f"filter_attribute IS NULL OR filter_value = {_FILTERED_VALUE}"
 
-# The same test as a key, for grouping: a request has one *scope*, such as 'category=Field_Note',
-# and a document lies in up to six.
+# A filter as a key: a request has one *scope*, such as 'category=Field_Note', and a document lies
+# in up to six. An unknown attribute or a null value gives a null scope, which holds no document.
 REQUEST_SCOPE = f"""
     CASE WHEN filter_attribute IS NULL THEN 'all'
          WHEN {is_one_of('filter_attribute', FILTER_ATTRIBUTES)}
@@ -29,8 +30,19 @@ def current_documents(versions: DataFrame) -> DataFrame:
     return first_per_group(versions, ["doc_id"], descending("last_updated"))
 
 
-def best_results(scored: DataFrame, score: str, limit: int, decimals: int = 6) -> DataFrame:
+def best_results(
+    scored: DataFrame, score: str, limit: int, decimals: int = 6, carried: Sequence[str] = ()
+) -> DataFrame:
     """Each request's best documents. Scores that agree to ``decimals`` go by ``doc_id``."""
     order = descending(f"round({score}, {decimals})") + ascending("doc_id")
     ranked = top_per_group(scored, ["request_id"], order, limit, "result_rank")
-    return ranked.selectExpr("request_id", "result_rank", "doc_id", score)
+    return ranked.selectExpr("request_id", "result_rank", "doc_id", score, *carried)
+
+
+def positions_of(values: pa.Array, wanted: pa.Array) -> dict[int, np.ndarray]:
+    """For the index of each ``wanted`` value that occurs, where in ``values`` it does."""
+    codes = pc.index_in(values, value_set=wanted).fill_null(-1).to_numpy()
+    found = np.flatnonzero(codes >= 0)
+    found = found[np.argsort(codes[found], kind="stable")]
+    present, starts = np.unique(codes[found], return_index=True)
+    return dict(zip(present, np.split(found, starts[1:])))

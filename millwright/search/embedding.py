@@ -3,82 +3,65 @@
 The built-in encoder is latent semantic analysis (Deerwester and others, 1990): texts are weighted
 term counts, projected onto the main directions of the corpus, so that words which keep the same
 company come to lie together. The directions are found by subspace iteration (Halko, Martinsson
-and Tropp, 2011). Each step is one pass over the corpus, and only a matrix of fixed size, term
-slots by directions, ever leaves the executors.
+and Tropp, 2011). The model is a table with a vector for every term, applied by joins; only a small
+square matrix, directions by directions, ever leaves the executors.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.chance import DEFAULT_SEED
-from millwright.functions.text import terms
+from millwright.functions.text import term_counts, terms
 from millwright.functions.vectors import EMBEDDING_SIZE
 from millwright.operators.grouping import summarize
 from millwright.session import materialize
 
 TextEncoder = Callable[[list[str]], Sequence[Sequence[float]]]
 
-# Terms are hashed into this many slots, so the model's size does not grow with the vocabulary.
-TERM_SLOTS = 2**15
-
 _SPARE_DIRECTIONS = 16
 
 
-def embed_with(df: DataFrame, text: str, encoder: TextEncoder) -> DataFrame:
-    """Set ``embedding`` by a caller's model, which gets whole texts in batches and no nulls."""
-
-    @F.arrow_udf("array<float>")
-    def encode(texts: pa.Array) -> pa.Array:
-        present = texts.drop_null().to_pylist()
-        vectors = iter(encoder(present) if present else ())
-        rows = [list(next(vectors)) if valid else None for valid in texts.is_valid().to_pylist()]
-        return pa.array(rows, pa.list_(pa.float32()))
-
-    return df.withColumn("embedding", encode(text))
-
-
-def _slots(text: str) -> str:
-    return f"transform({terms(text)}, term -> int(pmod(xxhash64(term), {TERM_SLOTS})))"
+@dataclass(frozen=True)
+class GivenEncoder:
+    """A caller's model, which gets whole texts in batches and no nulls."""
 
+    model: TextEncoder
 
-class _TermMatrix:
-    """A batch of texts as a sparse matrix of TF-IDF weights with rows of unit length."""
+    @property
+    def name(self) -> str:
+        """Stored with the embeddings, so that those of different encoders are never compared."""
+        own_name = getattr(self.model, "__qualname__", type(self.model).__qualname__)
+        return f"{self.model.__module__}:{own_name}"
 
-    def __init__(self, slots: pa.Array, rarity: np.ndarray):
-        self.height = len(slots)
-        lengths = pc.list_value_length(slots).to_numpy()
-        cells = np.repeat(np.arange(self.height), lengths) * TERM_SLOTS + slots.flatten().to_numpy()
-        cells, counts = np.unique(cells, return_counts=True)
-        self.rows, self.columns = np.divmod(cells, TERM_SLOTS)
-        weights = (1 + np.log(counts)) * rarity[self.columns]
-        norms = np.sqrt(np.bincount(self.rows, weights**2, self.height))
-        self.weights = weights / np.where(norms > 0, norms, 1)[self.rows]
+    def embed(self, df: DataFrame, text: str) -> DataFrame:
+        """Set ``embedding``; it is null for a null text."""
 
-    def project(self, directions: np.ndarray) -> np.ndarray:
-        """Each text's coordinate along each of the ``directions``, one row per direction."""
-        products = (self.weights * direction[self.columns] for direction in directions)
-        return np.array([np.bincount(self.rows, each, self.height) for each in products])
+        @F.arrow_udf("array<float>")
+        def encode(texts: pa.Array) -> pa.Array:
+            present = texts.drop_null().to_pylist()
+            vectors = iter(self.model(present) if present else ())
+            rows = [list(next(vectors)) if ok else None for ok in texts.is_valid().to_pylist()]
+            return pa.array(rows, pa.list_(pa.float32()))
 
-    def spread(self, coordinates: np.ndarray) -> np.ndarray:
-        """The transpose of ``project``: from coordinates of texts back to term slots."""
-        products = (self.weights * coordinate[self.rows] for coordinate in coordinates)
-        return np.array([np.bincount(self.columns, each, TERM_SLOTS) for each in products])
+        return df.withColumn("embedding", encode(F.expr(text)))
 
 
 @dataclass(frozen=True)
 class CorpusEncoder:
-    """The ``rarity`` of each term slot and the corpus's main ``directions``, one per row."""
+    """A ``vocabulary`` of each ``term`` with its ``vector``, and a ``name`` for this one fit."""
 
-    rarity: np.ndarray
-    directions: np.ndarray
+    vocabulary: DataFrame
+    name: str
 
     @classmethod
     def fit(
@@ -89,92 +72,97 @@ class CorpusEncoder:
         passes: int = 2,
         seed: int = DEFAULT_SEED,
     ) -> CorpusEncoder:
-        """Learn ``size`` directions from the whole ``text`` of every row, in a few ``passes``."""
-        corpus = materialize(df.selectExpr(f"{_slots(text)} AS slots"))
-        rarity = _rarity(corpus)
-        basis = np.random.default_rng(seed).standard_normal((size + _SPARE_DIRECTIONS, TERM_SLOTS))
+        """Learn ``size`` directions from every different ``text``, in a few ``passes``."""
+        texts = materialize(_distinct_texts(df, text))
+        uses = _term_uses(texts)
+        rarity = f"ln({texts.count() + 1} / count(*)) AS rarity"
+        rarities = materialize(summarize(uses, ["term"], rarity))
+        length = "sqrt(sum(pow(weight * rarity, 2)) OVER (PARTITION BY text_key))"
+        matrix = materialize(
+            uses.join(rarities, "term").selectExpr(
+                "text_key", "term", f"weight * rarity / {length} AS weight"
+            )
+        )
+        width = size + _SPARE_DIRECTIONS
+        noise = f"transform(sequence(1, {width}), n -> xxhash64({seed}, n, term) / pow(2, 63))"
+        basis = rarities.selectExpr("term", f"{noise} AS vector")
         for _ in range(passes):
-            basis = _strongest_first(_amplify(corpus, rarity, basis * (rarity > 0)))
-        return cls(rarity, basis[:size])
+            coordinates = materialize(_weighted_sums(matrix, basis, "term", "text_key"))
+            amplified = materialize(_weighted_sums(matrix, coordinates, "text_key", "term"))
+            basis = materialize(_strongest_first(amplified, width))
+        vocabulary = basis.join(rarities, "term").selectExpr(
+            "term", f"transform(slice(vector, 1, {size}), x -> x * rarity) AS vector"
+        )
+        return cls(vocabulary, f"learnt:{uuid.uuid4().hex}")
 
     def embed(self, df: DataFrame, text: str) -> DataFrame:
         """Set ``embedding`` to a unit vector, or to null for a text with no word of the corpus."""
-        shared = df.sparkSession.sparkContext.broadcast((self.rarity, self.directions))
-
-        @F.arrow_udf("array<float>")
-        def encode(slots: pa.Array) -> pa.Array:
-            rarity, directions = shared.value
-            vectors = _TermMatrix(slots, rarity).project(directions).T
-            norms = np.linalg.norm(vectors, axis=1, keepdims=True)
-            elements = (vectors / np.where(norms > 0, norms, 1)).astype(np.float32).ravel()
-            offsets = np.arange(len(slots) + 1, dtype=np.int32) * len(directions)
-            return pa.ListArray.from_arrays(offsets, elements, mask=pa.array(norms.ravel() == 0))
-
-        return df.withColumn("embedding", encode(F.expr(_slots(text))))
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """The model as one row per term slot in use, to be stored beside the embeddings."""
-        used = np.flatnonzero(self.rarity)
-        weights = list(self.directions.T[used])
-        table = pa.table(
-            {
-                "slot": used,
-                "rarity": self.rarity[used],
-                "weights": pa.array(weights, pa.list_(pa.float64())),
-            }
+        uses = _term_uses(_distinct_texts(df, text))
+        vectors = (
+            _weighted_sums(uses, self.vocabulary, "term", "text_key")
+            .selectExpr("*", "sqrt(aggregate(vector, 0D, (sum, x) -> sum + x * x)) AS length")
+            .where("length > 0")
+            .selectExpr("text_key", "transform(vector, x -> float(x / length)) AS embedding")
         )
-        return spark.createDataFrame(table)
+        keyed = df.drop("embedding").selectExpr("*", _text_key(text))
+        return keyed.join(materialize(vectors), "text_key", "left").drop("text_key")
+
+    def to_table(self) -> DataFrame:
+        """The model as a table, to be stored beside the embeddings."""
+        return self.vocabulary.withColumn("encoder", F.lit(self.name))
 
     @classmethod
-    def from_table(cls, stored: DataFrame, size: int = EMBEDDING_SIZE) -> CorpusEncoder:
-        """Restore a model from ``to_table``, which has at most ``TERM_SLOTS`` rows."""
-        table = stored.toArrow()
-        rarity = np.zeros(TERM_SLOTS)
-        rarity[table["slot"].to_numpy()] = table["rarity"].to_numpy()
-        return cls(rarity, _as_matrix(table, size))
-
-
-def _rarity(corpus: DataFrame) -> np.ndarray:
-    """The inverse document frequency of each term slot; zero for a slot that is not in use."""
-    # Every text also holds one slot past the end, whose count is the size of the corpus.
-    held = corpus.selectExpr(f"explode(array_union(slots, array({TERM_SLOTS}))) AS slot")
-    counted = summarize(held, ["slot"], "count(*) AS holders").toArrow()
-    holders = np.zeros(TERM_SLOTS + 1)
-    holders[counted["slot"].to_numpy()] = counted["holders"].to_numpy()
-    holders, texts = holders[:-1], holders[-1]
-    return np.where(holders > 0, np.log((texts + 1) / np.maximum(holders, 1)), 0)
-
-
-def _amplify(corpus: DataFrame, rarity: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """Multiply ``basis`` by the term covariance matrix, which itself is never formed."""
-    shared = corpus.sparkSession.sparkContext.broadcast((rarity, basis))
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slot_rarity, directions = shared.value
-        total = np.zeros_like(directions)
-        for batch in batches:
-            matrix = _TermMatrix(batch["slots"], slot_rarity)
-            total += matrix.spread(matrix.project(directions))
-        used = np.flatnonzero(total.any(axis=0))
-        weights = pa.array(list(total.T[used]), pa.list_(pa.float64()))
-        yield pa.record_batch({"slot": used, "weights": weights})
-
-    parts = corpus.mapInArrow(partial_sums, "slot BIGINT, weights ARRAY<DOUBLE>")
-    sums = ", ".join(f"sum(weights[{index}])" for index in range(len(basis)))
-    return _as_matrix(summarize(parts, ["slot"], f"array({sums}) AS weights").toArrow(), len(basis))
-
-
-def _as_matrix(table: pa.Table, height: int) -> np.ndarray:
-    matrix = np.zeros((height, TERM_SLOTS))
-    weights = table["weights"].combine_chunks().flatten().to_numpy()
-    matrix[:, table["slot"].to_numpy()] = weights.reshape(-1, height).T
-    return matrix
-
-
-def _strongest_first(directions: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of the same space, by falling strength; zero rows beyond its rank."""
-    strengths, mixes = np.linalg.eigh(directions @ directions.T)
+    def from_table(cls, stored: DataFrame) -> CorpusEncoder:
+        first = stored.select("encoder").first()
+        return cls(stored.drop("encoder"), first.encoder if first else "learnt:nothing")
+
+
+def _text_key(text: str) -> str:
+    return f"unhex(md5({text})) AS text_key"
+
+
+def _distinct_texts(df: DataFrame, text: str) -> DataFrame:
+    split = df.selectExpr(_text_key(text), f"sort_array({terms(text)}) AS terms")
+    counted = split.selectExpr("text_key", f"{term_counts('terms')} AS counts")
+    return counted.dropDuplicates(["text_key"])
+
+
+def _term_uses(texts: DataFrame) -> DataFrame:
+    uses = texts.selectExpr("text_key", "inline(counts)")
+    return uses.selectExpr("text_key", "term", "1 + ln(term_count) AS weight")
+
+
+def _weighted_sums(matrix: DataFrame, vectors: DataFrame, over: str, per: str) -> DataFrame:
+    """Multiply a sparse ``matrix`` of weights with ``vectors``, whose key is ``over``."""
+    dense = vectors.select(over, array_to_vector(F.col("vector")).alias("vector"))
+    total = Summarizer.sum(F.col("vector"), F.col("weight"))
+    return matrix.join(dense, over).groupBy(per).agg(vector_to_array(total).alias("vector"))
+
+
+def _strongest_first(directions: DataFrame, width: int) -> DataFrame:
+    """An orthonormal basis of the same space, by falling strength; zeros beyond its rank."""
+
+    def as_matrix(vectors: pa.Array) -> np.ndarray:
+        return vectors.flatten().to_numpy().reshape(-1, width)
+
+    def inner_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (as_matrix(batch["vector"]) for batch in batches)
+        total = sum((block.T @ block for block in blocks), np.zeros((width, width)))
+        yield pa.record_batch({"cell": np.arange(width**2), "part": total.ravel()})
+
+    parts = directions.select("vector").mapInArrow(inner_products, "cell BIGINT, part DOUBLE")
+    sums = summarize(parts, ["cell"], "sum(part) AS total").toArrow()
+    gram = np.zeros(width**2)
+    gram[sums["cell"].to_numpy()] = sums["total"].to_numpy()
+    strengths, mixes = np.linalg.eigh(gram.reshape(width, width))
     is_real = strengths > 1e-12 * strengths.max()
-    basis = (mixes.T @ directions) * (is_real / np.sqrt(np.where(is_real, strengths, 1)))[:, None]
     # A direction's sign is arbitrary; fixing it makes reruns agree.
-    return (basis * np.where(basis.sum(axis=1) < 0, -1, 1)[:, None])[::-1]
+    mixes *= np.where(mixes.sum(axis=0) < 0, -1, 1)
+    rotation = (mixes * is_real / np.sqrt(np.where(is_real, strengths, 1)))[:, ::-1]
+
+    @F.arrow_udf("array<double>")
+    def rotate(vectors: pa.Array) -> pa.Array:
+        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * width
+        return pa.ListArray.from_arrays(offsets, (as_matrix(vectors) @ rotation).ravel())
+
+    return directions.withColumn("vector", rotate("vector"))

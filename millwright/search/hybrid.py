@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millwright.functions.vectors import EMBEDDING_SIZE
 from millwright.operators.grouping import stack, summarize
 from millwright.operators.joining import broadcast_if_small
 from millwright.search.documents import best_results
@@ -26,14 +27,22 @@ DISPLAY_COLUMNS = (
 )
 
 
-def fuse_rankings(rankings: Sequence[DataFrame], limit: int, damping: int = 60) -> DataFrame:
-    """Reciprocal rank fusion (Cormack, Clarke and Büttcher, 2009); it needs no common scale."""
+def fuse_rankings(rankings: Mapping[str, DataFrame], limit: int, damping: int = 60) -> DataFrame:
+    """Reciprocal rank fusion (Cormack, Clarke and Büttcher, 2009); it needs no common scale.
+
+    A document's place in each ranking follows under that ranking's name, null where it is absent.
+    """
+    places = stack(
+        ranking.selectExpr("request_id", "doc_id", "result_rank", f"result_rank AS {name}")
+        for name, ranking in rankings.items()
+    )
     fused = summarize(
-        stack(ranking.selectExpr("request_id", "doc_id", "result_rank") for ranking in rankings),
+        places,
         ["request_id", "doc_id"],
         f"sum(1D / ({int(damping)} + result_rank)) AS fused_score",
+        *(f"min({name}) AS {name}" for name in rankings),
     )
-    return best_results(fused, "fused_score", limit, decimals=9)
+    return best_results(fused, "fused_score", limit, decimals=9, carried=list(rankings))
 
 
 def hybrid_search(
@@ -42,16 +51,18 @@ def hybrid_search(
     limit: int = 10,
     columns: Sequence[str] = DISPLAY_COLUMNS,
     depth: int = 100,
+    size: int = EMBEDDING_SIZE,
 ) -> DataFrame:
     """Blend each request's first ``depth`` keyword and vector results, and add display columns.
 
-    ``columns`` may name any column of the documents, or ``snippet``, the opening of the content.
-    Where documents or requests have no embeddings, the keyword ranking stands alone.
+    ``columns`` may name any column of the documents; ``snippet``, the opening of the content; and
+    ``word_rank`` and ``meaning_rank``, the places in the two rankings. Where documents or requests
+    have no embeddings, the keyword ranking stands alone.
     """
     depth = max(depth, limit)
-    rankings = [keyword_search(index, requests, depth)]
+    rankings = {"word_rank": keyword_search(index, requests, depth)}
     if "embedding" in index.documents.columns and "embedding" in requests.columns:
-        rankings.append(vector_search(index.documents, requests, depth))
+        rankings["meaning_rank"] = vector_search(index.documents, requests, depth, size)
     shown = index.documents.withColumns(
         {
             "doc_date": F.expr("string(doc_date)"),

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from millwright.functions.text import term_counts, terms
-from millwright.operators.grouping import summarize
+from millwright.operators.grouping import stack, summarize
 from millwright.search.documents import FILTER_ATTRIBUTES, current_documents
 from millwright.session import materialize, run_together
 from millwright.sources.tables import TableFolder
@@ -25,7 +25,8 @@ _FULL_BUILD = -1
 class SearchIndex:
     """``documents`` has a row per document and ``postings`` one per document and term.
 
-    Postings repeat their document's length and filter attributes, so ranking reads them alone.
+    A document's row lists its own term ``counts``, so it can be scored where it lies. Postings are
+    stored by term, and repeat their document's length and filter attributes.
     """
 
     documents: DataFrame
@@ -49,7 +50,11 @@ class SearchIndex:
         )
         carried = ("doc_length", *_VERSION, *FILTER_ATTRIBUTES)
         postings = analysed.selectExpr("inline(counts)", *carried)
-        return cls(analysed.drop("counts"), postings)
+        return cls(analysed, postings)
+
+    @classmethod
+    def is_stored(cls, tables: TableFolder) -> bool:
+        return _last_finished_batch(tables, math.inf) is not None
 
     @classmethod
     def load(cls, tables: TableFolder, before_batch: float = math.inf) -> SearchIndex:
@@ -93,9 +98,22 @@ class SearchIndex:
         added = cls(added.documents.drop("replaces"), added.postings)
         added._write(tables, tables.put_batch, batch_id, retired)
 
+    def matching(self, versions: DataFrame) -> SearchIndex:
+        """An index of exactly the current ``versions``, which splits only those not in this one."""
+        current = current_documents(versions)
+        wanted = materialize(current.select(*_VERSION))
+        held = self.documents.select(*_VERSION)
+        if wanted.union(held).groupBy(*_VERSION).count().where("count = 1").isEmpty():
+            return self
+        added = SearchIndex.build(current.join(held, _VERSION, "left_anti"))
+        pairs = ((self.documents, added.documents), (self.postings, added.postings))
+        merged = (stack([old.join(wanted, _VERSION, "left_semi"), new]) for old, new in pairs)
+        return SearchIndex(*merged)
+
     def with_frequencies(self) -> DataFrame:
         """The postings, each with the number of documents that hold its term."""
-        frequencies = summarize(self.postings, ["term"], "count(*) AS doc_frequency")
+        # Stored first, because Spark cannot split a common term in a join with a fresh aggregate.
+        frequencies = materialize(summarize(self.postings, ["term"], "count(*) AS doc_frequency"))
         return self.postings.join(frequencies, "term").selectExpr(
             "term", "doc_id", "term_count", "doc_length", "doc_frequency"
         )

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.text import is_one_of, terms
 from millwright.operators.grouping import summarize
 from millwright.operators.joining import BROADCAST_ROWS
-from millwright.search.documents import PASSES_FILTER, best_results
+from millwright.search.documents import DOCUMENT_SCOPES, REQUEST_SCOPE, best_results, positions_of
 from millwright.search.index import SearchIndex
+from millwright.session import materialize
 
 # Up to this many different terms are named in the scan, which then skips the pages of all others.
 _TERMS_PUSHED_DOWN = 2_000
@@ -26,38 +32,103 @@ def keyword_search(
     """Each request's best documents among those that pass its filter and share a term with it.
 
     Term frequencies and the mean length cover the whole corpus, so a filter changes no score.
-    Requests with up to ``broadcast_rows`` terms in all are sent to the postings; more are joined
-    to them by a shuffle, in which Spark splits the common terms.
+    Requests with up to ``broadcast_rows`` terms in all are sent to the documents, and a task passes
+    on only its best ``limit`` for each. More are joined to the postings by a shuffle, in which
+    Spark splits the common terms.
     """
-    asked = requests.selectExpr(
-        "request_id",
-        "filter_attribute",
-        "filter_value",
-        f"explode(array_distinct({terms('query_text')})) AS term",
-    )
-    first_terms = asked.selectExpr("term").limit(broadcast_rows + 1).toArrow()["term"]
-    is_small, wanted = len(first_terms) <= broadcast_rows, first_terms.unique()
-    if is_small and len(wanted) <= _TERMS_PUSHED_DOWN:
-        hits = index.postings.where(is_one_of("term", wanted.to_pylist()))
+    size, mean_length = index.documents.selectExpr("count(*)", "avg(doc_length)").first()
+    weights = term_weights(index, requests, size)
+    weights = materialize(weights.withColumn("weight", F.col("rarity") * (k1 + 1)).drop("rarity"))
+    damping = f"{k1}D * (1 - {b}D + {b}D * doc_length / {mean_length or 1}D)"
+    if weights.count() <= broadcast_rows:
+        documents = index.documents.selectExpr(
+            "doc_id", f"{DOCUMENT_SCOPES} AS scopes", "counts", f"{damping} AS damping"
+        )
+        scored = _score_in_place(documents, weights, limit)
     else:
-        hits = index.postings.join(F.broadcast(asked) if is_small else asked, "term", "left_semi")
-
-    corpus = index.documents.selectExpr("struct(count(*) AS size, avg(doc_length) AS mean_length)")
-    weighted = (
-        summarize(hits, ["term"], "count(*) AS holders")
-        .join(asked, "term")
-        .withColumn("corpus", corpus.scalar())
-        .selectExpr(
-            *asked.columns,
-            "ln(1 + (corpus.size - holders + 0.5D) / (holders + 0.5D)) AS rarity",
-            "corpus.mean_length",
+        scored = summarize(
+            index.postings.join(weights, "term").where(f"array_contains({DOCUMENT_SCOPES}, scope)"),
+            ["request_id", "doc_id"],
+            f"sum(weight * term_count / (term_count + {damping})) AS score",
         )
-    )
-    matches = hits.join(F.broadcast(weighted) if is_small else weighted, "term")
-    damping = f"{k1}D * (1 - {b}D + {b}D * doc_length / mean_length)"
-    scored = summarize(
-        matches.where(PASSES_FILTER),
-        ["request_id", "doc_id"],
-        f"sum(rarity * ({k1}D + 1) * term_count / (term_count + {damping})) AS score",
-    )
     return best_results(scored, "score", limit)
+
+
+def term_weights(index: SearchIndex, requests: DataFrame, corpus_size: int) -> DataFrame:
+    """``request_id``, ``scope`` and the ``rarity`` of each ``term`` that some document holds."""
+    asked = requests.selectExpr(
+        "request_id",
+        f"{REQUEST_SCOPE} AS scope",
+        f"explode(array_distinct({terms('query_text')})) AS term",
+    ).where("scope IS NOT NULL")
+    wanted = asked.select("term").distinct().limit(_TERMS_PUSHED_DOWN + 1).toArrow()["term"]
+    postings = index.postings
+    if len(wanted) <= _TERMS_PUSHED_DOWN:
+        postings = postings.where(is_one_of("term", wanted.to_pylist()))
+    rarity = f"ln(1 + ({corpus_size} - holders + 0.5D) / (holders + 0.5D)) AS rarity"
+    holders = summarize(postings, ["term"], "count(*) AS holders")
+    return asked.join(holders, "term").selectExpr(*asked.columns, rarity)
+
+
+def _score_in_place(documents: DataFrame, weights: DataFrame, limit: int) -> DataFrame:
+    """Each request's best documents of every batch, from a table of weights known to be small."""
+    table = weights.toArrow().sort_by([("request_id", "ascending"), ("term", "ascending")])
+    shared = documents.sparkSession.sparkContext.broadcast(table)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = {name: shared.value[name].combine_chunks() for name in shared.value.column_names}
+        term, scope = asked["term"].dictionary_encode(), asked["scope"].dictionary_encode()
+        term_codes, scope_codes = term.indices.to_numpy(), scope.indices.to_numpy()
+        weight = asked["weight"].to_numpy()
+        requests = positions_of(asked["request_id"], pc.unique(asked["request_id"])).values()
+        for batch in batches:
+            block = _DocumentBlock(batch.sort_by("doc_id"), term.dictionary, scope.dictionary)
+            found = [
+                (rows[0], *block.best(term_codes[rows], weight[rows], scope_codes[rows[0]], limit))
+                for rows in requests
+            ]
+            if found:
+                askers, places, scores = zip(*found)
+                askers = np.repeat(askers, list(map(len, places)))
+                yield pa.record_batch(
+                    {
+                        "request_id": asked["request_id"].take(askers),
+                        "doc_id": block.doc_ids.take(np.concatenate(places)),
+                        "score": np.concatenate(scores),
+                    }
+                )
+
+    layout = f"request_id {dict(weights.dtypes)['request_id']}, doc_id STRING, score DOUBLE"
+    return documents.mapInArrow(score, layout)
+
+
+class _DocumentBlock:
+    """A batch of documents in order of id, inverted by the terms and scopes that are asked for."""
+
+    def __init__(self, batch: pa.RecordBatch, asked_terms: pa.Array, asked_scopes: pa.Array):
+        self.doc_ids = batch["doc_id"]
+        entries = batch["counts"].flatten()
+        owners = pc.list_parent_indices(batch["counts"]).to_numpy()
+        counts = entries.field("term_count").to_numpy()
+        saturation = counts / (counts + batch["damping"].to_numpy()[owners])
+        by_term = positions_of(entries.field("term"), asked_terms)
+        self._holders = {term: (owners[at], saturation[at]) for term, at in by_term.items()}
+        owners = pc.list_parent_indices(batch["scopes"]).to_numpy()
+        by_scope = positions_of(batch["scopes"].flatten(), asked_scopes)
+        self._members = {scope: owners[at] for scope, at in by_scope.items()}
+
+    def best(
+        self, asked_terms: np.ndarray, weights: np.ndarray, scope: int, limit: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The places and scores of one request's best, with ties broken as in the final ranking."""
+        scores = np.zeros(len(self.doc_ids))
+        for term, weight in zip(asked_terms, weights):
+            if term in self._holders:
+                holders, saturation = self._holders[term]
+                scores[holders] += weight * saturation
+        places = self._members.get(scope, np.empty(0, np.int64))
+        places = places[scores[places] > 0]
+        if len(places) > limit:
+            merit = np.rint(scores[places] * 1e6) * len(scores) - places
+            places = places[np.argpartition(-merit, limit)[:limit]]
+        return places, scores[places]

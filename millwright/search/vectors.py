@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from millwright.functions.vectors import EMBEDDING_SIZE, is_usable
 from millwright.operators.grouping import summarize
-from millwright.search.documents import DOCUMENT_SCOPES, REQUEST_SCOPE, best_results
+from millwright.search.documents import DOCUMENT_SCOPES, REQUEST_SCOPE, best_results, positions_of
 
 # Up to this many request vectors are sent to every task; more are shuffled in tiles.
 BROADCAST_REQUESTS = 50_000
@@ -69,25 +69,17 @@ def _scan_documents(requests: pa.Table, documents: DataFrame, limit: int, layout
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scopes = pc.unique(shared.value["scope"])
-        asking = _positions(shared.value["scope"].combine_chunks(), scopes)
+        asking = positions_of(shared.value["scope"].combine_chunks(), scopes)
         for batch in batches:
             block = pa.Table.from_batches([batch])
             owners = pc.list_parent_indices(batch["scopes"]).to_numpy()
-            for scope, found in _positions(batch["scopes"].flatten(), scopes).items():
+            for scope, found in positions_of(batch["scopes"].flatten(), scopes).items():
                 in_scope = block.take(owners[found])
                 yield from _best_matches(shared.value.take(asking[scope]), in_scope, limit)
 
     return documents.mapInArrow(scan, layout)
 
 
-def _positions(values: pa.Array, wanted: pa.Array) -> dict[int, np.ndarray]:
-    """For the index of each ``wanted`` value that occurs, where in ``values`` it does."""
-    codes = pc.index_in(values, value_set=wanted).fill_null(-1).to_numpy()
-    order = np.argsort(codes, kind="stable")
-    present, starts = np.unique(codes[order], return_index=True)
-    return {code: at for code, at in zip(present, np.split(order, starts[1:])) if code >= 0}
-
-
 def _compare_tiles(
     requests: DataFrame,
     documents: DataFrame,

@@ -1,9 +1,10 @@
 """Split staged CSV files into records, check them against their layout and give them types.
 
-A staged file is one row of ``(file_path, landed_at, body)``. Records end at LF or CRLF. A field
-that starts with a double quote may hold commas, line breaks and doubled quotes; in any other
-field a quote is text. Nothing is trimmed. Spark's CSV reader can neither number records nor tell
-broken quoting from text, so the splitting is done with regular expressions, inside the JVM.
+A staged file is a row of ``(file_path, landed_at, body)``, or a row for each of its lines.
+Records end at LF or CRLF. A field that starts with a double quote may hold commas, line breaks and
+doubled quotes; in any other field a quote is text. Nothing is trimmed. Spark's CSV reader can
+neither number records nor tell broken quoting from text, so the splitting is done with regular
+expressions, inside the JVM.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 from millwright.functions.calendar import timestamp_literal, utc_now
 from millwright.functions.parsing import convert, parse
 from millwright.functions.text import case_of, text_literal
+from millwright.operators.grouping import summarize
 from millwright.sources import schemas
-from millwright.sources.filesystem import FILE_STREAM_OPTIONS, as_pattern
 
 
 @dataclass(frozen=True)
@@ -66,6 +67,8 @@ LIVE_FEED = FileFormat(
 _OPENED = r'"[^"]*+(?:""[^"]*+)*+'
 _ANY_FIELD = rf'(?:{_OPENED}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"\G(?:\r?\n)*+(?!\z)({_ANY_FIELD}(?:,{_ANY_FIELD})*+)(?:\r?\n|\z)"
+# A line that, read from the start of a field, ends inside a quoted one.
+_LEFT_OPEN = rf"\A(?:{_ANY_FIELD},)*+{_OPENED}\z"
 _SOUND_FIELD = rf'({_OPENED}"|(?!")[^,]*+),'
 
 _FIELDS_OF_RECORD = rf"""
@@ -78,10 +81,9 @@ _FIELDS_OF_RECORD = rf"""
     END"""
 
 
-def distinct_files(staged: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:
-    """The files in the folders of ``formats``, each once however often it was announced."""
-    wanted = " OR ".join(f"startswith(file_path, '{each.folder}/')" for each in formats)
-    return staged.where(wanted).dropDuplicates(["file_path"])
+def in_folders(formats: Sequence[FileFormat]) -> str:
+    """Whether a ``file_path`` lies in the folder of one of the ``formats``."""
+    return " OR ".join(f"startswith(file_path, '{each.folder}/')" for each in formats)
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -105,6 +107,52 @@ def split_records(files: DataFrame) -> DataFrame:
     )
 
 
+def join_lines(lines: DataFrame) -> DataFrame:
+    """The rows of ``split_records``, from ``(file_path, landed_at, place, line)``.
+
+    A line either settles whether a quoted field is open after it, or flips that, or leaves it as it
+    was. So the state before a line follows from the last line that settled it and the flips since,
+    and no more than one record is ever held as a value.
+    """
+    by_place = "PARTITION BY file_path ORDER BY place"
+    so_far = f"OVER ({by_place} ROWS UNBOUNDED PRECEDING)"
+    before = f"OVER ({by_place} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    numbered = (
+        lines.selectExpr(
+            "*",
+            f"""contains(line, '"') AND line RLIKE r'{_LEFT_OPEN}' AS opens""",
+            f"""NOT contains(line, '"') OR '"' || line RLIKE r'{_LEFT_OPEN}' AS stays_open""",
+        )
+        .selectExpr("*", f"count_if(opens AND NOT stays_open) {so_far} AS flips")
+        .selectExpr(
+            "*",
+            f"""(coalesce(last(IF(opens = stays_open, int(opens) + flips, NULL), true) {before}, 0)
+                 + coalesce(last(flips) {before}, 0)) % 2 = 1 AS continues""",
+        )
+        .selectExpr("*", r"NOT continues AND line IN ('', '\r') AS is_blank")
+        .selectExpr("*", f"count_if(NOT continues AND NOT is_blank) {so_far} - 1 AS record_no")
+    )
+    texts = "sort_array(collect_list(struct(place, line)) FILTER (WHERE NOT is_blank)).line"
+    records = summarize(
+        numbered,
+        ["file_path", "greatest(record_no, 0) AS record_no", "landed_at"],
+        rf"regexp_replace(array_join({texts}, '\n'), r'\r\z', '') AS record",
+    )
+    # The header's row stands for a file that has no other.
+    is_alone = "lead(record_no) OVER (PARTITION BY file_path ORDER BY record_no) IS NULL"
+    return (
+        records.selectExpr("*", f"record_no > 0 OR {is_alone} AS is_kept")
+        .where("is_kept")
+        .selectExpr(
+            "file_path",
+            "substring_index(file_path, '/', 1) AS folder",
+            "landed_at",
+            "nullif(record_no, 0) AS record_no",
+            f"IF(record_no > 0, {_FIELDS_OF_RECORD}, NULL) AS fields",
+        )
+    )
+
+
 def by_folder(formats: Sequence[FileFormat], expression: Callable[[FileFormat], str]) -> str:
     """A SQL expression that is ``expression`` of the format of each record's folder."""
     return case_of("folder", {each.folder: expression(each) for each in formats})
@@ -133,23 +181,24 @@ def _unreadable_column(file_format: FileFormat) -> str:
     return f"string(get(array_compact(array({', '.join(names)})), 0))"
 
 
-def bad_records(staged: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:
+def bad_records(records: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:
     """The records that would make a load reject their file."""
-    checked = check_records(split_records(distinct_files(staged, formats)), formats)
+    checked = check_records(records, formats)
     return checked.where("reason IS NOT NULL").select(
         "file_path", "record_no", "reason", "column_name"
     )
 
 
 def typed_rows(records: DataFrame, file_format: FileFormat) -> DataFrame:
-    """Turn one folder's sound records into rows of its table, followed by their ``file_path``."""
+    """Turn one folder's sound records into rows of its table, followed by their file and number."""
     columns = [
         f"{convert(file_format.field(position), column.dataType)} AS {column.name}"
         for position, column in enumerate(file_format.columns)
     ]
     if file_format.load_time_column:
         columns.append(f"landed_at AS {file_format.load_time_column}")
-    return records.where(f"folder = '{file_format.folder}'").selectExpr(*columns, "file_path")
+    own = records.where(f"folder = '{file_format.folder}'")
+    return own.selectExpr(*columns, *schemas.LINEAGE.names)
 
 
 def coerce_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -159,10 +208,9 @@ def coerce_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumns({k: F.expr(v) for k, v in {**numbers, "values_lost": lost}.items()})
 
 
-def salvage_readings(staged: DataFrame) -> DataFrame:
+def salvage_readings(records: DataFrame) -> DataFrame:
     """Every well-formed record of the live feed, with unreadable numbers turned into nulls."""
     names = ("reading_id", "equipment_id", "reading_time", *schemas.SENSOR_COLUMNS)
-    records = split_records(distinct_files(staged, [LIVE_FEED]))
     texts = records.where(f"array_size(fields) = {len(names)}").selectExpr(
         "file_path",
         "record_no",
@@ -171,19 +219,6 @@ def salvage_readings(staged: DataFrame) -> DataFrame:
     return coerce_numeric(texts, schemas.SENSOR_COLUMNS)
 
 
-def landed_files(spark: SparkSession, landing: str, streaming: bool = False) -> DataFrame:
-    """Present the files ``<landing>/<folder>/*.csv`` as staged files, at rest or as they land."""
-    reader = spark.readStream.options(**FILE_STREAM_OPTIONS) if streaming else spark.read
-    layout = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-    files = reader.format("binaryFile").schema(layout).load(f"{as_pattern(landing)}/*/*.csv")
-    return files.selectExpr(
-        "substring_index(path, '/', -2) AS file_path",
-        """timestampadd(MICROSECOND, unix_micros(modificationTime),
-                        TIMESTAMP_NTZ '1970-01-01 00:00:00') AS landed_at""",
-        "CAST(content AS STRING) AS body",
-    )
-
-
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -193,8 +228,8 @@ def read_csv(
 ) -> DataFrame:
     """Scan trusted exports with Spark's own CSV reader, stopping at the first bad record.
 
-    This is the way for files too large to be one staged row. Where no field holds a line break,
-    pass ``multi_line=False`` so that one file is split over many tasks.
+    It keeps no ledger and numbers no records. Where no field holds a line break, pass
+    ``multi_line=False`` so that one file is split over many tasks.
     """
     rows = spark.read.csv(
         path,

@@ -38,6 +38,14 @@ class FileSystem:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
+    def stamp(self, path: str) -> str:
+        """When a file or folder was last changed, and how many bytes it holds."""
+        changed = self._system.getFileStatus(self._path(path)).getModificationTime()
+        return f"{changed}:{self._system.getContentSummary(self._path(path)).getLength()}"
+
+    def file_count(self, folder: str) -> int:
+        return self._system.getContentSummary(self._path(folder)).getFileCount()
+
     def move(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")

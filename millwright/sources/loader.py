@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from millwright.functions.text import text_literal
 from millwright.operators.grouping import summarize
 from millwright.operators.joining import broadcast_if_small
-from millwright.session import run_together
+from millwright.session import materialize, run_together
 from millwright.sources import csv_files
 from millwright.sources.csv_files import FileFormat
+from millwright.sources.landing import WaitingFiles
 from millwright.sources.schemas import TEXT, WHOLE, layout
-from millwright.sources.tables import TableFolder
+from millwright.sources.tables import TableFolder, with_missing_columns
 
+EXPORT_LEDGER = "export_ledger"
 LEDGER = layout(
     file_path=TEXT,
     table_name=TEXT,
@@ -29,13 +31,17 @@ LEDGER = layout(
     first_bad_record=WHOLE,
     run_id=TEXT,
 )
+# A ledger is compacted into files of about so many entries once it has so many further files.
+_ENTRIES_PER_FILE, _LOOSE_FILES = 1_000_000, 200
 
 
 class FileLoader:
     """Appends the files of some landing folders to their tables and keeps a ledger of them.
 
     The ledger has a row for every file seen, loaded or rejected, and a file in it is never read
-    again. Loaded rows carry the ``file_path`` and ``run_id`` that they came from.
+    again. Loaded rows carry the ``file_path``, ``record_no`` and ``run_id`` that they came from.
+    From time to time the ledger is compacted in order of path, so that a load reads only the part
+    of it that spans the offered paths.
 
     A load first writes its rows, and then its ledger rows, to a directory of its own under
     ``_pending``. Only then are the files moved into the tables. A load that dies earlier has
@@ -53,7 +59,7 @@ class FileLoader:
         cls, tables: TableFolder, formats: Sequence[FileFormat] = csv_files.EXPORTS
     ) -> FileLoader:
         """A loader for bulk exports, with the ledger ``export_ledger``."""
-        return cls(tables, formats, "export_ledger")
+        return cls(tables, formats, EXPORT_LEDGER)
 
     @classmethod
     def for_live_feed(cls, tables: TableFolder) -> FileLoader:
@@ -64,31 +70,65 @@ class FileLoader:
         """What became of every file seen so far."""
         return self.tables.read(self.ledger, LEDGER)
 
-    def load(self, staged: DataFrame, run_id: str | None = None) -> None:
-        """Load those of the ``staged`` files that the ledger does not know yet."""
+    def load(self, notices: DataFrame, run_id: str | None = None) -> None:
+        """Load those files of the ``file_notices`` that the ledger does not know yet."""
+        work = self._begin()
+        files = WaitingFiles(notices).of_formats(self.formats)
+        if self.tables.exists(self.ledger):
+            new = materialize(self._unknown(files.names()))
+            if not (new_count := new.count()):
+                return
+            files = files.only(new, new_count)
+
+        checked = csv_files.check_records(files.records(), self.formats)
+        # Records lie with their file already, so judging whole files needs no further shuffle.
+        is_loaded = "count(reason) OVER (PARTITION BY file_path) = 0 AS is_loaded"
+        records = work.replace("records", checked.selectExpr("*", is_loaded))
+        self._write(records, work.subfolder("new_rows"), run_id or uuid.uuid4().hex)
+        self._finish(work)
+
+    def append_once(self, table: str, rows: DataFrame, name: str) -> None:
+        """Append ``rows`` by column name, unless the ledger has ``name``, and enter that name."""
+        work = self._begin()
+        entry = self.tables.spark.range(1).selectExpr(f"{text_literal(name)} AS file_path")
+        if self.tables.exists(self.ledger) and self._unknown(entry).isEmpty():
+            return
+        new_rows = work.subfolder("new_rows")
+        added = new_rows.replace(table, self.tables.conformed(table, rows)).count()
+        entry = entry.selectExpr(
+            "*",
+            f"{text_literal(table)} AS table_name",
+            "'LOADED' AS load_status",
+            *(f"{added}L AS {count}" for count in ("record_count", "rows_loaded")),
+        )
+        new_rows.append(self.ledger, with_missing_columns(entry, LEDGER))
+        self._finish(work)
+
+    def _begin(self) -> TableFolder:
+        """Complete what an earlier load left undone, and name a working folder for this one."""
+        self.tables.finish_swap(self.ledger)
         pending = self.tables.subfolder(f"_pending/{self.ledger}")
         for interrupted in pending.files.names_in(pending.folder):
             self._publish(pending.subfolder(f"{interrupted}/new_rows"))
+        return pending.subfolder(uuid.uuid4().hex)
 
-        is_first_load = not self.tables.exists(self.ledger)
-        files = csv_files.distinct_files(staged, self.formats)
-        if not is_first_load:
-            # The ledger only grows, so it is narrowed to these files where it lies.
-            offered = broadcast_if_small(staged.selectExpr("file_path"))
-            known = self.report().join(offered, "file_path", "left_semi")
-            files = files.join(known, "file_path", "left_anti")
-
-        load_id = uuid.uuid4().hex
-        work = pending.subfolder(load_id)
-        checked = csv_files.check_records(csv_files.split_records(files), self.formats)
-        # Records lie with their file already, so judging whole files needs no further shuffle.
-        is_loaded = "count(reason) OVER (PARTITION BY file_path) = 0 AS is_loaded"
-        records = work.replace("records", checked.selectExpr("*", is_loaded))
-        if is_first_load or not records.isEmpty():
-            new_rows = work.subfolder("new_rows")
-            self._write(records, new_rows, run_id or load_id)
-            self._publish(new_rows)
+    def _finish(self, work: TableFolder) -> None:
+        self._publish(work.subfolder("new_rows"))
         work.files.remove(work.folder)
+        files = self.tables.files.file_count(self.tables.path(self.ledger))
+        if files > _LOOSE_FILES:
+            needed = self.report().count() // _ENTRIES_PER_FILE + 1
+            if files > needed + _LOOSE_FILES:
+                ranges = self.report().repartitionByRange(needed, "file_path")
+                self.tables.replace(self.ledger, ranges.sortWithinPartitions("file_path"))
+
+    def _unknown(self, offered: DataFrame) -> DataFrame:
+        """The offered rows whose ``file_path`` is not in the ledger."""
+        span = offered.selectExpr("min(file_path)", "max(file_path)", "count(*)")
+        first, last, count = span.first()
+        nearby = self.report().where(F.col("file_path").between(F.lit(first), F.lit(last)))
+        known = nearby.join(broadcast_if_small(offered, count), "file_path", "left_semi")
+        return offered.join(known, "file_path", "left_anti")
 
     def _write(self, records: DataFrame, new_rows: TableFolder, run_id: str) -> None:
         def write(table: str, rows: DataFrame) -> None:

@@ -18,11 +18,12 @@ OUTBOX = layout(check_ts=TIME, page_no=WHOLE, payload=TEXT, check_date=DATE)
 class Outbox:
     """Holds one JSON ``payload`` of subject and message for each check that found critical assets.
 
-    A check that is in the outbox is never written again, so restarts and replays are harmless. A
-    check with more than ``page_size`` assets goes on over further pages; none is left out.
+    A check that is in the outbox is never written again, so restarts and replays are harmless. For
+    a channel that limits its messages, give a ``page_size``: a check then goes on over as many
+    pages of that many assets as it needs.
     """
 
-    def __init__(self, tables: TableFolder, page_size: int = 100_000):
+    def __init__(self, tables: TableFolder, page_size: int | None = None):
         self.tables = tables
         self.page_size = page_size
 
@@ -32,30 +33,38 @@ class Outbox:
             return self.tables.spark.createDataFrame([], OUTBOX)
         return self.tables.read(OUTBOX_TABLE, OUTBOX)
 
-    def publish(self, critical: DataFrame, moment: datetime) -> None:
-        """Publish ``critical_assets`` as the latest check that was due by ``moment``."""
+    def has_check(self, moment: datetime) -> bool:
+        """Whether the latest check that was due by ``moment`` has been published."""
         due = latest_check(moment)
-        self.publish_checks(critical.selectExpr("*", f"{timestamp_literal(due)} AS check_ts"), due)
+        that_check = f"check_date = {date_literal(due)} AND check_ts = {timestamp_literal(due)}"
+        return self.tables.exists(OUTBOX_TABLE) and not self.read().where(that_check).isEmpty()
 
-    def publish_checks(self, critical: DataFrame, since: datetime) -> None:
-        """Publish critical assets that carry a ``check_ts``, none of them before ``since``.
+    def publish(self, critical: DataFrame, moment: datetime) -> DataFrame:
+        """``publish_checks`` for the latest check that was due by ``moment``."""
+        due = latest_check(moment)
+        timed = critical.selectExpr("*", f"{timestamp_literal(due)} AS check_ts")
+        return self.publish_checks(timed, due)
+
+    def publish_checks(self, critical: DataFrame, since: datetime) -> DataFrame:
+        """Publish ``critical_assets`` that carry a ``check_ts``, none of them before ``since``.
 
+        Returns the messages of all these checks, also of those that were published before.
         ``critical`` is read twice, so it should be a stored or materialized table.
         """
+        if self.page_size is None:
+            pages = messages(critical, ["check_ts"]).selectExpr("*", "1L AS page_no")
+        else:
+            pages = paged_messages(critical, self.page_size, ["check_ts"])
+        unsent = pages = materialize(pages)
         if self.tables.exists(OUTBOX_TABLE):
             published = self.read().where(f"check_date >= {date_literal(since)}")
-            critical = critical.join(published, "check_ts", "left_anti")
-        largest = critical.groupBy("check_ts").count().selectExpr("max(count)").first()[0]
-        if largest is None:
-            return
-        if largest > self.page_size:
-            pages = paged_messages(critical, self.page_size, ["check_ts"])
-        else:
-            pages = messages(critical, ["check_ts"]).selectExpr("*", "1L AS page_no")
-        rows = pages.selectExpr(
-            "check_ts",
-            "page_no",
-            "to_json(struct(subject, message)) AS payload",
-            "CAST(check_ts AS DATE) AS check_date",
-        )
-        self.tables.append(OUTBOX_TABLE, rows, partition_by=["check_date"])
+            unsent = pages.join(published, "check_ts", "left_anti")
+        if not unsent.isEmpty():
+            rows = unsent.selectExpr(
+                "check_ts",
+                "page_no",
+                "to_json(struct(subject, message)) AS payload",
+                "CAST(check_ts AS DATE) AS check_date",
+            )
+            self.tables.append(OUTBOX_TABLE, rows, partition_by=["check_date"])
+        return pages

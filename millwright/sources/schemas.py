@@ -99,6 +99,8 @@ DOCUMENT_DETAILS = layout(
 MAINTENANCE_DOCS = layout(DOCUMENT_BASICS, DOCUMENT_DETAILS, embedding=ArrayType(FloatType()))
 
 STAGED_FILES = layout(file_path=TEXT, landed_at=TIME, body=TEXT)
+# Where a loaded row came from.
+LINEAGE = layout(file_path=TEXT, record_no=WHOLE)
 
 RAW_TABLES = {
     "equipment": EQUIPMENT,

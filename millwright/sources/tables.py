@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,8 @@ from millwright.session import new_folder
 from millwright.sources.filesystem import FILE_STREAM_OPTIONS, FileSystem, as_pattern
 from millwright.sources.schemas import RAW_TABLES
 
+_MOVES_AT_ONCE = 32
+
 
 class TableFolder:
     """Reads and writes the tables ``<folder>/<name>.parquet``, each a file or a directory.
@@ -63,33 +67,78 @@ class TableFolder:
         # The file source takes a single file only in the form of a pattern.
         return reader.parquet(f"{as_pattern(self.folder)}/{{{name}.parquet}}")
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` in place of the table's earlier contents and return the stored rows."""
-        _write(rows, self.path(name), "overwrite")
+    def read_if_any(self, name: str) -> DataFrame:
+        """Scan a raw table that a site may not have; an absent one has no rows."""
+        if self.exists(name):
+            return self.read(name)
+        return with_missing_columns(self.spark.range(0).select(), RAW_TABLES[name]).limit(0)
+
+    def version(self, name: str) -> str:
+        """A short text that changes whenever a file of the table is added, removed or rewritten."""
+        listing = repr(sorted(self.read(name).inputFiles())) + self.files.stamp(self.path(name))
+        return hashlib.sha256(listing.encode()).hexdigest()[:16]
+
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Store ``rows`` in place of the table's earlier contents and return the stored rows.
+
+        An existing table is double-buffered: the rows are written to its twin under ``_spare``,
+        and the two change places only once that has succeeded. So a failed write leaves the table
+        as it was, ``rows`` may be derived from it, and the twin holds the version before.
+        """
+        self.finish_swap(name)
+        if self.exists(name):
+            _write(rows, self._spare(name), "overwrite", partition_by)
+            self.files.move(self.path(name), f"{self._spare(name)}.outgoing")
+            self.finish_swap(name)
+        else:
+            _write(rows, self.path(name), "overwrite", partition_by)
         return self.read(name, rows.schema)
 
+    def finish_swap(self, name: str) -> None:
+        """Complete a ``replace`` that has written its rows but not yet put them in place."""
+        outgoing = f"{self._spare(name)}.outgoing"
+        if self.files.exists(outgoing):
+            if not self.exists(name):
+                self.files.move(self._spare(name), self.path(name))
+            self.files.move(outgoing, self._spare(name))
+
+    def _spare(self, name: str) -> str:
+        return f"{self.folder}/_spare/{name}"
+
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace only those partitions for which ``rows`` has a row."""
         _write(rows, self.path(name), "overwrite", partition_by, dynamic=True)
 
+    def empty_partition(self, name: str, partition: str, layout: DataFrame) -> None:
+        """Leave a partition, such as ``bucket=3``, with the columns of ``layout`` but no rows."""
+        _write(layout.limit(0), f"{self.path(name)}/{partition}", "overwrite")
+
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         _write(rows, self.path(name), "append", partition_by)
 
     def take_files_from(self, other: TableFolder, name: str) -> None:
         """Append another folder's table by moving its files. If interrupted, call it again."""
-        self.files.make_folder(self.path(name))
-        for file in self.files.names_in(other.path(name)):
-            if file.endswith(".parquet"):
-                self.files.move(f"{other.path(name)}/{file}", f"{self.path(name)}/{file}")
-
-    def append_by_name(self, name: str, rows: DataFrame) -> DataFrame:
-        """Append to some of a table's columns, the rest being null, and return the whole table."""
+        source, target = other.path(name), self.path(name)
+        self.files.make_folder(target)
+        files = [file for file in self.files.names_in(source) if file.endswith(".parquet")]
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            moves = [pool.submit(self.files.move, f"{source}/{f}", f"{target}/{f}") for f in files]
+        for move in moves:
+            move.result()
+
+    def conformed(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows``, which have some of a table's columns, with the rest as nulls."""
         schema = self.read_all_columns(name).schema
         unknown = [column for column in rows.columns if column not in schema.names]
         if unknown:
             raise ValueError(f"Table {name} has no column {', '.join(unknown)}")
-        self.append(name, with_missing_columns(rows, schema).to(schema))
-        return self.read(name, schema)
+        return with_missing_columns(rows, schema).to(schema)
+
+    def append_by_name(self, name: str, rows: DataFrame) -> DataFrame:
+        """Append to some of a table's columns, the rest being null, and return the whole table."""
+        rows = self.conformed(name, rows)
+        self.append(name, rows)
+        return self.read(name, rows.schema)
 
     def add_columns(self, name: str, columns: StructType) -> None:
         """Add the nullable columns that a table lacks, without rewriting any of its rows."""
@@ -105,8 +154,7 @@ class TableFolder:
 
     def replace_batches(self, name: str, batch_id: int, rows: DataFrame) -> None:
         """Store ``rows`` as one batch in place of all earlier ones."""
-        labelled = rows.withColumn("batch", F.lit(batch_id))
-        _write(labelled, self.path(name), "overwrite", ["batch"])
+        self.replace(name, rows.withColumn("batch", F.lit(batch_id)), ["batch"])
         if not self.batch_ids(name):
             # A partitioned write of no rows leaves no file, and so no record of the columns.
             self.put_batch(name, batch_id, rows.limit(0))

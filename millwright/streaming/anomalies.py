@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from millwright.functions.calendar import date_literal, timestamp_literal
+from millwright.functions.calendar import seconds_between, timestamp_literal
 from millwright.ml import anomalies
 from millwright.operators.grouping import summarize
 from millwright.session import run_together
@@ -15,10 +15,10 @@ from millwright.sources.tables import TableFolder
 from millwright.streaming.batches import EVERY_MINUTE, for_each_batch
 
 _HOURS = "live_vibration_hours"
-_MODELS, _HISTORY, _CUTOFF, _STAGED = "models", "history_hours", "cutoff", "staged_days"
+_MODELS, _HISTORY, _CUTOFF, _STAGED = "models", "history_hours", "cutoff", "staged_hours"
 _LAYOUT = """
     series STRING, ds TIMESTAMP_NTZ, y DOUBLE, forecast DOUBLE, lower_bound DOUBLE,
-    upper_bound DOUBLE, is_anomaly BOOLEAN, total DECIMAL(18, 3), samples BIGINT, day DATE"""
+    upper_bound DOUBLE, is_anomaly BOOLEAN, total DECIMAL(18, 3), samples BIGINT, hour_no BIGINT"""
 
 
 def keep_vibration_anomalies(
@@ -32,8 +32,8 @@ def keep_vibration_anomalies(
 
     On the first start, models are fitted to the ``history`` before the cut-off and stored, as
     are the totals of its later hours; restarts keep those models and their cut-off. The kept
-    table holds the stream's running totals and is partitioned by day. A batch rewrites only the
-    days it touches, however late its readings are.
+    table holds the stream's running totals and is partitioned by hour. A batch rewrites only the
+    hours it touches, however late its readings are.
     """
     state = target.subfolder(f"_state/{_HOURS}")
     if state.is_complete(_CUTOFF):
@@ -43,18 +43,18 @@ def keep_vibration_anomalies(
     models, earlier = state.read(_MODELS), state.read(_HISTORY)
     target.files.make_folder(target.path(_HOURS))
 
-    def rescored_days(batch: DataFrame) -> DataFrame:
+    def rescored_hours(batch: DataFrame) -> DataFrame:
         arrived = _totals_from(batch, cutoff)
-        days = arrived.selectExpr("collect_set(day)").first()[0]
-        touched = f"day IN ({', '.join(map(date_literal, days)) or 'NULL'})"
+        hours = arrived.selectExpr("array_join(collect_set(hour_no), ', ')").first()[0]
+        touched = f"hour_no IN ({hours or 'NULL'})"
         stored = target.read(_HOURS, _LAYOUT).where(touched).selectExpr(*arrived.columns)
         totals = summarize(
             stored.union(arrived),
-            ["series", "ds", "day"],
+            ["series", "ds", "hour_no"],
             "CAST(sum(total) AS DECIMAL(18, 3)) AS total",
             "sum(samples) AS samples",
         )
-        old_totals = earlier.where(touched).drop("day")
+        old_totals = earlier.where(touched).drop("hour_no")
         means = totals.join(old_totals, ["series", "ds"], "left").selectExpr(
             *totals.columns,
             "double(total + coalesce(old_total, 0)) / (samples + coalesce(old_samples, 0)) AS y",
@@ -62,24 +62,25 @@ def keep_vibration_anomalies(
         return anomalies.detect_anomalies(means, models, cutoff)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        # The new days are staged in full before any is replaced. A repeated batch finds them
+        # The new hours are staged in full before any is replaced. A repeated batch finds them
         # staged and only copies them again, so its readings are never added twice.
         if not (state.is_complete(_STAGED) and state.batch_ids(_STAGED) == [batch_id]):
-            state.replace_batches(_STAGED, batch_id, rescored_days(batch))
-        target.replace_partitions(_HOURS, state.read(_STAGED, _LAYOUT).drop("batch"), ["day"])
+            state.replace_batches(_STAGED, batch_id, rescored_hours(batch))
+        target.replace_partitions(_HOURS, state.read(_STAGED, _LAYOUT).drop("batch"), ["hour_no"])
 
     return for_each_batch(stream, refresh, target, _HOURS, every)
 
 
 def kept_anomalies(target: TableFolder) -> DataFrame:
     """The scored hours that ``keep_vibration_anomalies`` holds in ``target``."""
-    return target.read(_HOURS, _LAYOUT).drop("total", "samples", "day")
+    return target.read(_HOURS, _LAYOUT).drop("total", "samples", "hour_no")
 
 
 def _totals_from(readings: DataFrame, cutoff: datetime) -> DataFrame:
     later = anomalies.readings_from(readings, cutoff)
     usable = later.where("equipment_id IS NOT NULL AND vibration_mm_s IS NOT NULL")
-    return anomalies.hourly_totals(usable).selectExpr("*", "CAST(ds AS DATE) AS day")
+    hour_no = f"{seconds_between(timestamp_literal(cutoff), 'ds')} DIV 3600 AS hour_no"
+    return anomalies.hourly_totals(usable).selectExpr("*", hour_no)
 
 
 def _learn_history(history: DataFrame, state: TableFolder, cutoff: datetime) -> None:
@@ -92,7 +93,7 @@ def _learn_history(history: DataFrame, state: TableFolder, cutoff: datetime) ->
         state.spark,
         [
             lambda: state.replace(_MODELS, models),
-            lambda: state.replace(_HISTORY, later.sortWithinPartitions("day")),
+            lambda: state.replace(_HISTORY, later.sortWithinPartitions("hour_no")),
         ],
     )
     state.replace(_CUTOFF, state.spark.sql(f"SELECT {timestamp_literal(cutoff)} AS cutoff"))

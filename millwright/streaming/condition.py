@@ -1,8 +1,9 @@
 """Keep health, alerts and remaining life current as live readings arrive.
 
 The history is read once. From then on each job holds a summary of a few rows per asset, folds
-every batch into it and derives its table from that, so a refresh costs the same after years of
-readings as on the first day. Equipment and failures are read afresh each time.
+every batch into it and derives its table from that. Summary and table are cut into buckets by
+asset, and a batch rewrites only the buckets that it brings readings for. The whole table is derived
+again only when something else that it depends on changes, such as the equipment or the date.
 """
 
 from __future__ import annotations
@@ -27,8 +28,12 @@ from millwright.streaming.batches import (
     for_each_batch,
     with_heartbeat,
 )
+from millwright.streaming.buckets import BucketedSummary, BucketedTable, kept_table
 
 Reduction = Callable[[DataFrame, DataFrame | None], DataFrame]
+Step = Callable[[DataFrame], DataFrame]
+
+DEFAULT_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -36,7 +41,8 @@ class LiveCondition:
     """Starts the jobs that follow one ``stream`` of wide readings.
 
     ``history`` and ``values`` are the wide and single readings that the stream does not bring.
-    ``source`` holds the equipment and failure tables, and ``target`` gets the kept tables.
+    ``source`` holds the equipment and failure tables, and ``target`` gets the kept tables. Choose
+    ``buckets`` so that one holds no more than about a million assets.
     """
 
     stream: DataFrame
@@ -46,75 +52,107 @@ class LiveCondition:
     target: TableFolder
     policy: HealthPolicy = DEFAULT_POLICY
     clock: Clock = utc_now
+    buckets: int = DEFAULT_BUCKETS
 
     def keep_threshold_health(self, every: str | None = EVERY_MINUTE) -> StreamingQuery:
         """The summary is each asset's latest whole reading, which only a later one replaces."""
-        def publish(latest: DataFrame) -> None:
-            rated = health.threshold_health(self.source.read("equipment"), latest)
-            self.target.replace("threshold_health", rated)
+
+        def derive(latest: DataFrame) -> DataFrame:
+            return health.threshold_health(self.source.read("equipment"), latest)
 
         latest_of = readings.latest_readings
-        return self._keep("threshold_health", lambda w, _: latest_of(w), latest_of, publish, every)
+        return self._keep("threshold_health", lambda w, _: latest_of(w), latest_of, derive, every)
 
     def keep_fleet_health(
         self, every: str | None = EVERY_MINUTE, outbox: Outbox | None = None
     ) -> StreamingQuery:
         """With an ``outbox``, also publish each five-minute check while any asset is critical."""
 
-        def publish(summary: DataFrame) -> None:
-            rated = health.fleet_health(self.source.read("equipment"), summary, self.policy)
-            stored = self.target.replace("fleet_health", rated)
-            if outbox is not None:
-                outbox.publish(critical_assets(stored, self.policy), self.clock())
+        def derive(summary: DataFrame) -> DataFrame:
+            return health.fleet_health(self.source.read("equipment"), summary, self.policy)
+
+        def notify() -> None:
+            if outbox is not None and not outbox.has_check(now := self.clock()):
+                rated = kept_table(self.target, "fleet_health")
+                outbox.publish(critical_assets(rated, self.policy), now)
 
         summarize, merge = readings.sensor_summary, readings.merge_summaries
-        return self._keep("fleet_health", summarize, merge, publish, every)
+        return self._keep("fleet_health", summarize, merge, derive, every, afterwards=notify)
 
     def keep_sensor_alerts(self, every: str | None = EVERY_MINUTE) -> StreamingQuery:
         """The summary is each sensor's latest few values, so a late one can still bend a trend."""
-        def publish(recent: DataFrame) -> None:
+
+        def derive(recent: DataFrame) -> DataFrame:
             trends = readings.sensor_trends(recent)
-            raised = alerts.sensor_alerts(self.source.read("equipment"), trends, self.policy)
-            self.target.replace("sensor_alerts", raised)
+            return alerts.sensor_alerts(self.source.read("equipment"), trends, self.policy)
 
         summarize = partial(readings.recent_values, points=self.policy.trend_points)
         merge = partial(readings.keep_recent, points=self.policy.trend_points)
-        return self._keep("sensor_alerts", summarize, merge, publish, every)
+        return self._keep("sensor_alerts", summarize, merge, derive, every)
 
     def keep_rul_predictions(self, every: str | None = EVERY_FIVE_MINUTES) -> StreamingQuery:
-        """The summary is each sensor's peak and latest value; days are counted to the clock."""
-        def publish(summary: DataFrame) -> None:
+        """The summary is each sensor's peak and latest value; days are counted to the clock.
+
+        ``prediction_ts`` is the time at which a row was last worked out.
+        """
+
+        def derive(summary: DataFrame) -> DataFrame:
             now = self.clock()
             equipment, failures = self.source.read("equipment"), self.source.read("failure_history")
             profiles = remaining_life.asset_profiles(equipment, summary, failures, now, self.policy)
-            self.target.replace("rul_predictions", remaining_life.rul_predictions(profiles, now))
+            return remaining_life.rul_predictions(profiles, now)
+
+        def other_inputs() -> str:
+            return f"{self.source.version('failure_history')} {self.clock().date()}"
 
         summarize, merge = readings.sensor_summary, readings.merge_summaries
-        return self._keep("rul_predictions", summarize, merge, publish, every)
+        return self._keep("rul_predictions", summarize, merge, derive, every, other_inputs)
 
     def _keep(
         self,
         name: str,
         summarize: Reduction,
-        merge: Callable[[DataFrame], DataFrame],
-        publish: Callable[[DataFrame], None],
+        merge: Step,
+        derive: Step,
         every: str | None,
+        other_inputs: Callable[[], str] = lambda: "",
+        afterwards: Callable[[], None] = lambda: None,
     ) -> StreamingQuery:
-        """Fold each batch into the running summary, and ``publish`` from that.
+        """Fold each batch into the running summary, and ``derive`` what has changed from that.
 
-        Even and odd batches write two different tables, each from the other. A batch that is
-        repeated after a failure thus starts from the same summary as the first time.
+        ``other_inputs`` describes what the table depends on besides readings, equipment and policy.
+        ``afterwards`` runs at every trigger, even if nothing has changed.
         """
-        state = self.target.subfolder(f"_state/{name}")
+        summary = BucketedSummary(self.target.subfolder(f"_state/{name}"), self.buckets)
+        table = BucketedTable(self.target, name)
         no_values = None if self.values is None else self.values.limit(0)
+        columns = summarize(self.history, no_values).schema
+
+        def fold(batch: DataFrame, batch_id: int) -> dict[int, int]:
+            """Returns the slots of the buckets that changed."""
+            if batch_id == 0:
+                everything = summarize(readings.all_readings(self.history, batch), self.values)
+                return summary.write(everything, batch_id, {})
+            if not (touched := summary.buckets_of(batch)):
+                return {}
+            slots = summary.slots_before(batch_id, touched)
+            merged = merge(summary.read(columns, slots).unionByName(summarize(batch, no_values)))
+            slots = summary.write(merged, batch_id, slots)
+            return {bucket: slots[bucket] for bucket in touched}
+
+        def derived(slots: dict[int, int]) -> DataFrame:
+            return derive(summary.read(columns, slots)).withColumn("bucket", summary.bucket)
 
         def refresh(batch: DataFrame, batch_id: int) -> None:
+            inputs = f"{self.source.version('equipment')} {self.policy} {other_inputs()}"
+            changed = fold(batch, batch_id)
             if batch_id == 0:
-                summary = summarize(readings.all_readings(self.history, batch), self.values)
-            else:
-                arrived = summarize(batch, no_values)
-                earlier = state.read(f"summary_{(batch_id - 1) % 2}", arrived.schema)
-                summary = merge(earlier.unionByName(arrived))
-            publish(state.replace(f"summary_{batch_id % 2}", summary))
+                table.replace_all(derived(changed), inputs)
+            elif not table.reflects(inputs):
+                current = summary.slots_before(batch_id + 1, summary.all_buckets)
+                table.replace_all(derived(current), inputs)
+            elif changed:
+                table.replace_buckets(derived(changed), changed)
+            afterwards()
 
         return for_each_batch(with_heartbeat(self.stream), refresh, self.target, name, every)

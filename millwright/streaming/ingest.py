@@ -21,7 +21,7 @@ def ingest_live_files(
     every: str | None = EVERY_FEW_SECONDS,
     run_id: str | None = None,
 ) -> StreamingQuery:
-    """Append a stream of staged files to ``sensor_readings_realtime``, each file exactly once.
+    """Load a stream of ``file_notices`` into ``sensor_readings_realtime``, each file only once.
 
     A file with a bad record is entered as REJECTED in the ledger and the stream goes on. Since
     the ledger is a table and not stream state, a repeated notice is recognised however late.

@@ -123,11 +123,11 @@ def _with_topics(
 
 
 def catalog_documents(answered: DataFrame, as_of: datetime, author: str) -> DataFrame:
-    """The completed requests in the layout of the document table.
+    """The answered requests in the layout of the document table, then how each of them fared.
 
-    A spares entry is filed under its maker's code and its own number.
+    A failed request has no content. A spares entry is filed under its maker's code and its number.
     """
-    return answered.where("outcome = 'DONE'").selectExpr(
+    return answered.selectExpr(
         "doc_id",
         "title",
         "category",
@@ -139,4 +139,6 @@ def catalog_documents(answered: DataFrame, as_of: datetime, author: str) -> Data
         f"{date_literal(as_of)} AS doc_date",
         "severity",
         "concat(part_prefix, '-', substring_index(doc_id, '-', -1)) AS part_number",
+        "outcome",
+        "error_message",
     )

@@ -18,7 +18,12 @@ def name_of(model: TextModel) -> str:
 
 
 def complete(
-    df: DataFrame, model: TextModel, prompt: str = "prompt", concurrency: int = 1, attempts: int = 1
+    df: DataFrame,
+    model: TextModel,
+    prompt: str = "prompt",
+    concurrency: int = 1,
+    attempts: int = 1,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``outcome`` (DONE, FAILED or SKIPPED), ``completion`` and ``error_message`` to each row.
 
@@ -26,6 +31,9 @@ def complete(
     first call. A null prompt is never sent, and a prompt that fails all its ``attempts`` affects
     no other row. For a remote model, ``concurrency`` is the number of open calls per task.
 
+    A call costs far more than its prompt's bytes suggest, so the rows are first dealt evenly over
+    ``tasks``: by default the session's shuffle partitions, or its cores if those are more.
+
     The model is called again on every evaluation of the result, so store it before reading it.
     """
 
@@ -48,7 +56,10 @@ def complete(
             replies = [answer(text) for text in prompts.to_pylist()]
         return pa.array(replies, pa.struct({"completion": pa.utf8(), "error_message": pa.utf8()}))
 
-    return df.withColumn("_reply", ask.asNondeterministic()(prompt)).selectExpr(
+    spark = df.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.repartition(tasks or max(partitions, spark.sparkContext.defaultParallelism))
+    return dealt.withColumn("_reply", ask.asNondeterministic()(prompt)).selectExpr(
         "* EXCEPT (_reply)",
         """CASE WHEN _reply.completion IS NOT NULL THEN 'DONE'
                 WHEN _reply.error_message IS NOT NULL THEN 'FAILED'

@@ -145,16 +145,17 @@ def draft_work_orders(rollup: DataFrame, asset_ids: Sequence[str] | None = None)
 def write_work_orders(drafts: DataFrame, model: TextModel, concurrency: int = 1) -> DataFrame:
     """Have ``model`` write the order for each of ``draft_work_orders``.
 
-    An answer is WRITTEN only if it has all sections in order and keeps to the word limit.
-    Otherwise the playbook draft stands, with the reason in ``error_message``, so that a failing
-    model never leaves an asset without an order.
+    An answer is WRITTEN only if it differs from the draft, has all sections in order and keeps to
+    the word limit. Otherwise the playbook draft stands, with the reason in ``error_message``, so
+    that a failing model never leaves an asset without an order.
     """
     drafts = drafts.withColumnRenamed("outcome", "drafted")
     answered = complete(drafts, model, concurrency=concurrency)
     in_order = "(?is)\\A" + "".join(f"(?>.*?{section})" for section in SECTIONS)
     return answered.selectExpr(
         "*",
-        rf"""CASE WHEN completion NOT RLIKE r'{in_order}'
+        rf"""CASE WHEN completion = work_order THEN 'the draft came back unchanged'
+                  WHEN completion NOT RLIKE r'{in_order}'
                   THEN 'a section is missing or out of order'
                   WHEN regexp_count(completion, r'[\p{{L}}\p{{N}}]\S*') >= {WORD_LIMIT}
                   THEN 'the answer is too long'

@@ -2,10 +2,18 @@ from __future__ import annotations
 
 import pytest
 
+from millwright.functions.calendar import AS_OF_VARIABLE
 from millwright.session import get_session
 from millwright.sources.tables import TableFolder
 from tests.awkward_fleet import write_awkward_fleet
-from tests.support import arrow_table, data_set, make_source
+from tests.support import REPORTING_TIME, arrow_table, data_set, make_source
+
+
+@pytest.fixture(scope="session", autouse=True)
+def pinned_time():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(AS_OF_VARIABLE, REPORTING_TIME.isoformat())
+        yield
 
 
 @pytest.fixture(scope="session")

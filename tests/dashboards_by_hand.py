@@ -38,7 +38,8 @@ def render_by_hand(rows: list[dict], dashboard: Dashboard) -> list[tuple]:
         groups = _groups(rows, chart.category)
         sizes = {key: _value(own, chart.measure) for key, own in groups.items() if key is not None}
         if isinstance(chart, Shares):
-            sizes = {key: size for key, size in sizes.items() if size}
+            nothing = 0 if chart.measure.kind == "distinct" else None
+            sizes = {key: size for key, size in sizes.items() if size != nothing}
         ranked = sorted(sizes, key=lambda k: (sizes[k] is None, -round(sizes[k] or 0, 6), k))
         for key in ranked[: chart.limit]:
             if isinstance(chart, Shares):
@@ -48,5 +49,6 @@ def render_by_hand(rows: list[dict], dashboard: Dashboard) -> list[tuple]:
                 result.append((panel, key, "all", sizes[key], None))
             else:
                 for series, own in _groups(groups[key], chart.series).items():
-                    result.append((panel, key, series, _value(own, chart.measure), None))
+                    if series is not None or chart.null_series:
+                        result.append((panel, key, series, _value(own, chart.measure), None))
     return result

@@ -17,6 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from millwright.sources.schemas import RAW_TABLES
 
+# "Now" in the sample tables.
+REPORTING_TIME = datetime(2024, 1, 31)
+
 
 def data_set(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)

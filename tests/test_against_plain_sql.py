@@ -25,7 +25,8 @@ NAMESAKES = """
     semantic_views health_dashboard rul_dashboard hourly_vibration_series vibration_anomaly_fit
     vibration_anomaly_detect vibration_anomaly_stream forecast_error_metrics rul_features
     rul_predictions work_order_context keyword_search vector_search hybrid_search
-    dispatch_documents alert_document_search part_number_mentions sensor_peaks""".split()
+    dispatch_documents alert_document_search part_number_mentions sensor_peaks
+    failure_warning_backtest""".split()
 
 # For each job: its SQL file, then any columns of free wording or chance that the SQL leaves out.
 CASES = {name: (name,) for name in NAMESAKES} | {

@@ -1,12 +1,13 @@
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from unittest.mock import Mock
 
 import pytest
 
 from millwright import cli
-from millwright.functions.calendar import utc_now
+from millwright.functions.calendar import AS_OF_VARIABLE, utc_now
+from millwright.plans.fleet import Fleet
 from millwright.session import shared_folder
 from millwright.text import dry_run
 
@@ -17,13 +18,21 @@ def test_options_follow_the_jobs_parameters():
 
     training = parse("rul_model_training", "raw", "--settings", '{"trees": 50}')
     assert training.settings.trees == 50
-    assert utc_now() - training.as_of < timedelta(minutes=1)
+    assert parse("rul_kpis", "raw", "--as-of", "2030-05-06").as_of == datetime(2030, 5, 6)
     model = "millwright.text.dry_run:echo_draft_model"
     assert parse("batch_text_completion", "raw", "--model", model).model is dry_run.echo_draft_model
     with pytest.raises(SystemExit):
         parse("batch_text_completion", "raw", "--model", "no.such:model")
 
 
+def test_a_job_reports_for_now_unless_it_is_given_a_time(spark, monkeypatch):
+    monkeypatch.setenv(AS_OF_VARIABLE, "2030-05-06T02:00+02:00")
+    assert Fleet(spark, "raw").as_of == datetime(2030, 5, 6)
+    assert Fleet(spark, "raw", datetime(2031, 1, 1)).as_of == datetime(2031, 1, 1)
+    monkeypatch.delenv(AS_OF_VARIABLE)
+    assert abs(utc_now() - Fleet(spark, "raw").as_of) < timedelta(minutes=1)
+
+
 def test_a_stored_table_can_be_queried_and_charted(spark, small, tmp_path, capsys):
     derived, output = str(tmp_path / "derived [new]"), str(tmp_path / "panels")
     cli.main(["fleet_health", small, "--destination", derived])

@@ -3,16 +3,23 @@ from __future__ import annotations
 import random
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
-from millwright.plans import live, loading
+from millwright import cli
+from millwright.plans import build, live, loading
+from millwright.plans.sql import plain_sql
 from millwright.sources import csv_files, schemas
+from millwright.sources import loader as loader_module
 from millwright.sources.filesystem import FileSystem
+from millwright.sources.landing import WaitingFiles, file_notices
 from millwright.sources.loader import FileLoader
+from millwright.sources.tables import TableFolder
 from tests import csv_by_hand
-from tests.support import assert_same_rows, keyed, make_source, records
+from tests.support import assert_same_rows, keyed, make_source, records, run_sql
 
 LANDED = datetime(2024, 1, 30, 21)
 GOOD_READING = "r1,P-1,2024-01-30 20:00:00,2.5,45,8,25,100"
@@ -109,12 +116,13 @@ def test_the_live_feed_is_stamped_with_its_landing_time(spark, source):
     assert_same_rows(live.realtime_ingest_stream(spark, source), expected)
 
 
-def test_upgraded_documents_hold_old_and_new_rows(spark, source):
+def test_upgraded_documents_hold_old_and_new_rows_even_after_a_retry(spark, source, target):
     files = by_hand(source, "maintenance_docs")
     newer = pq.read_table(f"{source}/maintenance_docs.parquet").drop_columns("embedding")
     expected = [(*row, *[None] * 5) for file in files for row in file.rows]
     expected += [tuple(row.values()) for row in newer.to_pylist()]
-    assert_same_rows(loading.doc_table_upgrade(spark, source), expected)
+    for _ in range(2):
+        assert_same_rows(loading.doc_table_upgrade(spark, source, target.folder), expected)
 
 
 def test_lenient_reading_loses_values_but_no_rows(spark, source):
@@ -182,6 +190,113 @@ def test_real_files_in_a_landing_folder_load_like_staged_rows(spark, tmp_path):
     assert live.realtime_ingest_stream(spark, str(tmp_path)).first().reading_id == "r1"
 
 
+def land(folder: Path, notices: list[dict]) -> str:
+    for each in notices:
+        (folder / each["file_path"]).parent.mkdir(parents=True, exist_ok=True)
+        (folder / each["file_path"]).write_bytes(each["body"].encode())
+    return str(folder)
+
+
+def test_real_files_that_are_read_in_splits_give_the_same_records(spark, tmp_path, table, settings):
+    chance = random.Random(8)
+    bodies = ["\n\r\n", "header", '\n"head\n\ner"\r\n\n'] + [
+        "".join(chance.choices([*ODD_FIELDS[:18], *",,,,\n\n", "\r\n"], k=120)) for _ in range(25)
+    ]
+    notices = [dict(file_path=f"realtime/[{n}] +%.csv", body=b) for n, b in enumerate(bodies)]
+    expected = WaitingFiles(table("staged_files", notices)).records().drop("landed_at").toArrow()
+    settings("spark.sql.files.maxPartitionBytes", "150")
+    real = WaitingFiles(file_notices(TableFolder(spark, land(tmp_path, notices))))
+    assert_same_rows(real.records().drop("landed_at"), expected)
+
+
+def test_a_rerun_opens_no_file_that_is_in_the_ledger(spark, tmp_path, target, monkeypatch):
+    landing = land(tmp_path / "landing", [notice("sensor_readings/a.csv", GOOD_READING)])
+    loading.bulk_load_raw_tables(spark, landing, target.folder)
+    opened, reader = [], type(spark.read)
+    text = reader.text
+    monkeypatch.setattr(reader, "text", lambda r, p, **how: opened.extend(p) or text(r, p, **how))
+    loading.bulk_load_raw_tables(spark, landing, target.folder)
+    land(tmp_path / "landing", [notice("sensor_readings/b.csv", GOOD_READING)])
+    loading.bulk_load_raw_tables(spark, landing, target.folder)
+    assert [Path(address).name for address in opened] == ["b.csv"]
+    assert target.read("sensor_readings").count() == 2
+
+
+def test_a_compacted_ledger_still_knows_every_file(table, target, monkeypatch):
+    monkeypatch.setattr(loader_module, "_LOOSE_FILES", 1)
+    loader = FileLoader.for_live_feed(target)
+    for name in "abca":
+        loader.load(table("staged_files", [notice(f"realtime/{name}.csv", GOOD_READING)]))
+    assert len(loader.report().inputFiles()) == 1
+    assert loader.report().count() == target.read("sensor_readings_realtime").count() == 3
+
+
+def test_loaded_exports_can_be_built_into_derived_tables(spark, tmp_path):
+    def asset(equipment_id: str, name: str) -> str:
+        return f"{equipment_id},{name},Pump" + "," * 9
+
+    exports = [
+        notice("equipment/1.csv", asset("P-1", "first"), asset("P-1", "second"), asset("", "none")),
+        notice("equipment/2.csv", asset("P-1", "third"), asset("P-1", "last")),
+        notice("equipment/3.csv", asset("P-1", "rejected"), "short"),
+        notice("sensor_readings/a.csv", GOOD_READING),
+    ]
+    landing, lines = land(tmp_path / "landing", exports), tmp_path / "lines.csv"
+    lines.write_text("production_line,plant_name\nLine 1,North\n")
+    raw, derived = str(tmp_path / "raw"), str(tmp_path / "derived")
+    cli.main(["bulk_load_raw_tables", landing, "--destination", raw])
+    cli.main(["build_derived_tables", raw, "--destination", derived, "--lines", str(lines)])
+    tables = TableFolder(spark, derived)
+    assert_same_rows(tables.read("fleet_health").select("name", "health_score"), [("last", 100)])
+    assert_same_rows(tables.read("plant_hierarchy").select("plant_name"), [("North",)])
+
+
+def test_a_site_set_up_from_exports_gets_the_tables_of_their_sound_rows(
+    spark, medium, tmp_path, target
+):
+    loaded = {"production_lines": pq.read_table(f"{medium}/production_lines.parquet")}
+    for each in csv_files.EXPORTS:
+        files = sorted(by_hand(medium, each.folder), key=lambda file: file.path)
+        loaded[each.table] = [dict(zip(each.columns.names, row)) for f in files for row in f.rows]
+    assets = {row["equipment_id"]: row for row in loaded["equipment"] if row["equipment_id"]}
+    clean = make_source(tmp_path / "clean", **loaded | {"equipment": assets.values()})
+
+    overview = build.staged_files_to_derived_tables(spark, medium, target.folder).toArrow()
+    assert_same_rows(build.staged_files_to_derived_tables(spark, medium, target.folder), overview)
+    expected = {asset: dict.fromkeys(overview.column_names[-3:], 0) for asset in assets}
+    for name, columns in {
+        "plant_hierarchy": ["equipment_id", "production_line"],
+        "threshold_health": ["health_status"],
+        "fleet_health": ["status", "health_score"],
+        "rul_predictions": ["predicted_days_to_failure", "failure_risk"],
+        "sensor_alerts": ["alert_count"],
+        "maintenance_schedule": ["active_orders"],
+        "hourly_vibration_series": ["vibration_hours"],
+    }.items():
+        rows = run_sql(plain_sql(name), clean)
+        assert_same_rows(target.read(name), rows)
+        for row in records(rows):
+            own = expected.get(row.get("equipment_id", row.get("series")), {})
+            own |= {c: row[c] if c in row else own.get(c, 0) + 1 for c in columns}
+    rows = [tuple(map(facts.get, overview.column_names)) for facts in expected.values()]
+    assert_same_rows(overview, rows)
+
+
+def test_a_failed_write_leaves_the_old_table_readable(spark, target, monkeypatch):
+    target.replace("numbers", spark.range(3))
+    with pytest.raises(PySparkException, match="out of order"):
+        target.replace("numbers", spark.range(9).where("raise_error('out of order') IS NULL"))
+    doubled = target.read("numbers").selectExpr("2 * id AS id")
+    assert_same_rows(target.replace("numbers", doubled), [(0,), (2,), (4,)])
+
+    move = FileSystem.move
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(FileSystem, "move", lambda *paths: (move(*paths), 1 / 0))
+        target.replace("numbers", spark.range(1))
+    target.finish_swap("numbers")
+    assert_same_rows(target.read("numbers"), [(0,)])
+
+
 def test_the_plain_reader_knows_all_three_nulls(spark, tmp_path):
     lines = ["header", '"a,""b""",NULL,2024-01-30 20:00:00,2.5,,NULL,25,100', '"",,,,,,,']
     (tmp_path / "feed.csv").write_text("\n".join(lines))

@@ -158,6 +158,17 @@ def test_the_curve_falls_and_ends_at_the_trained_model(spark, medium):
     assert curve.test_rmse.iloc[-1] == pytest.approx(math.sqrt(squares.mean()))
 
 
+def test_all_two_hundred_trees_beat_the_spread_of_the_labels(spark, medium):
+    curve = jobs.rul_boosting_curve(spark, medium).toPandas().sort_values("round_no")
+    assert list(curve.round_no) == list(range(1, 201))
+    assert curve.train_rmse.diff().max() <= 1e-6
+    examples = jobs.rul_train_test_split(spark, medium).select("equipment_id", "split")
+    labels = examples.join(jobs.rul_training_set(spark, medium), "equipment_id").toPandas()
+    spreads = labels.groupby("split").days_to_failure.std(ddof=0)
+    assert curve.train_rmse.iloc[-1] < spreads["train"]
+    assert curve.test_rmse.iloc[-1] < spreads["test"]
+
+
 def test_trees_learn_from_missing_values_in_any_row_order(spark):
     rows = spark.range(400).selectExpr("id", "nullif(id % 4, 0) AS x", "IF(x IS NULL, 100, x) AS y")
 

@@ -16,10 +16,10 @@ from millwright.operators import alerts, assets, health, profiling, ranking, rea
 from millwright.operators.backlog import backlog_per_asset, maintenance_schedule
 from millwright.plans import assets as asset_jobs
 from millwright.plans import build, condition, reports, telemetry
-from millwright.plans.fleet import REPORTING_TIME, Fleet
+from millwright.plans.fleet import Fleet
 from millwright.plans.sql import plain_sql
 from millwright.sources.outbox import Outbox
-from tests.support import assert_same_rows, keyed, make_source, records, run_sql
+from tests.support import REPORTING_TIME, assert_same_rows, keyed, make_source, records, run_sql
 
 
 def series(asset: str, sensor: str, *values: float, hours_apart: int = 1) -> list[dict]:
@@ -229,16 +229,40 @@ def test_replaying_a_day_publishes_no_check_twice(spark, awkward, target):
     assert fired and keyed(Outbox(target).read(), "check_ts").keys() == fired.keys()
 
 
-def test_an_oversized_check_goes_on_over_pages(spark, target):
-    critical = spark.range(10).selectExpr(
+def numbered_critical_assets(spark, count: int):
+    return spark.range(count).selectExpr(
         "string(id) AS equipment_id", "-id AS health_score", "string(id) AS entry"
     )
-    Outbox(target, page_size=4).publish(critical, REPORTING_TIME)
+
+
+def test_a_check_of_any_size_is_one_message(spark, target, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    Outbox(target).publish(numbered_critical_assets(spark, 100_001), REPORTING_TIME)
+    [sent] = records(Outbox(target).read())
+    assert json.loads(sent["payload"])["message"] == ", ".join(map(str, range(100_000, -1, -1)))
+
+
+def test_a_check_goes_on_over_pages_on_request(spark, target):
+    Outbox(target, page_size=4).publish(numbered_critical_assets(spark, 10), REPORTING_TIME)
     pages = keyed(Outbox(target).read(), "page_no")
     texts = [json.loads(pages[number]["payload"])["message"] for number in sorted(pages)]
     assert texts == ["9, 8, 7, 6", "5, 4, 3, 2", "1, 0"]
 
 
+def test_percentiles_of_nineteen_digit_counters_are_real_values(table):
+    counters = [2**63 - 1 - 7 * step for step in range(100)]
+    wide = [dict(equipment_id="A", operational_hours=n, current_a=1.25) for n in counters]
+    found = profiling.sensor_percentiles(
+        table("equipment", [dict(equipment_id="A", equipment_type="Pump")]),
+        table("sensor_readings", wide),
+        table("sensor_values", []),
+    )
+    assert_same_rows(
+        found.select("sensor_type", "p50", "p95", "p99"),
+        [("operational_hours", counters[50], counters[5], counters[1]), ("current_a", *[1.25] * 3)],
+    )
+
+
 @pytest.mark.parametrize("data", ["medium", "awkward", "empty"])
 def test_percentiles_are_real_values_of_nearly_the_right_rank(spark, request, data):
     source, key = request.getfixturevalue(data), ("equipment_type", "sensor_type")

@@ -5,15 +5,21 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from millwright.ml.anomalies import hourly_series
 from millwright.operators import readings
-from millwright.plans import anomalies, maintenance, remaining_life, reports, search
+from millwright.plans import anomalies, build, maintenance, remaining_life, reports, search
 from millwright.plans.fleet import Fleet
+from millwright.search.index import SearchIndex
+from millwright.search.keyword import keyword_search, term_weights
 from millwright.session import materialize
+from millwright.sources.schemas import MAINTENANCE_DOCS
+from millwright.sources.tables import TableFolder, with_missing_columns
+from tests.support import make_source
 
 
 def plan_of(df) -> str:
@@ -54,17 +60,61 @@ def test_a_busy_asset_is_reduced_before_the_shuffle(spark, reduction, step):
     assert 0 < rows_shuffled(reduction(busy)) < 100
 
 
-def test_readings_are_scanned_once_unless_some_asset_is_crowded(spark, small):
-    trends = Fleet(spark, small).trends
-    trends.collect()
+def test_readings_are_scanned_once_even_if_many_are_tied(spark, tmp_path):
+    reading = dict(reading_id="r", equipment_id="A", reading_ts="2024-01-20", current_a=1)
+    trends = Fleet(spark, make_source(tmp_path, sensor_readings=[reading] * 20)).trends
+    assert [row.points_used for row in trends.collect()] == [5]
     final_plan = plan_of(trends).split("Initial Plan")[0]
     assert final_plan.count("Scan parquet") == 3
 
 
-def test_a_busy_assets_orders_are_split_over_tasks(spark, small, settings):
+def test_the_build_scans_the_readings_twice(spark, small, monkeypatch):
+    plans, frame = [], type(spark.range(0))
+    checkpoint, replace = frame.checkpoint, TableFolder.replace
+
+    def noted(rows):
+        with explaining:
+            plans.append(plan_of(rows))
+        return rows
+
+    explaining = threading.Lock()
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    monkeypatch.setattr(TableFolder, "replace", lambda to, n, rows: replace(to, n, noted(rows)))
+    build.build_derived_tables(spark, small)
+    for table in ("sensor_readings", "sensor_readings_realtime", "sensor_values"):
+        assert "".join(plans).count(f"/{table}.parquet") == 2
+
+
+@pytest.fixture
+def eager_splitting(settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+
+
+def index_of_alike_documents(spark, count: int) -> SearchIndex:
+    documents = spark.range(count).selectExpr(
+        "string(id) AS doc_id",
+        "TIMESTAMP_NTZ '2024-01-01' AS last_updated",
+        "repeat('pump ', int(1 + id % 9)) || IF(id % 10 = 0, id, '') AS content",
+    )
+    return SearchIndex.build(with_missing_columns(documents, MAINTENANCE_DOCS))
+
+
+def test_a_common_terms_postings_are_split_over_tasks(spark, eager_splitting):
+    postings = index_of_alike_documents(spark, 5000).with_frequencies()
+    postings.collect()
+    assert "skew=true" in plan_of(postings)
+
+
+def test_only_each_tasks_best_documents_are_shuffled_for_ranking(spark, table):
+    requests = table("search_requests", [dict(request_id=n, query_text="pump") for n in range(5)])
+    found = keyword_search(index_of_alike_documents(spark, 20_000), requests, limit=3)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert 0 < rows_shuffled(found) <= tasks * 5 * 3
+
+
+def test_a_busy_assets_orders_are_split_over_tasks(spark, small, eager_splitting):
     fleet = Fleet(spark, small)
     busy = fleet.equipment.first().equipment_id
     fleet.work_orders = materialize(
@@ -94,7 +144,9 @@ def test_short_lists_need_no_full_sort(spark, small):
     assert "TakeOrderedAndProject" in plan_of(reports.worst_assets(spark, small))
 
 
-def test_a_search_reads_only_its_terms_from_a_stored_index(spark, small, target):
+def test_a_search_reads_only_its_terms_postings_and_no_text(spark, small, target):
     search.search_index_build(spark, small, target.folder)
+    requests = TableFolder(spark, small).read("search_requests")
+    assert "In(term" in plan_of(term_weights(SearchIndex.load(target), requests, 100))
     plan = plan_of(search.keyword_search(spark, small, index=target.folder))
-    assert "In(term" in plan and "content" not in plan
+    assert "search_postings" not in plan and "content" not in plan

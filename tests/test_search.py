@@ -4,18 +4,22 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from millwright import cli
 from millwright.plans import search as jobs
 from millwright.plans.sql import plain_sql
 from millwright.search import vectors
+from millwright.search.cells import VectorIndex
 from millwright.search.documents import current_documents
 from millwright.search.embedding import CorpusEncoder
 from millwright.search.hybrid import hybrid_search
 from millwright.search.index import SearchIndex
 from millwright.search.keyword import keyword_search
-from millwright.sources.tables import TableFolder
-from tests.support import assert_same_rows, data_set, keyed, make_source, records, run_sql
+from millwright.sources.schemas import MAINTENANCE_DOCS
+from millwright.sources.tables import TableFolder, with_missing_columns
+from tests.support import add_file, assert_same_rows, data_set, keyed, make_source, records, run_sql
 
 
 def version(doc_id: str, day: int, content: str | None, **columns) -> dict:
@@ -112,7 +116,7 @@ def test_learnt_embeddings_find_documents_that_share_no_word_with_the_search(spa
     documents = [version(f"{t}/{n}", 1, f"check the {words(t)}") for t in topics for n in range(40)]
     corpus = table("maintenance_docs", documents)
     fitted = CorpusEncoder.fit(corpus, "content", size=12)
-    encoder = CorpusEncoder.from_table(target.replace("encoder", fitted.to_table(spark)), size=12)
+    encoder = CorpusEncoder.from_table(target.replace("encoder", fitted.to_table()))
 
     asked = [dict(request_id=t, query_text=f"t{t}w0") for t in topics]
     requests = encoder.embed(table("search_requests", asked), "query_text")
@@ -154,3 +158,70 @@ def test_a_callers_encoder_gets_whole_texts_and_no_nulls(spark, tmp_path):
     source = make_source(tmp_path, maintenance_docs=documents)
     embedded = jobs.doc_embedding(spark, source, encoder=lambda texts: [[len(t)] for t in texts])
     assert_same_rows(embedded.drop("last_updated"), [("A", [70_000]), ("B", None)])
+
+
+def test_approximate_search_holds_up_on_vectors_without_clusters(spark, table, target):
+    offered, asked = np.split(np.random.default_rng(3).normal(size=(50_020, 64)), [50_000])
+    embeddings = pa.array(list(offered), pa.list_(pa.float32()))
+    documents = pa.table({"doc_id": list(map(str, range(len(offered)))), "embedding": embeddings})
+    documents = with_missing_columns(spark.createDataFrame(documents), MAINTENANCE_DOCS)
+    rows = [dict(request_id=n, embedding=vector.tolist()) for n, vector in enumerate(asked)]
+    index = VectorIndex.build(documents, target, cells=100)
+    assert index.cells.count() == 100
+    found = keyed(index.search(table("search_requests", rows)), "request_id", "doc_id")
+
+    cosines = asked @ (offered / np.linalg.norm(offered, axis=1, keepdims=True)).T
+    best = {(n, str(doc)) for n, row in enumerate(cosines) for doc in np.argsort(-row)[:10]}
+    assert found.keys() == best
+
+
+def test_every_term_has_a_vector_of_its_own(spark):
+    codes = "array_join(transform(sequence(1, 100), n -> 'c' || (100 * id + n)), ' ') AS text"
+    encoder = CorpusEncoder.fit(spark.range(400).selectExpr(codes), "text", size=2, passes=1)
+    assert encoder.vocabulary.select("term").distinct().count() == 40_000
+    assert encoder.embed(spark.sql("SELECT 'unheard' AS text"), "text").first().embedding is None
+
+
+def letter_counts(texts: list[str]) -> list[list[float]]:
+    return [[text.count(letter) for letter in "aeiou"] for text in texts]
+
+
+def test_stored_embeddings_follow_revisions_and_refuse_another_encoder(spark, tmp_path, target):
+    source = make_source(
+        tmp_path / "source",
+        maintenance_docs=[version("A", 1, "seal leak"), version("B", 1, "hot motor")],
+        search_requests=[dict(request_id=1, query_text="seal")],
+    )
+
+    def best(**options) -> str:
+        return jobs.learnt_vector_search(spark, source, target.folder, 1, **options).first().doc_id
+
+    jobs.doc_embedding(spark, source, target.folder)
+    add_file(source, "maintenance_docs", [version("A", 2, "hot motor"), version("B", 2, "seal")])
+    assert best() == "B"
+
+    jobs.doc_embedding(spark, source, target.folder, encoder=letter_counts)
+    with pytest.raises(ValueError, match="letter_counts"):
+        best()
+    assert best(encoder=letter_counts) == "B"
+
+
+def test_a_typed_search_takes_a_filter_and_covers_newer_documents(spark, tmp_path, target, capsys):
+    def manual(doc_id: str, day: int, content: str) -> dict:
+        return version(doc_id, day, content, category="Machine_Manual")
+
+    documents = [manual("A", 1, "gland seal"), manual("B", 1, "belt"), version("N", 1, "seal")]
+    source = make_source(tmp_path / "source", maintenance_docs=documents)
+    cli.main(["hybrid_search", source, "--text", "SEAL?", "--index", target.folder, "--limit", "2"])
+    assert "gland seal" in capsys.readouterr().out
+
+    stored = [target.version(name) for name in target.names()]
+    add_file(source, "maintenance_docs", [manual("A", 2, "belt"), manual("C", 1, "seal seal")])
+    found = jobs.typed_text_search(
+        spark, source, "seal", "category", "Machine_Manual", target.folder
+    )
+    assert_same_rows(
+        found.select("result_rank", "doc_id", "word_rank", "meaning_rank", "fused_score"),
+        [(1, "C", 1, 1, 2 / 61), (2, "A", None, 2, 1 / 62), (3, "B", None, 3, 1 / 63)],
+    )
+    assert [target.version(name) for name in target.names()] == stored

@@ -6,13 +6,13 @@ import os
 import random
 import time
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from millwright.plans import live
-from millwright.plans.fleet import REPORTING_TIME
 from millwright.plans.sql import plain_sql
 from millwright.sources.outbox import Outbox
 from millwright.sources.schemas import REALTIME_READINGS
@@ -20,7 +20,15 @@ from millwright.sources.tables import TableFolder
 from millwright.streaming.backlog import keep_maintenance_schedule, kept_schedule
 from millwright.streaming.ingest import loaded_files
 from tests import csv_by_hand
-from tests.support import add_file, assert_same_rows, given_tables, keyed, make_source, run_sql
+from tests.support import (
+    REPORTING_TIME,
+    add_file,
+    assert_same_rows,
+    given_tables,
+    keyed,
+    make_source,
+    run_sql,
+)
 
 # For each job: the table that it follows and the SQL of the table that it keeps.
 STREAMS = {
@@ -70,6 +78,44 @@ def test_shuffled_waves_with_restarts_and_a_repeated_batch(
     assert_same_rows(job(spark, source, target.folder), expected)
 
 
+def test_a_trigger_rewrites_only_what_has_changed(spark, tmp_path, target):
+    def reading(asset: str, day: int, current: int) -> dict:
+        time = f"2024-01-{day}"
+        return dict(reading_id="r", equipment_id=asset, reading_ts=time, current_a=current)
+
+    def files() -> set[Path]:
+        found = Path(target.folder).rglob("part-*.parquet")
+        return {file for file in found if "_spare" not in file.parts}
+
+    def refresh() -> tuple[set[str], list[str]]:
+        """The alerting assets, and the bucket of each folder that was written."""
+        before = files()
+        alerting = keyed(live.sensor_alerts_stream(spark, source, target.folder), "equipment_id")
+        return set(alerting), [folder.name for folder in {new.parent for new in files() - before}]
+
+    source = make_source(
+        tmp_path / "source",
+        equipment=[dict(equipment_id=asset) for asset in "ABC"],
+        sensor_readings=[reading(asset, 20, 99) for asset in "ABCD"],
+    )
+    live.sensor_alerts_stream(spark, source, target.folder, buckets=64)
+    assert refresh() == ({"A", "B", "C"}, [])
+
+    add_file(source, "sensor_readings_realtime", [reading("B", 21, 1)])
+    alerting, (state_bucket, table_bucket) = refresh()
+    assert alerting == {"A", "C"} and state_bucket == table_bucket
+
+    add_file(source, "equipment", [dict(equipment_id="D")])
+    assert refresh()[0] == {"A", "C", "D"}
+    assert refresh()[1] == []
+
+
+def test_predictions_follow_the_date_without_new_readings(spark, small, target):
+    live.rul_predictions_stream(spark, small, target.folder, REPORTING_TIME - timedelta(days=9))
+    kept = live.rul_predictions_stream(spark, small, target.folder, REPORTING_TIME)
+    assert_same_rows(kept, run_sql(plain_sql("rul_predictions"), small))
+
+
 def test_a_folder_name_may_look_like_a_pattern(spark, small, tmp_path):
     kept = live.sensor_files_to_notification(spark, small, str(tmp_path / "live [new]"))
     assert_same_rows(kept, live.sensor_files_to_notification(spark, small))
@@ -91,10 +137,11 @@ def test_files_announced_again_after_a_restart_load_once(spark, medium, tmp_path
 def test_landing_files_end_in_one_notification_per_check(spark, medium, tmp_path, target):
     source, waves = held_back(medium, "staged_files", tmp_path / "source", 2)
     later = REPORTING_TIME + timedelta(minutes=5)
-    for wave, as_of in ((waves[0], REPORTING_TIME), (waves[1], later), (waves[0], later)):
+    idle = later + timedelta(minutes=5)
+    for wave, as_of in zip([*waves, *waves], (REPORTING_TIME, later, later, idle)):
         add_file(source, "staged_files", wave)
         critical = live.sensor_files_to_notification(spark, source, target.folder, as_of).toArrow()
-    assert sorted(keyed(Outbox(target).read(), "check_ts")) == [REPORTING_TIME, later]
+    assert sorted(keyed(Outbox(target).read(), "check_ts")) == [REPORTING_TIME, later, idle]
 
     files = csv_by_hand.read_files(pa.concat_tables(waves).to_pylist(), "realtime")
     landed = [dict(zip(REALTIME_READINGS.names, row)) for file in files for row in file.rows]

@@ -4,9 +4,13 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
+from millwright.plans import search
 from millwright.plans import writing as jobs
 from millwright.plans.sql import plain_sql
+from millwright.search.index import SearchIndex
+from millwright.search.keyword import keyword_search
 from millwright.sources import schemas
 from millwright.text.catalog import sample_assets
 from millwright.text.completion import complete
@@ -94,7 +98,7 @@ def test_the_catalogue_numbers_every_subject_and_topic(spark, awkward, small, tm
         assert row["topic"] in row["prompt"] and subject in row["prompt"]
 
 
-def test_the_written_catalogue_has_the_document_layout_and_keeps_its_failures(spark, small, target):
+def test_the_catalogue_replaces_the_documents_and_reports_its_failures(spark, small, table, target):
     def model(prompt: str) -> str:
         if "bulletin" in prompt:
             raise TimeoutError("no answer")
@@ -103,12 +107,35 @@ def test_the_written_catalogue_has_the_document_layout_and_keeps_its_failures(sp
     requests = keyed(jobs.doc_catalog_requests(spark, small), "doc_id")
     assert keyed(jobs.doc_catalog_generation(spark, small), "doc_id").keys() == requests.keys()
 
-    written = jobs.doc_catalog_generation(spark, small, target.folder, model=model)
+    search.search_index_build(spark, small, target.folder)
+    report = jobs.doc_catalog_generation(spark, small, target.folder, model=model)
+    written = target.read_all_columns("maintenance_docs")
     assert written.schema == schemas.layout(schemas.DOCUMENT_BASICS, schemas.DOCUMENT_DETAILS)
     for row in records(written):
         assert row["content"] == requests[row["doc_id"]]["prompt"].upper()
-    failed = keyed(target.read("doc_catalog_answers").where("outcome = 'FAILED'"), "doc_id")
-    assert failed.keys() == {doc_id for doc_id in requests if doc_id.startswith("SAF-")}
+    bulletins = {doc_id for doc_id in requests if doc_id.startswith("SAF-")}
+    assert keyed(written, "doc_id").keys() == requests.keys() - bulletins
+    for answers in (report, target.read("doc_catalog_answers")):
+        failed = keyed(answers.where("outcome = 'FAILED'"), "doc_id")
+        assert failed.keys() == bulletins
+        assert {row["error_message"] for row in failed.values()} == {"TimeoutError: no answer"}
+
+    asked = table("search_requests", [dict(request_id=1, query_text="nameplate")])
+    index = SearchIndex.load(target)
+    assert index.documents.count() == written.count()
+    assert {row.doc_id[:3] for row in keyword_search(index, asked).collect()} == {"SPR"}
+
+
+def test_a_draft_that_comes_back_unchanged_is_not_called_written(spark, small):
+    outcomes = records(jobs.work_order_generation(spark, small))
+    assert outcomes and {row["outcome"] for row in outcomes} <= {"DRAFTED", "SKIPPED"}
+    assert not any(row["written_by"] for row in outcomes)
+
+
+def test_prompts_from_one_partition_are_spread_over_tasks(spark):
+    prompts = spark.range(80, numPartitions=1).selectExpr("string(id) AS prompt")
+    answers = complete(prompts, lambda _: str(TaskContext.get().partitionId()))
+    assert max(Counter(row.completion for row in answers.collect()).values()) <= 10
 
 
 def test_a_sample_repeats_for_its_seed_and_favours_no_part_of_the_register(table):
