@@ -8,7 +8,6 @@ So the saving depends on how well the corpus clusters, but the quality of the re
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import pyarrow as pa

@@ -15,6 +15,7 @@ from millwright.sources.csv_files import FileFormat, in_folders, join_lines, spl
 from millwright.sources.filesystem import FILE_STREAM_OPTIONS, as_pattern
 from millwright.sources.tables import TableFolder
 
+_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _LANDED_AT = """timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time),
                              TIMESTAMP_NTZ '1970-01-01 00:00:00') AS landed_at"""
 _FILE_PATH = """url_decode(replace(substring_index(_metadata.file_path, '/', -2), '+', '%2B'))
@@ -30,7 +31,7 @@ def file_notices(source: TableFolder, streaming: bool = False) -> DataFrame:
         return source.stream("staged_files") if streaming else source.read("staged_files")
     spark = source.spark
     reader = spark.readStream.options(**FILE_STREAM_OPTIONS) if streaming else spark.read
-    listing = reader.format("binaryFile").schema("path STRING")
+    listing = reader.format("binaryFile").schema(_LISTING)
     files = listing.load(f"{as_pattern(source.folder)}/*/*.csv")
     return files.selectExpr(_FILE_PATH, _LANDED_AT, "path AS address")
 

@@ -162,9 +162,9 @@ def test_all_two_hundred_trees_beat_the_spread_of_the_labels(spark, medium):
     curve = jobs.rul_boosting_curve(spark, medium).toPandas().sort_values("round_no")
     assert list(curve.round_no) == list(range(1, 201))
     assert curve.train_rmse.diff().max() <= 1e-6
-    examples = jobs.rul_train_test_split(spark, medium).select("equipment_id", "split")
+    examples = jobs.rul_train_test_split(spark, medium).select("equipment_id", "data_split")
     labels = examples.join(jobs.rul_training_set(spark, medium), "equipment_id").toPandas()
-    spreads = labels.groupby("split").days_to_failure.std(ddof=0)
+    spreads = labels.groupby("data_split").days_to_failure.std(ddof=0)
     assert curve.train_rmse.iloc[-1] < spreads["train"]
     assert curve.test_rmse.iloc[-1] < spreads["test"]
 

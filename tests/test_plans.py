@@ -96,7 +96,7 @@ def index_of_alike_documents(spark, count: int) -> SearchIndex:
     documents = spark.range(count).selectExpr(
         "string(id) AS doc_id",
         "TIMESTAMP_NTZ '2024-01-01' AS last_updated",
-        "repeat('pump ', int(1 + id % 9)) || IF(id % 10 = 0, id, '') AS content",
+        "repeat('pump ', int(1 + id % 9)) || IF(id % 10 = 0, string(id), '') AS content",
     )
     return SearchIndex.build(with_missing_columns(documents, MAINTENANCE_DOCS))
 
