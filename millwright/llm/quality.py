@@ -12,6 +12,7 @@ from millwright.llm.boosted_trees import BoostedTrees, TreeSettings, fit_trees
 from millwright.llm.columns import ids_and_texts
 from millwright.llm.ragged import Ragged
 from millwright.llm.text_statistics import statistics_matrix
+from millwright.session import materialize
 
 
 def train_quality_model(
@@ -30,14 +31,16 @@ def train_quality_model(
     """
     docs = ids_and_texts(docs)
     drawn = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = (
+    known = materialize(
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(((F.min("quality") + F.max("quality")) / 2).alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(*drawn)
-        .limit(max_examples)
     )
+    # Thinned first, so that the rows meeting in the last task do not grow with the number of tasks.
+    share = (2 * max_examples + 100) / max(known.count(), 1)
+    thinned = known.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share)
+    chosen = thinned.orderBy(*drawn).limit(max_examples)
 
     def measure(texts: pa.Array) -> list[pa.Array]:
         rows = statistics_matrix(texts)
