@@ -1,10 +1,10 @@
 """Incremental secret scans over every version of every document, in Spark SQL alone.
 
 A text is addressed by its SHA-256, as a blob, and a rule by a hash of its definition. A ledger
-records what each rule found in each blob, including nothing. A scan reads only the pairs of blob and
-rule that the ledger lacks, and then joins the findings back to every row that holds the blob. So an
-unchanged text is never searched twice, and a new or edited rule costs one search by that rule alone.
-The ledger holds hashes and offsets, never a secret.
+records what each rule found in each blob, including nothing. A scan searches only the pairs of blob
+and rule that the ledger lacks, and then joins the findings back to every row that holds the blob.
+So an unchanged text is never searched twice, and a new or edited rule costs one search by that rule
+alone. The ledger holds hashes and offsets, never a secret.
 """
 
 from __future__ import annotations
@@ -115,16 +115,9 @@ def update_ledger(versions: DataFrame, tables: TableFolder, rules: Sequence[Rule
     """
     if not rules:
         raise ValueError("Give at least one rule.")
-    blobs = versions.select(_blob().alias("blob"), whole_text().alias("text"))
-    blobs = blobs.dropDuplicates(["blob"])
-    wanted = F.lit([rule.version for rule in rules])
-    if tables.exists(LEDGER):
-        seen = tables.read(LEDGER, _LEDGER_COLUMNS).groupBy("blob")
-        blobs = blobs.join(seen.agg(F.collect_set("rule_version").alias("seen")), "blob", "left")
-        wanted = F.array_except(wanted, F.coalesce("seen", F.array()))
     searches = [F.when(F.array_contains("wanted", rule.version), _search(rule)) for rule in rules]
     matches = (
-        blobs.withColumn("wanted", wanted)
+        _unseen(versions, tables, rules)
         .select("blob", F.inline_outer(F.array(*searches)))
         .where("rule_version IS NOT NULL")
         .select("blob", "rule_version", "least", F.posexplode_outer("parts").alias("place", "part"))
@@ -143,6 +136,28 @@ def update_ledger(versions: DataFrame, tables: TableFolder, rules: Sequence[Rule
     tables.append(LEDGER, rows.selectExpr("blob", "rule_version", "end - size AS start", "end"))
 
 
+def _unseen(versions: DataFrame, tables: TableFolder, rules: Sequence[Rule]) -> DataFrame:
+    """Each ``blob`` that is due for a search, once, with its ``text`` and the ``wanted`` rules.
+
+    Only hashes are held against the ledger, so a small increment shuffles only its own texts.
+    """
+    blobs = versions.select(_blob().alias("blob"), whole_text().alias("text"))
+    every_rule = F.lit([rule.version for rule in rules])
+    if not tables.exists(LEDGER):
+        return blobs.dropDuplicates(["blob"]).withColumn("wanted", every_rule)
+    ledger = tables.read(LEDGER, _LEDGER_COLUMNS)
+    seen = ledger.groupBy("blob").agg(F.collect_set("rule_version").alias("seen"))
+    due = materialize(
+        blobs.select("blob")
+        .distinct()
+        .join(seen, "blob", "left")
+        .select("blob", F.array_except(every_rule, F.coalesce("seen", F.array())).alias("wanted"))
+        .where("size(wanted) > 0")
+    )
+    due = broadcast_if_small(due, due.count() * len(rules))
+    return blobs.join(due, "blob").dropDuplicates(["blob"])
+
+
 def _blob() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
 
