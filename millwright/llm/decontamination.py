@@ -40,7 +40,9 @@ def plain_words(text: str) -> list[str]:
     return _WORD.findall(unicodedata.normalize("NFKC", text).casefold())
 
 
-def edit_distances(pattern: Sequence[int], text: Sequence[int], anchored: bool = False) -> list[int]:
+def edit_distances(
+    pattern: Sequence[int], text: Sequence[int], anchored: bool = False
+) -> list[int]:
     """For each symbol of ``text``, the least edits from ``pattern`` to a passage that ends there.
 
     If ``anchored``, the passage must start where the text does.

@@ -13,7 +13,7 @@ import re
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.llm.columns import let, unused_name, whole_text
@@ -118,7 +118,7 @@ def _votes(texts: DataFrame, templates: Sequence[Template], gram_words: int) ->
 
 
 def _merge_diagonals(votes: DataFrame) -> DataFrame:
-    """A span for each diagonal that leads its neighbours and has enough votes together with them."""
+    """A span for each diagonal that leads its neighbours and, with them, has enough votes."""
     centre = F.explode(F.expr("sequence(diagonal - reach, diagonal + reach)"))
     merged = (
         votes.withColumn("centre", centre)

@@ -1,9 +1,9 @@
 """Shuffling pairs of a hash and its owner, packed by bucket.
 
 A corpus has about one such pair per word. As Spark rows they would take several times the space of
-the texts, so a task packs all its pairs for one bucket into one row. Buckets grow in number with the
-corpus, and senders pass on each hash once per slice of text, so a bucket stays small even if a third
-of all documents hold one of its hashes.
+the texts, so a task packs all its pairs for one bucket into one row. Buckets grow in number with
+the corpus, and senders pass on each hash once per slice of text, so a bucket stays small even if a
+third of all documents hold one of its hashes.
 """
 
 from __future__ import annotations

@@ -3,9 +3,9 @@
 Every repeat of ``min_words`` words contains a whole block of half that length, counted from the
 start of the earlier document. So the work has three steps:
 
-1. Index those non-overlapping blocks, and probe the index with every rolling window of block length.
+1. Index those non-overlapping blocks, and probe the index with every rolling window as long.
 2. Extend each hit, on both its sides, to the full-length windows around it, and keep the windows
-   that an earlier document has too. They are compared through their hashes rather than pair by pair,
+   that an earlier document has too. They are compared through their hashes, not pair by pair,
    so a passage that a million documents share costs a million steps and not their square.
 3. Merge each document's overlapping windows into maximal repeats, and cut these out.
 """
@@ -76,7 +76,7 @@ class _Search:
         return (self.min_words + 1) // 2
 
     def anchors_and_probes(self, batches: Batches) -> Batches:
-        """Send each hash once per slice. One that several of its documents hold is a hit already."""
+        """Send each hash once per slice. One that several documents hold is a hit already."""
         for batch in text_slices(batches):
             windows = window_hashes(split_words(batch["text"]).hashed(), self.block_words)
             postings = Postings.of_rows(windows, batch["doc_id"].to_numpy())
@@ -88,7 +88,7 @@ class _Search:
             yield Postings(hashes.astype(np.uint32), owners).pack_by_owner("found", self.buckets)
 
     def probe(self, bucket: pa.Table) -> pa.Table:
-        """Tell both documents of each hit. Short hashes allow false hits, which extend to nothing."""
+        """Tell both documents of each hit. False hits of the short hashes extend to nothing."""
         anchors, probes, found = (
             Postings.unpack(bucket, role, np.uint32) for role in ("anchor", "probe", "found")
         )

@@ -7,7 +7,6 @@ from pathlib import Path
 import hypothesis
 import numpy as np
 import pyarrow as pa
-import pytest
 import sentencepiece
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -37,7 +36,9 @@ def test_the_trie_finds_every_key_but_none_across_a_limit(keys, first, second):
     ]
 
 
-@hypothesis.given(st.lists(st.text(max_size=30) | st.text(f" a\n{MARKER}", max_size=40), max_size=4))
+@hypothesis.given(
+    st.lists(st.text(max_size=30) | st.text(f" a\n{MARKER}", max_size=40), max_size=4)
+)
 @hypothesis.settings(max_examples=200, deadline=None, database=None)
 def test_any_text_survives_the_round_trip(unigram, texts):
     decoded = unigram.decode(unigram.encode(pa.array(texts, pa.string())))
