@@ -44,22 +44,33 @@ def test_derived_tables_stay_in_the_jvm_and_pair_no_rows(spark, small, table):
     assert "SinglePartition" not in plan.split("Subqueries")[0]
 
 
-@pytest.mark.parametrize(
-    "reduction",
-    [readings.latest_readings, readings.sensor_summary, readings.recent_values, hourly_series],
-    ids=lambda reduction: reduction.__name__,
-)
-@pytest.mark.parametrize("step", ["id", "id DIV 100000"], ids=["all different", "mass copies"])
-def test_a_busy_asset_is_reduced_before_the_shuffle(spark, reduction, step):
-    busy = spark.range(200_000, numPartitions=4).selectExpr(
+@pytest.fixture(params=["id", "id DIV 100000"], ids=["all different", "mass copies"])
+def busy(spark, request):
+    """200,000 readings of one asset, in four tasks."""
+    step = request.param
+    return spark.range(200_000, numPartitions=4).selectExpr(
         f"string({step}) AS reading_id",
         "IF(id < 0, NULL, 'busy') AS equipment_id",
         f"TIMESTAMP_NTZ '2024-01-01' + ({step}) * INTERVAL 1 SECOND AS reading_ts",
         *(f"({step}) % 7 AS {sensor}" for sensor in readings.SENSOR_COLUMNS),
     )
+
+
+@pytest.mark.parametrize(
+    "reduction",
+    [readings.latest_readings, readings.sensor_summary, hourly_series],
+    ids=lambda reduction: reduction.__name__,
+)
+def test_a_busy_asset_is_reduced_before_the_shuffle(busy, reduction):
     assert 0 < rows_shuffled(reduction(busy)) < 100
 
 
+def test_each_task_shuffles_just_the_latest_values_of_a_busy_asset(busy):
+    tasks, points = 4, 5
+    shuffled = rows_shuffled(readings.recent_values(busy, points=points))
+    assert shuffled == tasks * len(readings.SENSOR_COLUMNS) * points
+
+
 def test_readings_are_scanned_once_even_if_many_are_tied(spark, tmp_path):
     reading = dict(reading_id="r", equipment_id="A", reading_ts="2024-01-20", current_a=1)
     trends = Fleet(spark, make_source(tmp_path, sensor_readings=[reading] * 20)).trends
@@ -101,7 +112,9 @@ def index_of_alike_documents(spark, count: int) -> SearchIndex:
     return SearchIndex.build(with_missing_columns(documents, MAINTENANCE_DOCS))
 
 
-def test_a_common_terms_postings_are_split_over_tasks(spark, eager_splitting):
+def test_a_common_terms_postings_are_split_over_tasks(spark, settings, eager_splitting):
+    # Spark splits a key between the tasks that wrote it, so the documents must stay in several.
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     postings = index_of_alike_documents(spark, 5000).with_frequencies()
     postings.collect()
     assert "skew=true" in plan_of(postings)
