@@ -7,11 +7,13 @@ multiplied:
 1. Bounds derived from the sizes give each set signatures, of which linked sets share one.
 2. The holders of a signature join the *neighbourhood* of the lowest among them. A set lies in few
    neighbourhoods, most sets in none, and every link lies within one.
-3. A neighbourhood is cut into blocks of bounded size, and each two blocks are multiplied in a task
-   of their own. Pairs whose overlap is below the bound for their sizes are discarded there.
+3. In a crowded neighbourhood, the sets close to its centre form a *clique*. Their sizes and their
+   overlap with the centre prove that they link, so they are never multiplied with each other.
+4. A neighbourhood is cut into blocks of bounded size, and each other two blocks are multiplied on
+   their own. Pairs whose overlap is below the bound for their sizes are discarded there.
 
-A product passes on link counts and a spanning forest, never its pairs. The work for a group of
-different near copies is still quadratic, as exact link counts demand, but is spread evenly.
+A product passes on link counts and a spanning forest, never its pairs. A crowd of close copies
+costs linear work. Its looser members are each multiplied with the whole crowd, block by block.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.batches import list_of_structs, text_slices, with_text_columns
+from millwright.llm.cliques import clique_links, find_cliques
 from millwright.llm.columns import ids_and_texts, unused_name, whole_text
 from millwright.llm.components import connected_components, lowest_reachable
 from millwright.llm.postings import PACKED, Postings, bucket_count
@@ -75,7 +78,7 @@ def jaccard_components(docs: DataFrame, settings: JaccardSettings = JaccardSetti
     shared id links nothing. A null id is never the smallest, so only a component without any id has
     a null ``component_id``. Other columns are ignored, and an empty table gives no rows.
     """
-    return _grouped_rows(ids_and_texts(docs), settings).select(
+    return _grouped_rows(ids_and_texts(docs), settings, count_links=True).select(
         "row.doc_id", "n_shingles", F.col("first_row.doc_id").alias("component_id"), "n_links"
     )
 
@@ -88,7 +91,7 @@ def drop_near_duplicates(
     Rows without words belong to no group and all stay. See ``jaccard_components`` for the rest.
     """
     key = unused_name(docs, "row")
-    linked = _grouped_rows(ids_and_texts(docs), settings).where("n_links > 0")
+    linked = _grouped_rows(ids_and_texts(docs), settings, count_links=False).where("n_links > 0")
     is_first = F.col("row") == F.col("first_row")
     surplus = materialize(
         linked.groupBy(F.col("row").alias(key), is_first.alias("is_first"))
@@ -111,21 +114,26 @@ def _row_key() -> Column:
     )
 
 
-def _grouped_rows(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Each ``row`` key with ``n_shingles``, ``n_links`` and the ``first_row`` of its component."""
+def _grouped_rows(docs: DataFrame, settings: JaccardSettings, count_links: bool) -> DataFrame:
+    """Each ``row`` key with ``n_shingles``, ``n_links`` and the ``first_row`` of its component.
+
+    Without ``count_links``, ``n_links`` only tells whether the row has any link.
+    """
     docs = docs.select(_row_key().alias("row"), "text")
     rows, common = _measure(docs, settings)
     sets = materialize(
         rows.where("n_shingles > 0")
         .groupBy("digest", "digest_rest", "n_shingles")
         .agg(F.min("row").alias("row"), F.count("*").alias("copies"))
-    ).withColumn("node", F.monotonically_increasing_id())
-    sets = materialize(sets)
+        .withColumn("node", F.monotonically_increasing_id())
+    )
     shingle_count = rows.agg(F.sum("n_shingles")).first()[0] or 0
     signature_count = int(2 * shingle_count * (1 / settings.exact_threshold - 1))
 
     members = _neighbourhoods(_shared_signatures(docs, settings, common, signature_count))
-    products = materialize(_multiply(docs, materialize(sets.join(members, "digest")), settings))
+    candidates = materialize(sets.join(members, "digest"))
+    candidates = _with_cliques(docs, candidates, settings, count_links)
+    products = materialize(_multiply(docs, candidates, settings).union(clique_links(candidates)))
     roots = connected_components(products.where("node != parent"))
     links = products.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
@@ -231,37 +239,91 @@ def _neighbourhoods(signed: DataFrame) -> DataFrame:
     return members.agg(F.sort_array(F.collect_set("lowest")).alias("neighbourhoods"))
 
 
-def _multiply(docs: DataFrame, candidates: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Rows of ``node``, a ``parent`` in its component, and a share of its ``n_links``."""
-    each = F.posexplode("neighbourhoods").alias("earlier", "neighbourhood")
-    load = F.greatest(
-        F.count("*") / settings.block_rows, F.sum("n_shingles") / settings.block_shingles
+def _load(settings: JaccardSettings) -> Column:
+    """How many blocks a group of sets fills, as a fraction."""
+    rows, entries = F.count("*"), F.sum("n_shingles")
+    return F.greatest(rows / settings.block_rows, entries / settings.block_shingles).alias("load")
+
+
+def _with_texts(docs: DataFrame, nodes: DataFrame, size: int | None = None) -> DataFrame:
+    """Each of the ``nodes`` once, with the text of its ``row``."""
+    return docs.join(broadcast_if_small(nodes, size), "row").dropDuplicates(["node"])
+
+
+def _with_cliques(
+    docs: DataFrame, candidates: DataFrame, settings: JaccardSettings, pairwise: bool
+) -> DataFrame:
+    """Add the ``clique``, if any, that a set has in the most crowded of its neighbourhoods."""
+    memberships = candidates.withColumn("home", F.explode("neighbourhoods"))
+    crowded = materialize(memberships.groupBy("home").agg(_load(settings)).where("load > 1"))
+    if not (count := crowded.count()):
+        return candidates.withColumn("clique", F.lit(None).cast("bigint"))
+    homes = materialize(
+        memberships.join(broadcast_if_small(crowded, count), "home")
+        .groupBy("row", "node")
+        .agg(F.max_by("home", F.struct("load", "home")).alias("home"))
     )
-    large = materialize(
-        candidates.select(each, "n_shingles")
+
+    def as_lists(texts: pa.Array) -> list[pa.Array]:
+        sets = shingle_sets(texts, settings.shingle_words)
+        return [Ragged(sets.values.view(np.int64), sets.offsets).to_lists()]
+
+    members = with_text_columns(_with_texts(docs, homes), "shingles ARRAY<BIGINT>", as_lists)
+    members = materialize(members.select("node", "home", "shingles"))
+    cliques = find_cliques(members, settings.exact_threshold, pairwise)
+    return materialize(candidates.join(cliques, "node", "left"))
+
+
+def _block_plan(candidates: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """How to cut each neighbourhood that overfills one block.
+
+    Its largest clique, the ``main_clique``, takes the blocks from ``open_blocks`` up to ``blocks``.
+    """
+    return materialize(
+        candidates.withColumn("neighbourhood", F.explode("neighbourhoods"))
+        .groupBy("neighbourhood", "clique")
+        .agg(_load(settings))
         .groupBy("neighbourhood")
-        .agg(F.ceil(load).alias("blocks"))
-        .where("blocks > 1")
+        .agg(
+            F.sum("load").alias("load"),
+            F.expr("max(struct(load, clique)) FILTER (WHERE clique IS NOT NULL) AS main"),
+        )
+        .where("load > 1")
+        .selectExpr(
+            "neighbourhood",
+            "main.clique AS main_clique",
+            "ceil(load - zeroifnull(main.load)) AS open_blocks",
+            "open_blocks + ceil(zeroifnull(main.load)) AS blocks",
+        )
     )
+
+
+def _multiply(docs: DataFrame, candidates: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Rows of ``node``, a ``parent`` in its component, and a share of its ``n_links``."""
     memberships = candidates.agg(F.sum(F.size("neighbourhoods"))).first()[0] or 0
-    wanted = candidates.select("row", "node", "copies", "neighbourhoods")
-    texts = docs.join(broadcast_if_small(wanted, memberships), "row").dropDuplicates(["node"])
+    wanted = candidates.select("row", "node", "copies", "clique", "neighbourhoods")
     matrix = with_text_columns(
-        texts,
+        _with_texts(docs, wanted, memberships),
         "shingles BINARY",
         lambda texts: [shingle_sets(texts, settings.shingle_words).to_binary()],
     )
     dealt = (
-        matrix.select("*", each)
-        .join(broadcast_if_small(large), "neighbourhood", "left")
+        matrix.select("*", F.posexplode("neighbourhoods").alias("earlier", "neighbourhood"))
+        .join(broadcast_if_small(_block_plan(candidates, settings)), "neighbourhood", "left")
+        .fillna(1, ["open_blocks", "blocks"])
+        .withColumn("partners", F.expr("IF(clique = main_clique, open_blocks, blocks)"))
+        .where("partners > 0")
         .selectExpr(
             "node",
             "copies",
+            "clique",
             "shingles",
             "neighbourhood",
             "slice(neighbourhoods, 1, earlier) AS earlier",
-            "pmod(xxhash64(node), coalesce(blocks, 1)) AS block",
-            "explode(sequence(0, coalesce(blocks, 1) - 1)) AS other",
+            """IF(clique = main_clique,
+                  open_blocks + pmod(xxhash64(node), blocks - open_blocks),
+                  pmod(xxhash64(node), open_blocks)) AS block""",
+            "explode(sequence(0, partners - 1)) AS other",
         )
         .selectExpr("* EXCEPT (other)", "least(block, other) AS i", "greatest(block, other) AS j")
     )
@@ -283,7 +345,9 @@ def _link_blocks(rows: pa.Table, threshold: Fraction) -> pa.Table:
     linked = overlaps * threshold.denominator >= unions * threshold.numerator
     if i[0] == j[0]:
         linked = np.triu(linked, 1)
-    # Two sets may meet in several neighbourhoods. Their link counts in the first.
+    # A link within a clique is counted there; any other in the first neighbourhood of both sets.
+    cliques = rows["clique"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    linked &= np.not_equal.outer(cliques[left], cliques[right]) | (cliques[right] < 0)
     earlier = Ragged.of_lists(rows["earlier"].combine_chunks())
     linked &= overlap_counts(earlier.take(left), earlier.take(right)) == 0
 

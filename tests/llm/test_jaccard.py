@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from millwright.llm import jobs
+from millwright.llm import jaccard, jobs
 from millwright.llm.components import connected_components
 from millwright.llm.jaccard import JaccardSettings, drop_near_duplicates, jaccard_components
 from millwright.llm.ragged import Ragged
@@ -114,6 +114,26 @@ def test_small_blocks_and_shuffled_joins_lose_no_link(spark, settings, monkeypat
     assert_same_rows(jaccard_components(frame(spark, rows), join), join_by_hand(rows, join))
 
 
+def test_crowds_of_close_and_loose_copies_keep_every_link_and_group(spark):
+    base, join = prose(7, 160), JaccardSettings(block_rows=40)
+    texts = [edited(base, 1 + seed % 7, seed) for seed in range(280)]
+    rows = list(enumerate([*texts, *texts[:30], *families()]))
+    expected = join_by_hand(rows, join)
+    assert_same_rows(jaccard_components(frame(spark, rows), join), expected)
+    kept = drop_near_duplicates(frame(spark, rows), join).select("doc_id")
+    assert_same_rows(kept, list({(component,) for _, _, component, _ in expected}))
+
+
+def test_a_crowd_of_close_copies_is_linked_without_any_product(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("Two blocks were multiplied.")
+
+    monkeypatch.setattr(jaccard, "_link_blocks", refuse)
+    rows = [(number, f"{prose(7, 100)} visitor {number}") for number in range(3000)]
+    found = jaccard_components(frame(spark, rows)).drop("doc_id").distinct()
+    assert_same_rows(found, [(98, 0, 2999)])
+
+
 def test_awkward_rows_and_an_empty_table(spark):
     rows, join = awkward_rows(), JaccardSettings()
     docs = frame(spark, rows).withColumns({"row": F.lit(1), "n_shingles": F.lit("x")})
