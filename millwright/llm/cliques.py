@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.operators.joining import broadcast_if_small
-from millwright.operators.ranking import ascending, top_per_group
 from millwright.session import materialize
 
-# So many members choose a centre. Any centre gives exact results; a good one saves more work.
+# About so many members choose a centre. Any centre gives exact results; a good one saves more work.
 _VOTERS = 31
 
 
@@ -27,7 +26,9 @@ def find_cliques(members: DataFrame, threshold: Fraction, pairwise: bool) -> Dat
     Any two nodes of a clique link directly if ``pairwise``, and otherwise at least through a third.
     ``members`` holds each node once, with its sorted ``shingles``, and is read more than once.
     """
-    voters = top_per_group(members, ["home"], ascending("xxhash64(node)", "node"), _VOTERS, "place")
+    crowds = materialize(members.groupBy("home").agg(F.count("*").alias("crowd")))
+    is_voter = F.pmod(F.xxhash64("node"), F.col("crowd")) < _VOTERS
+    voters = members.join(broadcast_if_small(crowds), "home").where(is_voter)
     centres = (
         voters.selectExpr("home", "shingles", "count(*) OVER (PARTITION BY home) AS voters")
         .select("home", "voters", F.explode("shingles").alias("shingle"))
