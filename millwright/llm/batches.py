@@ -16,13 +16,15 @@ from pyspark.sql.types import StructType
 from millwright.llm.columns import unused_name, whole_text
 
 # Working arrays take some tens of bytes for each byte of text.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
+# Steps that sum up a slice before a shuffle send fewer rows if it is larger.
+SUMMED_SLICE_BYTES = 2 << 20
 
 
-def slices(sizes: pa.Array) -> Iterator[slice]:
-    """Runs of rows that hold at most ``SLICE_BYTES`` besides their first row."""
+def slices(sizes: pa.Array, most: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of rows whose sizes, besides that of their first row, add up to ``most`` or less."""
     ends = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(ends // most)) + 1
     return (slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(sizes)]))
 
 
@@ -30,7 +32,8 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut Spark's batches, which are sized by rows, by the size of their ``text``."""
     for batch in batches:
         if batch.num_rows:
-            yield from (batch[rows] for rows in slices(pc.binary_length(batch["text"])))
+            sizes = pc.binary_length(batch["text"])
+            yield from (batch[rows] for rows in slices(sizes, SUMMED_SLICE_BYTES))
 
 
 def with_text_columns(
@@ -38,16 +41,16 @@ def with_text_columns(
 ) -> DataFrame:
     """Add ``columns``, given as DDL, which ``compute`` makes from texts without nulls.
 
-    Only the text travels to Python, and only the new columns travel back.
+    Only the text travels to Python, and only the new columns travel back, a slice at a time.
     """
     schema = StructType.fromDDL(columns)
     layout = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
-    def computed(texts: pa.Array) -> pa.Array:
-        parts = (compute(texts[rows]) for rows in slices(pc.binary_length(texts)))
-        structs = [pa.StructArray.from_arrays(part, schema.names) for part in parts]
-        return pa.concat_arrays([struct.cast(layout) for struct in structs])
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in slices(pc.binary_length(texts)):
+                yield pa.StructArray.from_arrays(compute(texts[rows]), schema.names).cast(layout)
 
     # Marked so that the optimizer does not copy the call into a later filter.
     result = unused_name(docs, "computed")

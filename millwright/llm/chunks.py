@@ -9,7 +9,6 @@ import pyarrow as pa
 
 from millwright.llm.ragged import Ragged
 
-CACHE_BYTES = 96 << 20
 # What Python needs for a dictionary entry and its two byte strings, besides their contents.
 _ENTRY_BYTES = 130
 
@@ -17,10 +16,12 @@ _ENTRY_BYTES = 130
 class ChunkEncoder(ABC):
     """Turns texts into 32-bit ids, where the ids of a text are those of its chunks in order.
 
-    Broadcast an encoder, and each Python worker keeps its cache from one task to the next.
+    Broadcast an encoder, and each Python worker keeps its cache from one task to the next. The
+    cache starts afresh once it takes more than ``cache_bytes``.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, cache_bytes: int = 48 << 20):
+        self._cache_bytes = cache_bytes
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -44,7 +45,7 @@ class ChunkEncoder(ABC):
         return Ragged(ids.values, ids.offsets[np.searchsorted(bounds, data.offsets)])
 
     def _look_up(self, chunks: list[bytes]) -> Ragged:
-        if self._known_bytes > CACHE_BYTES:
+        if self._known_bytes > self._cache_bytes:
             self._known, self._known_bytes = {}, 0
         if new := [chunk for chunk in chunks if chunk not in self._known]:
             ids = self.encode_chunks(new)

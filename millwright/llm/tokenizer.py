@@ -14,6 +14,8 @@ from millwright.llm.chunks import ChunkEncoder
 from millwright.llm.ragged import Ragged
 
 _CHUNKS_PER_CALL = 2000
+# Merging a word anew is slow, so a large cache pays.
+_CACHE_BYTES = 96 << 20
 
 
 def vocabulary_file(name: str) -> str:
@@ -30,7 +32,7 @@ class Tokenizer(ChunkEncoder):
     """
 
     def __init__(self, path: str, special_as_text: bool = False):
-        super().__init__()
+        super().__init__(_CACHE_BYTES)
         self._definition = Path(path).read_text(encoding="utf-8")
         self._special_as_text = special_as_text
         self._cuts_at_spaces = _cuts_at_spaces(json.loads(self._definition))

@@ -15,7 +15,7 @@ import tokenizers
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from millwright.llm import chunks, jobs
+from millwright.llm import jobs
 from millwright.llm.token_counts import length_histogram, length_quantiles, truncated_totals
 from millwright.llm.token_files import SequenceFile, read_token_files, write_token_files
 from millwright.llm.tokenizer import Tokenizer, vocabulary_file
@@ -46,7 +46,7 @@ def test_special_tokens_can_be_read_as_plain_text(tokenizer):
 
 
 def test_a_full_cache_starts_afresh(tokenizer, library_ids, monkeypatch):
-    monkeypatch.setattr(chunks, "CACHE_BYTES", 1000)
+    monkeypatch.setattr(tokenizer, "_cache_bytes", 1000)
     for text in (prose(seed, 50, vocabulary=80) for seed in range(4)):
         assert tokenizer.encode(pa.array([text])).values.tolist() == library_ids(text)
 
