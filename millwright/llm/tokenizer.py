@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import string
+from collections.abc import Iterable
 from functools import cached_property
 from pathlib import Path
 
@@ -18,6 +20,14 @@ _CHUNKS_PER_CALL = 2000
 _CACHE_BYTES = 96 << 20
 
 
+def _byte_set(characters: Iterable[str]) -> np.ndarray:
+    """For each byte value, whether it is one of these ASCII characters."""
+    return np.isin(np.arange(256), list(map(ord, characters)))
+
+
+_IS_LETTER_OR_DIGIT = _byte_set(string.ascii_letters + string.digits)
+
+
 def vocabulary_file(name: str) -> str:
     """The path of a file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -35,7 +45,10 @@ class Tokenizer(ChunkEncoder):
         super().__init__(_CACHE_BYTES)
         self._definition = Path(path).read_text(encoding="utf-8")
         self._special_as_text = special_as_text
-        self._cuts_at_spaces = _cuts_at_spaces(json.loads(self._definition))
+        definition = json.loads(self._definition)
+        self._cuts_at_spaces = _cuts_at_spaces(definition)
+        reserved = "".join(token["content"] for token in definition["added_tokens"])
+        self._is_mark = _byte_set(set(string.punctuation) - set(reserved))
         self.largest_id = max(self._load().get_vocab().values())
 
     def _load(self) -> tokenizers.Tokenizer:
@@ -50,7 +63,10 @@ class Tokenizer(ChunkEncoder):
         return self._load()
 
     def chunk_starts(self, data: np.ndarray) -> np.ndarray:
-        """Byte-level tokens never cross the start of white space, nor the space before a word."""
+        """Byte-level tokens never cross the start of white space, nor the space before a word.
+
+        Nor do they join a word to the mark after it, so the word is cached once for all marks.
+        """
         starts = np.zeros(len(data), bool)
         if self._cuts_at_spaces:
             space, visible = data == 0x20, (data > 0x20) & (data < 0x7F)
@@ -58,6 +74,7 @@ class Tokenizer(ChunkEncoder):
             starts_word = visible | (data > 0xC2) & ((data < 0xE1) | (data > 0xE3))
             starts[1:] = visible[:-1] & (space | (data == 0x0A))[1:]
             starts[:-1] |= space[:-1] & starts_word[1:]
+            starts[1:] |= _IS_LETTER_OR_DIGIT.take(data[:-1]) & self._is_mark.take(data[1:])
         return starts
 
     def encode_chunks(self, chunks: list[bytes]) -> Ragged:
