@@ -23,6 +23,7 @@ from millwright.llm.batches import with_text_columns
 from millwright.llm.chunks import ChunkEncoder
 from millwright.llm.columns import unused_name, whole_text
 from millwright.llm.ragged import Ragged, ranges
+from millwright.llm.sharing import share
 from millwright.llm.words import scramble, window_hashes
 from millwright.session import materialize
 
@@ -193,7 +194,7 @@ def find_contamination(
 
 
 def _search(docs: DataFrame, index: _ItemIndex, column: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared = share(docs.sparkSession, index)
     return with_text_columns(
         docs, f"{column} {_MATCHES_DDL}", lambda texts: [shared.value.matches(texts)]
     )

@@ -33,6 +33,7 @@ from millwright.llm.columns import ids_and_texts, unused_name, whole_text
 from millwright.llm.components import connected_components, lowest_reachable
 from millwright.llm.postings import PACKED, Postings, bucket_count
 from millwright.llm.ragged import Ragged
+from millwright.llm.sharing import share
 from millwright.llm.shingles import CommonShingles, set_digests, shingle_sets, signatures
 from millwright.llm.sparse_product import overlap_counts
 from millwright.operators.joining import broadcast_if_small
@@ -202,7 +203,7 @@ def _shared_signatures(
 ) -> DataFrame:
     """Rows of ``signature`` and ``digest``, for the signatures that different sets hold."""
     buckets = bucket_count(docs.sparkSession, expected)
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+    shared = share(docs.sparkSession, common)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

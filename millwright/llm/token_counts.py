@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.llm.batches import with_text_columns
+from millwright.llm.sharing import share
 from millwright.llm.tokenizer import Tokenizer
 from millwright.session import materialize
 
@@ -23,7 +24,7 @@ _BAND = 1024
 
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add ``length``, the number of tokens in the text; 0 for a null or empty one."""
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = share(docs.sparkSession, tokenizer)
     return with_text_columns(
         docs, "length BIGINT", lambda texts: [shared.value.encode(texts).lengths]
     )

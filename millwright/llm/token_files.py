@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from millwright.llm.batches import list_of_structs, text_slices
 from millwright.llm.columns import ids_and_texts
 from millwright.llm.ragged import Ragged, offsets_of
+from millwright.llm.sharing import share
 from millwright.llm.tokenizer import Tokenizer
 from millwright.session import materialize
 from millwright.sources.tables import TableFolder
@@ -109,7 +110,7 @@ def write_token_files(
     location = tables.files.address_of(tables.folder)
     fits_16_bits = max(tokenizer.largest_id, end_id, pad_id) < 1 << 16
     layout = _Layout(sequence_length, np.uint16 if fits_16_bits else np.uint32, pad_id)
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = share(docs.sparkSession, tokenizer)
 
     def encode(batch: pa.RecordBatch) -> tuple[pa.Array, Ragged]:
         ids = shared.value.encode(batch["text"])

@@ -20,6 +20,7 @@ from millwright.llm.batches import slices, with_text_columns
 from millwright.llm.chunks import ChunkEncoder
 from millwright.llm.double_array import DoubleArrayTrie
 from millwright.llm.ragged import Ragged, ranges, run_starts
+from millwright.llm.sharing import share
 
 # Stands for a space within a piece.
 MARKER = "\u2581"
@@ -147,7 +148,7 @@ def encode_pieces(docs: DataFrame, model: UnigramModel) -> DataFrame:
     pieces. A marker character in the text itself is spelt in bytes, so it does not come back as a
     space. Each row is encoded on its own, repeated or not, and an empty table stays empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     def encode(texts: pa.Array) -> list:
         ids = shared.value.encode(texts)
@@ -165,7 +166,7 @@ def decode_pieces(encoded: DataFrame, model: UnigramModel) -> DataFrame:
     A null list gives the empty text. Null, special and unknown ids are skipped, and byte pieces
     that form no character become U+FFFD.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    shared = share(encoded.sparkSession, model)
 
     @F.arrow_udf("STRING")
     def decode(ids: pa.Array) -> pa.Array:
