@@ -112,7 +112,12 @@ def sensor_peaks(equipment: DataFrame, wide: DataFrame, values: DataFrame) -> Da
 
 def recent_values(wide: DataFrame, values: DataFrame | None = None, points: int = 5) -> DataFrame:
     """The latest ``points`` dated values of every sensor, in the long shape."""
-    return keep_recent(readings_long(wide, values), points)
+    return keep_recent(readings_long(_by_asset(wide), values), points)
+
+
+def _by_asset(wide: DataFrame) -> DataFrame:
+    """Order each task's whole readings, so that their many single values come out nearly sorted."""
+    return wide.sortWithinPartitions("equipment_id", *descending("reading_ts"))
 
 
 def keep_recent(long: DataFrame, points: int = 5) -> DataFrame:
@@ -136,7 +141,7 @@ def newest_rows(wide: DataFrame, values: DataFrame, points: int = 5) -> DataFram
     kinds.append(f"NULL, CAST(vibration_mm_s AS {VALUE_TYPE}), {', '.join(tie_breakers)}")
     columns = ", ".join(["sensor_type", "sensor_value", *tie_breakers])
     rows = (
-        wide.where("equipment_id IS NOT NULL")
+        _by_asset(wide.where("equipment_id IS NOT NULL"))
         .selectExpr(*READING_KEYS, f"stack({len(kinds)}, {', '.join(kinds)}) AS ({columns})")
         .where("sensor_type IS NULL OR sensor_value IS NOT NULL AND reading_ts IS NOT NULL")
     )
