@@ -20,7 +20,9 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 from millwright.functions.calendar import timestamp_literal, utc_now
 from millwright.functions.parsing import convert, parse
 from millwright.functions.text import case_of, text_literal
-from millwright.operators.grouping import summarize
+from millwright.operators.grouping import stack, summarize
+from millwright.operators.joining import broadcast_if_small
+from millwright.session import materialize
 from millwright.sources import schemas
 
 
@@ -108,47 +110,99 @@ def split_records(files: DataFrame) -> DataFrame:
 
 
 def join_lines(lines: DataFrame) -> DataFrame:
-    """The rows of ``split_records``, from ``(file_path, landed_at, place, line)``.
+    """The rows of ``split_records``, from ``(file_path, landed_at, split, place, line)``.
 
-    A line either settles whether a quoted field is open after it, or flips that, or leaves it as it
-    was. So the state before a line follows from the last line that settled it and the flips since,
-    and no more than one record is ever held as a value.
+    A split of a file cannot know whether it starts inside a quoted field, so it numbers its records
+    both ways. One row per split then settles which way holds, and how many records came earlier.
+    No task needs more of a file than a split or a record. Reads the files when called.
     """
-    by_place = "PARTITION BY file_path ORDER BY place"
-    so_far = f"OVER ({by_place} ROWS UNBOUNDED PRECEDING)"
-    before = f"OVER ({by_place} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    # Stored, because a second scan might cut the files at other places.
+    lines = materialize(_numbered_both_ways(lines))
+    splits = materialize(_split_starts(lines))
     numbered = (
-        lines.selectExpr(
-            "*",
-            f"""contains(line, '"') AND line RLIKE r'{_LEFT_OPEN}' AS opens""",
-            f"""NOT contains(line, '"') OR '"' || line RLIKE r'{_LEFT_OPEN}' AS stays_open""",
-        )
-        .selectExpr("*", f"count_if(opens AND NOT stays_open) {so_far} AS flips")
+        lines.join(broadcast_if_small(splits.drop("landed_at")), ["file_path", "split"])
         .selectExpr(
             "*",
-            f"""(coalesce(last(IF(opens = stays_open, int(opens) + flips, NULL), true) {before}, 0)
-                 + coalesce(last(flips) {before}, 0)) % 2 = 1 AS continues""",
+            "IF(starts_quoted, quoted_if_inside, quoted_if_outside) OR opens AS is_part",
+            "earlier + IF(starts_quoted, begun_if_inside, begun_if_outside) - 1 AS record_no",
         )
-        .selectExpr("*", r"NOT continues AND line IN ('', '\r') AS is_blank")
-        .selectExpr("*", f"count_if(NOT continues AND NOT is_blank) {so_far} - 1 AS record_no")
+        .where("record_no > 0")
     )
-    texts = "sort_array(collect_list(struct(place, line)) FILTER (WHERE NOT is_blank)).line"
-    records = summarize(
-        numbered,
-        ["file_path", "greatest(record_no, 0) AS record_no", "landed_at"],
-        rf"regexp_replace(array_join({texts}, '\n'), r'\r\z', '') AS record",
+    file, record = ["file_path", "landed_at"], ["file_path", "landed_at", "record_no"]
+    whole = numbered.where("NOT is_part AND NOT is_empty").select(*record, "line")
+    joined = summarize(
+        numbered.where("is_part"),
+        record,
+        r"array_join(sort_array(collect_list(struct(split, place, line))).line, '\n') AS line",
     )
-    # The header's row stands for a file that has no other.
-    is_alone = "lead(record_no) OVER (PARTITION BY file_path ORDER BY record_no) IS NULL"
+    without_records = summarize(splits, file, "sum(begun) AS begun").where("begun <= 1")
     return (
-        records.selectExpr("*", f"record_no > 0 OR {is_alone} AS is_kept")
-        .where("is_kept")
+        stack([whole, joined, without_records.select(*file)])
+        .selectExpr("*", r"regexp_replace(line, r'\r\z', '') AS record")
         .selectExpr(
             "file_path",
             "substring_index(file_path, '/', 1) AS folder",
             "landed_at",
-            "nullif(record_no, 0) AS record_no",
-            f"IF(record_no > 0, {_FIELDS_OF_RECORD}, NULL) AS fields",
+            "record_no",
+            f"{_FIELDS_OF_RECORD} AS fields",
+        )
+    )
+
+
+def _numbered_both_ways(lines: DataFrame) -> DataFrame:
+    """Count the records that a split has begun up to each line, from either state at its start."""
+    in_split = "PARTITION BY file_path, split ORDER BY place"
+    steps = lines.selectExpr(
+        "*",
+        r"line IN ('', '\r') AS is_empty",
+        f"""contains(line, '"') AND line RLIKE r'{_LEFT_OPEN}' AS opens""",
+        f"""NOT contains(line, '"') OR '"' || line RLIKE r'{_LEFT_OPEN}' AS stays_open""",
+    )
+    counts = (
+        f"""count_if(NOT quoted_if_{start} AND NOT is_empty)
+            OVER ({in_split} ROWS UNBOUNDED PRECEDING) AS begun_if_{start}"""
+        for start in ("outside", "inside")
+    )
+    return _with_quoting(steps, in_split).selectExpr("*", *counts)
+
+
+def _split_starts(lines: DataFrame) -> DataFrame:
+    """Whether each split ``starts_quoted``, and the records ``begun`` in it and ``earlier``."""
+    in_file = "PARTITION BY file_path ORDER BY split"
+    steps = summarize(
+        lines,
+        ["file_path", "landed_at", "split"],
+        "max_by(IF(quoted_if_outside, stays_open, opens), place) AS opens",
+        "max_by(IF(quoted_if_inside, stays_open, opens), place) AS stays_open",
+        *(f"max({count}) AS {count}" for count in ("begun_if_outside", "begun_if_inside")),
+    )
+    settled = _with_quoting(steps, in_file).selectExpr(
+        "file_path",
+        "landed_at",
+        "split",
+        "quoted_if_outside AS starts_quoted",
+        "IF(quoted_if_outside, begun_if_inside, begun_if_outside) AS begun",
+    )
+    earlier = f"sum(begun) OVER ({in_file} ROWS UNBOUNDED PRECEDING) - begun AS earlier"
+    return settled.selectExpr("*", earlier)
+
+
+def _with_quoting(steps: DataFrame, window: str) -> DataFrame:
+    """Whether each step starts in a quoted field, if the first starts outside or inside of one.
+
+    A step is a line or a split. It ``opens`` a field if entered outside of one, and a field that it
+    enters in ``stays_open``, or not. So it settles the state, flips it or leaves it, and the state
+    before it follows from the last step that settled it and the flips since.
+    """
+    before = f"OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    settled = f"last(IF(opens = stays_open, int(opens) + flips, NULL), true) {before} AS settled"
+    return (
+        steps.selectExpr("*", f"count_if(opens AND NOT stays_open) {before} AS flips")
+        .selectExpr("*", settled)
+        .selectExpr(
+            *steps.columns,
+            "(coalesce(settled, 0) + flips) % 2 = 1 AS quoted_if_outside",
+            "(coalesce(settled, 1) + flips) % 2 = 1 AS quoted_if_inside",
         )
     )
 

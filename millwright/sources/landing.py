@@ -62,5 +62,5 @@ class WaitingFiles:
         listed = self.notices.select("address").distinct().toArrow()["address"]
         reader = self.notices.sparkSession.read.schema("value STRING")
         lines = reader.text([as_pattern(address) for address in listed.to_pylist()], lineSep="\n")
-        place = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place"
-        return join_lines(lines.selectExpr(_FILE_PATH, _LANDED_AT, place, "value AS line"))
+        order = ("_metadata.file_block_start AS split", "monotonically_increasing_id() AS place")
+        return join_lines(lines.selectExpr(_FILE_PATH, _LANDED_AT, *order, "value AS line"))

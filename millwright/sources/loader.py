@@ -81,9 +81,7 @@ class FileLoader:
             files = files.only(new, new_count)
 
         checked = csv_files.check_records(files.records(), self.formats)
-        # Records lie with their file already, so judging whole files needs no further shuffle.
-        is_loaded = "count(reason) OVER (PARTITION BY file_path) = 0 AS is_loaded"
-        records = work.replace("records", checked.selectExpr("*", is_loaded))
+        records = work.replace("records", checked)
         self._write(records, work.subfolder("new_rows"), run_id or uuid.uuid4().hex)
         self._finish(work)
 
@@ -134,7 +132,10 @@ class FileLoader:
         def write(table: str, rows: DataFrame) -> None:
             new_rows.append(table, rows.withColumn("run_id", F.lit(run_id)))
 
-        accepted = records.where("is_loaded AND record_no IS NOT NULL")
+        rejected = materialize(records.where("reason IS NOT NULL").select("file_path").distinct())
+        accepted = records.where("record_no IS NOT NULL").join(
+            broadcast_if_small(rejected), "file_path", "left_anti"
+        )
         writes = [partial(write, f.table, csv_files.typed_rows(accepted, f)) for f in self.formats]
         run_together(self.tables.spark, writes)
         write(self.ledger, self._ledger_rows(records))
@@ -142,13 +143,14 @@ class FileLoader:
     def _ledger_rows(self, records: DataFrame) -> DataFrame:
         table = csv_files.by_folder(self.formats, lambda each: text_literal(each.table))
         nulls = csv_files.by_folder(self.formats, FileFormat.null_count)
+        is_sound = "count(reason) = 0"
         return summarize(
             records,
             ["file_path", f"{table} AS table_name"],
-            "IF(every(is_loaded), 'LOADED', 'REJECTED') AS load_status",
+            f"IF({is_sound}, 'LOADED', 'REJECTED') AS load_status",
             "count(record_no) AS record_count",
-            "count(record_no) FILTER (WHERE is_loaded) AS rows_loaded",
-            f"sum(IF(is_loaded AND record_no IS NOT NULL, {nulls}, 0)) AS null_values",
+            f"IF({is_sound}, count(record_no), 0) AS rows_loaded",
+            f"IF({is_sound}, sum(IF(record_no IS NOT NULL, {nulls}, 0)), 0) AS null_values",
             "count(reason) AS bad_records",
             "min(record_no) FILTER (WHERE reason IS NOT NULL) AS first_bad_record",
         )

@@ -209,6 +209,26 @@ def test_real_files_that_are_read_in_splits_give_the_same_records(spark, tmp_pat
     assert_same_rows(real.records().drop("landed_at"), expected)
 
 
+def test_one_large_file_is_loaded_by_many_tasks_or_rejected_whole(
+    spark, tmp_path, target, settings
+):
+    contents = [f"note {n}" + '\n\n"see, also"\n' * (n % 5 == 0) for n in range(4000)]
+    contents[2000] = "a field that runs through several splits\n" * 400
+    lines = ['D-{},,,,"{}",'.format(n, text.replace('"', '""')) for n, text in enumerate(contents)]
+    files = [notice("maintenance_docs/sound.csv", *lines)]
+    files.append(notice("maintenance_docs/spoilt.csv", *lines, "short"))
+    settings("spark.sql.files.maxPartitionBytes", "4k")
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    report = loading.bulk_load_raw_tables(spark, land(tmp_path / "landing", files), target.folder)
+    outcomes = report.select("load_status", "record_count", "rows_loaded")
+    assert_same_rows(outcomes, [("LOADED", 4000, 4000), ("REJECTED", 4001, 0)])
+
+    stored = target.read_all_columns("maintenance_docs")
+    assert_same_rows(stored.select("record_no", "content"), list(enumerate(contents, start=1)))
+    rows_per_task = records(stored.groupBy("_metadata.file_name").count())
+    assert max(row["count"] for row in rows_per_task) < len(contents) / 3
+
+
 def test_a_rerun_opens_no_file_that_is_in_the_ledger(spark, tmp_path, target, monkeypatch):
     landing = land(tmp_path / "landing", [notice("sensor_readings/a.csv", GOOD_READING)])
     loading.bulk_load_raw_tables(spark, landing, target.folder)
