@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import atexit
 from datetime import datetime, timedelta
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -57,3 +59,17 @@ def test_only_a_single_machine_may_go_without_a_shared_folder():
     local = session_without_checkpoints("local[2]")
     folder = shared_folder(local)
     local.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
+def test_only_a_folder_made_for_the_session_is_removed_at_exit(tmp_path, monkeypatch):
+    monkeypatch.setattr(atexit, "register", register := Mock())
+    configured = session_without_checkpoints("local[2]")
+    configured.conf.get.return_value = str(tmp_path)
+    assert shared_folder(configured) == str(tmp_path)
+    register.assert_not_called()
+
+    own = Path(shared_folder(session_without_checkpoints("local[2]")))
+    assert own.is_dir()
+    (clean_up, *arguments), options = register.call_args
+    clean_up(*arguments, **options)
+    assert not own.exists()
