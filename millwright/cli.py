@@ -7,9 +7,10 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -48,24 +49,34 @@ _OPTION_TYPES = {
 }
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The module's public functions that take a session and a source folder."""
+    return {
+        name: job
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(job).parameters)[:2] == ["spark", "source"]
+        and not name.startswith("_")
+    }
+
+
 def jobs() -> dict[str, Job]:
-    """The public functions of ``millwright.plans`` that take a session and a source folder."""
+    """The jobs of all modules of ``millwright.plans``."""
     found = {}
     for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, job in inspect.getmembers(import_module(module.name), inspect.isfunction):
-            takes = list(inspect.signature(job).parameters)[:2]
-            if takes == ["spark", "source"] and not name.startswith("_"):
-                found[name] = job
+        found |= jobs_of(import_module(module.name))
     return found
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser for the fleet's jobs."""
+    return parser_for(jobs(), "millwright", "Predictive-maintenance jobs on Apache Spark.")
+
+
+def parser_for(offered: Mapping[str, Job], program: str, about: str) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser(
-        prog="millwright", description="Predictive-maintenance jobs on Apache Spark."
-    )
+    parser = argparse.ArgumentParser(prog=program, description=about)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -84,9 +95,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
     """Run one job, and print the start of its result or write all of it."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, output, shown = options.pop("job"), options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("millwright").setLevel(logging.INFO)
