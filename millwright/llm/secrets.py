@@ -24,6 +24,8 @@ from millwright.sources.tables import TableFolder
 LEDGER = "secret_ledger"
 # A pair without findings has one row with null offsets.
 _LEDGER_COLUMNS = "blob BINARY, rule_version STRING, start BIGINT, end BIGINT"
+# Redaction looks up characters in blocks of this many.
+_BLOCK = 256
 
 
 class Rule(NamedTuple):
@@ -83,13 +85,12 @@ def scan_secrets(
     """
     rules = list(dict.fromkeys(rules))
     tables = TableFolder(versions.sparkSession, ledger_folder)
-    update_ledger(versions, tables, rules)
+    entries = update_ledger(versions, tables, rules)
 
     key, found = unused_name(versions, "blob"), unused_name(versions, "found")
     number = F.array_position(F.lit([rule.version for rule in rules]), F.col("rule_version"))
     findings = materialize(
-        tables.read(LEDGER, _LEDGER_COLUMNS)
-        .withColumn("rule", number.cast("int"))
+        entries.withColumn("rule", number.cast("int"))
         .where("start IS NOT NULL AND rule > 0")
         .groupBy(F.col("blob").alias(key))
         .agg(F.sort_array(F.collect_set(F.struct("start", "rule", "end"))).alias(found))
@@ -107,18 +108,47 @@ def scan_secrets(
     return joined.withColumn("secrets", secrets).drop(key, found)
 
 
-def update_ledger(versions: DataFrame, tables: TableFolder, rules: Sequence[Rule] = RULES) -> None:
-    """Search the pairs of blob and rule that the ledger lacks, and append the outcome.
+def update_ledger(
+    versions: DataFrame, tables: TableFolder, rules: Sequence[Rule] = RULES
+) -> DataFrame:
+    """Search the pairs of blob and rule that the ledger lacks, and return its rows for these blobs.
 
-    All rows of a pair land in one file, so after an interrupted run a pair is either whole or still
-    unseen.
+    Only hashes are held against the ledger, so a small increment shuffles just its own texts and
+    entries, however long the history. All rows of a pair land in one file, so after an interrupted
+    run a pair is either whole or still unseen.
     """
     if not rules:
         raise ValueError("Give at least one rule.")
+    blobs = versions.select(_blob().alias("blob"), whole_text().alias("text"))
+    every_rule = F.lit([rule.version for rule in rules])
+    if not tables.exists(LEDGER):
+        unseen = blobs.dropDuplicates(["blob"]).withColumn("wanted", every_rule)
+        tables.append(LEDGER, _new_entries(unseen, rules))
+        return tables.read(LEDGER, _LEDGER_COLUMNS)
+
+    offered = materialize(blobs.select("blob").distinct())
+    lookup = broadcast_if_small(offered)
+
+    def entries() -> DataFrame:
+        return tables.read(LEDGER, _LEDGER_COLUMNS).join(lookup, "blob", "semi")
+
+    seen = entries().groupBy("blob").agg(F.collect_set("rule_version").alias("seen"))
+    due = materialize(
+        offered.join(seen, "blob", "left")
+        .select("blob", F.array_except(every_rule, F.coalesce("seen", F.array())).alias("wanted"))
+        .where("size(wanted) > 0")
+    )
+    if due_count := due.count():
+        unseen = blobs.join(broadcast_if_small(due, due_count * len(rules)), "blob")
+        tables.append(LEDGER, _new_entries(unseen.dropDuplicates(["blob"]), rules))
+    return entries()
+
+
+def _new_entries(unseen: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Ledger rows from a search of each ``blob``'s ``text`` by its ``wanted`` rules."""
     searches = [F.when(F.array_contains("wanted", rule.version), _search(rule)) for rule in rules]
     matches = (
-        _unseen(versions, tables, rules)
-        .select("blob", F.inline_outer(F.array(*searches)))
+        unseen.select("blob", F.inline_outer(F.array(*searches)))
         .where("rule_version IS NOT NULL")
         .select("blob", "rule_version", "least", F.posexplode_outer("parts").alias("place", "part"))
         .selectExpr(
@@ -133,29 +163,7 @@ def update_ledger(versions: DataFrame, tables: TableFolder, rules: Sequence[Rule
     so_far = Window.partitionBy("blob", "rule_version").orderBy("place")
     end = F.when(F.col("passes"), F.sum(F.col("gap") + F.col("size")).over(so_far))
     rows = matches.withColumn("end", end).where("passes OR coalesce(place, 0) = 0")
-    tables.append(LEDGER, rows.selectExpr("blob", "rule_version", "end - size AS start", "end"))
-
-
-def _unseen(versions: DataFrame, tables: TableFolder, rules: Sequence[Rule]) -> DataFrame:
-    """Each ``blob`` that is due for a search, once, with its ``text`` and the ``wanted`` rules.
-
-    Only hashes are held against the ledger, so a small increment shuffles only its own texts.
-    """
-    blobs = versions.select(_blob().alias("blob"), whole_text().alias("text"))
-    every_rule = F.lit([rule.version for rule in rules])
-    if not tables.exists(LEDGER):
-        return blobs.dropDuplicates(["blob"]).withColumn("wanted", every_rule)
-    ledger = tables.read(LEDGER, _LEDGER_COLUMNS)
-    seen = ledger.groupBy("blob").agg(F.collect_set("rule_version").alias("seen"))
-    due = materialize(
-        blobs.select("blob")
-        .distinct()
-        .join(seen, "blob", "left")
-        .select("blob", F.array_except(every_rule, F.coalesce("seen", F.array())).alias("wanted"))
-        .where("size(wanted) > 0")
-    )
-    due = broadcast_if_small(due, due.count() * len(rules))
-    return blobs.join(due, "blob").dropDuplicates(["blob"])
+    return rows.selectExpr("blob", "rule_version", "end - size AS start", "end")
 
 
 def _blob() -> Column:
@@ -187,12 +195,24 @@ def redact(text: Column, secrets: Column, placeholder: str = "[REDACTED]") -> Co
         # With starts and ends sorted apart, text survives between each end and the next start.
         def before(start: Column, place: Column) -> Column:
             covered = F.coalesce(F.get(bounds["ends"], place - 1), F.lit(0))
-            kept = F.substring(text, (covered + 1).cast("int"), (start - covered).cast("int"))
+            kept = _between(bounds["blocks"], covered, start)
             return F.when((place == 0) | (start > covered), F.concat(kept, F.lit(placeholder)))
 
         rest = F.substr(text, (F.array_max(bounds["ends"]) + 1).cast("int"))
         return F.concat(F.array_join(F.transform(bounds["starts"], before), ""), rest)
 
     starts, ends = F.sort_array(secrets["start"]), F.sort_array(secrets["end"])
-    bounds = F.struct(starts.alias("starts"), ends.alias("ends"))
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0)
+    bounds = F.struct(starts.alias("starts"), ends.alias("ends"), blocks.alias("blocks"))
     return F.when(F.size(secrets) > 0, let(bounds, pieces)).otherwise(text)
+
+
+def _between(blocks: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` up to ``end`` of a text that is given in ``blocks``.
+
+    Spark finds a character by counting from the start of its string. Cutting the whole text at
+    each of many secrets would therefore take quadratic time.
+    """
+    numbers = F.sequence((start / _BLOCK).cast("int"), (end / _BLOCK).cast("int"))
+    spanned = F.array_join(F.transform(numbers, lambda number: F.get(blocks, number)), "")
+    return F.substring(spanned, (start % _BLOCK + 1).cast("int"), (end - start).cast("int"))

@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from millwright.llm import jobs
-from millwright.llm.secrets import LEDGER, RULES, Rule, redact, scan_secrets
+from millwright.llm.secrets import LEDGER, RULES, Rule, redact, scan_secrets, update_ledger
 from millwright.sources.tables import TableFolder
 from tests.llm.corpora import awkward_rows, frame
 from tests.support import assert_same_rows, keyed, records
@@ -80,6 +80,20 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, target: TableFold
     assert scan(history, [changed]) == ({1: [], 2: [], 3: []}, 3 * len(RULES) + 4)
 
 
+def test_an_increment_takes_only_its_own_entries_from_a_long_ledger(spark, target: TableFolder):
+    update_ledger(frame(spark, ((n, f"{n} {HEX}") for n in range(500))), target)
+    files = target.files.names_in(target.path(LEDGER))
+    assert update_ledger(frame(spark, [(0, f"7 {HEX}")]), target).count() == len(RULES)
+    assert target.files.names_in(target.path(LEDGER)) == files
+
+
+def test_a_huge_text_full_of_secrets_is_redacted(spark):
+    gaps = [f"\n😀{'é' * (700 if n % 999 == 0 else n % 7)} " for n in range(100_000)]
+    scanned = scan_secrets(frame(spark, [(1, HEX.join(gaps))]))
+    [(cleaned,)] = scanned.select(redact(F.col("text"), F.col("secrets"))).collect()
+    assert cleaned.split("[REDACTED]") == gaps
+
+
 def test_redaction_covers_overlapping_and_touching_secrets(spark):
     texts = {
         1: f'é token = "{HEX}" mid {ACCESS}{"f" * 24} end',
