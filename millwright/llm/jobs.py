@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from millwright.llm.boosted_trees import BoostedTrees
 from millwright.llm.decontamination import find_contamination
+from millwright.llm.fingerprints import fingerprint_documents
 from millwright.llm.jaccard import JaccardSettings, jaccard_components
 from millwright.llm.license_templates import KEY_PHRASES
 from millwright.llm.licenses import scan_licenses
@@ -56,6 +57,11 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     return found.select("doc_id", "contaminated", "matches")
 
 
+def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Give each document a MinHash fingerprint, from which its likeness to others is estimated."""
+    return fingerprint_documents(_documents(spark, source)).drop("text")
+
+
 def license_report(spark: SparkSession, source: str) -> DataFrame:
     """Label each document with the licenses that it names or quotes.
 
