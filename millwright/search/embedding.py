@@ -3,8 +3,8 @@
 The built-in encoder is latent semantic analysis (Deerwester and others, 1990): texts are weighted
 term counts, projected onto the main directions of the corpus, so that words which keep the same
 company come to lie together. The directions are found by subspace iteration (Halko, Martinsson
-and Tropp, 2011). The model is a table with a vector for every term, applied by joins; only a small
-square matrix, directions by directions, ever leaves the executors.
+and Tropp, 2011). The model is a table with a vector for every term, applied block by block; only a
+small square matrix, directions by directions, ever leaves the executors.
 """
 
 from __future__ import annotations
@@ -15,15 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.chance import DEFAULT_SEED
-from millwright.functions.text import term_counts, terms
 from millwright.functions.vectors import EMBEDDING_SIZE
 from millwright.operators.grouping import summarize
+from millwright.search.term_matrix import TermMatrix, text_key
 from millwright.session import materialize
 
 TextEncoder = Callable[[list[str]], Sequence[Sequence[float]]]
@@ -73,38 +71,21 @@ class CorpusEncoder:
         seed: int = DEFAULT_SEED,
     ) -> CorpusEncoder:
         """Learn ``size`` directions from every different ``text``, in a few ``passes``."""
-        texts = materialize(_distinct_texts(df, text))
-        uses = _term_uses(texts)
-        rarity = f"ln({texts.count() + 1} / count(*)) AS rarity"
-        rarities = materialize(summarize(uses, ["term"], rarity))
-        length = "sqrt(sum(pow(weight * rarity, 2)) OVER (PARTITION BY text_key))"
-        matrix = materialize(
-            uses.join(rarities, "term").selectExpr(
-                "text_key", "term", f"weight * rarity / {length} AS weight"
-            )
-        )
+        matrix = TermMatrix.of(df, text)
         width = size + _SPARE_DIRECTIONS
         noise = f"transform(sequence(1, {width}), n -> xxhash64({seed}, n, term) / pow(2, 63))"
-        basis = rarities.selectExpr("term", f"{noise} AS vector")
+        basis = matrix.rarities().selectExpr("*", f"{noise} AS vector")
         for _ in range(passes):
-            coordinates = materialize(_weighted_sums(matrix, basis, "term", "text_key"))
-            amplified = materialize(_weighted_sums(matrix, coordinates, "text_key", "term"))
-            basis = materialize(_strongest_first(amplified, width))
-        vocabulary = basis.join(rarities, "term").selectExpr(
+            basis = _strongest_first(materialize(matrix.amplify(basis, width)), width)
+        vocabulary = materialize(basis).selectExpr(
             "term", f"transform(slice(vector, 1, {size}), x -> x * rarity) AS vector"
         )
         return cls(vocabulary, f"learnt:{uuid.uuid4().hex}")
 
     def embed(self, df: DataFrame, text: str) -> DataFrame:
         """Set ``embedding`` to a unit vector, or to null for a text with no word of the corpus."""
-        uses = _term_uses(_distinct_texts(df, text))
-        vectors = (
-            _weighted_sums(uses, self.vocabulary, "term", "text_key")
-            .selectExpr("*", "sqrt(aggregate(vector, 0D, (sum, x) -> sum + x * x)) AS length")
-            .where("length > 0")
-            .selectExpr("text_key", "transform(vector, x -> float(x / length)) AS embedding")
-        )
-        keyed = df.drop("embedding").selectExpr("*", _text_key(text))
+        vectors = TermMatrix.of(df, text).project(self.vocabulary)
+        keyed = df.drop("embedding").selectExpr("*", text_key(text))
         return keyed.join(materialize(vectors), "text_key", "left").drop("text_key")
 
     def to_table(self) -> DataFrame:
@@ -117,28 +98,6 @@ class CorpusEncoder:
         return cls(stored.drop("encoder"), first.encoder if first else "learnt:nothing")
 
 
-def _text_key(text: str) -> str:
-    return f"unhex(md5({text})) AS text_key"
-
-
-def _distinct_texts(df: DataFrame, text: str) -> DataFrame:
-    split = df.selectExpr(_text_key(text), f"sort_array({terms(text)}) AS terms")
-    counted = split.selectExpr("text_key", f"{term_counts('terms')} AS counts")
-    return counted.dropDuplicates(["text_key"])
-
-
-def _term_uses(texts: DataFrame) -> DataFrame:
-    uses = texts.selectExpr("text_key", "inline(counts)")
-    return uses.selectExpr("text_key", "term", "1 + ln(term_count) AS weight")
-
-
-def _weighted_sums(matrix: DataFrame, vectors: DataFrame, over: str, per: str) -> DataFrame:
-    """Multiply a sparse ``matrix`` of weights with ``vectors``, whose key is ``over``."""
-    dense = vectors.select(over, array_to_vector(F.col("vector")).alias("vector"))
-    total = Summarizer.sum(F.col("vector"), F.col("weight"))
-    return matrix.join(dense, over).groupBy(per).agg(vector_to_array(total).alias("vector"))
-
-
 def _strongest_first(directions: DataFrame, width: int) -> DataFrame:
     """An orthonormal basis of the same space, by falling strength; zeros beyond its rank."""
 

@@ -14,6 +14,7 @@ from millwright.ml.anomalies import hourly_series
 from millwright.operators import readings
 from millwright.plans import anomalies, build, maintenance, remaining_life, reports, search
 from millwright.plans.fleet import Fleet
+from millwright.search.embedding import CorpusEncoder
 from millwright.search.index import SearchIndex
 from millwright.search.keyword import keyword_search, term_weights
 from millwright.session import materialize
@@ -35,6 +36,28 @@ def rows_shuffled(df) -> float:
     return sum(map(float, counts))
 
 
+def rows_made(spark, step: str, action) -> list[int]:
+    """Run ``action`` and give the output rows of each plan node whose name holds ``step``."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def last_query() -> int:
+        spark.range(1).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    start, counts = last_query(), []
+    action()
+    for query in range(start, last_query()):
+        if store.execution(query).isDefined():
+            values = store.executionMetrics(query).mkString("\n")
+            nodes = (n for n in as_list(store.planGraph(query).allNodes()) if step in n.name())
+            for metric in (metric for node in nodes for metric in as_list(node.metrics())):
+                if metric.name() == "number of output rows":
+                    counts += re.findall(rf"(?m)^{metric.accumulatorId()} -> ([\d,]+)$", values)
+    return [int(count.replace(",", "")) for count in counts]
+
+
 @pytest.mark.parametrize(
     "table", ["threshold_health", "health", "alerts", "schedule", "hierarchy", "predictions"]
 )
@@ -163,3 +186,13 @@ def test_a_search_reads_only_its_terms_postings_and_no_text(spark, small, target
     assert "In(term" in plan_of(term_weights(SearchIndex.load(target), requests, 100))
     plan = plan_of(search.keyword_search(spark, small, index=target.folder))
     assert "search_postings" not in plan and "content" not in plan
+
+
+def test_term_vectors_are_not_copied_for_every_word_of_every_text(spark):
+    words = "array_join(transform(sequence(1, 50), n -> 'w' || pmod(hash(id, n), 200)), ' ')"
+    texts = spark.range(1000).selectExpr(f"{words} AS text")
+
+    def learn_and_embed() -> None:
+        CorpusEncoder.fit(texts, "text", size=2, passes=1).embed(texts, "text").collect()
+
+    assert max(rows_made(spark, "Join", learn_and_embed)) == 1000

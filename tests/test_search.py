@@ -10,7 +10,7 @@ import pytest
 from millwright import cli
 from millwright.plans import search as jobs
 from millwright.plans.sql import plain_sql
-from millwright.search import vectors
+from millwright.search import term_matrix, vectors
 from millwright.search.cells import VectorIndex
 from millwright.search.documents import current_documents
 from millwright.search.embedding import CorpusEncoder
@@ -182,6 +182,24 @@ def test_every_term_has_a_vector_of_its_own(spark):
     assert encoder.embed(spark.sql("SELECT 'unheard' AS text"), "text").first().embedding is None
 
 
+def test_embeddings_from_many_blocks_match_a_dense_decomposition(spark, monkeypatch):
+    monkeypatch.setattr(term_matrix, "WORDS_PER_BLOCK", 50)
+    counts = np.unique(np.random.default_rng(5).integers(0, 3, size=(40, 12)), axis=0)
+    texts = [" ".join(f"w{n} " * count for n, count in enumerate(row)) for row in counts]
+    corpus = spark.createDataFrame(pa.table({"text": [*texts, *texts[:3], "?", None]}))
+    encoder = CorpusEncoder.fit(corpus, "text", size=4)
+    embedded = keyed(encoder.embed(corpus.distinct(), "text"), "text")
+    assert embedded["?"]["embedding"] is None and embedded[None]["embedding"] is None
+
+    rarities = np.log((len(embedded) + 1) / (counts > 0).sum(axis=0))
+    weights = (counts > 0) * (1 + np.log(counts.clip(1))) * rarities
+    directions = np.linalg.svd(weights / np.linalg.norm(weights, axis=1, keepdims=True))[2][:4]
+    expected = weights @ directions.T
+    expected /= np.linalg.norm(expected, axis=1, keepdims=True)
+    found = np.array([embedded[text]["embedding"] for text in texts])
+    assert found @ found.T == pytest.approx(expected @ expected.T, abs=1e-6)
+
+
 def letter_counts(texts: list[str]) -> list[list[float]]:
     return [[text.count(letter) for letter in "aeiou"] for text in texts]
 
