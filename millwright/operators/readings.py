@@ -110,14 +110,28 @@ def sensor_peaks(equipment: DataFrame, wide: DataFrame, values: DataFrame) -> Da
     return equipment.selectExpr("equipment_id").join(peaks, "equipment_id", "left")
 
 
-def recent_values(wide: DataFrame, values: DataFrame | None = None, points: int = 5) -> DataFrame:
-    """The latest ``points`` dated values of every sensor, in the long shape."""
-    return keep_recent(readings_long(_by_asset(wide), values), points)
+def recent_candidates(wide: DataFrame, points: int = 5) -> DataFrame:
+    """The few whole readings that may hold one of a sensor's latest ``points`` values.
 
+    Cut a history with this first, so that only these are unpivoted and sorted value by value. A
+    reading is dropped once ``points`` later ones of its asset report the very same sensors. Those
+    tied in time and id stay together, since each sensor breaks that tie by its own value.
+    """
+    reported = " + ".join(f"nvl2({name}, {1 << n}, 0)" for n, name in enumerate(SENSOR_COLUMNS))
+    place = """rank() OVER (PARTITION BY equipment_id, _reported
+                            ORDER BY reading_ts DESC, reading_id DESC)"""
+    return (
+        wide.where("equipment_id IS NOT NULL")
+        .selectExpr("*", f"{reported} AS _reported")
+        .selectExpr("*", f"{place} AS _rank")
+        .where(f"_rank <= {int(points)}")
+        .drop("_reported", "_rank")
+    )
 
-def _by_asset(wide: DataFrame) -> DataFrame:
-    """Order each task's whole readings, so that their many single values come out nearly sorted."""
-    return wide.sortWithinPartitions("equipment_id", *descending("reading_ts"))
+
+def recent_values(wide: DataFrame, values: DataFrame | None = None, points: int = 5) -> DataFrame:
+    """The latest ``points`` dated values of every sensor, in the long shape."""
+    return keep_recent(readings_long(wide, values), points)
 
 
 def keep_recent(long: DataFrame, points: int = 5) -> DataFrame:
@@ -141,7 +155,7 @@ def newest_rows(wide: DataFrame, values: DataFrame, points: int = 5) -> DataFram
     kinds.append(f"NULL, CAST(vibration_mm_s AS {VALUE_TYPE}), {', '.join(tie_breakers)}")
     columns = ", ".join(["sensor_type", "sensor_value", *tie_breakers])
     rows = (
-        _by_asset(wide.where("equipment_id IS NOT NULL"))
+        recent_candidates(wide, points)
         .selectExpr(*READING_KEYS, f"stack({len(kinds)}, {', '.join(kinds)}) AS ({columns})")
         .where("sensor_type IS NULL OR sensor_value IS NOT NULL AND reading_ts IS NOT NULL")
     )
@@ -188,6 +202,13 @@ def sensor_trends(recent: DataFrame) -> DataFrame:
     )
 
 
+def highest_values(wide: DataFrame, values: DataFrame) -> DataFrame:
+    """Undated long readings that include each sensor's highest, at most two for a sensor."""
+    per_asset = summarize(wide, ["equipment_id"], *(f"max({s}) AS {s}" for s in SENSOR_COLUMNS))
+    per_sensor = summarize(values, SENSOR, "max(sensor_value) AS sensor_value")
+    return unpivot_sensors(per_asset, per_sensor, ["equipment_id"])
+
+
 def current_summary(trends: DataFrame, peaks: DataFrame | None = None) -> DataFrame:
     """A ``sensor_summary`` of the current values in ``sensor_trends``, which is enough for health.
 

@@ -91,9 +91,9 @@ def _build(fleet: Fleet, target: TableFolder) -> dict[str, DataFrame]:
     )
 
     recent, latest = readings.split_newest(newest)
-    trends = readings.sensor_trends(recent)
+    trends = materialize(readings.sensor_trends(recent))
     hourly_peaks = hours.withColumnRenamed("series", "equipment_id")
-    peaks = readings.unpivot_sensors(hourly_peaks, fleet.values, ["equipment_id"])
+    peaks = readings.highest_values(hourly_peaks, fleet.values)
     profiles = remaining_life.asset_profiles(
         equipment, readings.current_summary(trends, peaks), fleet.failures, fleet.as_of, policy
     )

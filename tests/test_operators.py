@@ -87,6 +87,25 @@ def test_recent_values_are_exact_however_many_readings_tie(table, points):
     assert_same_rows(readings.recent_values(wide, points=points), unpivoted_first)
 
 
+@pytest.mark.parametrize("points", [1, 5])
+def test_candidates_hold_all_recent_values_despite_gaps_ties_and_repeats(table, points):
+    chance, rows = random.Random(6), []
+    for _ in range(3000):
+        day = chance.choice([None, *range(10, 30)])
+        reading = dict(
+            reading_id=chance.choice(["a", "b", None]),
+            equipment_id=chance.choice(["A", "B", None]),
+            reading_ts=day and f"2024-01-{day}",
+            vibration_mm_s=chance.choice([None, *range(9)]),
+            temperature_c=chance.choice([None, *range(9)]),
+            current_a=chance.randrange(9) if day == 10 else None,
+        )
+        rows += [reading] * chance.choice([1, 1, 1, 2])
+    wide = table("sensor_readings", rows).repartition(5)
+    found = readings.recent_values(readings.recent_candidates(wide, points), points=points)
+    assert_same_rows(found, readings.keep_recent(readings.readings_long(wide), points))
+
+
 def test_a_policy_can_rate_other_sensors_by_other_weights(spark, table):
     policy = HealthPolicy(limits=(SensorLimit("rpm", "1/min", 0, 3000),), critical_sensor_cost=75)
     speeding = series("A", "sensor_value", 3100)[0] | {"sensor_type": "rpm"}

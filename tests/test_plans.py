@@ -196,3 +196,19 @@ def test_term_vectors_are_not_copied_for_every_word_of_every_text(spark):
         CorpusEncoder.fit(texts, "text", size=2, passes=1).embed(texts, "text").collect()
 
     assert max(rows_made(spark, "Join", learn_and_embed)) == 1000
+
+
+@pytest.fixture
+def long_history(tmp_path) -> str:
+    """One asset that reports two sensors in each of 600 hours."""
+    times = [f"2024-01-{day:02}T{hour:02}:00" for day in range(1, 26) for hour in range(24)]
+    reading = dict(reading_id="r", equipment_id="A", current_a=1, vibration_mm_s=2)
+    history = [reading | dict(reading_ts=time) for time in times]
+    return make_source(tmp_path, equipment=[dict(equipment_id="A")], sensor_readings=history)
+
+
+def test_the_build_unpivots_neither_old_readings_nor_hourly_peaks(spark, long_history, monkeypatch):
+    # One at a time, so that each row count is booked to its own query.
+    monkeypatch.setattr(build, "run_together", lambda _, actions: [act() for act in actions])
+    made = rows_made(spark, "Generate", lambda: build.build_derived_tables(spark, long_history))
+    assert max(made) == 5 * (len(readings.SENSOR_COLUMNS) + 1)
