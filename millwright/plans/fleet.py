@@ -75,8 +75,9 @@ class Fleet:
 
     @cached_property
     def trends(self) -> DataFrame:
-        recent = readings.recent_values(self.readings, self.values, self.policy.trend_points)
-        return readings.sensor_trends(recent)
+        points = self.policy.trend_points
+        candidates = readings.recent_candidates(self.readings, points)
+        return readings.sensor_trends(readings.recent_values(candidates, self.values, points))
 
     @cached_property
     def threshold_health(self) -> DataFrame:

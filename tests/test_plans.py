@@ -207,6 +207,11 @@ def long_history(tmp_path) -> str:
     return make_source(tmp_path, equipment=[dict(equipment_id="A")], sensor_readings=history)
 
 
+def test_trends_unpivot_only_the_latest_readings(spark, long_history):
+    unpivoted = rows_made(spark, "Generate", Fleet(spark, long_history).trends.collect)
+    assert unpivoted == [5 * len(readings.SENSOR_COLUMNS)]
+
+
 def test_the_build_unpivots_neither_old_readings_nor_hourly_peaks(spark, long_history, monkeypatch):
     # One at a time, so that each row count is booked to its own query.
     monkeypatch.setattr(build, "run_together", lambda _, actions: [act() for act in actions])
