@@ -86,7 +86,10 @@ class LiveCondition:
             trends = readings.sensor_trends(recent)
             return alerts.sensor_alerts(self.source.read("equipment"), trends, self.policy)
 
-        summarize = partial(readings.recent_values, points=self.policy.trend_points)
+        def summarize(wide: DataFrame, values: DataFrame | None) -> DataFrame:
+            points = self.policy.trend_points
+            return readings.recent_values(readings.recent_candidates(wide, points), values, points)
+
         merge = partial(readings.keep_recent, points=self.policy.trend_points)
         return self._keep("sensor_alerts", summarize, merge, derive, every)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from millwright.ml.anomalies import hourly_series
 from millwright.operators import readings
-from millwright.plans import anomalies, build, maintenance, remaining_life, reports, search
+from millwright.plans import anomalies, build, live, maintenance, remaining_life, reports, search
 from millwright.plans.fleet import Fleet
 from millwright.search.embedding import CorpusEncoder
 from millwright.search.index import SearchIndex
@@ -217,3 +217,8 @@ def test_the_build_unpivots_neither_old_readings_nor_hourly_peaks(spark, long_hi
     monkeypatch.setattr(build, "run_together", lambda _, actions: [act() for act in actions])
     made = rows_made(spark, "Generate", lambda: build.build_derived_tables(spark, long_history))
     assert max(made) == 5 * (len(readings.SENSOR_COLUMNS) + 1)
+
+
+def test_live_alerts_unpivot_only_the_latest_readings(spark, long_history):
+    made = rows_made(spark, "Generate", lambda: live.sensor_alerts_stream(spark, long_history))
+    assert max(made) == 5 * len(readings.SENSOR_COLUMNS)
