@@ -69,22 +69,27 @@ class CorpusEncoder:
         size: int = EMBEDDING_SIZE,
         passes: int = 2,
         seed: int = DEFAULT_SEED,
+        matrix: TermMatrix | None = None,
     ) -> CorpusEncoder:
-        """Learn ``size`` directions from every different ``text``, in a few ``passes``."""
-        matrix = TermMatrix.of(df, text)
+        """Learn ``size`` directions from every different ``text``, in a few ``passes``.
+
+        To split the texts only once, give their ``matrix`` both here and to ``embed``.
+        """
+        matrix = matrix or TermMatrix.of(df, text)
         width = size + _SPARE_DIRECTIONS
         noise = f"transform(sequence(1, {width}), n -> xxhash64({seed}, n, term) / pow(2, 63))"
         basis = matrix.rarities().selectExpr("*", f"{noise} AS vector")
-        for _ in range(passes):
-            basis = _strongest_first(materialize(matrix.amplify(basis, width)), width)
+        for done in range(passes):
+            amplified = matrix.amplify(basis, width, "vector" if done else noise)
+            basis = _strongest_first(materialize(amplified), width)
         vocabulary = materialize(basis).selectExpr(
             "term", f"transform(slice(vector, 1, {size}), x -> x * rarity) AS vector"
         )
         return cls(vocabulary, f"learnt:{uuid.uuid4().hex}")
 
-    def embed(self, df: DataFrame, text: str) -> DataFrame:
+    def embed(self, df: DataFrame, text: str, matrix: TermMatrix | None = None) -> DataFrame:
         """Set ``embedding`` to a unit vector, or to null for a text with no word of the corpus."""
-        vectors = TermMatrix.of(df, text).project(self.vocabulary)
+        vectors = (matrix or TermMatrix.of(df, text)).project(self.vocabulary)
         keyed = df.drop("embedding").selectExpr("*", text_key(text))
         return keyed.join(materialize(vectors), "text_key", "left").drop("text_key")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.search.embedding import CorpusEncoder, GivenEncoder, TextEncoder
+from millwright.search.term_matrix import TermMatrix
 from millwright.session import materialize
 from millwright.sources.tables import TableFolder
 
@@ -33,11 +34,14 @@ class EmbeddingStore:
         """Embed and store ``current_documents``. Without a ``model``, learn and store one."""
         texts = _texts(documents)
         if model is None:
-            learnt = CorpusEncoder.fit(texts, "text").to_table()
+            matrix = TermMatrix.of(texts, "text")
+            learnt = CorpusEncoder.fit(texts, "text", matrix=matrix).to_table()
             encoder = CorpusEncoder.from_table(tables.replace(_ENCODER, learnt))
+            embedded = encoder.embed(texts, "text", matrix)
         else:
             encoder = GivenEncoder(model)
-        signed = encoder.embed(texts, "text").withColumn("encoder", F.lit(encoder.name))
+            embedded = encoder.embed(texts, "text")
+        signed = embedded.withColumn("encoder", F.lit(encoder.name))
         return cls(encoder, tables.replace(_EMBEDDINGS, signed.drop("text")).drop("encoder"))
 
     @classmethod

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millwright.functions.text import terms
 from millwright.operators.grouping import summarize
@@ -82,10 +83,11 @@ class TermMatrix:
         layout = "text_key BINARY, embedding ARRAY<FLOAT>"
         return self._by_block(vocabulary.select("term", "vector"), per_text, layout)
 
-    def amplify(self, basis: DataFrame, width: int) -> DataFrame:
+    def amplify(self, basis: DataFrame, width: int, vector: str = "vector") -> DataFrame:
         """Carry each term's ``vector`` to the texts and back, one step of subspace iteration.
 
-        Here weights are multiplied by the term's ``rarity``, and each text has unit length.
+        Here weights are multiplied by the term's ``rarity``, and each text has unit length. A
+        ``vector`` that is a formula of the term is worked out in each block, and never shuffled.
         """
 
         def per_term(texts: pa.Table, known: pa.Table) -> pa.Table:
@@ -96,11 +98,14 @@ class TermMatrix:
             sums = _weighted_sums(coordinates, rows, weights, columns, known.num_rows)
             return known.select(["term", "rarity"]).append_column("vector", _vectors(sums))
 
-        parts = self._by_block(basis, per_term, "term STRING, rarity DOUBLE, vector ARRAY<DOUBLE>")
+        layout = "term STRING, rarity DOUBLE, vector ARRAY<DOUBLE>"
+        parts = self._by_block(basis, per_term, layout, vector)
         totals = ", ".join(f"sum(vector[{n}])" for n in range(width))
         return summarize(parts, ["term", "rarity"], f"array({totals}) AS vector")
 
-    def _by_block(self, vectors: DataFrame, multiply: Callable, layout: str) -> DataFrame:
+    def _by_block(
+        self, vectors: DataFrame, multiply: Callable, layout: str, vector: str = "vector"
+    ) -> DataFrame:
         """Give ``multiply`` each block's texts and the rows of ``vectors`` for their terms."""
 
         def in_term_order(texts: pa.Table, known: pa.Table) -> pa.Table:
@@ -108,7 +113,8 @@ class TermMatrix:
             return multiply(texts, known.sort_by("term")) if known.num_rows else pa.table({})
 
         needed = broadcast_if_small(self.block_terms.drop("holders"), at_most=self.word_count)
-        sent = vectors.join(needed, "term").groupBy("term_block")
+        dealt = vectors.join(needed, "term").repartition("term_block")
+        sent = dealt.withColumn("vector", F.expr(vector)).groupBy("term_block")
         return self.texts.groupBy("block").cogroup(sent).applyInArrow(in_term_order, layout)
 
 

@@ -198,6 +198,36 @@ def test_term_vectors_are_not_copied_for_every_word_of_every_text(spark):
     assert max(rows_made(spark, "Join", learn_and_embed)) == 1000
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> list[str]:
+    """Collects the plan of every result that is materialized."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    return plans
+
+
+def columns_shuffled(*plans: str) -> set[str]:
+    inputs = re.findall(r"\) Exchange\nInput .*", "".join(plans))
+    return set(re.findall(r"(\w+)#", "".join(inputs)))
+
+
+def test_documents_are_split_once_for_both_learning_and_embedding(spark, small, stored_plans):
+    search.doc_embedding(spark, small)
+    assert sum("regexp_extract_all" in plan for plan in stored_plans) == 1
+
+
+def test_the_random_starting_vectors_are_not_shuffled(spark, stored_plans):
+    CorpusEncoder.fit(spark.range(20).selectExpr("'pump ' || id AS text"), "text", size=2, passes=1)
+    shuffled = columns_shuffled(*stored_plans)
+    assert "term" in shuffled and "vector" not in shuffled
+
+
 @pytest.fixture
 def long_history(tmp_path) -> str:
     """One asset that reports two sensors in each of 600 hours."""
