@@ -111,8 +111,10 @@ def typed_text_search(
     request = materialize(store.encoder.embed(request, "query_text"))
     size = len(request.first().embedding or ())
     ranks = ["word_rank", "meaning_rank"]
-    embedded = SearchIndex(store.attach_to(words.documents), words.postings)
-    found = hybrid.hybrid_search(embedded, request, limit, [*ranks, *columns], size=size)
+    embedded = store.attach_to(words.documents)
+    found = hybrid.hybrid_search(
+        words, request, limit, [*ranks, *columns], size=size, embedded=embedded
+    )
     asked = request.selectExpr("request_id", "query_text", "embedding AS query_embedding")
     return found.join(F.broadcast(asked), "request_id").select(
         "query_text", "result_rank", "doc_id", *ranks, "fused_score", *columns, "query_embedding"

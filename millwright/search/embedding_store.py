@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millwright.operators.joining import broadcast_if_small
 from millwright.search.embedding import CorpusEncoder, GivenEncoder, TextEncoder
 from millwright.search.term_matrix import TermMatrix
 from millwright.session import materialize
@@ -65,8 +66,10 @@ class EmbeddingStore:
     def attach_to(self, documents: DataFrame) -> DataFrame:
         """Set each document's ``embedding``. Versions that are not stored are embedded now."""
         vectors = self.vectors
-        missing = materialize(_texts(documents).join(vectors, _VERSION, "left_anti"))
+        # Compared by key alone, so that no text is shuffled just to learn that it has a vector.
+        missing = materialize(documents.select(*_VERSION).join(vectors, _VERSION, "left_anti"))
         if not missing.isEmpty():
-            added = materialize(self.encoder.embed(missing, "text").drop("text"))
+            texts = _texts(documents).join(broadcast_if_small(missing), _VERSION, "left_semi")
+            added = materialize(self.encoder.embed(materialize(texts), "text").drop("text"))
             vectors = vectors.unionByName(added)
         return documents.drop("embedding").join(vectors, _VERSION)

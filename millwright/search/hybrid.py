@@ -52,18 +52,23 @@ def hybrid_search(
     columns: Sequence[str] = DISPLAY_COLUMNS,
     depth: int = 100,
     size: int = EMBEDDING_SIZE,
+    embedded: DataFrame | None = None,
 ) -> DataFrame:
     """Blend each request's first ``depth`` keyword and vector results, and add display columns.
 
     ``columns`` may name any column of the documents; ``snippet``, the opening of the content; and
     ``word_rank`` and ``meaning_rank``, the places in the two rankings. Where documents or requests
     have no embeddings, the keyword ranking stands alone.
+
+    If the embeddings are stored apart from the index, give its documents joined to them as
+    ``embedded``. Only the steps that need embeddings then pay for that join.
     """
+    embedded = index.documents if embedded is None else embedded
     depth = max(depth, limit)
     rankings = {"word_rank": keyword_search(index, requests, depth)}
-    if "embedding" in index.documents.columns and "embedding" in requests.columns:
-        rankings["meaning_rank"] = vector_search(index.documents, requests, depth, size)
-    shown = index.documents.withColumns(
+    if "embedding" in embedded.columns and "embedding" in requests.columns:
+        rankings["meaning_rank"] = vector_search(embedded, requests, depth, size)
+    shown = (embedded if "embedding" in columns else index.documents).withColumns(
         {
             "doc_date": F.expr("string(doc_date)"),
             "snippet": F.expr(f"left(content, {SNIPPET_LENGTH})"),

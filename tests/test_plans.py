@@ -228,6 +228,16 @@ def test_the_random_starting_vectors_are_not_shuffled(spark, stored_plans):
     assert "term" in shuffled and "vector" not in shuffled
 
 
+def test_a_typed_search_shuffles_no_stored_text(spark, small, target, settings, stored_plans):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    search.typed_text_search(spark, small, "seal", index=target.folder)
+    stored_plans.clear()
+    found = search.typed_text_search(spark, small, "bearing", index=target.folder)
+    shuffled = columns_shuffled(*stored_plans, plan_of(found))
+    assert "doc_id" in shuffled
+    assert not shuffled & {"text", "title", "content", "snippet", "counts"}
+
+
 @pytest.fixture
 def long_history(tmp_path) -> str:
     """One asset that reports two sensors in each of 600 hours."""

@@ -243,3 +243,11 @@ def test_a_typed_search_takes_a_filter_and_covers_newer_documents(spark, tmp_pat
         [(1, "C", 1, 1, 2 / 61), (2, "A", None, 2, 1 / 62), (3, "B", None, 3, 1 / 63)],
     )
     assert [target.version(name) for name in target.names()] == stored
+
+
+def test_a_typed_search_shows_the_embeddings_that_it_compared(spark, tmp_path):
+    source = make_source(tmp_path, maintenance_docs=[version("A", 1, "seal", embedding=[9.0])])
+    found = jobs.typed_text_search(
+        spark, source, "seal", columns=["embedding"], encoder=letter_counts
+    )
+    assert_same_rows(found.select("doc_id", "embedding"), [("A", [1, 1, 0, 0, 0])])
