@@ -28,8 +28,9 @@ def warning_backtest(
     NO_DATA without an earlier reading. ``warned_since`` is the start of the longest unbroken run
     of such values that lasted until the breakdown.
 
-    Readings and breakdowns are never paired. The readings are reduced to one row per sensor and
-    stretch of at most an hour, and each breakdown looks back over those rows.
+    Readings and breakdowns are never paired. The readings before an asset's last breakdown are
+    reduced to one row per sensor and stretch of at most an hour, and each breakdown looks back
+    over those rows.
     """
     breakdowns = materialize(
         failures.where(f"failure_date < {timestamp_literal(as_of)}")
@@ -82,19 +83,20 @@ def _stretches(
     lows = {limit.sensor_type: limit.threshold_low for limit in policy.limits}
     judged = ("sensor_value", case_of("sensor_type", lows), case_of("sensor_type", highs))
     thresholds = [limit.own_threshold for limit in policy.limits if limit.own_threshold]
-    failed = equipment.select("equipment_id", *thresholds).join(breakdowns, "equipment_id", "semi")
+    latest = summarize(breakdowns, ["equipment_id"], "max(failure_date) AS last_failure")
+    failed = equipment.select("equipment_id", *thresholds).join(latest, "equipment_id")
     cuts = summarize(
         breakdowns,
         ["equipment_id", f"{hour_start('failure_date')} AS hour"],
         "collect_list(failure_date) AS cuts",
     )
-    at_most = breakdowns.count()
     values = (
         dated_values(long)
         .where(is_one_of("sensor_type", policy.sensor_types))
-        .join(broadcast_if_small(materialize(failed), at_most), "equipment_id")
+        .join(broadcast_if_small(materialize(failed)), "equipment_id")
+        .where("reading_ts < last_failure")
         .selectExpr("*", f"{hour_start('reading_ts')} AS hour")
-        .join(broadcast_if_small(cuts, at_most), ["equipment_id", "hour"], "left")
+        .join(broadcast_if_small(cuts, breakdowns.count()), ["equipment_id", "hour"], "left")
         .selectExpr(
             "equipment_id",
             "sensor_type",
