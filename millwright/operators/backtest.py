@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from millwright.functions.calendar import hour_start, hours_between, timestamp_literal
 from millwright.functions.condition import DEFAULT_POLICY, HealthPolicy
-from millwright.functions.text import case_of, is_one_of, text_literal
+from millwright.functions.text import case_of, is_one_of
 from millwright.operators.grouping import stack, summarize
 from millwright.operators.joining import broadcast_if_small
 from millwright.operators.readings import dated_values
 from millwright.session import materialize
 
+# A sensor's level rises with its value, so it breaks ties between readings just as the value does.
+_TOO_LOW, _NORMAL, _NEAR_LIMIT, _TOO_HIGH = -1, 0, 1, 2
+
 
 def warning_backtest(
     equipment: DataFrame,
@@ -29,37 +33,18 @@ def warning_backtest(
     of such values that lasted until the breakdown.
 
     Readings and breakdowns are never paired. The readings before an asset's last breakdown are
-    reduced to one row per sensor and stretch of at most an hour, and each breakdown looks back
-    over those rows.
+    reduced to one row per stretch of at most an hour, and each breakdown looks back over those
+    rows.
     """
-    breakdowns = materialize(
-        failures.where(f"failure_date < {timestamp_literal(as_of)}")
-        .selectExpr("equipment_id", "failure_date")
-        .distinct()
-        .join(equipment, "equipment_id", "left_semi")
+    breakdowns = failures.where(f"failure_date < {timestamp_literal(as_of)}").selectExpr(
+        "equipment_id", "failure_date"
     )
-    sensors = ", ".join(map(text_literal, policy.sensor_types))
-    questions = breakdowns.selectExpr(
-        "*", "failure_date AS start", f"explode(array({sensors})) AS sensor_type"
-    )
-    # A breakdown sorts before the stretch that starts with it, and so sees only earlier readings.
-    so_far = "ORDER BY start, failure_date NULLS LAST ROWS UNBOUNDED PRECEDING"
-    sensor = "PARTITION BY equipment_id, sensor_type"
-    answers = (
-        stack([_stretches(equipment, breakdowns, long, policy), questions])
-        .selectExpr(
-            "*",
-            f"last(state, true) OVER ({sensor} {so_far}) AS last_state",
-            f"count_if(has_normal) OVER ({sensor} {so_far}) AS run_no",
-        )
-        .selectExpr("*", f"min(since) OVER ({sensor}, run_no {so_far}) AS run_start")
-    )
-    counted = summarize(
-        answers.where("failure_date IS NOT NULL"),
-        ["equipment_id", "failure_date"],
-        "sum(bigint(last_state = 'critical')) AS critical_sensors",
-        "sum(bigint(last_state = 'warning')) AS warning_sensors",
-        "min(run_start) AS warned_since",
+    sensors = range(len(policy.limits))
+    stretches = _stretches(_timeline(equipment, breakdowns, long, policy), sensors)
+    counted = _look_back(stretches, sensors).selectExpr(
+        "*",
+        f"{_sensors_at(sensors, _TOO_LOW, _TOO_HIGH)} AS critical_sensors",
+        f"{_sensors_at(sensors, _NEAR_LIMIT)} AS warning_sensors",
     )
     score = policy.score("critical_sensors", "warning_sensors")
     return counted.selectExpr(
@@ -75,44 +60,99 @@ def warning_backtest(
     )
 
 
-def _stretches(
+def _timeline(
     equipment: DataFrame, breakdowns: DataFrame, long: DataFrame, policy: HealthPolicy
 ) -> DataFrame:
-    """Per sensor and stretch between full hours and breakdowns: how it ended, and since when."""
+    """A known asset's breakdowns, and the ``level`` of each of its values before the last one.
+
+    ``sensor`` is the number of the value's limit in the policy, and null for a breakdown.
+    """
+    numbers = {name: number for number, name in enumerate(policy.sensor_types)}
     highs = {limit.sensor_type: limit.threshold_high for limit in policy.limits}
     lows = {limit.sensor_type: limit.threshold_low for limit in policy.limits}
-    judged = ("sensor_value", case_of("sensor_type", lows), case_of("sensor_type", highs))
+    low, high = case_of("sensor_type", lows), case_of("sensor_type", highs)
     thresholds = [limit.own_threshold for limit in policy.limits if limit.own_threshold]
     latest = summarize(breakdowns, ["equipment_id"], "max(failure_date) AS last_failure")
     failed = equipment.select("equipment_id", *thresholds).join(latest, "equipment_id")
-    cuts = summarize(
-        breakdowns,
-        ["equipment_id", f"{hour_start('failure_date')} AS hour"],
-        "collect_list(failure_date) AS cuts",
-    )
-    values = (
-        dated_values(long)
-        .where(is_one_of("sensor_type", policy.sensor_types))
+    values = dated_values(long).where(is_one_of("sensor_type", policy.sensor_types))
+    return (
+        stack([values, breakdowns.withColumnRenamed("failure_date", "reading_ts")])
         .join(broadcast_if_small(materialize(failed)), "equipment_id")
-        .where("reading_ts < last_failure")
-        .selectExpr("*", f"{hour_start('reading_ts')} AS hour")
-        .join(broadcast_if_small(cuts, breakdowns.count()), ["equipment_id", "hour"], "left")
+        .where("reading_ts < last_failure OR sensor_type IS NULL")
         .selectExpr(
             "equipment_id",
-            "sensor_type",
-            "struct(reading_ts, reading_id, sensor_value) AS place",
-            "greatest(hour, array_max(filter(cuts, cut -> cut <= reading_ts))) AS start",
-            f"""CASE WHEN {policy.is_breached(*judged)} THEN 'critical'
-                     WHEN {policy.is_near_limit(*judged)} THEN 'warning'
-                     ELSE 'normal' END AS state""",
+            "reading_ts AS moment",
+            "reading_id",
+            f"{case_of('sensor_type', numbers)} AS sensor",
+            f"""CASE WHEN {policy.is_breached("sensor_value", low, high)}
+                     THEN IF(sensor_value < {low}, {_TOO_LOW}, {_TOO_HIGH})
+                     WHEN {policy.is_near_limit("sensor_value", low, high)} THEN {_NEAR_LIMIT}
+                     WHEN sensor_type IS NOT NULL THEN {_NORMAL} END AS level""",
+        )
+    )
+
+
+def _spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """Shuffle into all of the session's partitions.
+
+    These rows compress so well that partitions merged by their shuffled size would be large sorts.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _stretches(timeline: DataFrame, sensors: range) -> DataFrame:
+    """Per stretch between full hours and breakdowns: how each sensor ended, and since when."""
+    hour = F.expr(hour_start("moment"))
+    # A breakdown has neither id nor level, and so sorts before the readings of its own moment.
+    so_far = """OVER (PARTITION BY equipment_id, hour ORDER BY moment, reading_id, level
+                      ROWS UNBOUNDED PRECEDING)"""
+    placed = (
+        _spread(timeline, "equipment_id", hour)
+        .withColumn("hour", hour)
+        .selectExpr(
+            "*",
+            f"row_number() {so_far} AS place",
+            f"coalesce(max(IF(sensor IS NULL, moment, NULL)) {so_far}, hour) AS start",
+        )
+        .selectExpr(
+            "*",
+            f"""max(IF(level = {_NORMAL}, place, 0))
+                OVER (PARTITION BY equipment_id, hour, start, sensor) AS last_normal""",
         )
     )
-    stretch = ["equipment_id", "sensor_type", "start"]
-    last_normal = f"max(IF(state = 'normal', place, NULL)) OVER (PARTITION BY {', '.join(stretch)})"
-    return summarize(
-        values.selectExpr("*", f"{last_normal} AS last_normal"),
-        stretch,
-        "max_by(state, place) AS state",
-        "any(state = 'normal') AS has_normal",
-        "min(place.reading_ts) FILTER (WHERE last_normal IS NULL OR place > last_normal) AS since",
+    measures = ["any(sensor IS NULL) AS starts_with_breakdown"]
+    for n in sensors:
+        measures += [
+            f"(max(struct(place, level)) FILTER (WHERE sensor = {n})).level AS level_{n}",
+            f"any(level = {_NORMAL}) FILTER (WHERE sensor = {n}) AS has_normal_{n}",
+            f"min(moment) FILTER (WHERE sensor = {n} AND place > last_normal) AS since_{n}",
+        ]
+    return summarize(placed, ["equipment_id", "hour", "start"], *measures)
+
+
+def _look_back(stretches: DataFrame, sensors: range) -> DataFrame:
+    """Per breakdown: each sensor's ``last_level`` before it, and ``warned_since``."""
+    before = """OVER (PARTITION BY equipment_id ORDER BY start
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+    def run_start(n: int) -> str:
+        is_new_run = f"has_normal_{n} OR coalesce(last_level_{n}, {_NORMAL}) = {_NORMAL}"
+        latest_start = f"max(IF({is_new_run}, since_{n}, NULL)) {before}"
+        return f"IF(last_level_{n} <> {_NORMAL}, {latest_start}, NULL)"
+
+    last_levels = (f"last(level_{n}, true) {before} AS last_level_{n}" for n in sensors)
+    return (
+        _spread(stretches, "equipment_id")
+        .selectExpr("*", *last_levels)
+        .selectExpr("*", f"array_min(array({', '.join(map(run_start, sensors))})) AS warned_since")
+        .where("starts_with_breakdown")
+        .withColumnRenamed("start", "failure_date")
     )
+
+
+def _sensors_at(sensors: range, *levels: int) -> str:
+    """How many sensors were last at one of the ``levels``; null if none had reported."""
+    last_levels = [f"last_level_{n}" for n in sensors]
+    wanted = ", ".join(map(str, levels))
+    count = " + ".join(f"IF({level} IN ({wanted}), 1L, 0L)" for level in last_levels)
+    return f"IF(coalesce({', '.join(last_levels)}) IS NULL, NULL, {count})"

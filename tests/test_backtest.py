@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import datetime, timedelta
+from itertools import product
 
 import pytest
 
@@ -88,3 +89,46 @@ def test_readings_from_an_assets_last_breakdown_on_are_not_shuffled(spark, tmp_p
     result = failure_warning_backtest(spark, source)
     assert 0 < rows_shuffled(result) < 50
     assert {row.equipment_id: row.warned_since for row in result.collect()} == dict(A=START, B=None)
+
+
+def test_values_are_shuffled_once_and_then_as_one_row_per_stretch(
+    spark, tmp_path, settings, monkeypatch
+):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Room to broadcast the asset, but not its breakdowns.
+    monkeypatch.setattr(joining, "BROADCAST_ROWS", 1)
+    hours, critical = range(50), {sensor: levels[-1] for sensor, levels in LEVELS.items()}
+    source = make_source(
+        tmp_path,
+        equipment=[dict(equipment_id="A")],
+        failure_history=[dict(equipment_id="A", failure_date=at(60 * hour + 60)) for hour in hours],
+        sensor_readings=[
+            dict(reading_id="r", equipment_id="A", reading_ts=at(60 * hour), **critical)
+            for hour in hours
+        ],
+    )
+    result = failure_warning_backtest(spark, source)
+    values, breakdowns, stretches = len(LEVELS) * len(hours), len(hours), len(hours) + 1
+    assert 0 < rows_shuffled(result) <= values + breakdowns + stretches
+    found = [(row.critical_sensors, row.warned_since) for row in result.collect()]
+    assert found == [(len(LEVELS), START)] * breakdowns
+
+
+def test_values_tied_in_time_and_id_are_taken_in_order_of_size(spark, tmp_path):
+    # Too low, normal, near the limit and too high. The ids are null, and so tie as well.
+    pairs = {f"{a} and {b}": (a, b) for a, b in product((-30, 20, 80, 90), repeat=2)}
+    source = make_source(
+        tmp_path,
+        equipment=[dict(equipment_id=name) for name in pairs],
+        failure_history=[
+            dict(equipment_id=name, failure_date=at(minute))
+            for name, minute in product(pairs, (70, 70, 80, 180))
+        ],
+        sensor_readings=[
+            dict(equipment_id=name, reading_ts=at(minute), temperature_c=value)
+            for name, (a, b) in pairs.items()
+            for minute, value in [(0, 90), (70, a), (70, b)]
+        ],
+    )
+    expected = run_sql(plain_sql("failure_warning_backtest"), source)
+    assert_same_rows(failure_warning_backtest(spark, source), expected)
