Spend less CPU on splitting words in the license scan

Symptom: The license scan (license_report) took 435 CPU seconds per GB on 0.51 GB, though few texts name a license.
Evidence: Both scans split every text with a slow pattern of negated ranges, and the first also lowered it and hashed every gram: 118 s and 100 s of JVM CPU.
Fix: Texts are split at a plain list of separators, and only those holding a word pair that enough votes would need are split for voting; spans and word counts are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 906 -> 358 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 70 -> 14 s, peak JVM execution memory of a task 2 -> 2 MB; at 6 GB of input CPU 9367 -> 1745 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 107 -> 32 s, peak JVM execution memory of a task 21 -> 21 MB; with hot keys, at 0.6 GB of input CPU 446 -> 309 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 2 -> 2 MB.

@@ -12,6 +12,7 @@ import math
 import re
 import string
 from collections.abc import Sequence
+from itertools import groupby, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,12 @@ from millwright.llm.license_templates import TEMPLATES, Template
 from millwright.operators.joining import broadcast_if_small
 from millwright.session import materialize
 
-# ASCII letters and digits, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words consist of ASCII letters and digits, and everything beyond ASCII. The other characters are
+# listed singly, since Java looks those up in one table but tries ranges one after another.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD, _GAP = f"[^{_SEPARATORS}]+", f"[{_SEPARATORS}]+"
+# A search grows with the number of phrases and the join does not, so only a few are searched for.
+_MOST_CLUES = 128
 
 
 def scan_licenses(
@@ -58,7 +63,7 @@ def scan_licenses(
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    return F.array_remove(F.split(text, _GAP), "")
 
 
 def _lower(text: Column) -> Column:
@@ -69,6 +74,45 @@ def _template_words(template: Template) -> list[str]:
     return re.findall(_WORD, template.text.encode().lower().decode())
 
 
+def _reach(template: Template) -> int:
+    """How many of the template's words may be edited."""
+    size = len(_template_words(template))
+    return size - math.ceil(round(size * template.min_similarity, 9))
+
+
+def _votes_needed(template: Template, width: int) -> int:
+    """An edited word spoils at most as many grams as a gram has words."""
+    return max(len(_template_words(template)) - width + 1 - _reach(template) * width, 1)
+
+
+def _clues(template: Template, width: int) -> list[str]:
+    """Phrases of up to two words, of which every text with enough votes holds at least one.
+
+    Each gram gives one. Those with the shortest, and so commonest, words are left out, as long as
+    their grams alone fall short of the votes needed.
+    """
+
+    def rarity(phrase: Sequence[str]) -> list[int]:
+        return [len(word) for word in phrase]
+
+    words = _template_words(template)
+    grams = (words[start : start + width] for start in range(len(words) - width + 1))
+    phrases = sorted((max(pairwise(gram), key=rarity, default=gram) for gram in grams), key=rarity)
+    return [" ".join(phrase) for phrase in phrases[_votes_needed(template, width) - 1 :]]
+
+
+def _may_match(text: Column, templates: Sequence[Template], widths: Sequence[int]) -> Column:
+    """False only for texts that cannot get enough votes, which then need not be split."""
+    clues = sorted(set().union(*map(_clues, templates, widths)))
+    if len(clues) > _MOST_CLUES:
+        return F.lit(True)
+    by_initial = (
+        f"{initial}(?:{'|'.join(clue[1:].replace(' ', _GAP) for clue in group)})"
+        for initial, group in groupby(clues, lambda clue: clue[0])
+    )
+    return F.concat(F.lit(" "), text).rlike(f"(?i)[{_SEPARATORS}](?:{'|'.join(by_initial)})")
+
+
 def _gram(width: int) -> Column:
     """The hash of the ``width`` entries of ``words`` from ``position`` on; null past the end."""
     words = [F.get("words", F.col("position") + step) for step in range(width)]
@@ -82,15 +126,13 @@ def _template_grams(
     rows = []
     for number, (template, width) in enumerate(zip(templates, widths)):
         words = _template_words(template)
-        edits = len(words) - math.ceil(round(len(words) * template.min_similarity, 9))
         terms = {
             "template": F.lit(number),
             "words": F.split(F.lit(" ".join(words)), " "),
             "size": F.lit(len(words)),
             "width": F.lit(width),
-            "reach": F.lit(edits),
-            # An edited word spoils at most as many grams as a gram has words.
-            "needed": F.lit(max(len(words) - width + 1 - edits * width, 1)),
+            "reach": F.lit(_reach(template)),
+            "needed": F.lit(_votes_needed(template, width)),
         }
         rows.append(F.struct(*(value.alias(name) for name, value in terms.items())))
     table = spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
@@ -105,7 +147,8 @@ def _votes(texts: DataFrame, templates: Sequence[Template], gram_words: int) ->
     """A row per text, template and diagonal, with the template's ``places`` that were hit on it."""
     widths = [min(gram_words, len(_template_words(template))) for template in templates]
     grams = (
-        texts.select("text_key", _words(_lower(F.col("text"))).alias("words"))
+        texts.where(_may_match(F.col("text"), templates, widths))
+        .select("text_key", _words(_lower(F.col("text"))).alias("words"))
         # The outer form keeps Spark from splitting each text twice more to test for emptiness.
         .select("*", F.posexplode_outer("words").alias("position", "word"))
         .select("text_key", "position", F.explode(F.array(*map(_gram, set(widths)))).alias("gram"))

@@ -7,11 +7,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from millwright.llm import jobs
-from millwright.llm.license_templates import KEY_PHRASES, NOTICES, Template
+from millwright.llm import jobs, licenses
+from millwright.llm.license_templates import KEY_PHRASES, NOTICES, TEMPLATES, Template
 from millwright.llm.licenses import scan_licenses
-from tests.llm.corpora import awkward_rows, frame, lower_ascii, prose
+from tests.llm.corpora import awkward_rows, edited, frame, lower_ascii, prose
 from tests.support import assert_same_rows, keyed, records
+from tests.test_plans import rows_made
 
 PHRASED = [
     "CC BY cc-by, Cc\nbY cc cc by",
@@ -86,3 +87,30 @@ def test_own_templates_clashing_columns_and_an_empty_table(spark):
     assert records(scan_licenses(frame(spark, []))) == []
     with pytest.raises(ValueError):
         scan_licenses(docs, [Template("blank", "c", " - ")])
+
+
+def test_texts_that_cannot_match_are_not_cut_into_grams(spark):
+    docs = frame(spark, [(1, f"{prose(1, 5000)} without the software"), (2, "the MIT license")])
+    found = {}
+    made = rows_made(spark, "Generate", lambda: found.update(keyed(scan_licenses(docs), "doc_id")))
+    assert 0 < max(made) < 1000
+    assert [(found[n]["n_words"], len(found[n]["licenses"])) for n in (1, 2)] == [(5003, 0), (3, 1)]
+
+
+@pytest.mark.parametrize("gram_words", [1, 3])
+def test_passing_texts_over_loses_no_span(spark, monkeypatch, gram_words):
+    # Made up for the test: two wordings, and copies of all that are ever more garbled.
+    templates = [*TEMPLATES, Template("accents", "a", "Édition libre"), Template("sign", "b", "🄯")]
+    texts = [
+        edited(template.text, edits, edits).replace(" ", gap).replace("e", "E")
+        for template in templates
+        for edits in range(len(template.text.split()) // 3 + 1)
+        for gap in (" ", "\n * ")
+    ]
+    docs = frame(spark, [*awkward_rows(), *enumerate(texts)])
+    found = records(scan_licenses(docs, templates, gram_words))
+    monkeypatch.setattr(licenses, "_MOST_CLUES", 0)
+    expected = records(scan_licenses(docs, templates, gram_words))
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+    names = {span["template"] for row in found for span in row["licenses"]}
+    assert names == {template.name for template in templates}
