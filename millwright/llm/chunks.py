Number words in bulk in benchmark decontamination

Symptom: Benchmark decontamination (benchmark_contamination) took 203 CPU seconds per GB on 0.51 GB, 188 of them in Python.
Evidence: A profile put most of the time in the chunk cache: each casing and punctuation of a word was its own entry, split by its own regex call, and the cache kept overflowing.
Fix: Each text is folded once, chunks that are a single word are numbered in bulk, and only the rest are split and cached; the search and its matches are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 463 -> 295 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3083 -> 1066 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 72 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 252 -> 178 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -40,10 +40,13 @@ class ChunkEncoder(ABC):
         is_start[data.offsets] = True
         bounds = np.flatnonzero(is_start)
         chunks = Ragged(data.values, bounds).to_binary().dictionary_encode()
-        distinct = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = distinct.take(chunks.indices.to_numpy())
+        ids = self.encode_distinct(chunks.dictionary).take(chunks.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[np.searchsorted(bounds, data.offsets)])
 
+    def encode_distinct(self, chunks: pa.Array) -> Ragged:
+        """The ids of each of the distinct chunks, from the cache where they were met before."""
+        return self._look_up(chunks.to_numpy(zero_copy_only=False).tolist())
+
     def _look_up(self, chunks: list[bytes]) -> Ragged:
         if self._known_bytes > self._cache_bytes:
             self._known, self._known_bytes = {}, 0

@@ -11,10 +11,11 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +34,21 @@ _MATCHES_DDL = f"ARRAY<STRUCT<{', '.join(f'{name}: BIGINT' for name in _MATCH_FI
 
 # Scripts that are written without spaces, in which each character counts as a word.
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
-_WORD = regex.compile(rf"{_UNSPACED}|[[\p{{L}}\p{{M}}\p{{N}}]--{_UNSPACED}]+", regex.V1)
+_LETTER = rf"[[\p{{L}}\p{{M}}\p{{N}}]--{_UNSPACED}]"
+_WORD = regex.compile(rf"{_UNSPACED}|{_LETTER}+", regex.V1)
+# The letters below the surrogates. A run of nothing but these is exactly one word.
+_COMMON_LETTERS = "".join(regex.findall(_LETTER, "".join(map(chr, range(0xD800))), regex.V1))
+_ASCII_GAPS = bytes(code for code in range(128) if not chr(code).isalnum())
+_GAPS_TO_SPACES = bytes.maketrans(_ASCII_GAPS, b" " * len(_ASCII_GAPS))
 
 
 def plain_words(text: str) -> list[str]:
     """Runs of letters and digits, without regard to case or to compatibility forms."""
-    return _WORD.findall(unicodedata.normalize("NFKC", text).casefold())
+    return _WORD.findall(_folded(text))
+
+
+def _folded(text: str) -> str:
+    return unicodedata.normalize("NFKC", text).casefold()
 
 
 def edit_distances(
@@ -103,6 +113,7 @@ class _ItemIndex(ChunkEncoder):
         items = [(item_id, words) for item_id, text in items if (words := plain_words(text))]
         vocabulary = dict.fromkeys(chain.from_iterable(words for _, words in items))
         self._numbers = {word: number for number, word in enumerate(vocabulary, 1)}
+        self._vocabulary = pa.array(list(vocabulary), pa.string())
         self._item_ids = [item_id for item_id, _ in items]
         self._words = self._numbered([words for _, words in items])
         sizes = self._words.lengths
@@ -121,11 +132,37 @@ class _ItemIndex(ChunkEncoder):
         numbers = [self._numbers.get(word, 0) for words in texts for word in words]
         return Ragged.of_lengths(np.array(numbers, np.int32), list(map(len, texts)))
 
+    def _numbers_of(self, words: pa.Array) -> np.ndarray:
+        # Arrow is quicker per word, but hashes the whole vocabulary anew in every call.
+        if len(self._vocabulary) <= len(words):
+            return pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy() + 1
+        numbers = map(self._numbers.get, words.to_numpy(zero_copy_only=False), repeat(0))
+        return np.fromiter(numbers, np.int32, len(words))
+
     def chunk_starts(self, data: np.ndarray) -> np.ndarray:
         return data <= 0x20
 
+    def encode(self, texts: pa.Array) -> Ragged:
+        """Texts are folded and rid of ASCII punctuation first, so that most chunks are one word."""
+        folded = map(_folded, texts.to_numpy(zero_copy_only=False))
+        spaced = [text.encode().translate(_GAPS_TO_SPACES) for text in folded]
+        return super().encode(pa.array(spaced, pa.large_binary()))
+
+    def encode_distinct(self, chunks: pa.Array) -> Ragged:
+        """Single words are numbered as they are. Only the other chunks are split and cached."""
+        words = pc.ascii_ltrim(chunks.cast(pa.string()), " ")
+        is_empty = pc.binary_length(words).to_numpy() == 0
+        is_mixed = pc.binary_length(pc.utf8_ltrim(words, _COMMON_LETTERS)).to_numpy() > 0
+        to_split = is_empty | is_mixed
+        split = super().encode_distinct(chunks.filter(to_split))
+        lengths = np.ones(len(chunks), np.int64)
+        lengths[to_split] = split.lengths
+        values = np.repeat(self._numbers_of(words), lengths)
+        values[np.repeat(to_split, lengths)] = split.values
+        return Ragged.of_lengths(values, lengths)
+
     def encode_chunks(self, chunks: list[bytes]) -> Ragged:
-        return self._numbered([plain_words(chunk.decode()) for chunk in chunks])
+        return self._numbered([_WORD.findall(chunk.decode()) for chunk in chunks])
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """For each text, the closest passage to each item that is within its budget."""

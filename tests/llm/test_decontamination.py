@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import hypothesis
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from millwright.llm import jobs
+from millwright.llm import decontamination, jobs
 from millwright.llm.decontamination import edit_distances, find_contamination, plain_words
 from tests.llm.corpora import awkward_rows, edited, frame, prose
 from tests.support import keyed, records
@@ -62,6 +65,31 @@ def test_case_punctuation_and_spacing_are_no_edits():
     assert plain_words("ÉTÉ,  Straße!! ﬁn—日本 x_1") == "été strasse fin 日 本 x 1".split()
 
 
+# Marks that combine with letters or signs, forms that fold to several words, and odd separators.
+TRICKY = "aAI1 ,_<\n\x00éß½ﬁ™İΣя日ก한𝒳𐐀😀—…\u00a0\u0301\u0307\u0316\u0338"
+TEXTS = st.lists(st.text(TRICKY) | st.text(), min_size=1)
+
+
+@hypothesis.given(TEXTS, TEXTS)
+@hypothesis.settings(deadline=None, database=None)
+def test_texts_are_numbered_by_their_plain_words(items, others):
+    index = decontamination._ItemIndex(list(enumerate(items)), Fraction(1, 5))
+    vocabulary = dict.fromkeys(word for item in items for word in plain_words(item))
+    numbers = {word: number for number, word in enumerate(vocabulary, 1)}
+    for texts in (items[:1], [""], [*items, *others, prose(1, 200)]):
+        expected = [[numbers.get(word, 0) for word in plain_words(text)] for text in texts]
+        assert [row.tolist() for row in index.encode(pa.array(texts))] == expected
+
+
+def test_single_words_are_not_split_one_by_one(monkeypatch):
+    index = decontamination._ItemIndex([(7, "été straße мир")], Fraction(1, 5))
+    split, encode = [], index.encode_chunks
+    monkeypatch.setattr(index, "encode_chunks", lambda new: split.extend(new) or encode(new))
+    [found] = index.matches(pa.array([f"{prose(1, 500)} (ÉTÉ), Straße! Мир. a—b"])).to_pylist()
+    assert found == [dict(item_id=7, distance=0, first_word=500, end_word=503)]
+    assert b"".join(split).decode().split() == ["a—b"]
+
+
 def test_awkward_rows_on_both_sides(spark):
     items = [(1, prose(2, 80).upper()), (1, prose(2, 80).upper()), (2, None), (3, " ?! ")]
     benchmark = frame(spark, [*items, (None, prose(5, 60))], "item_id")
