@@ -17,6 +17,7 @@ from millwright.session import materialize
 
 # A sensor's level rises with its value, so it breaks ties between readings just as the value does.
 _TOO_LOW, _NORMAL, _NEAR_LIMIT, _TOO_HIGH = -1, 0, 1, 2
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def warning_backtest(
@@ -101,39 +102,43 @@ def _spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
 
 
 def _stretches(timeline: DataFrame, sensors: range) -> DataFrame:
-    """Per stretch between full hours and breakdowns: how each sensor ended, and since when."""
+    """Per stretch between full hours and breakdowns: how its hour had gone by the stretch's end.
+
+    Each sensor has its last ``level``, whether it ``has_normal`` values, and ``since`` when its
+    latest run of other values had lasted. All windows share one order, and so one sort.
+    """
     hour = F.expr(hour_start("moment"))
     # A breakdown has neither id nor level, and so sorts before the readings of its own moment.
-    so_far = """OVER (PARTITION BY equipment_id, hour ORDER BY moment, reading_id, level
-                      ROWS UNBOUNDED PRECEDING)"""
-    placed = (
+    order = "PARTITION BY equipment_id, hour ORDER BY moment, reading_id, level"
+    so_far, before = f"OVER ({order} ROWS UNBOUNDED PRECEDING)", f"OVER ({order} {_EARLIER_ROWS})"
+    last_levels = [f"last(IF(sensor = {n}, level, NULL), true)" for n in sensors]
+    previous = " ".join(f"WHEN {n} THEN {last_levels[n]} {before}" for n in sensors)
+    was_normal = f"coalesce(CASE sensor {previous} END, {_NORMAL}) = {_NORMAL}"
+    marked = (
         _spread(timeline, "equipment_id", hour)
         .withColumn("hour", hour)
         .selectExpr(
             "*",
-            f"row_number() {so_far} AS place",
-            f"coalesce(max(IF(sensor IS NULL, moment, NULL)) {so_far}, hour) AS start",
-        )
-        .selectExpr(
-            "*",
-            f"""max(IF(level = {_NORMAL}, place, 0))
-                OVER (PARTITION BY equipment_id, hour, start, sensor) AS last_normal""",
+            f"max(IF(sensor IS NULL, moment, NULL)) {so_far} AS breakdown",
+            f"level <> {_NORMAL} AND {was_normal} AS starts_run",
+            # Either nothing follows, or a breakdown that is no repeat of this row.
+            f"""lead(sensor) OVER ({order}) IS NULL
+                AND lead(moment) OVER ({order}) IS DISTINCT FROM moment AS ends_stretch""",
         )
     )
-    measures = ["any(sensor IS NULL) AS starts_with_breakdown"]
+    columns = ["coalesce(breakdown, hour) AS start", "breakdown IS NOT NULL AS is_breakdown"]
     for n in sensors:
-        measures += [
-            f"(max(struct(place, level)) FILTER (WHERE sensor = {n})).level AS level_{n}",
-            f"any(level = {_NORMAL}) FILTER (WHERE sensor = {n}) AS has_normal_{n}",
-            f"min(moment) FILTER (WHERE sensor = {n} AND place > last_normal) AS since_{n}",
+        columns += [
+            f"{last_levels[n]} {so_far} AS level_{n}",
+            f"any(sensor = {n} AND level = {_NORMAL}) {so_far} AS has_normal_{n}",
+            f"max(IF(sensor = {n} AND starts_run, moment, NULL)) {so_far} AS since_{n}",
         ]
-    return summarize(placed, ["equipment_id", "hour", "start"], *measures)
+    return marked.selectExpr("equipment_id", "ends_stretch", *columns).where("ends_stretch")
 
 
 def _look_back(stretches: DataFrame, sensors: range) -> DataFrame:
     """Per breakdown: each sensor's ``last_level`` before it, and ``warned_since``."""
-    before = """OVER (PARTITION BY equipment_id ORDER BY start
-                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    before = f"OVER (PARTITION BY equipment_id ORDER BY start {_EARLIER_ROWS})"
 
     def run_start(n: int) -> str:
         is_new_run = f"has_normal_{n} OR coalesce(last_level_{n}, {_NORMAL}) = {_NORMAL}"
@@ -145,7 +150,7 @@ def _look_back(stretches: DataFrame, sensors: range) -> DataFrame:
         _spread(stretches, "equipment_id")
         .selectExpr("*", *last_levels)
         .selectExpr("*", f"array_min(array({', '.join(map(run_start, sensors))})) AS warned_since")
-        .where("starts_with_breakdown")
+        .where("is_breakdown")
         .withColumnRenamed("start", "failure_date")
     )
 
